@@ -1,0 +1,37 @@
+"""Small numeric expressions that several jobs share."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rounded(value: Column | str) -> Column:
+    """``value`` at nine decimals, which hides the noise that the order of summation leaves in a double.
+
+    ``F.round`` would convert every value to a decimal and back, at many times the cost.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.rint(value * 1e9) / 1e9 + 0.0
+
+
+def total(values: Iterable[Column]) -> Column:
+    """The sum of several columns of one row, null if any of them is."""
+    return reduce(operator.add, values)
+
+
+def every(conditions: Iterable[Column]) -> Column:
+    """The conjunction of ``conditions``."""
+    return reduce(operator.and_, conditions)
+
+
+def some(conditions: Iterable[Column]) -> Column:
+    """The disjunction of ``conditions``."""
+    return reduce(operator.or_, conditions)
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted mean of the non-null values, or null without any."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
