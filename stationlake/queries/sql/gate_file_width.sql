@@ -1,0 +1 @@
+select file_name, width, accepted from ${file_width_report}
