@@ -47,10 +47,14 @@ def storable_name(name: Column) -> Column:
     return name
 
 
+def original_name(stored: Column) -> Column:
+    """The name of a stored file as it was before :func:`storable_name`."""
+    for escape, character in (("%2E", "."), ("%5F", "_"), ("%3A", ":"), ("%2F", "/"), ("%25", "%")):
+        stored = F.replace(stored, F.lit(escape), F.lit(character))
+    return stored
+
+
 def scanned_file_name() -> Column:
-    """The name, as it was before :func:`storable_name`, of the file that a scanned row comes from."""
+    """The original name of the file that a scanned row comes from. Spark reports it as part of a URL."""
     encoded = F.col("_metadata.file_name")
-    name = percent_decoded(encoded)
-    for escape, character in (("%2E", "."), ("%5F", "_"), ("%3A", ":"), ("%2F", "/"), ("%25", "%")):
-        name = F.replace(name, F.lit(escape), F.lit(character))
-    return F.when(encoded.contains("%"), name).otherwise(encoded)
+    return F.when(encoded.contains("%"), original_name(percent_decoded(encoded))).otherwise(encoded)

@@ -3,27 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_YEAR, LAST_YEAR = 1, 9999
 MONTHS = tuple(range(1, 13))
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_VALID_YEAR = "year between 1 and 9999"
+_VALID_PERIOD = f"{_VALID_YEAR} and month between 1 and 12"
+
 
 def has_valid_year() -> Column:
     """Whether a date can hold the row's year."""
-    return F.col("year").between(FIRST_YEAR, LAST_YEAR)
+    return F.expr(_VALID_YEAR)
 
 
 def has_valid_period() -> Column:
     """Whether the row's year and month name a calendar month."""
-    return has_valid_year() & F.col("month").between(1, 12)
+    return F.expr(_VALID_PERIOD)
 
 
 def has_valid_key() -> Column:
     """Whether the row names a station and a calendar month. Never null, so it can be negated."""
-    filled = F.col("station_id").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
-    return filled & has_valid_period()
+    return F.expr(f"station_id is not null and year is not null and month is not null and {_VALID_PERIOD}")
 
 
 def month_number(year: Column | str = "year", month: Column | str = "month") -> Column:

@@ -22,7 +22,8 @@ def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0) -> DataF
     centres = []
     if not profiles.isEmpty():
         vectors = profiles.select(array_to_vector("profile").alias("features"))
-        centres = KMeans(k=k, seed=seed, maxIter=100, tol=1e-2).fit(vectors).clusterCenters()
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        centres = KMeans(k=k, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(vectors).clusterCenters()
     numbered = list(enumerate(sorted((centre.tolist() for centre in centres), key=sum)))
     return profiles.sparkSession.createDataFrame(numbered, CLUSTER_CENTRES).coalesce(1)
 

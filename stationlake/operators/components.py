@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.skew import spread_join
-from stationlake.workspace import checkpoint
+from stationlake.workspace import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = checkpoint(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(seed, "offer")).alias("component")))
         merges.append(merge)
         contracted = _relabel(_relabel(edges, "a", merge), "b", merge).where(F.col("a") != F.col("b"))
-        edges = checkpoint(contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        edges = scratch_table(contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import base_name
+from stationlake.functions.text import is_blank
 from stationlake.operators.checks import check_key_not_null, check_populated
 from stationlake.operators.inventory import RAW_READINGS_FOLDER, RAW_STATIONS_FOLDER
 from stationlake.operators.stations import covered_stations, station_ids, tidy_stations
@@ -106,7 +107,10 @@ def build_clean_zone(spark: SparkSession, readings_url: str, zones: Zones) -> Cl
 
 def read_covered_stations(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The covered stations of a JSON catalogue, read to its end now, so that a malformed one changes nothing."""
-    return checkpoint(covered_stations(scan_stations(spark, catalog_path)))
+    stations = checkpoint(covered_stations(scan_stations(spark, catalog_path)))
+    if stations.isEmpty() and spark.read.text(catalog_path).where(~is_blank(F.col("value"))).isEmpty():
+        raise ValueError(f"The catalogue at {catalog_path} holds no JSON at all.")
+    return stations
 
 
 def fetch_station_files(stations: DataFrame, readings_url: str, zones: Zones) -> DataFrame:

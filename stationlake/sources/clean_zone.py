@@ -1,6 +1,7 @@
 """The clean zone: typed readings and flat stations as CSV with headers, for the warehouse or any other loader."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ def write_clean_stations(stations: DataFrame, folder: str, max_files: int = MAX_
 def scan_clean_readings(spark: SparkSession, *folders: str) -> DataFrame:
     """All files below ``folders`` as one relation, by position and without their headers. A bad row stops the job."""
     reader = spark.read.options(**READINGS_CSV, recursiveFileLookup=True, mode="FAILFAST")
+    with _one_listing_task_per_core(spark):
+        readings = reader.csv(list(folders), CLEAN_READINGS)
     # Every clean reading has a station, but CSV gives the empty id back as null.
-    return reader.csv(list(folders), CLEAN_READINGS).fillna("", "station_id")
+    return readings.fillna("", "station_id")
 
 
 def scan_clean_stations(spark: SparkSession, *folders: str) -> DataFrame:
@@ -79,6 +82,18 @@ class CleanZone:
         return self.spark.read.schema(FILE_VERDICTS).parquet(*(f"{part}/{name}" for part in parts))
 
 
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark lists each station's folder in a task of its own, which takes longer to schedule than to run."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _published(folder: VersionedFolder) -> Sequence[str]:
     """A mistyped path must not pass for an empty zone, or loading it would empty the warehouse."""
     version = folder.current()

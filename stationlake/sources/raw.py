@@ -1,11 +1,12 @@
 """Reading the raw zone: the JSON catalogue and the stations' gzipped CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.filenames import GZIP_SUFFIX, percent_decoded, scanned_file_name
+from stationlake.functions.filenames import GZIP_SUFFIX, original_name, percent_decoded, scanned_file_name
 from stationlake.schemas import CATALOG_RECORD, RAW_FIELDS
 from stationlake.sources.paths import path_exists, qualified_path
+from stationlake.sources.tables import no_rows
 
 _SCHEME_AND_AUTHORITY = r"\A\w+:(//[^/]*)?"
 
@@ -19,12 +20,14 @@ def scan_stations(spark: SparkSession, path: str, schema: str | None = CATALOG_R
 
 
 def scan_skip_corrupt(
-    spark: SparkSession, folder: str, file_format: str, schema: str | None = None, **options: str
+    spark: SparkSession, folder: str, file_format: str = "text", schema: str = "value string", **options: str
 ) -> DataFrame:
     """All ``.gz`` files directly in ``folder`` as one scan, each row with its ``file_name``.
 
     A file that is not gzip gives no rows, and one that is cut off gives those before the break.
     """
+    if not path_exists(spark, folder):
+        return no_rows(spark, f"{schema}, file_name string")
     # Looking into subfolders keeps Spark from taking them for partitions. Their files are dropped unopened.
     reader = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True, pathGlobFilter=f"*{GZIP_SUFFIX}")
     rows = reader.load(folder, file_format, schema, **options)
@@ -39,21 +42,21 @@ def scan_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines of the readings files in ``folder``. ``line_no`` rises within a file, but not from 1."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
-    lines = scan_skip_corrupt(spark, folder, "text", lineSep="\n")
+    lines = scan_skip_corrupt(spark, folder, lineSep="\n")
     # A gzip file is never split, so one task meets its lines in order.
     return lines.select("file_name", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """``path``, ``file_name`` and ``length`` of the non-empty files whose path below ``root`` begins with ``prefix``."""
+    """``path``, ``file_name`` and ``length`` of the non-empty files whose path below ``root`` starts with ``prefix``."""
+    if not path_exists(spark, root):
+        return no_rows(spark, "path string, file_name string, length bigint")
     files = spark.read.option("recursiveFileLookup", True).load(root, "binaryFile")
-    listed = files.select(_path_below(spark, root).alias("path"), scanned_file_name().alias("file_name"), "length")
-    return listed.where(F.col("path").startswith(prefix))
+    path = original_name(_path_below(spark, root))
+    return files.where(path.startswith(prefix)).select(path.alias("path"), scanned_file_name().alias("file_name"), "length")
 
 
-def _path_below(spark: SparkSession, folder: str):
+def _path_below(spark: SparkSession, folder: str) -> Column:
     """The path of a scanned row's file, from ``folder`` down."""
     path, root = (
         F.regexp_replace(location, _SCHEME_AND_AUTHORITY, "")

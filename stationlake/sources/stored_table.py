@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.operators.skew import latest_per_key
 from stationlake.sources.paths import qualified_path
+from stationlake.sources.tables import no_rows
 from stationlake.sources.versions import VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -89,7 +90,7 @@ class StoredTable:
 
     def _resolved(self, parts: Sequence[str], only: Transform = _unchanged) -> DataFrame:
         if not parts:
-            return self.spark.range(0).select(self._typed_columns(()))
+            return no_rows(self.spark, self.schema.toDDL())
         scans = (self._scan(part).withColumn(PART_NO, F.lit(number)) for number, part in enumerate(parts))
         rows = only(reduce(DataFrame.union, scans))
         return (self._resolve(rows) if len(parts) > 1 else rows).select(self.schema.names)

@@ -16,6 +16,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies."""
     return f"{data_dir}/{name}.parquet"

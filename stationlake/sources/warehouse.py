@@ -71,15 +71,16 @@ class Warehouse:
         """Offer the tables, as they are now, to SQL users as ``database.<table>`` in the session's catalog."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {_sql_text(self.root)}", [database])
         for name, columns in TABLE_COLUMNS.items():
-            table, qualified = self.table(name), [f"{database}.{name}"]
+            table, qualified = self.table(name), f"{database}.{name}"
             if len(table.folder.current().parts) != 1:
                 table.compact()
             location = _sql_text(table.folder.current().parts[0])
             declared = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({declared}) USING parquet LOCATION {location}", qualified
-            )
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", qualified)
+            if self.spark.catalog.tableExists(qualified):
+                statement = f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}"
+            else:
+                statement = f"CREATE TABLE IDENTIFIER(?) ({declared}) USING parquet LOCATION {location}"
+            self.spark.sql(statement, [qualified])
 
 
 def to_table_types(name: str, rows: DataFrame) -> DataFrame:

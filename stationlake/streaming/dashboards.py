@@ -15,7 +15,7 @@ from stationlake.operators.star import TOTAL_TYPE
 from stationlake.operators.stations import station_dimension
 from stationlake.schemas import KEY_SCHEMA, MEASURE_TYPE, MEASURES_SCHEMA, READING_KEY, VERSION_ORDER
 from stationlake.sources.stored_table import StoredTable, keyed_table
-from stationlake.streaming.job import StreamJob
+from stationlake.streaming.job import StreamJob, keep_current
 
 
 class LatestConditions(StreamJob):
@@ -29,7 +29,7 @@ class LatestConditions(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         updates = stream.where(has_valid_key()).drop("received_at")
         latest = latest_per_key(updates, ["station_id"], ["year", "month", *VERSION_ORDER])
-        return {"latest": latest.writeStream.outputMode("update").foreachBatch(self._latest.append)}
+        return {"latest": keep_current(latest, self._latest)}
 
     def result(self) -> DataFrame:
         return self._latest.read()

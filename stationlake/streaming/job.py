@@ -5,6 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stationlake.sources.stored_table import StoredTable
+
+
+def keep_current(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """A writer that stores the changed rows of a streaming ``aggregate`` in a keyed ``table``.
+
+    A replayed batch is written again, which changes no key's row. Skipping it would leave Spark's state behind.
+    """
+    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.append(changed))
+
 
 class StreamJob(ABC):
     """A job that keeps its output and its checkpoints below ``root``, and resumes from there after a stop."""

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,11 @@ from stationlake.schemas import MEASURES
 from stationlake.sources.tables import TABLE_SCHEMAS, table_path
 
 START_OF_FEED = datetime(2024, 1, 1, tzinfo=UTC)
+SPARK_FAILURES = (Py4JJavaError, PySparkException)
+
+
+class Stop(Exception):
+    """Stands for the end of the process in the middle of a job."""
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
@@ -114,6 +121,27 @@ def settings(spark: SparkSession, values: dict[str, object]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_after(monkeypatch, owner: object, step: str):
+    """Within a ``with`` block, make the function ``step`` of ``owner`` do its work and then raise :class:`Stop`."""
+    work = getattr(owner, step)
+
+    def work_and_stop(*arguments, **options):
+        work(*arguments, **options)
+        raise Stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, step, work_and_stop)
+        yield
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    """Write ``files``, given by their paths below ``folder``."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float | Decimal) and isinstance(b, float | Decimal):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
