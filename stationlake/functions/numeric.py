@@ -1,4 +1,4 @@
-"""Small numeric expressions that several jobs share."""
+"""Small expressions that several jobs share."""
 
 import operator
 from collections.abc import Iterable
@@ -32,6 +32,15 @@ def some(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, as a column of a ``select``, that later filters use as it is.
+
+    Spark pushes a filter below a projection by copying the column's expression into every mention of it, which
+    multiplies the cost of a large expression. It does not push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of the non-null values, or null without any."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

@@ -8,8 +8,7 @@ ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 # The quantifiers are possessive, so that no line, however long, makes a pattern backtrack.
 _NEXT_QUOTED_COMMA = r'\G((?:[^"]|"[^",]*+")*+)"[^"]*+"'
 _QUOTED_FIELD = r'(?<![^,])\s*+"([^",]*+)"\s*+(?![^,])'
-_WHOLE_PART = r"\A\s*+([+-]?+\d++)(?:\.\d*+)?+\s*+\z"
-_ONLY_A_FRACTION = r"\A\s*+[+-]?+\.\d++\s*+\z"
+_DECIMAL = r"\A\s*+(?<sign>[+-]?+)(?=\.?+\d)(?<whole>\d*+)\.?+\d*+\s*+\z"
 _FLOAT = r"\A\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|Infinity)|NaN)\s*+\z"
 
 
@@ -28,22 +27,26 @@ def numeric_fields(line: Column) -> Column:
 
     Double quotes protect commas. Text that holds a comma can never be a number, so it becomes ``?``.
     """
-    masked = F.regexp_replace(line, _NEXT_QUOTED_COMMA, '$1"?"')
-    unquoted = F.regexp_replace(masked, _QUOTED_FIELD, "$1")
-    return F.split(F.when(line.contains('"'), unquoted).otherwise(line), ",")
+    return F.split(_unquoted(line), ",")
 
 
 def field_count(line: Column) -> Column:
     """The number of fields in ``line``, empty ones included, or null for a blank line."""
-    return F.when(~is_blank(line), F.size(numeric_fields(line)))
+    plain = _unquoted(line)
+    return F.when(~is_blank(line), F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(","))) + 1)
 
 
 def lenient_int(text: Column) -> Column:
     """The whole part of a signed decimal. Exponents, other text and 32-bit overflow give null."""
-    whole_part = F.nullif(F.regexp_extract(text, _WHOLE_PART, 1), F.lit(""))
-    return F.coalesce(whole_part.try_cast("int"), F.when(text.rlike(_ONLY_A_FRACTION), 0))
+    # The added zero gives a bare fraction such as ".5" a whole part.
+    return F.when(text.rlike(_DECIMAL), F.regexp_replace(text, _DECIMAL, "${sign}0${whole}").try_cast("int"))
 
 
 def lenient_float(text: Column) -> Column:
     """A signed decimal with or without exponent, ``NaN`` or ``Infinity``. Other text gives null."""
     return F.when(text.rlike(_FLOAT), text.cast("float"))
+
+
+def _unquoted(line: Column) -> Column:
+    masked = F.regexp_replace(line, _NEXT_QUOTED_COMMA, '$1"?"')
+    return F.when(line.contains('"'), F.regexp_replace(masked, _QUOTED_FIELD, "$1")).otherwise(line)

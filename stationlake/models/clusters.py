@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded
@@ -30,13 +30,12 @@ def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0) -> DataF
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Each station, also one that the fit never saw, with its ``mean_tavg`` and its nearest centre's ``cluster``."""
-    options = [
-        F.struct(
-            F.expr(" + ".join(f"pow(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(row.centre))).alias("cost"),
-            F.lit(row.cluster).alias("cluster"),
-        )
-        for row in centres.collect()
-    ]
+
+    def option(cluster: int, centre: list[float]) -> Column:
+        cost = " + ".join(f"pow(profile[{index}] - {value!r}D, 2)" for index, value in enumerate(centre))
+        return F.expr(f"struct({cost} as cost, {cluster} as cluster)")
+
+    options = [option(*row) for row in centres.collect()]
     cluster = F.array_min(F.array(*options))["cluster"] if options else F.lit(None).cast("int")
     mean_tavg = rounded(sum_of_twelve("profile") / 12)
     return profiles.select("station_id", mean_tavg.alias("mean_tavg"), cluster.alias("cluster"))

@@ -1,146 +1,135 @@
-"""Lasting jumps in a station's temperature, as after a move or a new instrument: finding and removing them."""
+"""Removing artificial jumps from temperature histories.
+
+Real weather is shared with the neighbours; a jump against their median is not. Each pass finds such jumps and
+moves the months before them to the station's latest level. That also improves the station as a yardstick, so
+it and the stations around it are examined again, until a pass finds nothing.
+"""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded
-from stationlake.functions.periods import month_number, month_of, year_of
-from stationlake.operators.monthly import by_month, plausible_temperature, twelve, with_anomalies, year_grid
-from stationlake.operators.neighbours import expected_anomalies, station_neighbours
+from stationlake.functions.periods import month_of, year_of
+from stationlake.models.breakpoints import MIN_SEGMENT_MONTHS, binary_segmentation
+from stationlake.operators.monthly import temperature_series
+from stationlake.operators.neighbours import station_neighbours
 from stationlake.operators.skew import spread_join
 from stationlake.operators.stations import located_stations
-from stationlake.schemas import READING_KEY
-from stationlake.workspace import checkpoint
+from stationlake.workspace import on_all_cores, scratch_table
 
 log = logging.getLogger(__name__)
 
-# The position of the first value after a cut, the cut's depth, and the shift across it.
-Cut = tuple[int, int, float]
-
-MIN_SEGMENT_MONTHS = 36
 MIN_NEIGHBOURS = 3
+MIN_STANDARD_ERRORS = 6
 SMOOTHING_MONTHS = 13
 
 # The standard deviation of normal noise over its median absolute value.
 SD_PER_MEDIAN_DEVIATION = 1.4826
 
 
-def temperature_breakpoints(readings: DataFrame, min_shift: float = 1.0) -> DataFrame:
-    """The months at which a station's own anomalies move to a new level, found by binary segmentation."""
-    grid = with_anomalies(year_grid(readings, tavg=plausible_temperature()))
-    months = by_month(grid.select("station_id", "year", "anomaly"), "anomaly")
-    cuts = _cuts_per_station(months, F.col("anomaly"), lambda values: binary_segmentation(values, min_shift))
-    number = F.col("number")
-    return cuts.select("station_id", year_of(number).alias("year"), month_of(number).alias("month"), "depth", "shift")
-
-
 def homogenize_temperatures(
     readings: DataFrame,
     catalog: DataFrame,
     k: int = 10,
     within_km: float = 1000,
     min_shift: float = 0.6,
-    max_passes: int = 10,
+    max_passes: int = 20,
 ) -> DataFrame:
     """Every station-month's ``tavg``, its ``adjustment`` and their sum, ``homogenized_tavg``.
 
-    Real weather is shared with the neighbours; a jump against their median is not. Each pass finds such jumps
-    and moves the months before them to the station's latest level. That also improves the station as a yardstick,
-    so the stations around it are examined again, until a pass finds nothing. A station without a position or
-    with fewer than three neighbours cannot be judged and stays as it is.
+    A station is compared with the ``k`` nearest that have readings, and loses its jumps of ``min_shift`` degrees
+    or more. One without a position or with fewer than three neighbours cannot be judged and stays as it is.
     """
-    grid = checkpoint(year_grid(readings, tavg=plausible_temperature()))
-    reporting = located_stations(catalog).join(grid.where(F.array_max("tavg").isNotNull()), "station_id", "semi")
-    pairs = checkpoint(station_neighbours(checkpoint(reporting), k, within_km).select("station_id", "neighbour_id"))
+    series = scratch_table(temperature_series(readings, "tavg", "anomaly"))
+    series = series.withColumn("adjustment", F.array_repeat(F.lit(0.0), F.size("number")))
+    reporting = scratch_table(located_stations(catalog).join(series, "station_id", "semi"))
+    pairs = scratch_table(station_neighbours(reporting, k, within_km).select("station_id", "neighbour_id"))
 
-    jumps = grid.select("station_id", F.lit(0).alias("number"), F.lit(0.0).alias("shift")).limit(0)
     examined = pairs
-    for _ in range(max_passes):
-        involved = examined.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id")).distinct()
-        adjusted = _without_jumps(grid.join(involved, "station_id", "semi"), jumps)
-        anomalies = checkpoint(with_anomalies(adjusted, "adjusted").select("station_id", "year", "anomaly"))
-        months = expected_anomalies(anomalies, examined, k).where(F.col("n_neighbours") >= MIN_NEIGHBOURS)
-        difference = F.col("anomaly") - F.col("expected")
-        found = checkpoint(_cuts_per_station(months, difference, lambda values: _significant_jumps(values, min_shift)))
-        if found.isEmpty():
+    for pass_number in range(1, max_passes + 1):
+        revised = scratch_table(_revised_series(series, examined, min_shift))
+        if revised.isEmpty():
+            log.info("The network agrees after %d passes.", pass_number)
             break
-        jumps = jumps.unionByName(found.drop("depth"))
-        moved = found.select(F.col("station_id").alias("neighbour_id")).distinct()
-        examined = checkpoint(pairs.join(spread_join(pairs, moved, ["neighbour_id"], "semi"), "station_id", "semi"))
+        moved = revised.select("station_id")
+        series = series.join(moved, "station_id", "anti").unionByName(revised)
+        affected = spread_join(pairs, moved.toDF("neighbour_id"), ["neighbour_id"], "semi").select("station_id")
+        examined = pairs.join(affected.union(moved), "station_id", "semi")
     else:
         log.warning("Jumps were still being found in pass %d; raise max_passes to remove them all.", max_passes)
 
-    return by_month(_without_jumps(grid, jumps), "tavg", "adjusted").select(
-        *READING_KEY,
+    number = F.col("number")
+    return series.select("station_id", F.inline(F.arrays_zip("number", "tavg", "adjustment"))).select(
+        "station_id",
+        year_of(number).alias("year"),
+        month_of(number).alias("month"),
         rounded("tavg").alias("tavg"),
-        rounded(F.col("adjusted") - F.col("tavg")).alias("adjustment"),
-        rounded("adjusted").alias("homogenized_tavg"),
+        rounded("adjustment").alias("adjustment"),
+        rounded(F.col("tavg") + F.col("adjustment")).alias("homogenized_tavg"),
     )
 
 
-def binary_segmentation(values: np.ndarray, min_shift: float, min_gain: float = 0.0) -> list[Cut]:
-    """Cut ``values`` where that explains the most variance, then both sides likewise, while the means differ enough.
+def _revised_series(series: DataFrame, pairs: DataFrame, min_shift: float) -> DataFrame:
+    """The new series of those stations in ``pairs`` that have a jump against their neighbours."""
+    columns = series.columns
 
-    A cut needs ``min_shift`` between the two means and must remove ``min_gain`` from the sum of squares.
-    """
-    cuts, segments = [], [(0, len(values), 1)]
-    while segments:
-        start, end, depth = segments.pop()
-        length = end - start
-        if length < 2 * MIN_SEGMENT_MONTHS:
-            continue
-        n_before = np.arange(MIN_SEGMENT_MONTHS, length - MIN_SEGMENT_MONTHS + 1)
-        sum_before = np.cumsum(values[start:end] - values[start:end].mean())[n_before - 1]
-        shifts = -sum_before * length / (n_before * (length - n_before))
-        gains = -sum_before * shifts
-        # Of cuts that are equal but for arithmetic noise, the earliest wins.
-        best = np.argmax(gains >= gains.max() * (1 - 1e-12))
-        if round(abs(shifts[best]), 9) >= min_shift and gains[best] >= min_gain:
-            cut = start + n_before[best]
-            cuts.append((cut, depth, shifts[best]))
-            segments += [(start, cut, depth + 1), (cut, end, depth + 1)]
-    return sorted(cuts)
-
-
-def _significant_jumps(values: np.ndarray, min_shift: float) -> list[Cut]:
-    """Jumps of at least six standard errors, measured between adjacent segments, after taming single wild values."""
+    def revise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            revised = []
+            for station in batch.itertuples(index=False):
+                if (step := _correction(station.number, station.anomaly, station.around, min_shift)).any():
+                    anomaly = _centred_by_month(station.number, station.anomaly + step)
+                    revised.append(station._replace(anomaly=anomaly, adjustment=station.adjustment + step))
+            if revised:
+                yield pd.DataFrame(revised)[columns]
+
+    theirs = series.select(F.col("station_id").alias("neighbour_id"), F.struct("number", "anomaly").alias("theirs"))
+    around = (
+        on_all_cores(spread_join(pairs, theirs, ["neighbour_id"]), "station_id")
+        .groupBy("station_id")
+        .agg(F.collect_list("theirs").alias("around"))
+    )
+    return around.join(series, "station_id").mapInPandas(revise, series.schema)
+
+
+def _correction(number: np.ndarray, anomaly: np.ndarray, around: Sequence[dict], min_shift: float) -> np.ndarray:
+    """What to add to each month of a station to undo its jumps against the series ``around`` it."""
+    theirs = np.full((len(around), len(number)), np.nan)
+    for row, neighbour in zip(theirs, around):
+        _, here, there = np.intersect1d(number, neighbour["number"], assume_unique=True, return_indices=True)
+        row[here] = neighbour["anomaly"][there]
+    count = np.isfinite(theirs).sum(axis=0)
+    judged = np.flatnonzero(count >= MIN_NEIGHBOURS)
+    correction = np.zeros(len(number))
+    if len(judged) >= 2 * MIN_SEGMENT_MONTHS:
+        theirs.sort(axis=0)
+        median = (theirs[(count[judged] - 1) // 2, judged] + theirs[count[judged] // 2, judged]) / 2
+        for position, shift in _significant_jumps(anomaly[judged] - median, min_shift):
+            correction[: judged[position]] += shift
+    return correction
+
+
+def _significant_jumps(values: np.ndarray, min_shift: float) -> list[tuple[int, float]]:
+    """Positions and sizes of the jumps that stand out from the noise, after taming single wild values."""
     padded = np.pad(values, SMOOTHING_MONTHS // 2, mode="symmetric")
     level = np.median(np.lib.stride_tricks.sliding_window_view(padded, SMOOTHING_MONTHS), axis=1)
     noise = SD_PER_MEDIAN_DEVIATION * np.median(np.abs(values - level))
     tamed = np.clip(values, level - 3 * noise, level + 3 * noise)
-    cuts = binary_segmentation(tamed, min_shift / 2, (6 * noise) ** 2)
+    # A jump that is later reversed looks small at first, so cuts are made generously and then weeded out.
+    cuts = [cut for cut, _, _ in binary_segmentation(tamed, min_shift / 2, (MIN_STANDARD_ERRORS * noise) ** 2)]
     while cuts:
-        shifts = np.diff([segment.mean() for segment in np.split(tamed, [position for position, _, _ in cuts])])
+        shifts = np.diff([segment.mean() for segment in np.split(tamed, cuts)])
         if np.abs(shifts).min() >= min_shift:
-            return [(position, depth, shift) for (position, depth, _), shift in zip(cuts, shifts)]
+            return list(zip(cuts, shifts))
         del cuts[np.abs(shifts).argmin()]
     return []
 
 
-def _cuts_per_station(months: DataFrame, value: Column, find: Callable[[np.ndarray], list[Cut]]) -> DataFrame:
-    """Apply ``find`` to each station's ``value`` in time order; a cut's ``number`` is its first month after."""
-
-    def find_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for station_id, numbers, values in batch.itertuples(index=False):
-                order = numbers.argsort()
-                rows += [(station_id, numbers[order[at]], depth, shift) for at, depth, shift in find(values[order])]
-            yield pd.DataFrame(rows, columns=["station_id", "number", "depth", "shift"])
-
-    series = F.collect_list(F.struct(month_number().alias("number"), value.alias("value"))).alias("series")
-    stations = months.groupBy("station_id").agg(series).select("station_id", "series.number", "series.value")
-    return stations.mapInPandas(find_in_batches, "station_id string, number int, depth int, shift double")
-
-
-def _without_jumps(grid: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Add to the year grid the array ``adjusted``: ``tavg`` plus all the station's later jumps."""
-    per_station = jumps.groupBy("station_id").agg(F.collect_list(F.struct("number", "shift")).alias("jumps"))
-    later = "aggregate(jumps, 0D, (sum, jump) -> sum + if(jump.number > year * 12 + {index}, jump.shift, 0))"
-    adjusted = F.when(F.col("jumps").isNull(), F.col("tavg")).otherwise(twelve("tavg[{index}] + " + later))
-    return grid.join(per_station, "station_id", "left").withColumn("adjusted", adjusted).drop("jumps")
+def _centred_by_month(number: np.ndarray, values: np.ndarray) -> np.ndarray:
+    month = number % 12
+    return values - np.bincount(month, values)[month] / np.bincount(month)[month]

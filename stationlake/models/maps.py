@@ -48,6 +48,7 @@ def interpolated_weather_maps(readings: DataFrame, catalog: DataFrame, degrees:
 
     A cell is taken at the mean ``elevation`` of its stations, and at sea level without any. ``n_stations`` counts
     those that reported in the month. A month's cells are solved together, which is why they cannot be very small.
+    The errors take the regression as known, and so are too small at latitudes far beyond all stations.
     """
     if degrees < MIN_CELL_DEGREES or 90 % degrees:
         raise ValueError(f"Cells must span at least {MIN_CELL_DEGREES} degrees and divide 90, not {degrees}.")

@@ -10,12 +10,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.periods import month_number
-from stationlake.operators.monthly import NORMAL_PERIOD, by_month, plausible_temperature, with_anomalies, year_grid
+from stationlake.operators.monthly import NORMAL_PERIOD, temperature_series
 
 # A station whose values never vary has anomalies of this size at most, from the arithmetic alone.
 ARITHMETIC_NOISE = 1e-12
 
+_GRAM_ROWS = "index int, n bigint, sums array<double>"
+
 
 def anomaly_patterns(
     readings: DataFrame, n_patterns: int = 3, period: tuple[int, int] = NORMAL_PERIOD, min_months: int = 240
@@ -27,16 +28,10 @@ def anomaly_patterns(
     """
     first_year, last_year = period
     n_months = 12 * (last_year - first_year + 1)
-    grid = with_anomalies(year_grid(readings.where(F.col("year").between(*period)), tavg=plausible_temperature()))
-    stations = (
-        by_month(grid.select("station_id", "year", "anomaly"), "anomaly")
-        .groupBy("station_id")
-        .agg(F.collect_list(F.struct((month_number() - 12 * first_year).alias("index"), "anomaly")).alias("months"))
-        .where(F.size("months") >= min_months)
-        .select("months.index", "months.anomaly")
-    )
+    stations = temperature_series(readings.where(F.col("year").between(*period)), "anomaly")
     gram_rows = (
-        stations.mapInPandas(lambda batches: _gram_rows(batches, n_months), "index int, n bigint, sums array<double>")
+        stations.where(F.size("number") >= min_months)
+        .mapInPandas(lambda batches: _gram_rows(batches, 12 * first_year, n_months), _GRAM_ROWS)
         .groupBy("index")
         .agg(F.sum("n").alias("n_stations"), Summarizer.sum(array_to_vector("sums")).alias("sums"))
         .collect()
@@ -62,12 +57,12 @@ def anomaly_patterns(
     return readings.sparkSession.createDataFrame(pa.table(columns))
 
 
-def _gram_rows(batches: Iterator[pd.DataFrame], n_months: int) -> Iterator[pd.DataFrame]:
+def _gram_rows(batches: Iterator[pd.DataFrame], first_month: int, n_months: int) -> Iterator[pd.DataFrame]:
     gram, n_stations = np.zeros((n_months, n_months)), 0
     for batch in batches:
         matrix = np.zeros((len(batch), n_months))
-        for row, (index, anomaly) in zip(matrix, batch.itertuples(index=False)):
-            row[index] = anomaly
+        for row, station in zip(matrix, batch.itertuples()):
+            row[station.number - first_month] = station.anomaly
         matrix[np.abs(matrix) < ARITHMETIC_NOISE] = 0
         gram += matrix.T @ matrix
         n_stations += len(batch)

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from stationlake.functions.geo import has_valid_position
 from stationlake.functions.numeric import some, total
 from stationlake.functions.periods import first_day_of, has_valid_key, iso_date, month_number
-from stationlake.operators.monthly import PLAUSIBLE_TEMPERATURE, run_id, station_series, year_grid
-from stationlake.operators.skew import spread_join
+from stationlake.operators.monthly import (
+    PLAUSIBLE_TEMPERATURE,
+    by_month,
+    has_all_twelve,
+    run_id,
+    station_series,
+    year_grid,
+)
+from stationlake.operators.skew import spread_join, with_known_size
 from stationlake.operators.stations import flatten_stations, is_covered
 from stationlake.schemas import MAX_TEXT_LENGTH, MEASURE_TYPE, MEASURES, RAW_FIELDS, READING_COLUMNS, READING_KEY
 from stationlake.workspace import checkpoint
@@ -103,15 +110,29 @@ def readings_profile(readings: DataFrame) -> DataFrame:
 
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
-    """One row per valid station-month: the fullest, then the highest, with its rows and variants counted."""
-    variants = readings.where(has_valid_key()).groupBy(*READING_KEY, *MEASURES).count()
+    """One row per valid station-month: the fullest, then the highest, with its rows and variants counted.
+
+    Most months have a single row. The repeated ones are found from the key columns alone, and only their rows
+    are compared.
+    """
+    counts = by_month(year_grid(readings, "count", n_rows=F.lit(1)), "n_rows")
+    repeated = with_known_size(counts.where(F.col("n_rows") > 1).select(*READING_KEY))
+    valid = readings.where(has_valid_key()).select(*READING_KEY, *MEASURES)
     n_filled = total(F.col(name).isNotNull().cast("int") for name in MEASURES)
-    keys = variants.groupBy(*READING_KEY).agg(
-        F.max(F.struct(n_filled, *MEASURES)).alias("best"),
-        F.sum("count").alias("n_rows"),
-        F.count("*").alias("n_variants"),
+    chosen = (
+        spread_join(valid, repeated, READING_KEY, "semi")
+        .groupBy(valid.columns)
+        .count()
+        .groupBy(*READING_KEY)
+        .agg(
+            F.max(F.struct(n_filled, *MEASURES)).alias("best"),
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_variants"),
+        )
+        .select(*READING_KEY, *(f"best.{name}" for name in MEASURES), "n_rows", "n_variants")
     )
-    return keys.select(*READING_KEY, *(f"best.{name}" for name in MEASURES), "n_rows", "n_variants")
+    single = spread_join(valid, repeated, READING_KEY, "anti")
+    return chosen.unionByName(single.withColumns({"n_rows": F.lit(1), "n_variants": F.lit(1)}))
 
 
 def stuck_sensor_runs(readings: DataFrame, min_months: int = 4) -> DataFrame:
@@ -131,9 +152,8 @@ def copied_station_years(readings: DataFrame) -> DataFrame:
 
     Constant years are left to :func:`stuck_sensor_runs`. Groups are counted, never gathered or paired up.
     """
-    is_complete = F.size(F.array_compact("tavg")) == 12
-    years = year_grid(readings, "max", tavg=F.col("tavg"))
-    years = checkpoint(years.where(is_complete & (F.array_min("tavg") < F.array_max("tavg"))))
+    years = year_grid(readings, "max", tavg=F.col("tavg")).drop("present")
+    years = checkpoint(years.where(has_all_twelve("tavg") & (F.array_min("tavg") < F.array_max("tavg"))))
     groups = years.groupBy("tavg").agg(
         F.count("*").alias("group_size"), F.min(F.struct("year", "station_id")).alias("first")
     )

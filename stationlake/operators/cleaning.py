@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import is_gzip_name, station_of_file
-from stationlake.functions.numeric import some
+from stationlake.functions.numeric import computed_once, some
 from stationlake.functions.text import field_count, is_blank, lenient_float, lenient_int, numeric_fields
-from stationlake.operators.skew import spread_join
+from stationlake.operators.skew import spread_join, with_known_size
 from stationlake.schemas import INTEGER_FIELDS, RAW_FIELDS, READING_COLUMNS
 
 RAW_WIDTH = len(RAW_FIELDS)
 
+# Nearly every line is nine plain numbers or gaps. One test of such a line spares the nine of its fields.
+_PLAIN_FIELDS = (r"\d{0,9}+" if name in INTEGER_FIELDS else r"(?:-?+\d++\.?+\d*+)?+" for name in RAW_FIELDS)
+_PLAIN_LINE = rf"\A{','.join(_PLAIN_FIELDS)}\z"
+
 
 def filter_gzip_files(files: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` marks a readings file."""
@@ -23,9 +27,14 @@ def filter_gzip_files(files: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines with their ``width`` and first nine fields, ``_c0`` to ``_c8``, absent ones null."""
-    split = lines.where(~is_blank(F.col("line"))).withColumn("fields", numeric_fields(F.col("line")))
-    fields = (F.get("fields", position).alias(f"_c{position}") for position in range(RAW_WIDTH))
-    return split.select(*lines.columns, F.size("fields").alias("width"), *fields)
+    line = F.col("line")
+    split = (
+        lines.where(~is_blank(line))
+        .withColumn("fields", computed_once(numeric_fields(line)))
+        .withColumn("is_plain", computed_once(line.rlike(_PLAIN_LINE)))
+    )
+    fields = (f"get(fields, {position}) as _c{position}" for position in range(RAW_WIDTH))
+    return split.selectExpr("*", "size(fields) as width", *fields).drop("fields")
 
 
 def name_columns(fields: DataFrame) -> DataFrame:
@@ -35,7 +44,8 @@ def name_columns(fields: DataFrame) -> DataFrame:
 
 def cast_readings(fields: DataFrame) -> DataFrame:
     """Type the nine named text fields. A value that does not convert becomes null and its row stays."""
-    return fields.withColumns({name: _typed(name) for name in RAW_FIELDS})
+    is_plain = F.col("is_plain") if "is_plain" in fields.columns else F.lit(False)
+    return fields.withColumns({name: _typed(name, is_plain) for name in RAW_FIELDS})
 
 
 def tag_station_id(rows: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataF
     """
     candidates = filter_gzip_files(lines)
     if rejected is None:
-        rejected = gate_file_width(candidates).where(~F.col("accepted"))
+        rejected = with_known_size(gate_file_width(candidates).where(~F.col("accepted")))
     return spread_join(candidates.select("file_name", "line"), rejected.select("file_name"), ["file_name"], "anti")
 
 
@@ -89,35 +99,42 @@ def clean_readings(lines: DataFrame, rejected: DataFrame | None = None) -> DataF
 
 def cast_loss_report(lines: DataFrame) -> DataFrame:
     """For each column, how many values of the accepted files are missing, typed, or lost in typing."""
-    counts = name_columns(split_lines(accepted_lines(lines))).agg(
-        F.count("*").alias("n_lines"),
-        *(
-            F.struct(
-                F.count_if(is_blank(F.col(name))).alias("n_missing"), F.count(_typed(name)).alias("n_typed")
-            ).alias(name)
-            for name in RAW_FIELDS
-        ),
-    )
-    columns = counts.unpivot("n_lines", list(RAW_FIELDS), "column_name", "counts")
-    n_lost = F.col("n_lines") - F.col("counts.n_missing") - F.col("counts.n_typed")
-    return columns.select("column_name", "counts.*", n_lost.alias("n_lost"))
+
+    def outcomes(name: str) -> Column:
+        text = F.col(name)
+        n_missing = F.count_if(F.when(F.col("is_plain"), text == "").otherwise(is_blank(text)))
+        n_lost = F.count_if(_is_lost(name))
+        return F.struct(
+            n_missing.alias("n_missing"), (F.count("*") - n_missing - n_lost).alias("n_typed"), n_lost.alias("n_lost")
+        ).alias(name)
+
+    counts = name_columns(split_lines(accepted_lines(lines))).agg(*map(outcomes, RAW_FIELDS))
+    return counts.unpivot([], list(RAW_FIELDS), "column_name", "counts").select("column_name", "counts.*")
 
 
 def problem_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line that cleaning skips or damages, with the first ``reason`` that applies."""
-    misfits = gate_file_width(lines).where(F.col("width") != RAW_WIDTH)
+    misfits = with_known_size(gate_file_width(lines).where(F.col("width") != RAW_WIDTH))
     marked = spread_join(lines, misfits.select("file_name", F.lit(True).alias("misfit")), ["file_name"], "left")
     reason = (
         F.when(~is_gzip_name(F.col("file_name")), "not_gz")
         .when(F.col("misfit"), "file_width")
         .when(F.col("width") < RAW_WIDTH, "short_line")
         .when(F.col("width") > RAW_WIDTH, "long_line")
-        .when(some(_typed(name).isNull() & ~is_blank(F.col(name)) for name in RAW_FIELDS), "bad_value")
+        .when(some(map(_is_lost, RAW_FIELDS)), "bad_value")
     )
-    # A filter on the reason would be pushed below the split, which would then be repeated for every field.
-    reasons = F.explode(F.array(reason)).alias("reason")
-    return name_columns(split_lines(marked)).select("file_name", "line_no", "line", reasons).dropna(subset="reason")
+    judged = name_columns(split_lines(marked)).withColumn("reason", computed_once(reason))
+    return judged.select("file_name", "line_no", "line", "reason").dropna(subset="reason")
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, is_plain: Column) -> Column:
+    text, kind = F.col(name), "int" if name in INTEGER_FIELDS else "float"
+    return F.when(~is_plain, _leniently_typed(name)).when(text != "", text.cast(kind))
+
+
+def _leniently_typed(name: str) -> Column:
     return (lenient_int if name in INTEGER_FIELDS else lenient_float)(F.col(name))
+
+
+def _is_lost(name: str) -> Column:
+    return ~F.col("is_plain") & _leniently_typed(name).isNull() & ~is_blank(F.col(name))

@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded, weighted_mean
-from stationlake.functions.periods import days_in_month, has_valid_key, month_number
+from stationlake.functions.periods import days_in_month, has_valid_key
 from stationlake.operators.monthly import (
     MIN_NORMAL_YEARS,
     NORMAL_PERIOD,
     as_double,
     by_month,
+    by_present_month,
     calendar_means,
     complete_years,
     plausible_temperature,
     precipitation_amount,
     station_series,
     sum_of_twelve,
+    twelve,
     with_anomalies,
     year_grid,
 )
@@ -100,20 +102,22 @@ def temperature_anomalies(
 
 def rolling_year_weather(readings: DataFrame) -> DataFrame:
     """Mean temperature and total precipitation of the twelve calendar months up to each month, where complete."""
-    months = readings.where(has_valid_key()).groupBy(*READING_KEY).agg(*_means("tavg", "prcp"))
-    year = Window.partitionBy("station_id").orderBy("number").rangeBetween(-11, 0)
-    sums = months.withColumn("number", month_number()).select(
+    in_order = Window.partitionBy("station_id").orderBy("year")
+    follows_a_year = F.lag("year").over(in_order) == F.col("year") - 1
+
+    def two_years(name: str) -> Column:
+        return F.concat(F.when(follows_a_year, F.lag(name).over(in_order)).otherwise(twelve("null")), name)
+
+    def over_window(template: str) -> Column:
+        return F.expr(" + ".join(template.format(f"month + {offset}") for offset in range(12)))
+
+    grid = year_grid(readings, tavg=as_double("tavg"), prcp=as_double("prcp"))
+    return by_present_month(grid.withColumns({"tavg": two_years("tavg"), "prcp": two_years("prcp")})).select(
         *READING_KEY,
-        F.count("tavg").over(year).cast("int").alias("n_tavg"),
-        F.count("prcp").over(year).cast("int").alias("n_prcp"),
-        (F.sum("tavg").over(year) / 12).alias("mean_tavg"),
-        F.sum("prcp").over(year).alias("total_prcp"),
-    )
-    return sums.withColumns(
-        {
-            "mean_tavg": F.when(F.col("n_tavg") == 12, rounded("mean_tavg")),
-            "total_prcp": F.when(F.col("n_prcp") == 12, rounded("total_prcp")),
-        }
+        over_window("int(tavg[{}] is not null)").alias("n_tavg"),
+        over_window("int(prcp[{}] is not null)").alias("n_prcp"),
+        rounded(over_window("tavg[{}]") / 12).alias("mean_tavg"),
+        rounded(over_window("prcp[{}]")).alias("total_prcp"),
     )
 
 

@@ -4,32 +4,19 @@ The months present in a year are kept as the twelve bits of one integer, so that
 scanning tasks and sets of months are compared by bit operations.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded
-from stationlake.functions.periods import (
-    MONTHS,
-    first_day_of,
-    has_valid_key,
-    iso_date,
-    month_number,
-    month_of,
-    year_of,
-)
-from stationlake.operators.monthly import as_double, station_series
+from stationlake.functions.periods import first_day_of, iso_date, month_number, month_of, year_of
+from stationlake.operators.monthly import as_double, by_present_month, station_series, year_grid
 from stationlake.operators.stations import station_dimension
 
 
-def present_months(readings: DataFrame, name: str = "present") -> DataFrame:
-    """Per station and year, the months that have a row, as the bits of the column ``name``; January is lowest."""
-    bits = F.expr("bit_or(shiftleft(1, month - 1))").alias(name)
-    return readings.where(has_valid_key()).groupBy("station_id", "year").agg(bits)
-
-
 def reconcile_delivery(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Per station, the months that replacing the ``stored`` by the ``delivered`` readings adds, loses and keeps."""
-    years = present_months(delivered, "new").join(present_months(stored, "old"), ["station_id", "year"], "full")
+    key = ["station_id", "year"]
+    years = year_grid(delivered).toDF(*key, "new").join(year_grid(stored).toDF(*key, "old"), key, "full")
     new, old = F.coalesce("new", F.lit(0)), F.coalesce("old", F.lit(0))
     kept = F.bit_count(new.bitwiseAND(old))
     return years.groupBy("station_id").agg(
@@ -56,7 +43,7 @@ def coverage_completeness(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     present = F.coalesce("present", F.lit(0))
     n_inside = F.sum(F.bit_count(present.bitwiseAND(declared_bits))).cast("int")
     stations = (
-        declared.join(present_months(readings), "station_id", "left")
+        declared.join(year_grid(readings), "station_id", "left")
         .groupBy("station_id", (F.col("after_last") - F.col("first")).alias("n_declared"))
         .agg(n_inside.alias("n_inside"), (F.sum(F.bit_count(present)).cast("int") - n_inside).alias("n_outside"))
     )
@@ -65,13 +52,7 @@ def coverage_completeness(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """The stretches of absent months between two present months of a station."""
-    months = (
-        present_months(readings)
-        .repartition("station_id")
-        .withColumn("month", F.explode(F.lit(list(MONTHS))))
-        .where(F.bit_get("present", F.col("month") - 1) == 1)
-        .select("station_id", month_number().alias("number"))
-    )
+    months = by_present_month(year_grid(readings).repartition("station_id")).withColumn("number", month_number())
     steps = months.withColumn("next", F.lead("number").over(_in_time_order()))
     return steps.where(F.col("next") > F.col("number") + 1).select(
         "station_id",
@@ -104,7 +85,7 @@ def fill_short_gaps(readings: DataFrame, max_months: int = 3) -> DataFrame:
     )
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("station_id").orderBy("number")
 
 

@@ -97,9 +97,9 @@ def yearly_station_sketches(readings: DataFrame) -> DataFrame:
 def approx_station_counts(sketches: DataFrame) -> DataFrame:
     """Estimated reporting stations per year, per decade and ever, from :func:`yearly_station_sketches` alone."""
     starts = {"year": F.col("year"), "decade": decade_of(F.col("year")), "all": F.lit(0)}
-    periods = (F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in starts.items())
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
-        sketches.select("*", F.inline(F.array(*periods)))
+        sketches.select("*", F.explode(periods).alias("period_kind", "period_start"))
         .groupBy("measure", "period_kind", "period_start")
         .agg(
             F.sum("n_values").alias("n_values"),

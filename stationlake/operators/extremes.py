@@ -1,52 +1,54 @@
 """Records and droughts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded
 from stationlake.functions.periods import first_day_of, has_valid_key, month_number, month_of, year_of
-from stationlake.operators.monthly import precipitation_amount, run_id, station_series
+from stationlake.operators.monthly import (
+    by_month,
+    by_present_month,
+    precipitation_amount,
+    run_id,
+    station_series,
+    year_grid,
+)
 from stationlake.operators.skew import spread_join
 from stationlake.schemas import MEASURE_TYPE, READING_KEY
 
 MIN_HISTORY_YEARS = 10
 
-# Each kind of record, with its measure and the aggregate that finds it.
+# Each kind of record, its measure, and the sign that makes the most extreme value the greatest.
 ALL_TIME_RECORDS = {
-    "hottest": ("tmax", F.max),
-    "coldest": ("tmin", F.min),
-    "wettest": ("prcp", F.max),
-    "windiest": ("wspd", F.max),
-    "sunniest": ("tsun", F.max),
+    "hottest": ("tmax", F.positive),
+    "coldest": ("tmin", F.negative),
+    "wettest": ("prcp", F.positive),
+    "windiest": ("wspd", F.positive),
+    "sunniest": ("tsun", F.positive),
 }
-CALENDAR_RECORDS = {"heat": ("tmax", F.max), "cold": ("tmin", F.min), "rain": ("prcp", F.max)}
+CALENDAR_RECORDS = {"heat": ("tmax", F.positive), "cold": ("tmin", F.negative), "rain": ("prcp", F.positive)}
 
 
 def station_records(readings: DataFrame) -> DataFrame:
     """Each station's all-time record of each ``kind``, the first month that reached it, and how many did."""
+    signed = {kind: sign(F.col(measure).cast(MEASURE_TYPE)) for kind, (measure, sign) in ALL_TIME_RECORDS.items()}
     station = Window.partitionBy("station_id")
-    months = _monthly_extremes(readings, ALL_TIME_RECORDS).withColumns(
-        {f"{kind}_ever": extreme(kind).over(station) for kind, (_, extreme) in ALL_TIME_RECORDS.items()}
+    kinds = (
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"), F.col(f"{kind}_ever").alias("record"))
+        for kind in signed
     )
-    number = month_number()
-
-    def record(kind: str):
-        reached = F.when(F.col(kind) == F.col(f"{kind}_ever"), number)
-        value = F.first(f"{kind}_ever").cast(MEASURE_TYPE)
-        return F.struct(value.alias("value"), F.min(reached).alias("first"), F.count(reached).alias("n")).alias(kind)
-
-    records = months.groupBy("station_id").agg(*map(record, ALL_TIME_RECORDS))
+    record_years = (
+        year_grid(readings, "max", **signed)
+        .withColumns({f"{kind}_ever": F.max(F.array_max(kind)).over(station) for kind in signed})
+        .select("station_id", "year", F.inline(F.array(*kinds)))
+        .where(F.array_contains("value", F.col("record")))
+    )
+    record, first = F.col("record"), F.min(month_number())
     return (
-        records.unpivot("station_id", list(ALL_TIME_RECORDS), "kind", "record")
-        .where(F.col("record.n") > 0)
-        .select(
-            "station_id",
-            "kind",
-            F.col("record.value").alias("record_value"),
-            year_of(F.col("record.first")).alias("year"),
-            month_of(F.col("record.first")).alias("month"),
-            F.col("record.n").cast("int").alias("n_months"),
-        )
+        by_month(record_years, "value")
+        .where(F.col("value") == record)
+        .groupBy("station_id", "kind", _with_sign(ALL_TIME_RECORDS, record).alias("record_value"))
+        .agg(year_of(first).alias("year"), month_of(first).alias("month"), F.count("*").cast("int").alias("n_months"))
     )
 
 
@@ -73,10 +75,13 @@ def broken_records_by_year(readings: DataFrame, min_years: int = MIN_HISTORY_YEA
 
 def calendar_records(readings: DataFrame, min_years: int = MIN_HISTORY_YEARS) -> DataFrame:
     """The ``heat``, ``cold`` and ``rain`` record per station and calendar month, null with too short a history."""
+    signed = {kind: sign(measure) for kind, (measure, sign) in CALENDAR_RECORDS.items()}
+    months = by_present_month(year_grid(readings, "max", **signed).repartition("station_id"), *signed)
     records = (
-        F.when(F.count(kind) >= min_years, extreme(kind)).alias(kind) for kind, (_, extreme) in CALENDAR_RECORDS.items()
+        F.when(F.count(kind) >= min_years, sign(F.max(kind))).alias(kind)
+        for kind, (_, sign) in CALENDAR_RECORDS.items()
     )
-    return _monthly_extremes(readings, CALENDAR_RECORDS).groupBy("station_id", "month").agg(*records)
+    return months.groupBy("station_id", "month").agg(*records)
 
 
 def record_alerts(updates: DataFrame, records: DataFrame) -> DataFrame:
@@ -85,11 +90,10 @@ def record_alerts(updates: DataFrame, records: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), F.col(measure).alias("new_value"), F.col(kind).alias("old_record"))
         for kind, (measure, _) in CALENDAR_RECORDS.items()
     )
-    new, old = F.col("new_value"), F.col("old_record")
     return (
         spread_join(updates.where(has_valid_key()), records, ["station_id", "month"])
         .select("update_id", *READING_KEY, F.inline(F.array(*candidates)))
-        .where(F.when(F.col("kind") == "cold", new < old).otherwise(new > old))
+        .where(_with_sign(CALENDAR_RECORDS, F.col("new_value") - F.col("old_record")) > 0)
         .distinct()
     )
 
@@ -116,6 +120,6 @@ def dry_spells(readings: DataFrame, min_months: int = 3, min_years: int = MIN_HI
     return spells.where(F.col("n_months") >= min_months).drop("spell")
 
 
-def _monthly_extremes(readings: DataFrame, kinds: dict) -> DataFrame:
-    extremes = (extreme(measure).alias(kind) for kind, (measure, extreme) in kinds.items())
-    return readings.where(has_valid_key()).groupBy(*READING_KEY).agg(*extremes)
+def _with_sign(kinds: dict, value: Column) -> Column:
+    """``value`` with the sign of the row's ``kind``."""
+    return F.coalesce(*(F.when(F.col("kind") == kind, sign(value)) for kind, (_, sign) in kinds.items()))

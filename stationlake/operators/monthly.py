@@ -8,7 +8,8 @@ station can be much larger than another, which is what makes windows and arrays
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.periods import MONTHS, has_valid_key
+from stationlake.functions.numeric import every
+from stationlake.functions.periods import MONTHS, has_valid_key, month_number
 
 PLAUSIBLE_TEMPERATURE = (-90, 60)
 NORMAL_PERIOD = (1991, 2020)
@@ -40,25 +41,38 @@ def sum_of_twelve(name: str) -> Column:
     return F.expr(" + ".join(f"{name}[{month - 1}]" for month in MONTHS))
 
 
+def has_all_twelve(name: str) -> Column:
+    """Whether every month of the array ``name`` has a value."""
+    return F.size(F.array_compact(name)) == 12
+
+
 def year_grid(readings: DataFrame, aggregate: str = "avg", **values: Column) -> DataFrame:
     """One row per ``station_id`` and ``year``, with each of ``values`` as an array of its twelve months.
 
-    A month holds the SQL ``aggregate`` of its rows, or null. Rows without a valid key are left out. Stations
-    are stored year by year, so this shuffles about a twelfth of the rows that grouping by month would.
+    A month holds the SQL ``aggregate`` of its rows, and the bits of ``present``, January lowest, tell which months
+    have a row. Rows without a valid key are left out. Stations are stored year by year, so this shuffles about
+    a twelfth of the rows that grouping by month would. Beyond four averages Spark stops compiling the stage
+    as a whole, and grouping by month is the faster.
     """
     rows = readings.where(has_valid_key()).withColumns(values)
     months = (twelve(f"{aggregate}(if(month = {{month}}, {name}, null))").alias(name) for name in values)
-    return rows.groupBy("station_id", "year").agg(*months)
+    return rows.groupBy("station_id", "year").agg(*months, F.expr("bit_or(shiftleft(1, month - 1)) as present"))
 
 
 def by_month(grid: DataFrame, *names: str) -> DataFrame:
     """A row for each ``month`` in which the first of the arrays ``names`` has a value; the arrays become values."""
     first, *others = names
     kept = [name for name in grid.columns if name != first]
-    months = grid.select(*kept, F.posexplode(first).alias("month", first)).where(F.col(first).isNotNull())
+    months = grid.select(*kept, F.posexplode_outer(first).alias("month", first)).where(F.col(first).isNotNull())
     return months.withColumns({"month": F.col("month") + 1} | {name: F.get(name, "month") for name in others})
 
 
+def by_present_month(grid: DataFrame, *names: str) -> DataFrame:
+    """A row for each ``month`` that is ``present``, even with only nulls; the arrays ``names`` become values."""
+    months = grid.withColumn("month", F.explode(twelve("{month}"))).where("bit_get(present, month - 1) = 1")
+    return months.withColumns({name: F.expr(f"{name}[month - 1]") for name in names})
+
+
 def station_series(readings: DataFrame, aggregate: str = "avg", **values: Column) -> DataFrame:
     """:func:`year_grid` by month, partitioned so that windows and groups within a station need no shuffle."""
     return by_month(year_grid(readings, aggregate, **values).repartition("station_id"), *values)
@@ -74,9 +88,7 @@ def calendar_means(readings: DataFrame, **values: Column) -> DataFrame:
     """Each station's yearly course: twelve all-years means of each value. Stations lacking one are left out."""
     means = (twelve(f"avg({name}[{{index}}])").alias(name) for name in values)
     stations = year_grid(readings, **values).groupBy("station_id").agg(*means)
-    for name in values:
-        stations = stations.where(sum_of_twelve(name).isNotNull())
-    return stations
+    return stations.where(every(map(has_all_twelve, values)))
 
 
 def with_anomalies(
@@ -93,6 +105,17 @@ def with_anomalies(
     return normals.withColumn("anomaly", twelve(f"{name}[{{index}}] - normal[{{index}}]"))
 
 
+def temperature_series(readings: DataFrame, *names: str) -> DataFrame:
+    """One row per station with its months that have a plausible ``tavg``, as arrays in time order.
+
+    The arrays are the months' ``number`` and any of ``tavg`` and its ``anomaly`` from the all-years mean.
+    """
+    grid = with_anomalies(year_grid(readings, tavg=plausible_temperature()))
+    month = F.struct(month_number().alias("number"), *names)
+    stations = by_month(grid, *names).groupBy("station_id").agg(F.sort_array(F.collect_list(month)).alias("months"))
+    return stations.select("station_id", *(f"months.{name}" for name in ("number", *names)))
+
+
 def run_id(number: Column, *within: str) -> Column:
     """A value shared by exactly those rows of a station, equal in ``within``, whose ``number`` is consecutive."""
     return number - F.row_number().over(Window.partitionBy("station_id", *within).orderBy(number))

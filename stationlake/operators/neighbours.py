@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import arc_of_chord, chord_of_arc, earth_point, has_valid_position
-from stationlake.functions.numeric import rounded, total, weighted_mean
+from stationlake.functions.numeric import computed_once, rounded, total, weighted_mean
 from stationlake.operators.monthly import (
     as_double,
     by_month,
@@ -87,31 +87,26 @@ def neighbour_outliers(
     tolerance: float = 5,
 ) -> DataFrame:
     """The months whose temperature anomaly is more than ``tolerance`` degrees from the neighbours' median."""
+    anomalies = _anomaly_grid(readings)
     pairs = checkpoint(station_neighbours(located_stations(catalog), k, within_km))
-    return (
-        expected_anomalies(_anomaly_grid(readings), pairs, k)
-        .where(F.col("n_neighbours") >= min_neighbours)
-        .where(F.abs(rounded(F.col("anomaly") - F.col("expected"))) > tolerance)
-        .withColumns({"anomaly": rounded("anomaly"), "expected": rounded("expected")})
-    )
-
-
-def expected_anomalies(anomalies: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Each month of a year grid of ``anomaly`` beside ``expected``, the median of its up to ``k`` neighbours."""
     around = (
         _with_neighbour_anomalies(pairs, anomalies)
         .groupBy("station_id", "year")
         .agg(F.collect_list("theirs").alias("around"))
     )
     values = [F.get(F.get("around", neighbour), F.col("month") - 1) for neighbour in range(k)]
-    months = by_month(anomalies.join(around, ["station_id", "year"]), "anomaly").withColumns(
-        {
-            "ordered": F.sort_array(F.array(*values), asc=False),
-            "n_neighbours": total(value.isNotNull().cast("int") for value in values),
-        }
+    months = (
+        by_month(anomalies.join(around, ["station_id", "year"]), "anomaly")
+        .withColumn("n_neighbours", computed_once(total(value.isNotNull().cast("int") for value in values)))
+        .withColumn("ordered", computed_once(F.sort_array(F.array(*values), asc=False)))
     )
     lower, upper = (F.get("ordered", F.shiftright(F.col("n_neighbours") - step, 1)) for step in (0, 1))
-    return months.select(*READING_KEY, "anomaly", ((lower + upper) / 2).alias("expected"), "n_neighbours")
+    expected = (lower + upper) / 2
+    return (
+        months.where(F.col("n_neighbours") >= min_neighbours)
+        .where(F.abs(rounded(F.col("anomaly") - expected)) > tolerance)
+        .select(*READING_KEY, rounded("anomaly").alias("anomaly"), rounded(expected).alias("expected"), "n_neighbours")
+    )
 
 
 def similar_climate_stations(readings: DataFrame, k: int = 5) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import map_cell
 from stationlake.functions.numeric import rounded, weighted_mean
-from stationlake.functions.periods import has_valid_key
 from stationlake.operators.distributions import exact_percentiles
 from stationlake.operators.monthly import (
     MIN_NORMAL_YEARS,
     NORMAL_PERIOD,
     as_double,
     by_month,
+    by_present_month,
     precipitation_amount,
     sum_of_twelve,
     with_anomalies,
@@ -21,7 +21,6 @@ from stationlake.operators.monthly import (
 )
 from stationlake.operators.star import TOTAL_TYPE
 from stationlake.operators.stations import located_stations, station_dimension
-from stationlake.schemas import READING_KEY
 
 SEASONS = ("winter", "spring", "summer", "autumn")
 CELL_DEGREES = 5
@@ -72,13 +71,9 @@ def precipitation_percentiles(
 
 def grid_monthly_weather(readings: DataFrame, catalog: DataFrame, degrees: int = CELL_DEGREES) -> DataFrame:
     """Mean temperature and precipitation of the stations in each map cell and month."""
-    months = (
-        readings.where(has_valid_key())
-        .groupBy(*READING_KEY)
-        .agg(F.avg(as_double("tavg")).alias("tavg"), F.avg(as_double("prcp")).alias("prcp"))
-    )
+    grid = year_grid(readings, tavg=as_double("tavg"), prcp=as_double("prcp"))
     return (
-        months.join(_station_cells(catalog, degrees), "station_id")
+        by_present_month(grid.join(_station_cells(catalog, degrees), "station_id"), "tavg", "prcp")
         .groupBy("cell_lat", "cell_lon", "year", "month")
         .agg(
             F.count("*").alias("n_stations"),

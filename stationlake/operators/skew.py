@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import every
 from stationlake.functions.periods import MICROS_PER_SECOND, whole_units
+from stationlake.workspace import scratch_table
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4096
@@ -15,6 +16,9 @@ MAX_HOT_KEYS = 1000
 SAMPLE_FRACTION = 0.01
 BLOCK_MICROS = 600 * MICROS_PER_SECOND
 
+# Spark decides on a broadcast by the size of the files, so these must not be much smaller than their rows.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, null being a value like any other, the one row that is greatest in ``order``.
@@ -51,9 +55,14 @@ def spread_join(
     return rows.join(lookup, matches, how).drop(*right_key, "slice", "lookup_slice")
 
 
+def with_known_size(lookup: DataFrame) -> DataFrame:
+    """A ``lookup`` that is expected to be small, written out first if Spark cannot tell that from its plan."""
+    return lookup if _within_broadcast_threshold(lookup) else scratch_table(lookup, **_UNPACKED)
+
+
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _slices_of_crowded_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -90,9 +99,7 @@ def with_running(
     direction = F.desc if backwards else F.asc
     earlier = (Window.unboundedPreceding, -1)
     across_blocks = Window.partitionBy(*key).orderBy(direction("block")).rowsBetween(*earlier)
-    within_block = (
-        Window.partitionBy(*key, "block").orderBy("is_row", *(direction(column) for column in order)).rowsBetween(*earlier)
-    )
+    within_block = Window.partitionBy(*key, "block").orderBy("is_row", *map(direction, order)).rowsBetween(*earlier)
     block = whole_units(F.unix_micros(order[0]), BLOCK_MICROS)
     blocked = rows.withColumns({"block": block, "is_row": F.lit(True), name: value})
     carried = (

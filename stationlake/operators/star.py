@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numeric import rounded
 from stationlake.functions.periods import decade_of, has_valid_period, has_valid_year
+from stationlake.operators.monthly import twelve
 from stationlake.operators.skew import spread_join
 from stationlake.operators.stations import station_dimension
-from stationlake.schemas import READING_KEY
 
 TOTAL_TYPE = "decimal(28,4)"
 
@@ -25,8 +25,11 @@ def join_readings_stations(readings: DataFrame, stations: DataFrame, how: str =
 
 def record_count(readings: DataFrame) -> DataFrame:
     """The number of rows, of stations, and of distinct keys, in which null is a value like any other."""
-    keys = readings.groupBy(*READING_KEY).agg(F.count("*").alias("n_rows"))
-    stations = keys.groupBy("station_id").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_keys"))
+    # Months, possible or not, are gathered 64 to an integer, so that years are shuffled instead of months.
+    years = readings.groupBy("station_id", "year", F.shiftright("month", 6)).agg(
+        F.count("*").alias("n_rows"), F.expr("bit_count(bit_or(shiftleft(1L, ifnull(month, 0) & 63)))").alias("n_keys")
+    )
+    stations = years.groupBy("station_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_keys").alias("n_keys"))
     return stations.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.count("station_id").alias("n_stations"),
@@ -43,8 +46,18 @@ def derive_dimension(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def period_dimension(readings: DataFrame) -> DataFrame:
     """The time dimension. Impossible periods stay, without calendar columns, so that the counts add up."""
+    # Twelve months at a time, possible or not, are counted side by side, which spares most of the shuffle.
+    months = (
+        readings.withColumn("slot", F.expr("pmod(ifnull(month, 1) - 1L, 12)"))
+        .groupBy("station_id", "year", (F.col("month") - F.col("slot")).alias("first_month"))
+        .agg(twelve("count_if(slot = {index})").alias("counts"))
+        .select("station_id", "year", "first_month", F.posexplode("counts").alias("slot", "n"))
+        .where(F.col("n") > 0)
+        .groupBy("year", (F.col("first_month") + F.col("slot")).cast("int").alias("month"))
+        .agg(F.sum("n").alias("n_readings"), F.count("station_id").alias("n_stations"))
+    )
     month_start = F.when(has_valid_period(), F.make_date("year", "month", F.lit(1)))
-    return derive_dimension(readings, ["year", "month"]).select(
+    return months.select(
         "year",
         "month",
         month_start.alias("month_start"),

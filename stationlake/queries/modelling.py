@@ -4,7 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.models import breaks, clusters, country_index, forecast, imputation, maps, patterns, place_climate
+from stationlake.models import (
+    breakpoints,
+    clusters,
+    country_index,
+    forecast,
+    homogenize,
+    imputation,
+    maps,
+    patterns,
+    place_climate,
+)
 from stationlake.models.linear import ERROR_REPORT, Evaluated
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, read_tables
@@ -20,12 +30,12 @@ def country_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months at which a station's temperature jumps to a new level."""
-    return breaks.temperature_breakpoints(read_table(spark, data_dir, "readings"))
+    return breakpoints.temperature_breakpoints(read_table(spark, data_dir, "readings"))
 
 
 def homogenize_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's temperature history without the jumps that its neighbours do not share."""
-    return breaks.homogenize_temperatures(*read_tables(spark, data_dir, "readings", "station_catalog"))
+    return homogenize.homogenize_temperatures(*read_tables(spark, data_dir, "readings", "station_catalog"))
 
 
 def anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +76,5 @@ def _reported(model: Evaluated, output_dir: str | None) -> DataFrame:
     spark = model.errors.sparkSession
     report = StoredTable(spark, output_dir or scratch_folder(spark, "model-errors"), ERROR_REPORT)
     report.replace(model.errors)
-    log.info("Mean absolute error on %s held-out values: %s for the model, %s for the baseline.", *report.read().first())
+    log.info("Mean absolute error on %s held-out values: model %s, baseline %s.", *report.read().first())
     return model.predictions

@@ -63,7 +63,8 @@ class CleanZone:
 
     def readings(self) -> DataFrame:
         """The clean readings of all stations."""
-        return scan_clean_readings(self.spark, *(f"{part}/{READINGS_FOLDER}" for part in _published(self.reading_parts)))
+        folders = (f"{part}/{READINGS_FOLDER}" for part in _published(self.reading_parts))
+        return scan_clean_readings(self.spark, *folders)
 
     def stations(self) -> DataFrame:
         """The clean stations."""

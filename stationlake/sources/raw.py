@@ -48,12 +48,13 @@ def scan_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """``path``, ``file_name`` and ``length`` of the non-empty files whose path below ``root`` starts with ``prefix``."""
+    """The non-empty files whose ``path`` below ``root`` starts with ``prefix``, with ``file_name`` and ``length``."""
     if not path_exists(spark, root):
         return no_rows(spark, "path string, file_name string, length bigint")
     files = spark.read.option("recursiveFileLookup", True).load(root, "binaryFile")
     path = original_name(_path_below(spark, root))
-    return files.where(path.startswith(prefix)).select(path.alias("path"), scanned_file_name().alias("file_name"), "length")
+    listed = files.select(path.alias("path"), scanned_file_name().alias("file_name"), "length")
+    return listed.where(F.col("path").startswith(prefix))
 
 
 def _path_below(spark: SparkSession, folder: str) -> Column:

@@ -30,14 +30,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """As :func:`checkpoint`, but through Parquet, for rows that are large or that joins are planned around.
 
     A checkpoint keeps the size estimate of its plan, which joins multiply beyond all use within a few passes of
     a loop. A table has its true size, and its columns can be read singly.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

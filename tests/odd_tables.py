@@ -6,6 +6,7 @@ Values are drawn from short lists, so that ties, repeats and values exactly on a
 import gzip
 import json
 import random
+from itertools import product
 
 from pyspark.sql import SparkSession
 
@@ -76,7 +77,8 @@ def _documents(chance: random.Random) -> list[tuple]:
     bodies += ["", "null", "7", "[1]", "[null]", "[[]]", "[] []", "[],[]", "{'id': 'A'}", "<html>", bodies[0][:-9]]
     misfits = [{"id": {"a": 1}}, {"name": "x"}, {"country": True}, record("H", "1.5"), record("H", elevation=1.5)]
     bodies += [json.dumps([record("I"), misfit]) for misfit in misfits]
-    return [(f"{number}.json", day(chance.choice([10, 10, 10.001, 40, 200])), body) for number, body in enumerate(bodies)]
+    days = [10, 10, 10.001, 40, 200]
+    return [(f"{number}.json", day(chance.choice(days)), body) for number, body in enumerate(bodies)]
 
 
 def _files() -> tuple[list[tuple], list[tuple]]:
@@ -161,7 +163,7 @@ def _readings(chance: random.Random) -> list[dict]:
     ]
     rows += [reading(*key, **_measures(chance)) for key in [*KEYS, *KEYS, ("A", 2**31 - 1, 1), ("early", 1, 1)]]
     rows += [reading("late", 9999, month, 1) for month in (1, 5, 10, 12)] + [reading("nulls", 2000, 1)]
-    rows += [reading(station, year, month, month) for station in "KL" for year in range(1990, 2004) for month in range(1, 13)]
+    rows += [reading(*key, tavg=key[-1]) for key in product("KL", range(1990, 2004), range(1, 13))]
     rows += [reading(station, 1900, month, 4) for station in "KL" for month in range(1, 13)]
     return rows + chance.sample(rows, 200)
 

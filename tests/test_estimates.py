@@ -95,7 +95,8 @@ def test_station_counts_stay_within_their_bound(spark, any_dir):
         any_dir,
         """
         select measure, period_kind, period_start, count(*), count(distinct station_id)
-        from (select *, unnest(['year', 'decade', 'all']) as period_kind, unnest([year, year // 10 * 10, 0]) period_start
+        from (select *, unnest(['year', 'decade', 'all']) as period_kind,
+                     unnest([year, year // 10 * 10, 0]) as period_start
               from readings unpivot (value for measure in (tavg, tmin, tmax, prcp, wspd, pres, tsun))
               where station_id is not null and year between 1 and 9999)
         group by all

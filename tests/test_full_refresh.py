@@ -11,9 +11,22 @@ from stationlake.plans.full_refresh import Provider, Zones
 from stationlake.sources.clean_zone import CleanZone
 from stationlake.sources.tables import read_table
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
-from tests.support import SPARK_FAILURES, Stop, assert_same_rows, record, rows_of, run_plain_sql, stop_after, write_files
-
-GOOD_REPORT = [("key_not_null", STATION_TABLE, 0, True), ("populated", READINGS_TABLE, 3, True), ("populated", STATION_TABLE, 4, True)]
+from tests.support import (
+    SPARK_FAILURES,
+    Stop,
+    assert_same_rows,
+    record,
+    rows_of,
+    run_plain_sql,
+    stop_after,
+    write_files,
+)
+
+GOOD_REPORT = [
+    ("key_not_null", STATION_TABLE, 0, True),
+    ("populated", READINGS_TABLE, 3, True),
+    ("populated", STATION_TABLE, 4, True),
+]
 
 
 @pytest.fixture

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.models import clusters
-from stationlake.models.breaks import homogenize_temperatures
 from stationlake.models.forecast import forecast_temperature
+from stationlake.models.homogenize import homogenize_temperatures
 from stationlake.models.imputation import impute_mean_temperature
 from stationlake.models.maps import interpolated_weather_maps
 from stationlake.models.place_climate import place_climate_model
@@ -63,7 +63,7 @@ def test_forecasts_beat_the_baseline_without_seeing_the_future(spark, data_dir):
 
 
 def test_a_forecast_continues_season_and_trend(spark):
-    rows = [reading("A", year, month, month + 0.1 * (year - 2000)) for year in range(2000, 2024) for month in range(1, 13)]
+    rows = [reading("A", 2000 + year, month, month + 0.1 * year) for year in range(24) for month in range(1, 13)]
     assert forecast_temperature(frame(spark, "readings", rows)).errors.first().model_error == pytest.approx(0, abs=1e-6)
 
 
@@ -123,7 +123,8 @@ def test_homogenizing_removes_own_jumps_and_keeps_shared_ones(spark):
     chance, months = np.random.default_rng(7), np.arange(480)
     weather = 10 * np.sin(months * np.pi / 6) + chance.normal(0, 1.5, 480) + 2 * (months >= 200)
     jumps = {"S0": {120: 2.0, 300: -1.2}, "S1": {130: 1.5}, "S2": {360: -3.0}, "S3": {100: 1.0, 200: -1.0}}
-    positions = {f"S{number}": (50 + number / 20, 8) for number in range(12)} | {"remote": (-50, 8), "lost": (None, None)}
+    positions = {f"S{number}": (50 + number / 20, 8) for number in range(12)}
+    positions |= {"remote": (-50, 8), "lost": (None, None)}
     rows, expected = [], []
     for station in positions:
         offset = sum((shift * (months < month) for month, shift in jumps.get(station, {}).items()), np.zeros(480))
@@ -142,7 +143,7 @@ def test_homogenizing_removes_own_jumps_and_keeps_shared_ones(spark):
 
 def test_maps_estimate_unobserved_cells_and_know_how_well(spark):
     chance = np.random.default_rng(8)
-    latitude, longitude = (axis.ravel() for axis in np.mgrid[-85:90:10, -175:180:10])
+    latitude, longitude = (axis.ravel() for axis in np.mgrid[-85.0:90:10, -175.0:180:10])
     north, east = np.radians([latitude, longitude])
     points = 6371 * np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
     covariance = 4 * np.exp(-np.linalg.norm(points[:, None] - points, axis=2) / 2500)
@@ -151,7 +152,7 @@ def test_maps_estimate_unobserved_cells_and_know_how_well(spark):
 
     cells = np.repeat(chance.choice(648, 200, replace=False), 2)
     heights = chance.integers(0, 3000, len(cells))
-    stations = [record(str(n), float(latitude[cell]), float(longitude[cell]), heights[n]) for n, cell in enumerate(cells)]
+    stations = [record(str(n), latitude[cell], longitude[cell], heights[n]) for n, cell in enumerate(cells)]
     values = truth[:, cells] - 0.0065 * heights + chance.normal(0, 0.5, (120, len(cells)))
     rows = [reading(str(n), 2000 + month // 12, month % 12 + 1, value) for (month, n), value in np.ndenumerate(values)]
 

@@ -13,10 +13,11 @@ from tests.support import assert_same_rows, catalog, frame, record, rows_of, run
 def uneven_points(chance: np.random.Generator, count: int, dimensions: int) -> np.ndarray:
     """A third on one spot, a third in a tight cloud, and the rest on a wide lattice with many equal distances."""
     shape = (count // 3, dimensions)
-    return chance.permutation(np.vstack([np.ones(shape), chance.normal(5, 0.001, shape), chance.integers(-9, 9, shape)]))
+    thirds = [np.ones(shape), chance.normal(5, 0.001, shape), chance.integers(-9, 9, shape)]
+    return chance.permutation(np.vstack(thirds))
 
 
-@pytest.mark.parametrize(("dimensions", "within", "exclude_self"), [(3, np.inf, False), (3, 2, True), (12, np.inf, True)])
+@pytest.mark.parametrize("dimensions, within, exclude_self", [(3, np.inf, False), (3, 2, True), (12, np.inf, True)])
 def test_the_nearest_join_is_exact(spark, monkeypatch, dimensions, within, exclude_self):
     for name, value in {"TARGETS_PER_TILE": 64, "SAMPLES_PER_TILE": 8, "POINTS_PER_LEAF": 6}.items():
         monkeypatch.setattr(nearest, name, value)
