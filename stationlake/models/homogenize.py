@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from stationlake.functions.numeric import rounded
 from stationlake.functions.periods import month_of, year_of
 from stationlake.models.breakpoints import MIN_SEGMENT_MONTHS, binary_segmentation
+from stationlake.operators.merging import merge_readings
 from stationlake.operators.monthly import temperature_series
 from stationlake.operators.neighbours import station_neighbours
 from stationlake.operators.skew import spread_join
 from stationlake.operators.stations import located_stations
-from stationlake.workspace import on_all_cores, scratch_table
+from stationlake.workspace import checkpoint, on_all_cores, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -45,21 +46,22 @@ def homogenize_temperatures(
     A station is compared with the ``k`` nearest that have readings, and loses its jumps of ``min_shift`` degrees
     or more. One without a position or with fewer than three neighbours cannot be judged and stays as it is.
     """
-    series = scratch_table(temperature_series(readings, "tavg", "anomaly"))
-    series = series.withColumn("adjustment", F.array_repeat(F.lit(0.0), F.size("number")))
-    reporting = scratch_table(located_stations(catalog).join(series, "station_id", "semi"))
+    original = scratch_table(temperature_series(readings, "tavg", "anomaly"))
+    original = original.withColumn("adjustment", F.array_repeat(F.lit(0.0), F.size("number")))
+    reporting = checkpoint(located_stations(catalog).join(original, "station_id", "semi"))
     pairs = scratch_table(station_neighbours(reporting, k, within_km).select("station_id", "neighbour_id"))
 
-    examined = pairs
+    series, adjusted, examined = original, original.limit(0), pairs
     for pass_number in range(1, max_passes + 1):
         revised = scratch_table(_revised_series(series, examined, min_shift))
         if revised.isEmpty():
             log.info("The network agrees after %d passes.", pass_number)
             break
+        adjusted = scratch_table(merge_readings(adjusted, revised, ["station_id"]))
+        series = merge_readings(original, adjusted, ["station_id"])
         moved = revised.select("station_id")
-        series = series.join(moved, "station_id", "anti").unionByName(revised)
         affected = spread_join(pairs, moved.toDF("neighbour_id"), ["neighbour_id"], "semi").select("station_id")
-        examined = pairs.join(affected.union(moved), "station_id", "semi")
+        examined = scratch_table(pairs.join(affected.union(moved), "station_id", "semi"))
     else:
         log.warning("Jumps were still being found in pass %d; raise max_passes to remove them all.", max_passes)
 

@@ -89,7 +89,7 @@ def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataF
     candidates = filter_gzip_files(lines)
     if rejected is None:
         rejected = with_known_size(gate_file_width(candidates).where(~F.col("accepted")))
-    return spread_join(candidates.select("file_name", "line"), rejected.select("file_name"), ["file_name"], "anti")
+    return spread_join(candidates.select("file_name", "line"), rejected, ["file_name"], "anti")
 
 
 def clean_readings(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

@@ -11,12 +11,12 @@ from stationlake.schemas import MEASURES, READING_KEY, VERSION_ORDER
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``others``."""
-    return spread_join(rows, others.select(*key).distinct(), key, "semi", null_matches=True)
+    return spread_join(rows, others, key, "semi", null_matches=True)
 
 
 def merge_readings(current: DataFrame, batch: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """``current`` with all rows of the keys in ``batch`` replaced by the batch's. Doing it twice changes nothing."""
-    untouched = spread_join(current, batch.select(*key).distinct(), key, "anti", null_matches=True)
+    untouched = spread_join(current, batch, key, "anti", null_matches=True)
     return untouched.unionByName(batch)
 
 
@@ -35,8 +35,8 @@ def current_versions(updates: DataFrame) -> DataFrame:
 
 def merge_versions(rows: DataFrame) -> DataFrame:
     """Of loaded rows, which have no ``update_id``, and updates: each key's newest update, or else its loaded rows."""
-    is_update = F.col("update_id").isNotNull()
-    return merge_readings(rows.where(~is_update), current_versions(rows.where(is_update)))
+    loaded, updates = rows.where(F.col("update_id").isNull()), rows.where(F.col("update_id").isNotNull())
+    return merge_readings(loaded, current_versions(updates))
 
 
 def reading_change_log(readings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float) -> DataFrame:
         if doubtful.isEmpty():
             return reduce(DataFrame.union, links)
         unsettled = checkpoint(doubtful.join(links[-1], ["a", "b"], "anti").select("box_a", "box_b"))
-        open_boxes = unsettled.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct()
+        open_boxes = unsettled.select(F.explode(F.array("box_a", "box_b")).alias("box"))
         spots = checkpoint(spread_join(spots.withColumn("box", _box_of_spot(side)), open_boxes, ["box"], "semi"))
         side /= 2
 

@@ -40,13 +40,17 @@ def spread_join(
     do this when ``lookup`` is itself an aggregate on the key, as it is in most uses here.
     """
     right_key = [f"lookup_{name}" for name in key]
-    lookup = lookup.withColumnsRenamed(dict(zip(key, right_key)))
+    tests_presence = how in ("semi", "anti")
+    lookup = (lookup.select(*key) if tests_presence else lookup).withColumnsRenamed(dict(zip(key, right_key)))
     matches = every(
         F.col(left).eqNullSafe(F.col(right)) if null_matches else F.col(left) == F.col(right)
         for left, right in zip(key, right_key)
     )
-    slices = {} if _within_broadcast_threshold(lookup) else _slices_of_crowded_keys(rows, key)
-    if slices:
+    if _within_broadcast_threshold(lookup):
+        return rows.join(lookup, matches, how).drop(*right_key)
+    if tests_presence:
+        lookup = lookup.distinct()
+    if slices := _slices_of_crowded_keys(rows, key):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _slice_count(slices, key))
         rows = rows.withColumn("slice", dealt.cast("int"))

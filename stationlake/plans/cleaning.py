@@ -39,7 +39,7 @@ def clean_in_waves(lines: DataFrame, zone: CleanZone, waves: int = 4) -> Iterato
     A wave's station folders become visible in the same move as the record that they are finished. A stop
     therefore loses one wave at most, whose half-written folders are never read, and a restart redoes no other.
     """
-    finished = tag_station_id(zone.raw_files()).select("station_id").distinct()
+    finished = tag_station_id(zone.raw_files())
     wave_of_line = F.pmod(F.xxhash64(station_of_file(F.col("file_name"))), waves)
     for wave in range(waves):
         in_wave = tag_station_id(filter_gzip_files(lines).where(wave_of_line == wave))

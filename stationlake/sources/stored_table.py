@@ -1,9 +1,9 @@
 """Parquet tables that can be replaced or added to without ever being seen half-written."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,8 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self._resolve = resolve
         self._max_parts = max_parts
+        # A part never changes, so it need be listed only once.
+        self._scan = lru_cache(2 * max_parts)(self._open)
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -95,13 +97,13 @@ class StoredTable:
         rows = only(reduce(DataFrame.union, scans))
         return (self._resolve(rows) if len(parts) > 1 else rows).select(self.schema.names)
 
-    def _scan(self, part: str) -> DataFrame:
+    def _open(self, part: str) -> DataFrame:
         if part.startswith(f"{self.folder.root}/"):
             return self.spark.read.schema(self.schema).parquet(part)
         rows = self.spark.read.parquet(part)
         return rows.select(self._typed_columns(rows.columns))
 
-    def _typed_columns(self, present: Sequence[str]) -> list:
+    def _typed_columns(self, present: Sequence[str]) -> list[Column]:
         return [
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
             for field in self.schema
