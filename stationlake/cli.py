@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from stationlake.plans import full_refresh, incremental
-from stationlake.plans.full_refresh import LoadResult, Provider, Zones
+from stationlake.plans.full_refresh import LoadResult, Provider
+from stationlake.plans.zones import Zones
 from stationlake.queries import named_queries
 from stationlake.sources.warehouse import Warehouse
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import total
+from stationlake.functions.common import total
 
 EARTH_RADIUS_KM = 6371.0
 AXES = range(3)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.operators.monthly import calendar_means, plausible_temperature, sum_of_twelve
 from stationlake.workspace import checkpoint
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.models.linear import Evaluated, error_report
 from stationlake.operators.monthly import plausible_temperature, station_series
 from stationlake.workspace import checkpoint

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.functions.periods import month_of, year_of
 from stationlake.models.breakpoints import MIN_SEGMENT_MONTHS, binary_segmentation
 from stationlake.operators.merging import merge_readings

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.models.linear import Evaluated, error_report, moments, predict, solve
 from stationlake.operators.monthly import by_month, plausible_temperature, year_grid
 from stationlake.schemas import READING_KEY

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded, total
+from stationlake.functions.common import rounded, total
 
 RIDGE = 1e-3
 ERROR_REPORT = "n_tested bigint, model_error double, baseline_error double"

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import rounded
 from stationlake.functions.geo import EARTH_RADIUS_KM, map_cell
-from stationlake.functions.numeric import rounded
 from stationlake.models.linear import moments, predict, solve
 from stationlake.models.place_climate import plausible_elevation, terrain_features
 from stationlake.operators.monthly import by_month, plausible_temperature, precipitation_amount, twelve, year_grid

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import rounded
 from stationlake.functions.geo import has_valid_position
-from stationlake.functions.numeric import rounded
 from stationlake.models.linear import Evaluated, error_report, moments, predict, solve
 from stationlake.operators.monthly import plausible_temperature, sum_of_twelve, twelve
 from stationlake.operators.stations import located_stations

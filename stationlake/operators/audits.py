@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import some, total
 from stationlake.functions.geo import has_valid_position
-from stationlake.functions.numeric import some, total
 from stationlake.functions.periods import first_day_of, has_valid_key, iso_date, month_number
 from stationlake.operators.monthly import (
     PLAUSIBLE_TEMPERATURE,

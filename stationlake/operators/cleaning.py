@@ -7,8 +7,8 @@ non-blank line; after that, ragged lines and unreadable values are kept as far a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import computed_once, some
 from stationlake.functions.filenames import is_gzip_name, station_of_file
-from stationlake.functions.numeric import computed_once, some
 from stationlake.functions.text import field_count, is_blank, lenient_float, lenient_int, numeric_fields
 from stationlake.operators.skew import spread_join, with_known_size
 from stationlake.schemas import INTEGER_FIELDS, RAW_FIELDS, READING_COLUMNS

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded, weighted_mean
+from stationlake.functions.common import rounded, weighted_mean
 from stationlake.functions.periods import days_in_month, has_valid_key
 from stationlake.operators.monthly import (
     MIN_NORMAL_YEARS,

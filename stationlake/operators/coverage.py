@@ -7,7 +7,7 @@ scanning tasks and sets of months are compared by bit operations.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.functions.periods import first_day_of, iso_date, month_number, month_of, year_of
 from stationlake.operators.monthly import as_double, by_present_month, station_series, year_grid
 from stationlake.operators.stations import station_dimension

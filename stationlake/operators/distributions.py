@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded, some
+from stationlake.functions.common import rounded, some
 from stationlake.functions.periods import decade_of, has_valid_year
 from stationlake.operators.monthly import as_double
 from stationlake.schemas import MEASURES

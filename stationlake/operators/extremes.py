@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.functions.periods import first_day_of, has_valid_key, month_number, month_of, year_of
 from stationlake.operators.monthly import (
     by_month,

@@ -8,7 +8,7 @@ station can be much larger than another, which is what makes windows and arrays
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import every
+from stationlake.functions.common import every
 from stationlake.functions.periods import MONTHS, has_valid_key, month_number
 
 PLAUSIBLE_TEMPERATURE = (-90, 60)

@@ -45,7 +45,7 @@ def nearest_join(
     targets = checkpoint(targets.select("id", "point", on_spot.alias("n")).where(F.col("n") <= needed).drop("n"))
 
     fraction = min(SAMPLES_PER_TILE / TARGETS_PER_TILE, MAX_SAMPLES / max(targets.count(), 1))
-    sample = np.array([row.point for row in targets.select("point").sample(fraction, seed=0).collect()])
+    sample = np.array([row.point for row in targets.select("point").sample(fraction, seed=0).take(2 * MAX_SAMPLES)])
     tiles = SplitTree(sample, SAMPLES_PER_TILE)
 
     @F.pandas_udf("int")
@@ -61,8 +61,9 @@ def nearest_join(
         return pd.Series(reached)
 
     routed = checkpoint(queries.select("id", "point", F.explode_outer(tiles_in_reach("point")).alias("tile")))
-    # Many queries may reach one tile. They are dealt into slices, and there are no more tiles than samples.
-    slices = F.broadcast(routed.groupBy("tile").agg(F.ceil(F.count("*") / QUERIES_PER_SLICE).alias("slices")))
+    # A crowd of queries at one tile is dealt into slices. The sample's bound is also one on the number of tiles.
+    slice_size = max(QUERIES_PER_SLICE, SAMPLES_PER_TILE / fraction)
+    slices = F.broadcast(routed.groupBy("tile").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
     routed = routed.join(slices, "tile").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
     tiled = (
         targets.select(F.col("id").alias("target_id"), F.col("point").alias("target"), home_tile("point").alias("tile"))

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import computed_once, rounded, total, weighted_mean
 from stationlake.functions.geo import arc_of_chord, chord_of_arc, earth_point, has_valid_position
-from stationlake.functions.numeric import computed_once, rounded, total, weighted_mean
 from stationlake.operators.monthly import (
     as_double,
     by_month,

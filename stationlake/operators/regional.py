@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import rounded, weighted_mean
 from stationlake.functions.geo import map_cell
-from stationlake.functions.numeric import rounded, weighted_mean
 from stationlake.operators.distributions import exact_percentiles
 from stationlake.operators.monthly import (
     MIN_NORMAL_YEARS,

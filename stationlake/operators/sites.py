@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.common import total
 from stationlake.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, chord_of_arc, earth_point, has_valid_position
-from stationlake.functions.numeric import total
 from stationlake.operators.components import connected_components
 from stationlake.operators.skew import spread_join
 from stationlake.operators.stations import station_dimension

@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import every
+from stationlake.functions.common import every
 from stationlake.functions.periods import MICROS_PER_SECOND, whole_units
 from stationlake.workspace import scratch_table
 

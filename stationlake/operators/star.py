@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.functions.periods import decade_of, has_valid_period, has_valid_year
 from stationlake.operators.monthly import twelve
 from stationlake.operators.skew import spread_join

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from stationlake.functions.filenames import base_name
 from stationlake.functions.text import is_blank
 from stationlake.operators.checks import check_key_not_null, check_populated
-from stationlake.operators.inventory import RAW_READINGS_FOLDER, RAW_STATIONS_FOLDER
+from stationlake.operators.inventory import RAW_STATIONS_FOLDER
 from stationlake.operators.stations import covered_stations, station_ids, tidy_stations
 from stationlake.plans.cleaning import clean_delivery
+from stationlake.plans.zones import Zones
 from stationlake.sources.clean_zone import CleanZone, write_clean_stations
 from stationlake.sources.landing import build_manifest, fetch_files, fetch_missing
 from stationlake.sources.raw import scan_raw_lines, scan_stations
@@ -31,35 +32,6 @@ class Provider:
     readings_url: str
 
 
-@dataclass(frozen=True)
-class Zones:
-    """The three storage locations of the pipeline."""
-
-    raw: str
-    clean: str
-    warehouse: str
-
-    @classmethod
-    def below(cls, root: str) -> "Zones":
-        """All three zones side by side in one folder."""
-        return cls(f"{root}/raw", f"{root}/clean", f"{root}/warehouse")
-
-    @property
-    def raw_readings(self) -> str:
-        """The folder of the stations' landed files."""
-        return f"{self.raw}/{RAW_READINGS_FOLDER}"
-
-    @property
-    def raw_supplements(self) -> str:
-        """The folder of the landed catalogue supplements."""
-        return f"{self.raw}/{RAW_STATIONS_FOLDER}"
-
-    @property
-    def raw_catalog(self) -> str:
-        """The folder of the landed full catalogue."""
-        return f"{self.raw_supplements}/full"
-
-
 @dataclass(frozen=True)
 class LoadResult:
     """The ``report`` of a load's three checks, and whether all of them ``passed``."""

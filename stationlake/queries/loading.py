@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import checks, merging
+from stationlake.operators.audits import deduplicate_readings
+from stationlake.operators.star import derive_dimension
 from stationlake.operators.stations import covered_stations
 from stationlake.plans import full_refresh
 from stationlake.plans.cleaning import clean_delivery
-from stationlake.plans.full_refresh import Zones, publish_stations
+from stationlake.plans.full_refresh import publish_stations
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, arrival_batches
+from stationlake.plans.zones import Zones
 from stationlake.sources.clean_zone import CleanZone
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
@@ -22,8 +25,12 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def clean_folder_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files and rows that cleaning writes to each station's folder."""
-    rows = clean_readings(spark, data_dir, output_dir).select("station_id", F.input_file_name().alias("file"))
-    return rows.groupBy("station_id").agg(F.count_distinct("file").alias("n_files"), F.count("*").alias("n_rows"))
+    return _files_and_rows(clean_readings(spark, data_dir, output_dir), "station_id")
+
+
+def clean_zone_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The readings and stations per year in all clean folders together."""
+    return derive_dimension(clean_readings(spark, data_dir, output_dir), ["year"])
 
 
 def clean_station_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,6 +38,11 @@ def clean_station_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _zone_with_stations(spark, data_dir, _zones(spark, output_dir)).stations()
 
 
+def clean_station_folder_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The files and rows that cleaning writes to the folder of stations."""
+    return _files_and_rows(clean_station_rows(spark, data_dir, output_dir))
+
+
 def load_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fact table after its earlier rows have been replaced by the clean readings."""
     zones = _zones(spark, output_dir)
@@ -49,6 +61,15 @@ def load_stations(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return warehouse.table(STATION_TABLE).read()
 
 
+def reload_without_repeats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fact table after it has been refreshed from its own rows, one for each valid station-month."""
+    warehouse = Warehouse(spark, _zones(spark, output_dir).warehouse)
+    facts = warehouse.table(READINGS_TABLE)
+    facts.create(starting_from=table_path(data_dir, "readings"))
+    warehouse.refresh_table(READINGS_TABLE, deduplicate_readings(facts.read()))
+    return facts.read()
+
+
 def load_and_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report of the three checks after both tables have been reloaded from the clean zone."""
     zones = _zones(spark, output_dir)
@@ -94,6 +115,11 @@ def reading_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reading_change_log(readings, updates)
 
 
+def _files_and_rows(scan: DataFrame, *keys: str) -> DataFrame:
+    rows = scan.select(*keys, F.input_file_name().alias("file"))
+    return rows.groupBy(*keys).agg(F.count_distinct("file").alias("n_files"), F.count("*").alias("n_rows"))
+
+
 def _zones(spark: SparkSession, output_dir: str | None) -> Zones:
     return Zones.below(output_dir or scratch_folder(spark, "zones"))
 

@@ -3,13 +3,16 @@
 A manifest has one row per ``file_name``, with either the ``url`` to fetch or the ``content`` itself.
 """
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stationlake.functions.filenames import percent_encoded, storable_name
 from stationlake.sources.paths import qualified_path
@@ -18,6 +21,7 @@ from stationlake.workspace import checkpoint, on_all_cores
 
 ID_PLACEHOLDER = "{id}"
 TRANSFERS_PER_TASK = 4
+FILES_PER_STEP = 64
 
 
 def build_manifest(ids: DataFrame, url_template: str) -> DataFrame:
@@ -41,12 +45,16 @@ def fetch_files(manifest: DataFrame, folder: str) -> DataFrame:
     ``status`` is ``fetched``, or ``failed`` with an ``error``, which leaves the earlier copy and stops no other
     file. ``had_copy`` tells whether there was one; ``n_bytes`` and ``sha256`` describe what is stored afterwards.
     """
-    return _land(manifest, folder, replace=True)
+    return _land(manifest, folder, partial(_transfer, status="fetched"))
 
 
 def fetch_missing(manifest: DataFrame, folder: str) -> DataFrame:
     """As :func:`fetch_files`, but an existing file is left alone and ``skipped``, and a new one is ``landed``."""
-    return _land(manifest, folder, replace=False)
+
+    def land_if_missing(file: dict) -> dict:
+        return {"status": "skipped", **describe(file["target"])} if file["had_copy"] else _transfer(file, "landed")
+
+    return _land(manifest, folder, land_if_missing)
 
 
 def download_changed(listing: DataFrame, folder: str) -> DataFrame:
@@ -55,63 +63,52 @@ def download_changed(listing: DataFrame, folder: str) -> DataFrame:
     The ``listing`` has ``file_name``, ``url`` and the provider's ``sha256``, which spares the download of an
     unchanged file and may be null. A file that cannot be had comes with an ``error`` in place of its content.
     """
-    stored = _per_file(describe, "n_bytes bigint, sha256 string", _target(listing, folder))
-    fetched = _per_file(_download_whole, "content binary, error string", F.col("url"))
+    downloads = _for_each_file(_with_target(listing, folder), _download_if_changed, "content binary, error string")
+    return downloads.select("file_name", "content", "error").dropna("all", subset=["content", "error"])
 
-    def differs(digest: Column) -> Column:
-        return F.coalesce(digest != F.col("stored.sha256"), F.lit(True))
 
-    return (
-        on_all_cores(listing, "file_name")
-        .withColumn("stored", stored)
-        .where(differs(F.col("sha256")))
-        .withColumn("fetched", fetched)
-        .where(differs(F.sha2("fetched.content", 256)))
-        .select("file_name", "fetched.*")
-    )
-
-
-def _land(manifest: DataFrame, folder: str, replace: bool) -> DataFrame:
-    source, target = "url" if "url" in manifest.columns else "content", _target(manifest, folder)
-    # What was there before is settled first, so that a retried task does not mistake its own work for it.
-    before = _per_file(lambda path: [is_stored(path)], "had_copy boolean", target)
-    probed = checkpoint(on_all_cores(manifest, "file_name").withColumn("had_copy", before["had_copy"]))
-    outcome = _per_file(
-        partial(_land_file, replace=replace),
-        "status string, n_bytes bigint, sha256 string, error string",
-        F.col(source),
-        target,
-        F.col("had_copy"),
-    )
-    return checkpoint(probed.withColumn("outcome", outcome).select("*", "outcome.*").drop("outcome", source))
+def _land(manifest: DataFrame, folder: str, action: Callable[[dict], dict]) -> DataFrame:
+    """What was there before is settled first, so that a retried task does not mistake its own work for it."""
+    files = _with_target(manifest, folder)
+    files = checkpoint(_for_each_file(files, lambda file: {"had_copy": is_stored(file["target"])}, "had_copy boolean"))
+    report = _for_each_file(files, action, "status string, n_bytes bigint, sha256 string, error string")
+    return checkpoint(report.drop("url", "content", "target"))
 
 
-def _land_file(source: str | bytes, target: str, had_copy: bool, replace: bool) -> tuple:
-    if had_copy and not replace:
-        return "skipped", *describe(target), None
+def _transfer(file: dict, status: str) -> dict:
+    write = partial(store, file["target"])
     try:
-        stored = download(source, partial(store, target)) if isinstance(source, str) else store(target, [source])
+        return {"status": status, **(download(file["url"], write) if "url" in file else write([file["content"]]))}
     except DownloadError as error:
-        return "failed", *describe(target), str(error)
-    return "fetched" if replace else "landed", *stored, None
+        return {"status": "failed", "error": str(error), **describe(file["target"])}
 
 
-def _download_whole(url: str) -> tuple[bytes | None, str | None]:
+def _download_if_changed(file: dict) -> dict:
+    stored = describe(file["target"])["sha256"]
+    if stored and stored == file["sha256"]:
+        return {}
     try:
-        return download(url, b"".join), None
+        content = download(file["url"], b"".join)
     except DownloadError as error:
-        return None, str(error)
+        return {"error": str(error)}
+    return {} if hashlib.sha256(content).hexdigest() == stored else {"content": content}
 
 
-def _target(manifest: DataFrame, folder: str) -> Column:
-    return F.concat(F.lit(f"{qualified_path(manifest.sparkSession, folder)}/"), storable_name(F.col("file_name")))
+def _with_target(manifest: DataFrame, folder: str) -> DataFrame:
+    target = F.concat(F.lit(f"{qualified_path(manifest.sparkSession, folder)}/"), storable_name(F.col("file_name")))
+    return on_all_cores(manifest, "file_name").withColumn("target", target)
 
 
-def _per_file(action: Callable[..., tuple], schema: str, *arguments: Column) -> Column:
-    """The struct that ``action`` returns for each row. A task handles a few files at once, as they mostly wait."""
+def _for_each_file(files: DataFrame, action: Callable[[dict], dict], new_columns: str) -> DataFrame:
+    """``files`` with the values that ``action`` gives for each. A task handles a few at once, as they mostly wait."""
+    schema = StructType([*files.schema, *StructType.fromDDL(new_columns)])
+    arrow_schema = to_arrow_schema(schema)
 
-    def for_batch(batch: pd.DataFrame) -> pd.DataFrame:
+    def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(TRANSFERS_PER_TASK) as pool:
-            return pd.DataFrame(pool.map(action, *(batch[name] for name in batch)), dtype=object)
+            for batch in batches:
+                for start in range(0, len(batch), FILES_PER_STEP):
+                    done = pool.map(lambda file: file | action(file), batch.slice(start, FILES_PER_STEP).to_pylist())
+                    yield pa.RecordBatch.from_pylist(list(done), arrow_schema)
 
-    return F.pandas_udf(for_batch, schema).asNondeterministic()(F.struct(*arguments))
+    return files.mapInArrow(in_steps, schema)

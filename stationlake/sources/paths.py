@@ -11,6 +11,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """The absolute ``path`` without its file system, percent-encoded as in the file paths that a scan reports."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().getRawPath().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     files, location = _locate(spark, path)

@@ -1,11 +1,11 @@
 """Reading the raw zone: the JSON catalogue and the stations' gzipped CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import GZIP_SUFFIX, original_name, percent_decoded, scanned_file_name
 from stationlake.schemas import CATALOG_RECORD, RAW_FIELDS
-from stationlake.sources.paths import path_exists, qualified_path
+from stationlake.sources.paths import path_exists, url_path
 from stationlake.sources.tables import no_rows
 
 _SCHEME_AND_AUTHORITY = r"\A\w+:(//[^/]*)?"
@@ -31,7 +31,8 @@ def scan_skip_corrupt(
     # Looking into subfolders keeps Spark from taking them for partitions. Their files are dropped unopened.
     reader = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True, pathGlobFilter=f"*{GZIP_SUFFIX}")
     rows = reader.load(folder, file_format, schema, **options)
-    return rows.where(~_path_below(spark, folder).contains("/")).withColumn("file_name", scanned_file_name())
+    in_folder = F.concat(F.lit(f"{url_path(spark, folder)}/"), "_metadata.file_name")
+    return rows.where(F.col("_metadata.file_path").endswith(in_folder)).withColumn("file_name", scanned_file_name())
 
 
 def scan_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +53,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     if not path_exists(spark, root):
         return no_rows(spark, "path string, file_name string, length bigint")
     files = spark.read.option("recursiveFileLookup", True).load(root, "binaryFile")
-    path = original_name(_path_below(spark, root))
+    absolute = F.regexp_replace("_metadata.file_path", _SCHEME_AND_AUTHORITY, "")
+    path = original_name(percent_decoded(F.substr(absolute, F.lit(len(url_path(spark, root)) + 2))))
     listed = files.select(path.alias("path"), scanned_file_name().alias("file_name"), "length")
     return listed.where(F.col("path").startswith(prefix))
-
-
-def _path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of a scanned row's file, from ``folder`` down."""
-    path, root = (
-        F.regexp_replace(location, _SCHEME_AND_AUTHORITY, "")
-        for location in (percent_decoded(F.col("_metadata.file_path")), F.lit(qualified_path(spark, folder)))
-    )
-    return F.substr(path, F.length(root) + 2)

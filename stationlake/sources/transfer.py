@@ -52,13 +52,13 @@ def is_stored(path: str) -> bool:
     return files.get_file_info(location).is_file
 
 
-def describe(path: str) -> tuple[int | None, str | None]:
-    """The length and SHA-256 of the file at ``path``, both ``None`` if there is none."""
-    return _measure(_stored_chunks(path)) if is_stored(path) else (None, None)
+def describe(path: str) -> dict:
+    """The ``n_bytes`` and ``sha256`` of the file at ``path``, both ``None`` if there is none."""
+    return _measure(_stored_chunks(path)) if is_stored(path) else {"n_bytes": None, "sha256": None}
 
 
-def store(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-    """Put ``chunks`` at ``path`` whole or not at all, and return their length and SHA-256.
+def store(path: str, chunks: Iterable[bytes]) -> dict:
+    """Put ``chunks`` at ``path`` whole or not at all, and return their description.
 
     They go to a hidden draft first, so neither a stop nor a second attempt of the task leaves half a file.
     """
@@ -68,21 +68,21 @@ def store(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     try:
         with files.open_output_stream(draft, compression=None) as target:
-            length_and_digest = _measure(chunks, target.write)
+            description = _measure(chunks, target.write)
     except DownloadError:
         files.delete_file(draft)
         raise
     files.move(draft, location)
-    return length_and_digest
+    return description
 
 
-def _measure(chunks: Iterable[bytes], sink: Callable[[bytes], object] = len) -> tuple[int, str]:
+def _measure(chunks: Iterable[bytes], sink: Callable[[bytes], object] = len) -> dict:
     length, digest = 0, hashlib.sha256()
     for chunk in chunks:
         sink(chunk)
         digest.update(chunk)
         length += len(chunk)
-    return length, digest.hexdigest()
+    return {"n_bytes": length, "sha256": digest.hexdigest()}
 
 
 def _source_chunks(url: str) -> Iterator[bytes]:

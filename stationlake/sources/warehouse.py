@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.numeric import some
+from stationlake.functions.common import some
 from stationlake.functions.text import strip_to_null
 from stationlake.operators.merging import merge_batches
 from stationlake.schemas import INTEGER_FIELDS, MAX_TEXT_LENGTH, MEASURE_TYPE, RAW_FIELDS, READING_KEY, STATION_COLUMNS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.functions.periods import has_valid_key
 from stationlake.operators.extremes import CALENDAR_RECORDS, calendar_records, record_alerts
 from stationlake.operators.merging import current_versions, with_keys_of
@@ -39,14 +39,16 @@ class CountryWeather(StreamJob):
     """Keeps a monthly summary per country in which a correction replaces the value that it corrects.
 
     A streaming aggregate cannot take a value back, so the current versions are stored, and each batch
-    summarises anew the countries and months that it touches.
+    summarises anew the countries and months that it touches. Each station's country is stored on the first
+    start, so that a correction always reaches the group of the value it corrects.
     """
 
     _GROUP = ("country", "year", "month")
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
-        self._countries = station_dimension(catalog, "country")
+        self._catalog = catalog
+        self._countries = StoredTable(spark, f"{root}/countries", "station_id string, country string")
         versions = f"{KEY_SCHEMA}, issued_at timestamp, update_id bigint, tavg {MEASURE_TYPE}, prcp {MEASURE_TYPE}"
         summary = f"country string, year int, month int, n_stations bigint, mean_tavg double, total_prcp {TOTAL_TYPE}"
         self._versions = keyed_table(
@@ -55,6 +57,8 @@ class CountryWeather(StreamJob):
         self._summary = keyed_table(spark, f"{root}/summary", summary, self._GROUP)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        if not self._countries.exists():
+            self._countries.replace(station_dimension(self._catalog, "country"))
         updates = stream.where(has_valid_key()).select(*READING_KEY, *VERSION_ORDER, "tavg", "prcp")
         return {"summary": updates.writeStream.foreachBatch(self._apply)}
 
@@ -62,7 +66,7 @@ class CountryWeather(StreamJob):
         return self._summary.read()
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
-        changes = self._versions.append(current_versions(updates).join(self._countries, "station_id"), batch)
+        changes = self._versions.append(current_versions(updates).join(self._countries.read(), "station_id"), batch)
         versions = self._versions.read(partial(with_keys_of, others=changes, key=self._GROUP))
         summary = versions.groupBy(*self._GROUP).agg(
             F.count("*").alias("n_stations"),

@@ -7,7 +7,8 @@ import pytest
 
 from stationlake import cli
 from stationlake.plans import cleaning, full_refresh
-from stationlake.plans.full_refresh import Provider, Zones
+from stationlake.plans.full_refresh import Provider
+from stationlake.plans.zones import Zones
 from stationlake.sources.clean_zone import CleanZone
 from stationlake.sources.tables import read_table
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.plans import incremental
-from stationlake.plans.full_refresh import Zones
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, StationRegister, arrival_batches
+from stationlake.plans.zones import Zones
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, Warehouse

@@ -7,7 +7,8 @@ from urllib.error import HTTPError
 
 import pytest
 
-from stationlake.plans.full_refresh import Zones, land_supplements
+from stationlake.plans.full_refresh import land_supplements
+from stationlake.plans.zones import Zones
 from stationlake.sources import transfer
 from stationlake.sources.landing import build_manifest, download_changed, fetch_files
 from tests.support import day, frame, rows_of, write_files

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from stationlake.functions.numeric import rounded
+from stationlake.functions.common import rounded
 from stationlake.operators import nearest, sites
 from stationlake.operators.components import connected_components
 from stationlake.queries import proximity
