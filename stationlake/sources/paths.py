@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small ``folder``; none if it is absent."""
     files, location = _locate(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.operators.skew import latest_per_key
-from stationlake.sources.paths import qualified_path
+from stationlake.sources.paths import qualified_path, stored_bytes
 from stationlake.sources.tables import no_rows
 from stationlake.sources.versions import VersionedFolder
 
@@ -28,7 +28,7 @@ class StoredTable:
     whole history each day. A batch is therefore only appended, at a cost that follows its own size, and
     ``resolve`` decides on reading which rows are in force. It gets the rows of two or more consecutive parts,
     numbered in the column ``part_no``; a single part must need no resolving. Once there are more than
-    ``max_parts``, the batches are folded into one.
+    ``max_parts``, the newer and smaller ones are folded into one.
     """
 
     def __init__(
@@ -76,17 +76,23 @@ class StoredTable:
         self._write(rows, part)
         self.folder.publish(version, [*version.parts, part], batch)
         if len(version.parts) >= self._max_parts:
-            self.compact(keep_first=True)
+            self.compact(keep=self._large_parts([*version.parts, part]))
         return self._scan(part)
 
-    def compact(self, keep_first: bool = False) -> None:
-        """Rewrite the rows in force as one part, or, with ``keep_first``, only those of the appended batches."""
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite the rows in force as one part, leaving the first ``keep`` parts as they are."""
         version = self.folder.current()
-        kept = version.parts[: int(keep_first)]
+        kept = version.parts[:keep]
         part = self.folder.new_part()
         self._write(self._resolved(version.parts[len(kept) :]), part)
         self.folder.publish(version, [*kept, part])
 
+    def _large_parts(self, parts: Sequence[str]) -> int:
+        """How many leading parts each outweigh all later ones. Sparing them, a row is rewritten only a few times."""
+        sizes = [stored_bytes(self.spark, part) for part in parts]
+        most = len(parts) - 2
+        return next((number for number in range(most) if sizes[number] <= sum(sizes[number + 1 :])), most)
+
     def _write(self, rows: DataFrame, part: str) -> None:
         rows.select(self._typed_columns(rows.columns)).write.parquet(part)
 

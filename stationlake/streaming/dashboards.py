@@ -26,10 +26,10 @@ class LatestConditions(StreamJob):
         schema = f"{KEY_SCHEMA}, update_id bigint, {MEASURES_SCHEMA}"
         self._latest = keyed_table(spark, f"{root}/latest", schema, ["station_id"])
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         updates = stream.where(has_valid_key()).drop("received_at")
         latest = latest_per_key(updates, ["station_id"], ["year", "month", *VERSION_ORDER])
-        return {"latest": keep_current(latest, self._latest)}
+        return keep_current(latest, self._latest)
 
     def result(self) -> DataFrame:
         return self._latest.read()
@@ -56,11 +56,11 @@ class CountryWeather(StreamJob):
         )
         self._summary = keyed_table(spark, f"{root}/summary", summary, self._GROUP)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._countries.exists():
             self._countries.replace(station_dimension(self._catalog, "country"))
         updates = stream.where(has_valid_key()).select(*READING_KEY, *VERSION_ORDER, "tavg", "prcp")
-        return {"summary": updates.writeStream.foreachBatch(self._apply)}
+        return updates.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._summary.read()
@@ -91,10 +91,10 @@ class RecordAlerts(StreamJob):
         self._records = StoredTable(spark, f"{root}/records", f"station_id string, month int, {records}")
         self._alerts = StoredTable(spark, f"{root}/alerts", alerts)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._records.exists():
             self._records.replace(calendar_records(self._readings))
-        return {"alerts": stream.writeStream.foreachBatch(self._apply)}
+        return stream.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

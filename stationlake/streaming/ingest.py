@@ -19,37 +19,28 @@ class CleanFiles(StreamJob):
     Each file is judged by itself, so the job has no state, and Spark's file sink writes each batch exactly once.
     """
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = clean_packed_files(stream).writeStream.format("csv")
-        return {"readings": writer.options(**READINGS_CSV, path=f"{self.root}/readings")}
+        return writer.options(**READINGS_CSV, path=f"{self.root}/readings")
 
     def result(self) -> DataFrame:
         return scan_clean_readings(self.spark, f"{self.root}/readings")
 
 
 class DeduplicateUpdates(StreamJob):
-    """Lands each update once: in the table ``accepted``, or in the folder ``quarantined`` if its key is unusable.
+    """Lands each update once: in the table ``route=accepted``, or without a usable key in ``route=quarantined``.
 
-    A delivery can repeat after any time, so the id of every update stays in the state store.
+    One sink commits both folders together. A delivery can repeat after any time, so the id of every update stays
+    in the state store.
     """
 
-    _HAS_USABLE_KEY = {"accepted": True, "quarantined": False}
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            route: stream.where(has_valid_key() == usable)
-            .dropDuplicates(["update_id"])
-            .writeStream.format("parquet")
-            .option("path", f"{self.root}/{route}")
-            for route, usable in self._HAS_USABLE_KEY.items()
-        }
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        route = F.when(has_valid_key(), "accepted").otherwise("quarantined")
+        updates = stream.dropDuplicates(["update_id"]).withColumn("route", route)
+        return updates.writeStream.format("parquet").partitionBy("route").option("path", f"{self.root}/updates")
 
     def result(self) -> DataFrame:
-        accepted, quarantined = (
-            self.spark.read.schema(READING_UPDATES).parquet(f"{self.root}/{route}").withColumn("route", F.lit(route))
-            for route in self._HAS_USABLE_KEY
-        )
-        return accepted.union(quarantined)
+        return self.spark.read.schema(f"{READING_UPDATES}, route string").parquet(f"{self.root}/updates")
 
 
 class UpsertReadings(StreamJob):
@@ -59,8 +50,8 @@ class UpsertReadings(StreamJob):
         super().__init__(spark, root)
         self.table = keyed_table(spark, f"{root}/readings", READING_UPDATES, READING_KEY, VERSION_ORDER)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"readings": stream.writeStream.foreachBatch(self.upsert)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.upsert)
 
     def upsert(self, updates: DataFrame, batch: int) -> None:
         """Merge one batch. Neither a replay nor an old version that arrives late changes the table."""

@@ -17,36 +17,32 @@ def keep_current(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
 
 
 class StreamJob(ABC):
-    """A job that keeps its output and its checkpoints below ``root``, and resumes from there after a stop."""
+    """A job that keeps its output and its checkpoint below ``root``, and resumes from there after a stop."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's outputs by name, not yet started."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on ``stream``, not yet started."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Run in the background, by default looking for new input once a minute."""
-        return [
-            writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-            .trigger(**trigger or {"processingTime": "1 minute"})
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
+    def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
+        """Run in the background, looking for new input every ``interval``."""
+        return self._resuming(stream).trigger(processingTime=interval).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        running = self.start(stream, availableNow=True)
+        query = self._resuming(stream).trigger(availableNow=True).start()
         try:
-            for query in running:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
         return self.result()
+
+    def _resuming(self, stream: DataFrame) -> DataStreamWriter:
+        return self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")

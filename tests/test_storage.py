@@ -47,18 +47,21 @@ def test_a_replayed_stream_batch_is_stored_once(spark, tmp_path):
     for batch in (0, 0, 1, 2, 2):
         table.append(frame(spark, PAIRS, [("a", batch)]), batch)
     assert rows_of(table.read(), "value") == [(0,), (1,), (2,)]
-    assert len(table.folder.current().parts) == 2
+    assert len(table.folder.current().parts) == 1
 
 
-def test_folding_keeps_the_last_row_of_each_key(spark, tmp_path):
+def test_folding_spares_a_large_history_and_keeps_the_last_row_of_each_key(spark, tmp_path):
     table = keyed_table(spark, str(tmp_path), PAIRS, ["key"])
-    table.append(frame(spark, PAIRS, [("first", 0), (None, 0)]))
+    filler = spark.range(20_000).selectExpr("md5(string(id)) as key", "-1 as value")
+    table.append(frame(spark, PAIRS, [("first", 0), (None, 0)]).union(filler))
+    [history] = table.folder.current().parts
     for value in range(1, 18):
         table.append(frame(spark, PAIRS, [(None if value % 2 else "even", value)]))
-    assert len(table.folder.current().parts) == 3
-    assert rows_of(table.read()) == [(None, 17), ("even", 16), ("first", 0)]
+    first_part, *later_parts = table.folder.current().parts
+    assert first_part == history and len(later_parts) == 2
+    assert rows_of(table.read().where("value >= 0")) == [(None, 17), ("even", 16), ("first", 0)]
     table.compact()
-    assert rows_of(table.read()) == [(None, 17), ("even", 16), ("first", 0)]
+    assert rows_of(table.read().where("value >= 0")) == [(None, 17), ("even", 16), ("first", 0)]
 
 
 def test_a_table_starts_from_files_that_it_leaves_alone(spark, tmp_path):
