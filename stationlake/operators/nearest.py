@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.workspace import checkpoint
+from stationlake.workspace import checkpoint, on_all_cores
 
 TARGETS_PER_TILE = 512
 SAMPLES_PER_TILE = 64
@@ -60,7 +60,7 @@ def nearest_join(
                 reached[row].append(tile)
         return pd.Series(reached)
 
-    routed = checkpoint(queries.select("id", "point", F.explode_outer(tiles_in_reach("point")).alias("tile")))
+    routed = checkpoint(on_all_cores(queries, "id").withColumn("tile", F.explode_outer(tiles_in_reach("point"))))
     # A crowd of queries at one tile is dealt into slices. The sample's bound is also one on the number of tiles.
     slice_size = max(QUERIES_PER_SLICE, SAMPLES_PER_TILE / fraction)
     slices = F.broadcast(routed.groupBy("tile").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
@@ -73,8 +73,9 @@ def nearest_join(
 
     query_type, target_type = (side.schema["id"].dataType.simpleString() for side in (queries, targets))
     candidates = (
-        routed.groupBy("tile", "slice")
-        .cogroup(tiled.groupBy("tile", "slice"))
+        on_all_cores(routed, "tile", "slice")
+        .groupBy("tile", "slice")
+        .cogroup(on_all_cores(tiled, "tile", "slice").groupBy("tile", "slice"))
         .applyInPandas(
             lambda left, right: _nearest_in_tile(left, right, needed, within),
             f"query_id {query_type}, target_id {target_type}, distance double",
