@@ -1,5 +1,6 @@
 """Climate types, learnt by k-means from the stations' twelve mean temperatures."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,11 @@ def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0) -> DataF
         vectors = profiles.select(array_to_vector("profile").alias("features"))
         # The default solver fails when there are fewer distinct profiles than clusters.
         centres = KMeans(k=k, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(vectors).clusterCenters()
-    numbered = list(enumerate(sorted((centre.tolist() for centre in centres), key=sum)))
-    return profiles.sparkSession.createDataFrame(numbered, CLUSTER_CENTRES).coalesce(1)
+    numbered = {
+        "cluster": pa.array(range(len(centres)), pa.int32()),
+        "centre": pa.array(sorted(centres, key=sum), pa.list_(pa.float64())),
+    }
+    return profiles.sparkSession.createDataFrame(pa.table(numbered))
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.monthly import complete_years, plausible_temperature
 from stationlake.operators.stations import station_dimension
+from stationlake.workspace import on_all_cores
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
 MAX_SHARDS = 256
@@ -40,8 +41,9 @@ def country_temperature_index(readings: DataFrame, catalog: DataFrame) -> DataFr
         .join(station_dimension(catalog, "country").dropna(), "station_id")
     )
     shard = F.pmod(F.xxhash64("station_id"), min(readings.sparkSession.sparkContext.defaultParallelism, MAX_SHARDS))
+    sharded = stations.select("country", shard.alias("shard"), "years.year", "years.temperature")
     return (
-        stations.select("country", shard.alias("shard"), "years.year", "years.temperature")
+        on_all_cores(sharded, "country", "shard")
         .groupBy("country", "shard")
         .applyInPandas(_equations_of_shard, _EQUATIONS)
         .groupBy("country")

@@ -29,30 +29,26 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     band = F.floor(F.log1p(value) * BANDS_PER_E_FOLD).alias("band")
     counts = checkpoint(counts.select(F.struct(*keys).alias("group"), band, value, "count"))
 
-    def rank(percent: int) -> Column:
-        return (F.col("n_values") - 1) * percent / 100
+    def weight(percent: int) -> Column:
+        """The share that ``count`` values with ``below`` before them have in the two around the percentile's rank."""
+        rank = f"(n_values - 1) * {percent}"
+        return F.expr(f"greatest(0, least(100 * (below + count), {rank} + 100) - greatest(100 * below, {rank})) / 100")
 
-    def holds(whole_rank: Column, size: str) -> Column:
-        return (F.col("below") <= whole_rank) & (whole_rank < F.col("below") + F.col(size))
-
-    group = Window.partitionBy("group")
+    group, count = Window.partitionBy("group"), F.col("count")
     wanted_bands = (
         counts.groupBy("group", "band")
-        .agg(F.sum("count").alias("size"))
-        .withColumn("n_values", F.sum("size").over(group))
-        .withColumn("below", F.sum("size").over(group.orderBy("band")) - F.col("size"))
-        .where(some(holds(side(rank(percent)), "size") for percent in percents for side in (F.floor, F.ceil)))
+        .agg(F.sum(count).alias("count"))
+        .withColumns({"n_values": F.sum(count).over(group), "below": F.sum(count).over(group.orderBy("band")) - count})
+        .where(some(weight(percent) > 0 for percent in percents))
+        .drop("count")
     )
     in_band = Window.partitionBy("group", "band").orderBy(value)
-    ranked = counts.join(wanted_bands, ["group", "band"]).withColumn(
-        "below", F.col("below") + F.sum("count").over(in_band) - F.col("count")
+    percentiles = (
+        counts.join(wanted_bands, ["group", "band"])
+        .withColumn("below", F.col("below") + F.sum(count).over(in_band) - count)
+        .groupBy("group", "n_values")
+        .agg(*(rounded(F.sum(F.col(value) * weight(percent))).alias(f"p{percent}") for percent in percents))
     )
-
-    def percentile(percent: int) -> Column:
-        low, high = (F.max(F.when(holds(side(rank(percent)), "count"), F.col(value))) for side in (F.floor, F.ceil))
-        return rounded(low + (high - low) * (rank(percent) % 1)).alias(f"p{percent}")
-
-    percentiles = ranked.groupBy("group", "n_values").agg(*map(percentile, percents))
     return percentiles.select("group.*", *percentiles.columns[1:])
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,7 +94,7 @@ class StoredTable:
         return next((number for number in range(most) if sizes[number] <= sum(sizes[number + 1 :])), most)
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.select(self._typed_columns(rows.columns)).write.parquet(part)
+        self._conformed(rows).write.parquet(part)
 
     def _resolved(self, parts: Sequence[str], only: Transform = _unchanged) -> DataFrame:
         if not parts:
@@ -106,14 +106,14 @@ class StoredTable:
     def _open(self, part: str) -> DataFrame:
         if part.startswith(f"{self.folder.root}/"):
             return self.spark.read.schema(self.schema).parquet(part)
-        rows = self.spark.read.parquet(part)
-        return rows.select(self._typed_columns(rows.columns))
-
-    def _typed_columns(self, present: Sequence[str]) -> list[Column]:
-        return [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in self.schema
-        ]
+        return self._conformed(self.spark.read.parquet(part))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types, those that they lack being null."""
+        values = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(
+            *(f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema)
+        )
 
 
 def keyed_table(

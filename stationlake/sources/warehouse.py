@@ -57,11 +57,13 @@ class Warehouse:
         """
         texts = {column: F.col(column) for column, kind in _columns_of(name).items() if kind == _TEXT}
         tidied = {column: strip_to_null(text) for column, text in texts.items()}
-        converted = to_table_types(name, rows).withColumns(tidied)
+        # A scan of many small files has many small tasks. Rebalancing by station gives the table files of a good size.
+        converted = to_table_types(name, rows).withColumns(tidied).hint("rebalance", TABLE_KEYS[name][0])
         too_long = some(text.isNotNull() & (F.length(text) > MAX_TEXT_LENGTH) for text in texts.values())
 
         misfits = Observation()
-        self.table(name).replace(converted.observe(misfits, F.count_if(too_long).alias("n")).where(~too_long))
+        fitting = converted.observe(misfits, F.count_if(too_long).alias("n")).where(~too_long)
+        self.table(name).replace(fitting)
         if misfits.get.get("n"):
             self.set_aside(name).replace(converted.where(too_long))
         else:

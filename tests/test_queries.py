@@ -1,9 +1,11 @@
 """Every query against its plain SQL, and on empty tables."""
 
+from collections import Counter
+
 import pytest
 
 from stationlake.queries import has_plain_sql, named_queries
-from tests.support import assert_same_rows, run_plain_sql, settings
+from tests.support import assert_same_rows, rows_of, run_plain_sql, settings
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_plain_sql(name)]
@@ -13,6 +15,7 @@ TOLERANCES = {"load_readings": {"tolerance": 1e-6}}
 
 ROWS_FROM_EMPTY_TABLES = {
     "record_count": 1,
+    "clean_station_folder_size": 1,
     "check_populated": 1,
     "check_key_not_null": 1,
     "load_and_validate": 3,
@@ -37,3 +40,12 @@ def test_query_equals_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, nam
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)
+
+
+def test_the_clean_folders_hold_every_row_in_few_files(spark, odd_dir):
+    per_station = Counter(station for (station,) in rows_of(run_plain_sql(odd_dir, "clean_readings"), "station_id"))
+    folders = QUERIES["clean_folder_sizes"](spark, odd_dir).collect()
+    stations = QUERIES["clean_station_folder_size"](spark, odd_dir).first()
+    assert {folder.station_id: folder.n_rows for folder in folders} == per_station
+    assert stations.n_rows == run_plain_sql(odd_dir, "clean_station_rows").num_rows
+    assert all(1 <= folder.n_files <= 16 for folder in [*folders, stations])
