@@ -2,11 +2,12 @@
 
 Real weather is shared with the neighbours; a jump against their median is not. Each pass finds such jumps and
 moves the months before them to the station's latest level. That also improves the station as a yardstick, so
-it and the stations around it are examined again, until a pass finds nothing.
+it and the stations around it are examined again, until a pass finds nothing. A station's jumps stay three years
+apart, so a short stretch of bad values is not whittled at pass after pass.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,7 +85,7 @@ def _revised_series(series: DataFrame, pairs: DataFrame, min_shift: float) -> Da
         for batch in batches:
             revised = []
             for station in batch.itertuples(index=False):
-                if (step := _correction(station.number, station.anomaly, station.around, min_shift)).any():
+                if (step := _correction(station, min_shift)).any():
                     anomaly = _centred_by_month(station.number, station.anomaly + step)
                     revised.append(station._replace(anomaly=anomaly, adjustment=station.adjustment + step))
             if revised:
@@ -99,33 +100,39 @@ def _revised_series(series: DataFrame, pairs: DataFrame, min_shift: float) -> Da
     return around.join(series, "station_id").mapInPandas(revise, series.schema)
 
 
-def _correction(number: np.ndarray, anomaly: np.ndarray, around: Sequence[dict], min_shift: float) -> np.ndarray:
-    """What to add to each month of a station to undo its jumps against the series ``around`` it."""
-    theirs = np.full((len(around), len(number)), np.nan)
-    for row, neighbour in zip(theirs, around):
+def _correction(station: tuple, min_shift: float) -> np.ndarray:
+    """What to add to each month of a station's series to undo its jumps against the series ``around`` it."""
+    number = station.number
+    theirs = np.full((len(station.around), len(number)), np.nan)
+    for row, neighbour in zip(theirs, station.around):
         _, here, there = np.intersect1d(number, neighbour["number"], assume_unique=True, return_indices=True)
         row[here] = neighbour["anomaly"][there]
     count = np.isfinite(theirs).sum(axis=0)
     judged = np.flatnonzero(count >= MIN_NEIGHBOURS)
     correction = np.zeros(len(number))
-    if len(judged) >= 2 * MIN_SEGMENT_MONTHS:
-        theirs.sort(axis=0)
-        median = (theirs[(count[judged] - 1) // 2, judged] + theirs[count[judged] // 2, judged]) / 2
-        for position, shift in _significant_jumps(anomaly[judged] - median, min_shift):
-            correction[: judged[position]] += shift
+    if len(judged) < 2 * MIN_SEGMENT_MONTHS:
+        return correction
+
+    theirs.sort(axis=0)
+    median = (theirs[(count[judged] - 1) // 2, judged] + theirs[count[judged] // 2, judged]) / 2
+    earlier_jumps = np.flatnonzero(np.diff(station.adjustment)) + 1
+    may_cut = (np.abs(np.subtract.outer(judged, earlier_jumps)) >= MIN_SEGMENT_MONTHS).all(axis=1)
+    for position, shift in _significant_jumps(station.anomaly[judged] - median, may_cut, min_shift):
+        correction[: judged[position]] += shift
     return correction
 
 
-def _significant_jumps(values: np.ndarray, min_shift: float) -> list[tuple[int, float]]:
+def _significant_jumps(values: np.ndarray, may_cut: np.ndarray, min_shift: float) -> list[tuple[int, float]]:
     """Positions and sizes of the jumps that stand out from the noise, after taming single wild values."""
     padded = np.pad(values, SMOOTHING_MONTHS // 2, mode="symmetric")
     level = np.median(np.lib.stride_tricks.sliding_window_view(padded, SMOOTHING_MONTHS), axis=1)
     noise = SD_PER_MEDIAN_DEVIATION * np.median(np.abs(values - level))
     tamed = np.clip(values, level - 3 * noise, level + 3 * noise)
     # A jump that is later reversed looks small at first, so cuts are made generously and then weeded out.
-    cuts = [cut for cut, _, _ in binary_segmentation(tamed, min_shift / 2, (MIN_STANDARD_ERRORS * noise) ** 2)]
+    found = binary_segmentation(tamed, min_shift / 2, (MIN_STANDARD_ERRORS * noise) ** 2)
+    cuts = [cut for cut, _, _ in found if may_cut[cut]]
     while cuts:
-        shifts = np.diff([segment.mean() for segment in np.split(tamed, cuts)])
+        shifts = np.diff([np.median(segment) for segment in np.split(tamed, cuts)])
         if np.abs(shifts).min() >= min_shift:
             return list(zip(cuts, shifts))
         del cuts[np.abs(shifts).argmin()]
