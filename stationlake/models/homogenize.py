@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 MIN_NEIGHBOURS = 3
 MIN_STANDARD_ERRORS = 6
 SMOOTHING_MONTHS = 13
+LEVELLING_STEPS = 3
+WILD_DEPARTURE = 3.0
 
 # The standard deviation of normal noise over its median absolute value.
 SD_PER_MEDIAN_DEVIATION = 1.4826
@@ -37,7 +39,7 @@ SD_PER_MEDIAN_DEVIATION = 1.4826
 def homogenize_temperatures(
     readings: DataFrame,
     catalog: DataFrame,
-    k: int = 10,
+    k: int = 24,
     within_km: float = 1000,
     min_shift: float = 0.6,
     max_passes: int = 20,
@@ -107,21 +109,31 @@ def _correction(station: tuple, min_shift: float) -> np.ndarray:
     for row, neighbour in zip(theirs, station.around):
         _, here, there = np.intersect1d(number, neighbour["number"], assume_unique=True, return_indices=True)
         row[here] = neighbour["anomaly"][there]
-    count = np.isfinite(theirs).sum(axis=0)
-    judged = np.flatnonzero(count >= MIN_NEIGHBOURS)
+    judged = np.flatnonzero(np.isfinite(theirs).sum(axis=0) >= MIN_NEIGHBOURS)
     correction = np.zeros(len(number))
     if len(judged) < 2 * MIN_SEGMENT_MONTHS:
         return correction
 
-    theirs.sort(axis=0)
-    median = (theirs[(count[judged] - 1) // 2, judged] + theirs[count[judged] // 2, judged]) / 2
+    difference = station.anomaly[judged] - _consensus(theirs[:, judged])
     earlier_jumps = np.flatnonzero(np.diff(station.adjustment)) + 1
     may_cut = (np.abs(np.subtract.outer(judged, earlier_jumps)) >= MIN_SEGMENT_MONTHS).all(axis=1)
-    for position, shift in _significant_jumps(station.anomaly[judged] - median, may_cut, min_shift):
+    for position, shift in _significant_jumps(difference, may_cut, min_shift):
         correction[: judged[position]] += shift
     return correction
 
 
+def _consensus(series: np.ndarray) -> np.ndarray:
+    """The monthly median of series with gaps, brought to one level so that it does not jump where one ends."""
+    present, months = np.isfinite(series), np.arange(series.shape[1])
+    lower, upper = (present.sum(axis=0) - 1) // 2, present.sum(axis=0) // 2
+    for _ in range(LEVELLING_STEPS):
+        ordered = np.sort(series, axis=0)
+        median = (ordered[lower, months] + ordered[upper, months]) / 2
+        departures = np.nan_to_num(series - median).clip(-WILD_DEPARTURE, WILD_DEPARTURE)
+        series = series - (departures.sum(axis=1) / present.sum(axis=1).clip(min=1))[:, None]
+    return median
+
+
 def _significant_jumps(values: np.ndarray, may_cut: np.ndarray, min_shift: float) -> list[tuple[int, float]]:
     """Positions and sizes of the jumps that stand out from the noise, after taming single wild values."""
     padded = np.pad(values, SMOOTHING_MONTHS // 2, mode="symmetric")
@@ -132,7 +144,7 @@ def _significant_jumps(values: np.ndarray, may_cut: np.ndarray, min_shift: float
     found = binary_segmentation(tamed, min_shift / 2, (MIN_STANDARD_ERRORS * noise) ** 2)
     cuts = [cut for cut, _, _ in found if may_cut[cut]]
     while cuts:
-        shifts = np.diff([np.median(segment) for segment in np.split(tamed, cuts)])
+        shifts = np.diff([segment.mean() for segment in np.split(tamed, cuts)])
         if np.abs(shifts).min() >= min_shift:
             return list(zip(cuts, shifts))
         del cuts[np.abs(shifts).argmin()]
