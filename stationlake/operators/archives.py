@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.filenames import is_gzip_name
 from stationlake.functions.text import field_count
 from stationlake.operators.cleaning import RAW_WIDTH, filter_gzip_files, parse_readings
+from stationlake.workspace import on_all_cores
 
 GZIP_MAGIC = b"\x1f\x8b"
 PACKED_BYTES_PER_STEP = 16 << 10
@@ -34,9 +35,13 @@ def unpack_blocks(files: DataFrame) -> DataFrame:
 
 
 def clean_packed_files(files: DataFrame) -> DataFrame:
-    """The typed readings in the accepted ``files``. It needs no shuffle, so ``files`` may be a stream."""
+    """The typed readings in the accepted ``files``. It needs no join or aggregate, so ``files`` may be a stream.
+
+    Typing costs far more than inflating, so the blocks, also those of one very long file, are spread out first.
+    """
     blocks = unpack_blocks(filter_gzip_files(files)).where(field_count(F.col("first_line")) == RAW_WIDTH)
-    return parse_readings(blocks.select("file_name", F.explode(F.split("text", "\n")).alias("line")))
+    spread = on_all_cores(blocks, "file_name", "text")
+    return parse_readings(spread.select("file_name", F.explode(F.split("text", "\n")).alias("line")))
 
 
 def damage_report(objects: DataFrame) -> DataFrame:

@@ -89,12 +89,12 @@ def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataF
     candidates = filter_gzip_files(lines)
     if rejected is None:
         rejected = with_known_size(gate_file_width(candidates).where(~F.col("accepted")))
-    return spread_join(candidates.select("file_name", "line"), rejected, ["file_name"], "anti")
+    return spread_join(candidates, rejected, ["file_name"], "anti")
 
 
-def clean_readings(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+def clean_readings(lines: DataFrame) -> DataFrame:
     """One typed reading for each non-blank line of an accepted file, repeats and header lines included."""
-    return parse_readings(accepted_lines(lines, rejected))
+    return parse_readings(accepted_lines(lines))
 
 
 def cast_loss_report(lines: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import station_of_file
 from stationlake.operators.cleaning import (
-    clean_readings,
+    accepted_lines,
     filter_gzip_files,
     gate_file_width,
+    parse_readings,
     problem_lines,
     tag_station_id,
 )
@@ -21,10 +22,12 @@ from stationlake.sources.clean_zone import (
     READINGS_FOLDER,
     SKIPPED_FILES,
     CleanZone,
-    write_clean_readings,
+    gather_stations,
+    write_station_folders,
 )
 from stationlake.sources.stored_table import StoredTable
 
+LINES_PER_SHARE = 20_000
 QUARANTINED_LINES = "file_name string, line_no bigint, line string, reason string"
 
 
@@ -69,5 +72,7 @@ def _clean_into(lines: DataFrame, part: str) -> None:
     verdicts = lines.sparkSession.read.schema(FILE_VERDICTS)
     gate_file_width(filter_gzip_files(lines)).write.parquet(f"{part}/{ALL_FILES}")
     verdicts.parquet(f"{part}/{ALL_FILES}").where(~F.col("accepted")).write.parquet(f"{part}/{SKIPPED_FILES}")
-    skipped = verdicts.parquet(f"{part}/{SKIPPED_FILES}")
-    write_clean_readings(clean_readings(lines, skipped), f"{part}/{READINGS_FOLDER}")
+    accepted = tag_station_id(accepted_lines(lines, verdicts.parquet(f"{part}/{SKIPPED_FILES}")))
+    # The lines are shuffled before they are typed, so that a very long file is typed and written by many tasks.
+    gathered = gather_stations(accepted, F.expr(f"line_no div {LINES_PER_SHARE}"))
+    write_station_folders(parse_readings(gathered), f"{part}/{READINGS_FOLDER}")

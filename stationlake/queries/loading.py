@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import checks, merging
+from stationlake.operators import checks, cleaning, merging
 from stationlake.operators.audits import deduplicate_readings
 from stationlake.operators.star import derive_dimension
 from stationlake.operators.stations import covered_stations
@@ -12,7 +12,7 @@ from stationlake.plans.cleaning import clean_delivery
 from stationlake.plans.full_refresh import publish_stations
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, arrival_batches
 from stationlake.plans.zones import Zones
-from stationlake.sources.clean_zone import CleanZone
+from stationlake.sources.clean_zone import CleanZone, scan_clean_readings, write_clean_readings
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
 from stationlake.workspace import scratch_folder
@@ -24,8 +24,10 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_folder_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The files and rows that cleaning writes to each station's folder."""
-    return _files_and_rows(clean_readings(spark, data_dir, output_dir), "station_id")
+    """The files and rows in each station's folder, after the clean readings are exported to a new folder."""
+    folder = output_dir or scratch_folder(spark, "export")
+    write_clean_readings(cleaning.clean_readings(read_table(spark, data_dir, "reading_lines")), folder)
+    return _files_and_rows(scan_clean_readings(spark, folder), "station_id")
 
 
 def clean_zone_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

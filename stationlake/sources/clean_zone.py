@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.schemas import CLEAN_READINGS, CLEAN_STATIONS, READING_COLUMNS, STATION_COLUMNS
@@ -25,11 +25,20 @@ STATIONS_CSV = {**_VERBATIM, "escape": "\\", "lineSep": "\n", "multiLine": True}
 def write_clean_readings(readings: DataFrame, folder: str, max_files: int = MAX_FILES_PER_FOLDER) -> None:
     """Write standard CSV to the new ``folder``, in a subfolder ``station=<id>`` of at most ``max_files`` per station.
 
-    A station that fits one input partition gets one file; one that spans many is shared among ``max_files`` tasks.
+    A station that fits one input partition gets one file; one that spans many is shared among several tasks.
     """
-    rows = readings.select(*READING_COLUMNS, (F.spark_partition_id() % max_files).alias("share"))
-    spread = on_all_cores(rows, "station_id", "share").drop("share").withColumn("station", F.col("station_id"))
-    spread.write.options(**READINGS_CSV, maxRecordsPerFile=0).partitionBy("station").csv(folder)
+    write_station_folders(gather_stations(readings, F.spark_partition_id(), max_files), folder)
+
+
+def gather_stations(rows: DataFrame, share: Column, max_files: int = MAX_FILES_PER_FOLDER) -> DataFrame:
+    """Bring each ``station_id`` into at most ``max_files`` tasks. Its rows with the same ``share`` stay together."""
+    return on_all_cores(rows.withColumn("share", F.pmod(share, max_files)), "station_id", "share").drop("share")
+
+
+def write_station_folders(readings: DataFrame, folder: str) -> None:
+    """The writing half of :func:`write_clean_readings`, for readings that :func:`gather_stations` has arranged."""
+    rows = readings.select(*READING_COLUMNS, F.col("station_id").alias("station"))
+    rows.write.options(**READINGS_CSV, maxRecordsPerFile=0).partitionBy("station").csv(folder)
 
 
 def write_clean_stations(stations: DataFrame, folder: str, max_files: int = MAX_FILES_PER_FOLDER) -> None:

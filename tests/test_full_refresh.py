@@ -10,6 +10,7 @@ from stationlake.plans import cleaning, full_refresh
 from stationlake.plans.full_refresh import Provider
 from stationlake.plans.zones import Zones
 from stationlake.sources.clean_zone import CleanZone
+from stationlake.sources.raw import scan_raw_lines
 from stationlake.sources.tables import read_table
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
 from tests.support import (
@@ -98,6 +99,15 @@ def test_a_load_without_a_clean_zone_is_refused(spark, zones):
         full_refresh.load_and_validate(spark, zones)
 
 
+def test_one_very_long_file_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_SHARE", 100)
+    write_files(tmp_path, {"raw/long.csv.gz": gzip.compress(b"2020,1,1.5,,,,,,\n" * 5000)})
+    zone = CleanZone(spark, f"{tmp_path}/clean")
+    cleaning.clean_delivery(scan_raw_lines(spark, f"{tmp_path}/raw"), zone)
+    assert len(list(tmp_path.rglob("station=long/*.csv"))) in range(2, 17)
+    assert zone.readings().count() == 5000
+
+
 def test_cleaning_resumes_without_redoing_losing_or_doubling_a_station(spark, odd_dir, tmp_path, monkeypatch):
     def written() -> dict:
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
@@ -105,7 +115,7 @@ def test_cleaning_resumes_without_redoing_losing_or_doubling_a_station(spark, od
     lines, zone = read_table(spark, odd_dir, "reading_lines"), CleanZone(spark, str(tmp_path))
     waves = cleaning.clean_in_waves(lines, zone, waves=2)
     next(waves)
-    with stop_after(monkeypatch, cleaning, "write_clean_readings"), pytest.raises(Stop):
+    with stop_after(monkeypatch, cleaning, "write_station_folders"), pytest.raises(Stop):
         next(waves)
     expected, before = run_plain_sql(odd_dir, "clean_readings"), written()
     assert 0 < zone.readings().count() < expected.num_rows
