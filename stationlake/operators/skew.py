@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.common import every
 from stationlake.functions.periods import MICROS_PER_SECOND, whole_units
-from stationlake.workspace import scratch_table
+from stationlake.workspace import estimated_bytes, scratch_table
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4096
@@ -66,7 +66,7 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
 
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def _slices_of_crowded_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:

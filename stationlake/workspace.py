@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+BYTES_PER_TASK = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -41,11 +43,19 @@ def scratch_table(rows: DataFrame, **parquet_options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by which Spark's planner decides on a broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Spread ``rows`` by ``key`` for work that their bytes do not show, such as creating a file for each.
 
-    Adaptive execution would merge such small partitions; it leaves alone a number that was asked for.
+    Adaptive execution would merge such small partitions; it leaves alone a number that was asked for. That number
+    is one per core, and grows with the rows' size up to the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not rows.isStreaming:
+        tasks = min(tasks, estimated_bytes(rows) // BYTES_PER_TASK)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
