@@ -112,27 +112,16 @@ def readings_profile(readings: DataFrame) -> DataFrame:
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """One row per valid station-month: the fullest, then the highest, with its rows and variants counted.
 
-    Most months have a single row. The repeated ones are found from the key columns alone, and only their rows
-    are compared.
+    Equal rows are counted first, which also spreads the variants of a crowded month over all tasks.
     """
-    counts = by_month(year_grid(readings, "count", n_rows=F.lit(1)), "n_rows")
-    repeated = with_known_size(counts.where(F.col("n_rows") > 1).select(*READING_KEY))
-    valid = readings.where(has_valid_key()).select(*READING_KEY, *MEASURES)
+    variants = readings.where(has_valid_key()).groupBy(*READING_KEY, *MEASURES).count()
     n_filled = total(F.col(name).isNotNull().cast("int") for name in MEASURES)
-    chosen = (
-        spread_join(valid, repeated, READING_KEY, "semi")
-        .groupBy(valid.columns)
-        .count()
-        .groupBy(*READING_KEY)
-        .agg(
-            F.max(F.struct(n_filled, *MEASURES)).alias("best"),
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_variants"),
-        )
-        .select(*READING_KEY, *(f"best.{name}" for name in MEASURES), "n_rows", "n_variants")
+    chosen = variants.groupBy(*READING_KEY).agg(
+        F.max(F.struct(n_filled, *MEASURES)).alias("best"),
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_variants"),
     )
-    single = spread_join(valid, repeated, READING_KEY, "anti")
-    return chosen.unionByName(single.withColumns({"n_rows": F.lit(1), "n_variants": F.lit(1)}))
+    return chosen.select(*READING_KEY, *(f"best.{name}" for name in MEASURES), "n_rows", "n_variants")
 
 
 def stuck_sensor_runs(readings: DataFrame, min_months: int = 4) -> DataFrame:

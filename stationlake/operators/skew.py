@@ -1,5 +1,6 @@
 """Joins, winners and running totals that stay spread out when one key holds much of a table."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import chain
 
@@ -7,14 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import every
-from stationlake.functions.periods import MICROS_PER_SECOND, whole_units
-from stationlake.workspace import estimated_bytes, scratch_table
+from stationlake.workspace import checkpoint, estimated_bytes, scratch_table, shuffle_tasks
 
 ROWS_PER_SLICE = 50_000
-MAX_SLICES = 4096
-MAX_HOT_KEYS = 1000
+SLICES_PER_TASK = 4
 SAMPLE_FRACTION = 0.01
-BLOCK_MICROS = 600 * MICROS_PER_SECOND
 
 # Spark decides on a broadcast by the size of the files, so these must not be much smaller than their rows.
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -46,7 +44,7 @@ def spread_join(
         F.col(left).eqNullSafe(F.col(right)) if null_matches else F.col(left) == F.col(right)
         for left, right in zip(key, right_key)
     )
-    if _within_broadcast_threshold(lookup):
+    if within_broadcast_threshold(lookup):
         return rows.join(lookup, matches, how).drop(*right_key)
     if tests_presence:
         lookup = lookup.distinct()
@@ -61,22 +59,33 @@ def spread_join(
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
     """A ``lookup`` that is expected to be small, written out first if Spark cannot tell that from its plan."""
-    return lookup if _within_broadcast_threshold(lookup) else scratch_table(lookup, **_UNPACKED)
+    return lookup if within_broadcast_threshold(lookup) else scratch_table(lookup, **_UNPACKED)
 
 
-def _within_broadcast_threshold(rows: DataFrame) -> bool:
+def splits_skewed_joins(rows: DataFrame) -> bool:
+    """Whether the session's adaptive execution splits the crowded partitions of a join of two stored tables."""
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
+
+
+def within_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether Spark knows ``rows`` to be small enough to broadcast."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 
 
 def _slices_of_crowded_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The number of slices for each crowded key, by the key's hash. A key left out is joined in one piece."""
+    """The number of slices for each crowded key, by the key's hash.
+
+    A slice is no smaller than a task's even share over ``SLICES_PER_TASK``. Only so many keys can exceed that, so all
+    of them are found, and none is left in larger pieces.
+    """
+    most = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
     sampled = rows.select(F.xxhash64(*key).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    slices = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SLICE))
-    crowded = sampled.groupBy("key_hash").agg(slices.alias("slices")).where("slices > 1")
-    return {
-        row.key_hash: min(row.slices, MAX_SLICES) for row in crowded.orderBy(F.desc("slices")).take(MAX_HOT_KEYS)
-    }
+    large = sampled.rollup("key_hash").count().where(F.col("count") > SAMPLE_FRACTION * ROWS_PER_SLICE)
+    counts = dict(large.orderBy(F.desc("count")).take(most + 1))
+    per_slice = max(SAMPLE_FRACTION * ROWS_PER_SLICE, counts.pop(None, 0) / most)
+    return {key_hash: math.ceil(count / per_slice) for key_hash, count in counts.items() if count > per_slice}
 
 
 def _slice_count(slices: dict[int, int], key: Sequence[str]) -> Column:
@@ -96,16 +105,16 @@ def with_running(
 ) -> DataFrame:
     """Add ``name``: ``aggregate`` (``F.min``, ``F.max`` or ``F.sum``) of ``value`` over the key's earlier rows.
 
-    ``order`` begins with a timestamp, null being the earliest; ``backwards`` looks at the later rows instead.
-    A plain window would sort a crowded key in one task. Here a key's rows are scanned in blocks of ten minutes,
-    and only one total per block meets the key's other blocks, to be carried into the next as an extra first row.
+    In ``order`` null is the earliest; ``backwards`` looks at the later rows instead. A plain window would sort a
+    crowded key in one task. Here all rows are cut by key and order into blocks of even size, and only one total per
+    block meets the key's other blocks, to be carried into the next as an extra first row.
     """
     direction = F.desc if backwards else F.asc
     earlier = (Window.unboundedPreceding, -1)
     across_blocks = Window.partitionBy(*key).orderBy(direction("block")).rowsBetween(*earlier)
     within_block = Window.partitionBy(*key, "block").orderBy("is_row", *map(direction, order)).rowsBetween(*earlier)
-    block = whole_units(F.unix_micros(order[0]), BLOCK_MICROS)
-    blocked = rows.withColumns({"block": block, "is_row": F.lit(True), name: value})
+    blocked = checkpoint(rows.repartitionByRange(*key, *order).withColumn("block", F.spark_partition_id()))
+    blocked = blocked.withColumns({"is_row": F.lit(True), name: value})
     carried = (
         blocked.groupBy(*key, "block")
         .agg(aggregate(F.col(name)).alias(name))

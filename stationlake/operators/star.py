@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from stationlake.functions.common import rounded
 from stationlake.functions.periods import decade_of, has_valid_period, has_valid_year
 from stationlake.operators.monthly import twelve
-from stationlake.operators.skew import spread_join
+from stationlake.operators.skew import splits_skewed_joins, spread_join, with_known_size
 from stationlake.operators.stations import station_dimension
 
 TOTAL_TYPE = "decimal(28,4)"
 
 
 def join_readings_stations(readings: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
-    """Each reading with the columns of every flat station whose ``id`` is its ``station_id``."""
-    return spread_join(readings, stations.withColumnRenamed("id", "station_id"), ["station_id"], how)
+    """Each reading with the columns of every flat station whose ``id`` is its ``station_id``.
+
+    Once a large dimension is stored, adaptive execution can split a crowded station, and the readings are read once.
+    """
+    stations = stations.withColumnRenamed("id", "station_id")
+    if not splits_skewed_joins(readings):
+        return spread_join(readings, stations, ["station_id"], how)
+    joined = readings.join(with_known_size(stations), "station_id", how)
+    return joined.select(*readings.columns, *joined.columns[len(readings.columns) :])
 
 
 def record_count(readings: DataFrame) -> DataFrame:

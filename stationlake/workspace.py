@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -43,19 +44,43 @@ def scratch_table(rows: DataFrame, **parquet_options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that no job changes those of its caller or of other threads."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(settings)).items():
+        session.conf.set(key, value)
+    return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows``, not yet computed, as a DataFrame of another ``session`` of the same application."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` by which Spark's planner decides on a broadcast."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Spread ``rows`` by ``key`` for work that their bytes do not show, such as creating a file for each.
 
     Adaptive execution would merge such small partitions; it leaves alone a number that was asked for. That number
-    is one per core, and grows with the rows' size up to the session's number of shuffle partitions.
+    is one per core, and grows with the rows' size up to the number that any other shuffle of the session starts with.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
     if not rows.isStreaming:
         tasks = min(tasks, estimated_bytes(rows) // BYTES_PER_TASK)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)

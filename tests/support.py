@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -121,6 +123,22 @@ def settings(spark: SparkSession, values: dict[str, object]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession):
+    """Yield a counter that, after the ``with`` block, holds the records that its jobs ``read`` and ``shuffled``."""
+    context, group, records = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield records
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        records.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+
+
 @contextmanager
 def stop_after(monkeypatch, owner: object, step: str):
     """Within a ``with`` block, make the function ``step`` of ``owner`` do its work and then raise :class:`Stop`."""

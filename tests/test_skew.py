@@ -36,6 +36,23 @@ def test_no_task_of_a_spread_join_gets_the_whole_crowd(spark, crowded):
     assert max(row.n for row in sizes) < 24_000 / 3
 
 
+def test_every_crowded_key_is_sliced_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        slices = skew._slices_of_crowded_keys(spark.range(45_000).selectExpr("id % 1500 as key"), ["key"])
+    assert len(slices) == 1500 and set(slices.values()) == {3}
+
+
+def test_the_rows_of_one_key_and_instant_are_run_through_by_many_tasks(spark):
+    rows = spark.range(8000).selectExpr("'a' as key", "timestamp_seconds(0) as at", "id")
+    with settings(spark, NO_BROADCASTS):
+        running = skew.with_running(rows, "before", F.sum, F.lit(1), ["key"], ["at", "id"]).fillna(0)
+        n_right = F.count_if(F.col("before") == F.col("id")).alias("n")
+        tasks = running.groupBy(F.spark_partition_id()).agg(n_right).collect()
+    assert sum(task.n for task in tasks) == 8000 and max(task.n for task in tasks) < 4500
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
 def test_a_running_aggregate_in_blocks_equals_a_window(spark, aggregate, backwards):
