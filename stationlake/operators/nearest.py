@@ -2,21 +2,24 @@
 
 A grid of fixed cells compares everything with everything inside a dense network, and finds nothing for a
 remote place. Here, much as in a range partitioning, a bounded sample of the targets cuts space into tiles of
-about equal population. A query's distance to its k-th nearest *sampled* target can only exceed the true one,
-so the query is sent to just the tiles within that distance, and the best of their answers is exact.
+about equal population. A query first searches its own tile. The k-th distance found there can only exceed the true
+one, so the query then goes to just the other tiles within that distance, and the best of all answers is exact.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stationlake.workspace import checkpoint, on_all_cores
 
-TARGETS_PER_TILE = 512
-SAMPLES_PER_TILE = 64
+TARGETS_PER_TILE = 16_384
+SAMPLES_PER_TILE = 32
 MAX_SAMPLES = 500_000
 QUERIES_PER_SLICE = 10_000
 POINTS_PER_LEAF = 128
@@ -44,55 +47,81 @@ def nearest_join(
     on_spot = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     targets = checkpoint(targets.select("id", "point", on_spot.alias("n")).where(F.col("n") <= needed).drop("n"))
 
-    fraction = min(SAMPLES_PER_TILE / TARGETS_PER_TILE, MAX_SAMPLES / max(targets.count(), 1))
-    sample = np.array([row.point for row in targets.select("point").sample(fraction, seed=0).take(2 * MAX_SAMPLES)])
-    tiles = SplitTree(sample, SAMPLES_PER_TILE)
+    n_targets = targets.count()
+    fraction = min(SAMPLES_PER_TILE / TARGETS_PER_TILE, MAX_SAMPLES / max(n_targets, 1))
+    sample = targets.select("point").sample(fraction, seed=0).limit(2 * MAX_SAMPLES).toArrow()["point"]
+    tree = SplitTree(np.stack(sample.to_numpy()) if len(sample) else np.empty(0), SAMPLES_PER_TILE)
+    # Beyond the sample's bound the tiles grow, so each is searched in as many parts as keep a task's size the same.
+    search = partial(_search, k=needed, parts=math.ceil(SAMPLES_PER_TILE / fraction / TARGETS_PER_TILE))
+    queries = queries.select("id", "point", F.lit(within + TIE_MARGIN).alias("radius"))
+    if len(tree.leaves) == 1:
+        candidates = search(*(checkpoint(side.withColumn("tile", F.lit(0))) for side in (queries, targets)))
+    else:
+        tiles = queries.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tree))
+        queries, targets = (checkpoint(_in_home_tile(side, tiles)) for side in (queries, targets))
+        at_home = checkpoint(search(queries, targets))
+        candidates = at_home.union(search(checkpoint(_in_further_tiles(queries, at_home, tiles, needed)), targets))
+
+    candidates = candidates.withColumn("distance", reported(F.col("distance")))
+    if exclude_self:
+        candidates = candidates.where(F.col("query_id") != F.col("target_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "target_id"))
+    return candidates.select("query_id", rank.alias("rank"), "target_id", "distance").where(F.col("rank") <= k)
+
 
+def _in_home_tile(rows: DataFrame, tiles: Broadcast) -> DataFrame:
     @F.pandas_udf("int")
-    def home_tile(points: pd.Series) -> pd.Series:
-        return pd.Series(tiles.home_leaves(np.stack(points)))
+    def home_tile(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tree = cloudpickle.loads(tiles.value)
+        return (pd.Series(tree.home_leaves(np.stack(points))) for points in batches)
+
+    return rows.withColumn("tile", home_tile("point"))
+
+
+def _in_further_tiles(queries: DataFrame, found: DataFrame, tiles: Broadcast, k: int) -> DataFrame:
+    """Each query, its ``radius`` cut to the ``k``-th distance ``found`` so far, in every other tile within it."""
 
     @F.pandas_udf("array<int>")
-    def tiles_in_reach(points: pd.Series) -> pd.Series:
-        points, reached = np.stack(points), [[] for _ in points]
-        for tile, rows in tiles.leaves_within(points, tiles.search_radii(points, needed, within)):
-            for row in rows:
-                reached[row].append(tile)
-        return pd.Series(reached)
-
-    routed = checkpoint(on_all_cores(queries, "id").withColumn("tile", F.explode_outer(tiles_in_reach("point"))))
-    # A crowd of queries at one tile is dealt into slices. The sample's bound is also one on the number of tiles.
-    slice_size = max(QUERIES_PER_SLICE, SAMPLES_PER_TILE / fraction)
-    slices = F.broadcast(routed.groupBy("tile").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
-    routed = routed.join(slices, "tile").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
-    tiled = (
-        targets.select(F.col("id").alias("target_id"), F.col("point").alias("target"), home_tile("point").alias("tile"))
-        .join(slices.toDF("tile", "copies"), "tile")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    )
+    def tiles_in_reach(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        tree = cloudpickle.loads(tiles.value)
+        for points, radii in batches:
+            reached = [[] for _ in points]
+            for tile, rows in tree.leaves_within(np.stack(points), radii.to_numpy()):
+                for row in rows:
+                    reached[row].append(tile)
+            yield pd.Series(reached)
+
+    kth = F.get(F.sort_array(F.collect_list("distance")), k - 1) + TIE_MARGIN
+    bounded = queries.join(found.groupBy(F.col("query_id").alias("id")).agg(kth.alias("kth")), "id", "left")
+    further = F.explode_outer(F.array_remove(tiles_in_reach("point", "radius"), F.col("tile"))).alias("tile")
+    narrowed = bounded.withColumn("radius", F.least("radius", "kth"))
+    return narrowed.select("id", "point", "radius", further).dropna(subset="tile")
+
+
+def _search(queries: DataFrame, targets: DataFrame, k: int, parts: int) -> DataFrame:
+    """The nearest targets of each query in each of the ``parts`` of its ``tile``. Crowds of queries are sliced."""
+    # The sample's bound is also one on the number of tiles.
+    slices = F.broadcast(queries.groupBy("tile").agg(F.ceil(F.count("*") / QUERIES_PER_SLICE).alias("slices")))
+    n_slices, n_parts, group = F.col("slices"), F.lit(parts).cast("bigint"), ("tile", "slice", "part")
+
+    def dealt(rows: DataFrame, to_one: str, of: Column, to_all: str, of_all: Column) -> GroupedData:
+        rows = rows.join(slices, "tile").withColumn(to_one, F.pmod(F.xxhash64("id"), of))
+        rows = rows.withColumn(to_all, F.explode(F.sequence(F.lit(0), of_all - 1))).drop("slices")
+        # Naming the columns anew tells them from the other side's when a table is searched against itself.
+        return on_all_cores(rows.toDF(*rows.columns), *group).groupBy(*group)
 
     query_type, target_type = (side.schema["id"].dataType.simpleString() for side in (queries, targets))
-    candidates = (
-        on_all_cores(routed, "tile", "slice")
-        .groupBy("tile", "slice")
-        .cogroup(on_all_cores(tiled, "tile", "slice").groupBy("tile", "slice"))
-        .applyInPandas(
-            lambda left, right: _nearest_in_tile(left, right, needed, within),
-            f"query_id {query_type}, target_id {target_type}, distance double",
-        )
-        .withColumn("distance", reported(F.col("distance")))
-    )
-    if exclude_self:
-        candidates = candidates.where(F.col("query_id") != F.col("target_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "target_id"))
-    return candidates.select("query_id", rank.alias("rank"), "target_id", "distance").where(F.col("rank") <= k)
+    sliced_queries = dealt(queries, "slice", n_slices, "part", n_parts)
+    groups = sliced_queries.cogroup(dealt(targets, "part", n_parts, "slice", n_slices))
+    schema = f"query_id {query_type}, target_id {target_type}, distance double"
+    return groups.applyInPandas(lambda left, right: _nearest_in_tile(left, right, k), schema)
 
 
-def _nearest_in_tile(queries: pd.DataFrame, targets: pd.DataFrame, k: int, within: float) -> pd.DataFrame:
+def _nearest_in_tile(queries: pd.DataFrame, targets: pd.DataFrame, k: int) -> pd.DataFrame:
     found = []
     if len(queries) and len(targets):
-        points, tree = np.stack(queries["point"]), SplitTree(np.stack(targets["target"]), POINTS_PER_LEAF)
-        radii = tree.search_radii(points, k, within)
+        points, tree = np.stack(queries["point"]), SplitTree(np.stack(targets["point"]), POINTS_PER_LEAF)
+        radii = tree.search_radii(points, k, queries["radius"].to_numpy())
         for leaf, rows in tree.leaves_within(points, radii):
             distances = tree.distances(points[rows], leaf)
             row, member = np.nonzero(distances <= radii[rows, None])
@@ -100,7 +129,7 @@ def _nearest_in_tile(queries: pd.DataFrame, targets: pd.DataFrame, k: int, withi
     if not found:
         return pd.DataFrame()
     query, target, distance = map(np.concatenate, zip(*found))
-    ids = {"query_id": queries["id"].values[query], "target_id": targets["target_id"].values[target]}
+    ids = {"query_id": queries["id"].values[query], "target_id": targets["id"].values[target]}
     return pd.DataFrame({**ids, "distance": distance})
 
 
@@ -119,9 +148,9 @@ class SplitTree:
             homes[rows] = leaf
         return homes
 
-    def search_radii(self, queries: np.ndarray, k: int, within: float) -> np.ndarray:
+    def search_radii(self, queries: np.ndarray, k: int, within: np.ndarray) -> np.ndarray:
         """For each query, a radius that just takes in its ``k`` nearest points, and at most ``within``."""
-        radii = np.full(len(queries), within + TIE_MARGIN)
+        radii = within.copy()
         if len(self.points) < k:
             return radii
         # The first pass looks at a query's own leaf only. The second shrinks the radii as it goes.

@@ -36,6 +36,28 @@ def test_the_nearest_join_is_exact(spark, monkeypatch, dimensions, within, exclu
     assert_same_rows(found, frame(spark, "query_id int, rank int, target_id int, distance double", expected))
 
 
+def test_a_query_visits_few_tiles_and_tasks_stay_small_beyond_the_sample(spark, monkeypatch):
+    for name, value in {"TARGETS_PER_TILE": 256, "MAX_SAMPLES": 1200}.items():
+        monkeypatch.setattr(nearest, name, value)
+    searches, search = [], nearest._search
+
+    def recorded(queries, targets, k, parts):
+        largest = targets.groupBy("tile").count().agg({"count": "max"}).first()[0]
+        searches.append((queries.count(), largest / parts))
+        return search(queries, targets, k, parts)
+
+    monkeypatch.setattr(nearest, "_search", recorded)
+    chance = np.random.default_rng(9)
+    level, swing = chance.uniform(-10, 30, (20_000, 1)), chance.uniform(-15, 15, (20_000, 1))
+    profiles = level + swing * np.cos(np.arange(12) * np.pi / 6) + chance.normal(0, 0.1, (20_000, 12))
+    points = frame(spark, "id int, point array<double>", list(enumerate(profiles)))
+    found = nearest.nearest_join(points, points, 3, rounded, exclude_self=True).where("query_id < 200")
+    closest = [np.linalg.norm(profiles - profile, axis=1).argsort()[1:4] for profile in profiles[:200]]
+    assert [row[2] for row in rows_of(found)] == np.concatenate(closest).tolist()
+    assert sum(visits for visits, _ in searches) < 2 * len(profiles)
+    assert max(targets for _, targets in searches) < 2 * 256
+
+
 def groups_of(links: list[tuple], nodes: list) -> list[list]:
     """The nodes grouped by chains of links, all sorted."""
     group = {node: {node} for node in nodes}
