@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import rounded
-from stationlake.operators.monthly import calendar_means, plausible_temperature, sum_of_twelve
+from stationlake.operators.monthly import calendar_means, plausible_temperature, sum_of_twelve, twelve
 from stationlake.workspace import checkpoint
 
 CLUSTER_CENTRES = "cluster int, centre array<double>"
+UNLIMITED = 2**31 - 1
 
 
 def temperature_profiles(readings: DataFrame) -> DataFrame:
@@ -18,13 +19,33 @@ def temperature_profiles(readings: DataFrame) -> DataFrame:
     return checkpoint(calendar_means(readings, profile=plausible_temperature()))
 
 
-def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """At most ``k`` centres, numbered from the coldest to the warmest."""
-    centres = []
-    if not profiles.isEmpty():
-        vectors = profiles.select(array_to_vector("profile").alias("features"))
+def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0, min_settled: float = 0.99) -> DataFrame:
+    """At most ``k`` centres, numbered from the coldest to the warmest.
+
+    No number of steps ends the fit. It is done when the centres rest, and moving them to their clusters' means would
+    leave at least the share ``min_settled`` of the stations in their cluster.
+    """
+    if profiles.isEmpty():
+        return _numbered(profiles, [])
+    vectors, tolerance = profiles.select(array_to_vector("profile").alias("features")), 1e-2
+    while True:
         # The default solver fails when there are fewer distinct profiles than clusters.
-        centres = KMeans(k=k, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(vectors).clusterCenters()
+        model = KMeans(k=k, seed=seed, maxIter=UNLIMITED, tol=tolerance, solver="row").fit(vectors)
+        centres = _numbered(profiles, model.clusterCenters())
+        if _settled_share(profiles, centres) >= min_settled:
+            return centres
+        if not tolerance:
+            raise RuntimeError("The centres rest, but too many stations lie between two of them.")
+        tolerance = tolerance / 100 if tolerance > 1e-5 else 0.0
+
+
+def _settled_share(profiles: DataFrame, centres: DataFrame) -> float:
+    assigned = profiles.withColumn("cluster", _nearest_centre(centres))
+    means = assigned.groupBy("cluster").agg(twelve("avg(profile[{index}])"))
+    return assigned.agg(F.avg((F.col("cluster") == _nearest_centre(means)).cast("double"))).first()[0]
+
+
+def _numbered(profiles: DataFrame, centres: list) -> DataFrame:
     numbered = {
         "cluster": pa.array(range(len(centres)), pa.int32()),
         "centre": pa.array(sorted(centres, key=sum), pa.list_(pa.float64())),
@@ -34,12 +55,14 @@ def fit_cluster_centres(profiles: DataFrame, k: int = 8, seed: int = 0) -> DataF
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Each station, also one that the fit never saw, with its ``mean_tavg`` and its nearest centre's ``cluster``."""
+    mean_tavg = rounded(sum_of_twelve("profile") / 12)
+    return profiles.select("station_id", mean_tavg.alias("mean_tavg"), _nearest_centre(centres).alias("cluster"))
 
+
+def _nearest_centre(centres: DataFrame) -> Column:
     def option(cluster: int, centre: list[float]) -> Column:
         cost = " + ".join(f"pow(profile[{index}] - {value!r}D, 2)" for index, value in enumerate(centre))
         return F.expr(f"struct({cost} as cost, {cluster} as cluster)")
 
     options = [option(*row) for row in centres.collect()]
-    cluster = F.array_min(F.array(*options))["cluster"] if options else F.lit(None).cast("int")
-    mean_tavg = rounded(sum_of_twelve("profile") / 12)
-    return profiles.select("station_id", mean_tavg.alias("mean_tavg"), cluster.alias("cluster"))
+    return F.array_min(F.array(*options))["cluster"] if options else F.lit(None).cast("int")

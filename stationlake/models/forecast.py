@@ -1,40 +1,45 @@
 """Forecasting each station's monthly temperature from its season, level and trend."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.common import rounded
+from stationlake.functions.common import rounded, weighted_mean
 from stationlake.models.linear import Evaluated, error_report
 from stationlake.operators.monthly import plausible_temperature, station_series
 from stationlake.workspace import checkpoint
 
-TRAINING_YEARS = 30
+HALF_LIFE_YEARS = 20
 RECENT_YEARS = 10
 MIN_RECENT_YEARS = 5
 
 # The network's trend weighs as much as three unbroken records, since one moved instrument looks like a trend.
-NETWORK_TREND_WEIGHT = 3 * TRAINING_YEARS * (TRAINING_YEARS**2 - 1)
+NETWORK_TREND_WEIGHT = 3 * 12 * (HALF_LIFE_YEARS / math.log(2)) ** 3
 
 
 def forecast_temperature(readings: DataFrame, last_year: int = 2020, horizon: int = 3) -> Evaluated:
     """Predict every month of the ``horizon`` years after ``last_year``, using no reading from those years.
 
-    The shape of the year and the trend are fitted by least squares to thirty years, the trend being drawn
-    towards the network's, and the level to the last ten. ``baseline`` is the plain mean of those ten years.
+    The shape of the year and the trend are fitted by least squares to all earlier years, a year counting half as
+    much as one ``HALF_LIFE_YEARS`` later. The trend is drawn towards the network's, and the level is fitted to the
+    last ten years. ``baseline`` is the plain mean of those ten.
     A station takes part if each calendar month has a value in at least five of them.
     """
-    span = readings.where(F.col("year").between(last_year - TRAINING_YEARS + 1, last_year + horizon))
+    span = readings.where(F.col("year") <= last_year + horizon)
     tavg, ahead = F.col("tavg"), F.col("year") - last_year
     past, recent = F.when(ahead <= 0, tavg), F.when(ahead.between(1 - RECENT_YEARS, 0), tavg)
+    weight = F.when(past.isNotNull(), F.pow(2.0, ahead / HALF_LIFE_YEARS))
+    mean, mean_year = weighted_mean(past, weight), weighted_mean(ahead, weight)
     station = Window.partitionBy("station_id")
     months = checkpoint(
         station_series(span, tavg=plausible_temperature())
         .groupBy("station_id", "month")
         .agg(
-            F.avg(past).alias("mean"),
-            F.regr_avgx(past, ahead).alias("mean_year"),
-            F.regr_sxy(past, ahead).alias("sxy"),
-            F.regr_sxx(past, ahead).alias("sxx"),
+            mean.alias("mean"),
+            mean_year.alias("mean_year"),
+            (F.sum(weight * ahead * past) - F.sum(weight) * mean_year * mean).alias("sxy"),
+            (F.sum(weight * ahead * ahead) - F.sum(weight) * mean_year**2).alias("sxx"),
             F.count(recent).alias("n_recent"),
             F.avg(recent).alias("baseline"),
             F.regr_avgx(recent, ahead).alias("baseline_year"),

@@ -3,11 +3,12 @@
 Real weather is shared with the neighbours; a jump against their median is not. Each pass finds such jumps and
 moves the months before them to the station's latest level. That also improves the station as a yardstick, so
 it and the stations around it are examined again, until a pass finds nothing. A station's jumps stay three years
-apart, so a short stretch of bad values is not whittled at pass after pass.
+apart, so a short stretch of bad values is not whittled at pass after pass, and the passes must end.
 """
 
 import logging
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 MIN_NEIGHBOURS = 3
 MIN_STANDARD_ERRORS = 6
 SMOOTHING_MONTHS = 13
-LEVELLING_STEPS = 3
+LEVELLED_WITHIN = 0.01
 WILD_DEPARTURE = 3.0
 
 # The standard deviation of normal noise over its median absolute value.
@@ -37,12 +38,7 @@ SD_PER_MEDIAN_DEVIATION = 1.4826
 
 
 def homogenize_temperatures(
-    readings: DataFrame,
-    catalog: DataFrame,
-    k: int = 24,
-    within_km: float = 1000,
-    min_shift: float = 0.6,
-    max_passes: int = 20,
+    readings: DataFrame, catalog: DataFrame, k: int = 24, within_km: float = 1000, min_shift: float = 0.6
 ) -> DataFrame:
     """Every station-month's ``tavg``, its ``adjustment`` and their sum, ``homogenized_tavg``.
 
@@ -55,7 +51,7 @@ def homogenize_temperatures(
     pairs = scratch_table(station_neighbours(reporting, k, within_km).select("station_id", "neighbour_id"))
 
     series, adjusted, examined = original, original.limit(0), pairs
-    for pass_number in range(1, max_passes + 1):
+    for pass_number in count(1):
         revised = scratch_table(_revised_series(series, examined, min_shift))
         if revised.isEmpty():
             log.info("The network agrees after %d passes.", pass_number)
@@ -65,8 +61,6 @@ def homogenize_temperatures(
         moved = revised.select("station_id")
         affected = spread_join(pairs, moved.toDF("neighbour_id"), ["neighbour_id"], "semi").select("station_id")
         examined = scratch_table(pairs.join(affected.union(moved), "station_id", "semi"))
-    else:
-        log.warning("Jumps were still being found in pass %d; raise max_passes to remove them all.", max_passes)
 
     number = F.col("number")
     return series.select("station_id", F.inline(F.arrays_zip("number", "tavg", "adjustment"))).select(
@@ -123,14 +117,21 @@ def _correction(station: tuple, min_shift: float) -> np.ndarray:
 
 
 def _consensus(series: np.ndarray) -> np.ndarray:
-    """The monthly median of series with gaps, brought to one level so that it does not jump where one ends."""
+    """The monthly median of series with gaps, brought to one level so that it does not jump where one ends.
+
+    Levelling goes on until no series moves against the others by ``LEVELLED_WITHIN``. Steps that stop shrinking, as
+    they may around a median, are damped.
+    """
+    series = series[np.isfinite(series).any(axis=1)]
     present, months = np.isfinite(series), np.arange(series.shape[1])
     lower, upper = (present.sum(axis=0) - 1) // 2, present.sum(axis=0) // 2
-    for _ in range(LEVELLING_STEPS):
+    largest = np.inf
+    while largest > LEVELLED_WITHIN:
         ordered = np.sort(series, axis=0)
         median = (ordered[lower, months] + ordered[upper, months]) / 2
-        departures = np.nan_to_num(series - median).clip(-WILD_DEPARTURE, WILD_DEPARTURE)
-        series = series - (departures.sum(axis=1) / present.sum(axis=1).clip(min=1))[:, None]
+        offsets = np.nan_to_num(series - median).clip(-WILD_DEPARTURE, WILD_DEPARTURE).sum(axis=1) / present.sum(axis=1)
+        steps = (offsets - offsets.mean()).clip(-0.9 * largest, 0.9 * largest)
+        series, largest = series - steps[:, None], np.abs(steps).max()
     return median
 
 

@@ -1,92 +1,101 @@
-"""Gap-free monthly maps of the globe, with an uncertainty for every cell, by regression kriging.
+"""Gap-free monthly maps of the land, with an uncertainty for every cell, by local regression kriging.
 
 1. For each calendar month, a regression learns how a measure varies with latitude and height.
-2. What it leaves unexplained is averaged per cell and month. This is the last step that grows with the data.
-3. From those averages the job learns how quickly the weather of two cells parts with their distance.
-4. Each month, every cell is estimated from all observed cells, weighted by that law and by their station counts.
+2. For each decade, every cell is given its nearest stations among those that reported the measure then.
+3. From the pairs of stations that serve a cell together, the job learns how their residuals part with distance.
+4. Each month, a cell is estimated from those of its stations that reported, weighted by that law.
+
+A task holds one decade of one small tile of cells, so its size depends neither on the network nor on the grid.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import rounded
-from stationlake.functions.geo import EARTH_RADIUS_KM, map_cell
+from stationlake.functions.geo import EARTH_RADIUS_KM, chord_km, earth_point, has_valid_position, map_cell
+from stationlake.functions.periods import month_number, month_of, year_of
 from stationlake.models.linear import moments, predict, solve
 from stationlake.models.place_climate import plausible_elevation, terrain_features
 from stationlake.operators.monthly import by_month, plausible_temperature, precipitation_amount, twelve, year_grid
+from stationlake.operators.nearest import nearest_join
 from stationlake.operators.stations import located_stations
-from stationlake.workspace import checkpoint, on_all_cores
+from stationlake.workspace import checkpoint, on_all_cores, scratch_table
 
 MAPPED_MEASURES = ("tavg", "prcp")
-MIN_CELL_DEGREES = 5
-DISTANCE_CLASS_KM = 500
-CANDIDATE_RANGES_KM = np.geomspace(200, 10_000, 40)
-MIN_VARIANCE = 1e-6
+MONTHS_PER_PERIOD = 120
+TILE_CELLS = 12
+DISTANCE_CLASSES_PER_DOUBLING = 3
+CANDIDATE_RANGES_KM = np.geomspace(20, 20_000, 120)
+MIN_NOISE_SHARE = 1e-3
 
 
 @dataclass(frozen=True)
 class Covariance:
-    """How residuals vary: a ``shared`` part that fades over ``range_km``, and parts of each cell and station."""
+    """How residuals vary: a ``shared`` part that fades over ``range_km``, and a part of each ``station`` alone."""
 
     shared: float
     range_km: float
-    cell: float
     station: float
 
-    def between_cells(self, distances: np.ndarray) -> np.ndarray:
-        """The covariance of the true means of cells that lie ``distances`` apart."""
-        return self.shared * np.exp(-distances / self.range_km) + self.cell * (distances == 0)
+    def at(self, km: np.ndarray) -> np.ndarray:
+        """The covariance of two places that are ``km`` apart in a straight line."""
+        return self.shared * np.exp(-km / self.range_km)
 
 
-def interpolated_weather_maps(readings: DataFrame, catalog: DataFrame, degrees: int = 10) -> DataFrame:
-    """``tavg`` and ``prcp`` with their standard errors for every cell, in every month with a located reading.
+def interpolated_weather_maps(
+    readings: DataFrame, catalog: DataFrame, terrain: DataFrame | None = None, degrees: int = 1, k: int = 12
+) -> DataFrame:
+    """``tavg`` and ``prcp`` with their standard errors for every cell of land, in every month with a located reading.
 
-    A cell is taken at the mean ``elevation`` of its stations, and at sea level without any. ``n_stations`` counts
-    those that reported in the month. A month's cells are solved together, which is why they cannot be very small.
-    The errors take the regression as known, and so are too small at latitudes far beyond all stations.
+    The cells are those of :func:`land_cells`, each taken at its centre and estimated from up to ``k`` stations.
+    ``n_stations`` counts those behind the better observed measure. A measure that no station has is null. The errors
+    take the regression as known, and so are too small at latitudes far beyond all stations.
     """
-    if degrees < MIN_CELL_DEGREES or 90 % degrees:
-        raise ValueError(f"Cells must span at least {MIN_CELL_DEGREES} degrees and divide 90, not {degrees}.")
-    n_columns = 360 // degrees
-    cell = ((F.col("cell_lat") + 90) / degrees * n_columns + (F.col("cell_lon") + 180) / degrees).cast("int")
-    stations = located_stations(catalog, "elevation").select("*", *map_cell(degrees)).withColumn("cell", cell)
+    if degrees < 1 or 90 % degrees or not 1 <= k <= 48:
+        raise ValueError(f"Cells must divide 90 degrees and use 1 to 48 stations, not {degrees} and {k}.")
+    stations = located_stations(catalog, "elevation")
+    cells = scratch_table(land_cells(stations, terrain, degrees))
     years = year_grid(readings, tavg=plausible_temperature(), prcp=precipitation_amount().cast("double"))
-    years = checkpoint(years.join(stations.select("station_id", "cell", "latitude", "elevation"), "station_id"))
+    years = checkpoint(years.join(stations, "station_id"))
     either = twelve("coalesce(tavg[{index}], prcp[{index}])")
     months = by_month(years.withColumn("either", either), "either", *MAPPED_MEASURES)
+    # The calendar has fewer than 120,000 months.
+    calendar = months.select(month_number()).distinct().toArrow()[0].to_numpy()
 
     trends = {name: _fit_trend(months, name) for name in MAPPED_MEASURES}
-    observed = checkpoint(_cell_residuals(months, trends))
-    covariances = _fit_covariances(observed, degrees)
-    fields = ", ".join(f"{name} double, {name}_sd double" for name in MAPPED_MEASURES)
-    schema = f"year int, month int, cell int, n_stations bigint, {fields}"
-    estimates = _per_year(observed, lambda year: _krige_year(year, degrees, covariances), schema)
-
-    # There is one height per cell of the globe at most.
-    heights = F.broadcast(stations.groupBy("cell").agg(F.avg(plausible_elevation()).alias("elevation")))
-    cell_lat = (F.floor(F.col("cell") / n_columns) * degrees - 90).cast("int")
-    cells = (
-        estimates.join(heights, "cell", "left")
-        .fillna(0.0, "elevation")
-        .withColumn("latitude", cell_lat + degrees / 2)
+    series = scratch_table(_residual_series(months, trends))
+    sources = scratch_table(_nearest_series(cells, series, k))
+    estimates = _estimates(sources, series, _fit_covariances(sources, series), calendar, degrees)
+    maps = (
+        estimates.withColumns({"year": year_of(F.col("number")), "month": month_of(F.col("number"))})
+        .withColumn("latitude", F.col("cell_lat") + degrees / 2)
         .withColumns({name: trend + F.col(name) for name, trend in trends.items()})
+        .withColumn("prcp", F.when(F.col("prcp") < 0, 0.0).otherwise(F.col("prcp")))
     )
-    return cells.select(
-        cell_lat.alias("cell_lat"),
-        (F.col("cell") % n_columns * degrees - 180).alias("cell_lon"),
-        "year",
-        "month",
-        rounded("elevation").alias("elevation"),
-        "n_stations",
-        rounded("tavg").alias("tavg"),
-        rounded("tavg_sd").alias("tavg_sd"),
-        rounded(F.when(F.col("prcp") < 0, 0.0).otherwise(F.col("prcp"))).alias("prcp"),
-        rounded("prcp_sd").alias("prcp_sd"),
+    values = (rounded(column).alias(column) for name in MAPPED_MEASURES for column in (name, f"{name}_sd"))
+    return maps.select(
+        "cell_lat", "cell_lon", "year", "month", rounded("elevation").alias("elevation"), "n_stations", *values
+    )
+
+
+def land_cells(stations: DataFrame, terrain: DataFrame | None, degrees: int) -> DataFrame:
+    """The cells that hold a station or a spot height of the ``terrain``, with their centre and ``elevation``.
+
+    That is the mean over the distinct spots of the terrain, failing that over the stations, and else sea level.
+    """
+    spots = stations.select("latitude", "longitude", plausible_elevation().alias("of_station"))
+    ground = (stations.limit(0) if terrain is None else terrain).where(has_valid_position())
+    ground = ground.groupBy("latitude", "longitude").agg(F.avg(plausible_elevation()).alias("of_ground"))
+    return (
+        spots.unionByName(ground, allowMissingColumns=True)
+        .groupBy(*map_cell(degrees))
+        .agg(F.coalesce(F.avg("of_ground"), F.avg("of_station"), F.lit(0.0)).alias("elevation"))
+        .withColumns({"latitude": F.col("cell_lat") + degrees / 2, "longitude": F.col("cell_lon") + degrees / 2})
     )
 
 
@@ -97,88 +106,135 @@ def _fit_trend(months: DataFrame, measure: str) -> Column:
     return predict([solve(own if own.any() else sums.sum(axis=0)) for own in sums], features, calendar_month)
 
 
-def _cell_residuals(months: DataFrame, trends: dict[str, Column]) -> DataFrame:
-    statistics = [F.count("*").alias("n_stations")]
-    for name in trends:
-        statistics += [F.avg(name).alias(name), F.count(name).alias(f"n_{name}"), F.var_samp(name).alias(f"{name}_var")]
-    residuals = months.withColumns({name: F.col(name) - trend for name, trend in trends.items()})
-    return residuals.groupBy("year", "month", "cell").agg(*statistics)
-
+def _residual_series(months: DataFrame, trends: dict[str, Column]) -> DataFrame:
+    """For each station, ``measure`` and ``period``: an ``id``, the station's ``point`` and its monthly residuals."""
+    residuals = F.create_map(*(part for name, trend in trends.items() for part in (F.lit(name), F.col(name) - trend)))
+    period = F.floor(month_number() / MONTHS_PER_PERIOD).cast("int").alias("period")
+    entry = F.struct((month_number() % MONTHS_PER_PERIOD).alias("slot"), "residual")
+    return (
+        months.select("*", F.explode(residuals).alias("measure", "residual"))
+        .dropna(subset="residual")
+        .groupBy("station_id", "latitude", "longitude", "measure", period)
+        .agg(F.collect_list(entry).alias("months"))
+        .select("measure", "period", earth_point().alias("point"), "months")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
 
-def _per_year(observed: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``work`` to each year, which holds twelve rows per cell of the globe at most."""
-    return on_all_cores(observed, "year").groupBy("year").applyInPandas(work, schema)
 
+def _nearest_series(cells: DataFrame, series: DataFrame, k: int) -> DataFrame:
+    """For each cell, measure and period, the ``id`` of its nearest series with their ``rank`` and ``distance``.
 
-def _fit_covariances(observed: DataFrame, degrees: int) -> dict[str, Covariance]:
-    schema = "measure string, km double, n double, sum double"
-    per_year = _per_year(observed, lambda year: _products_by_distance(year, degrees), schema)
-    classes = per_year.groupBy("measure", "km").agg(F.sum("n"), F.sum("sum")).collect()
-    template = "array(avg({0} * {0}), avg({0}_var), avg(try_divide(1, n_{0}))) as {0}"
-    spreads = observed.selectExpr(*map(template.format, MAPPED_MEASURES)).first()
+    Measure and period become a fourth coordinate in steps wider than the Earth, so one search serves them all.
+    """
+    layer = F.col("period") * len(MAPPED_MEASURES) + F.array_position(F.lit(list(MAPPED_MEASURES)), F.col("measure"))
+    point = F.array_append("point", layer * 4 * EARTH_RADIUS_KM).alias("point")
+    # There are two measures and a thousand periods at most.
+    layers = series.select(F.collect_set(F.struct("measure", "period"))).scalar()
+    queries = cells.withColumn("layers", layers).select("*", earth_point().alias("point"), F.inline("layers"))
+    queries = queries.select(F.struct("cell_lat", "cell_lon", "elevation", "measure", "period").alias("id"), point)
+    found = nearest_join(queries, series.select("id", point), k, rounded, within=3 * EARTH_RADIUS_KM)
+    return found.select("query_id.*", "rank", F.col("target_id").alias("id"), "distance")
+
+
+def _fit_covariances(sources: DataFrame, series: DataFrame) -> dict[str, Covariance]:
+    """Pair each cell's nearest series with its others, and fit the law to half their mean squared differences."""
+    pairs = (
+        sources.groupBy("cell_lat", "cell_lon", "measure", "period")
+        .agg(F.min_by("id", "rank").alias("nearest"), F.expr("collect_list(id) filter (where rank > 1) as ids"))
+        .select("nearest", F.explode("ids").alias("other"))
+        .select(F.least("nearest", "other").alias("id"), F.greatest("nearest", "other").alias("other"))
+        .distinct()
+    )
+    others = series.select("id", "point", F.map_from_entries("months")).toDF("other", "their_point", "theirs")
+    km = chord_km(F.col("point"), F.col("their_point")).alias("km")
+    half_square = (F.col("residual") - F.col("theirs")[F.col("slot")]) ** 2 / 2
+    classes = (
+        on_all_cores(pairs, "id")
+        .join(series, "id")
+        .join(others, "other")
+        .select("measure", km, "theirs", F.inline("months"))
+        .select("measure", "km", half_square.alias("half_square"))
+        .dropna()
+        .groupBy("measure", F.floor(DISTANCE_CLASSES_PER_DOUBLING * F.log2(F.col("km") + 1)))
+        .agg(F.array(F.avg("km"), F.count("*"), F.avg("half_square")).alias("figures"))
+        .collect()
+    )
+    variances = series.select("measure", F.inline("months")).groupBy("measure").agg(F.avg(F.col("residual") ** 2))
+    return {
+        name: _best_law(max(variance, 1e-9), [row.figures for row in classes if row.measure == name])
+        for name, variance in variances.collect()
+    }
+
+
+def _best_law(variance: float, classes: list[list[float]]) -> Covariance:
+    """Least squares of the relative errors, which attends most to the near pairs that decide an estimate."""
+    km, n, half_squares = np.reshape(classes, (-1, 3)).T
+    weight = n / np.maximum(half_squares, MIN_NOISE_SHARE * variance) ** 2
+    fading, observed = np.exp(-km / CANDIDATE_RANGES_KM[:, None]), variance - half_squares
+    shared = fading @ (weight * observed) / np.maximum(fading**2 @ weight, 1e-300)
+    shared = shared.clip(0, (1 - MIN_NOISE_SHARE) * variance)
+    best = ((shared[:, None] * fading - observed) ** 2 @ weight).argmin()
+    return Covariance(shared[best], CANDIDATE_RANGES_KM[best], variance - shared[best])
+
+
+def _estimates(
+    sources: DataFrame, series: DataFrame, covariances: dict[str, Covariance], calendar: np.ndarray, degrees: int
+) -> DataFrame:
+    """The kriged residuals of each cell and month ``number``. A series is sent once to each tile that needs it."""
+    tile = {f"tile_{axis}": F.floor(F.col(f"cell_{axis}") / (TILE_CELLS * degrees)) for axis in ("lat", "lon")}
+    group = (*tile, "period")
+    tiled = sources.withColumns(tile)
+    needed = checkpoint(tiled.select(*group, "id").distinct()).join(series.select("id", "point", "months"), "id")
+
+    def estimated(sources: pa.Table, series: pa.Table) -> pa.Table:
+        return _krige_tile(sources, series, covariances, calendar)
 
-    covariances = {}
-    for name in MAPPED_MEASURES:
-        of_cell_means, within_cells, mean_inverse_count = spreads[name]
-        if of_cell_means is None:
-            continue
-        station = max(within_cells or 0.0, MIN_VARIANCE)
-        of_cells = max(of_cell_means - station * mean_inverse_count, MIN_VARIANCE)
-        km, n, products = np.array([row[1:] for row in classes if row.measure == name]).reshape(-1, 3).T
-        # Near cells decide an estimate, so the fit attends to them most.
-        weight, fading = n / km**2, np.exp(-km / CANDIDATE_RANGES_KM[:, None])
-        shared = np.clip(fading @ (weight * products / n) / np.maximum(fading**2 @ weight, 1e-300), 0, of_cells)
-        best = ((shared[:, None] * fading - products / n) ** 2 @ weight).argmin()
-        covariances[name] = Covariance(shared[best], CANDIDATE_RANGES_KM[best], of_cells - shared[best], station)
-    return covariances
-
-
-def _products_by_distance(year: pd.DataFrame, degrees: int) -> pd.DataFrame:
-    """Per class of distance, the number and the sum of the products of two cells' residuals in one month."""
-    cells, column = np.unique(year["cell"], return_inverse=True)
-    apart = np.triu_indices(len(cells), 1)
-    distance_class = (_distances(cells, cells, degrees)[apart] // DISTANCE_CLASS_KM).astype(int)
-    frames = []
+    fields = ", ".join(f"{name} double, {name}_sd double" for name in MAPPED_MEASURES)
+    left, right = (on_all_cores(side, *group).groupBy(*group) for side in (tiled, needed))
+    schema = f"cell_lat int, cell_lon int, elevation double, number bigint, n_stations bigint, {fields}"
+    return left.cogroup(right).applyInArrow(estimated, schema)
+
+
+def _krige_tile(sources: pa.Table, series: pa.Table, laws: dict[str, Covariance], calendar: np.ndarray) -> pa.Table:
+    entries = series["months"].combine_chunks()
+    slot, residual = (field.to_numpy() for field in entries.flatten().flatten())
+    # The last row stands for a neighbour that a cell lacks.
+    residuals = np.full((len(series) + 1, MONTHS_PER_PERIOD), np.nan)
+    residuals[pc.list_parent_indices(entries).to_numpy(), slot] = residual
+    points = np.vstack([*series["point"].to_numpy(), np.zeros(3)])
+    numbers = calendar[calendar // MONTHS_PER_PERIOD == sources["period"][0].as_py()].astype(np.int64)
+
+    corners = sources["cell_lat"].to_numpy() * 1000 + sources["cell_lon"].to_numpy()
+    _, first_rows, cell = np.unique(corners, return_index=True, return_inverse=True)
+    rank, row = sources["rank"].to_numpy() - 1, pc.index_in(sources["id"], series["id"].combine_chunks()).to_numpy()
+    each_month = first_rows.repeat(len(numbers))
+    columns = {name: sources[name].take(each_month) for name in ("cell_lat", "cell_lon", "elevation")}
+    columns |= {"number": np.tile(numbers, len(first_rows)), "n_stations": 0}
     for name in MAPPED_MEASURES:
-        residuals = np.full((12, len(cells)), np.nan)
-        residuals[year["month"] - 1, column] = year[name]
-        n, products = (
-            np.bincount(distance_class, (matrix.T @ matrix)[apart])
-            for matrix in (np.isfinite(residuals).astype(float), np.nan_to_num(residuals))
-        )
-        km = (np.arange(len(n)) + 0.5) * DISTANCE_CLASS_KM
-        frames.append(pd.DataFrame({"measure": name, "km": km, "n": n, "sum": products})[n > 0])
-    return pd.concat(frames)
-
-
-def _krige_year(year: pd.DataFrame, degrees: int, covariances: dict[str, Covariance]) -> pd.DataFrame:
-    globe, cells = np.arange((180 // degrees) * (360 // degrees)), np.unique(year["cell"])
-    distances = _distances(cells, globe, degrees)
-    with_globe = {name: covariance.between_cells(distances) for name, covariance in covariances.items()}
-    maps = []
-    for (year_number, month_number), month in year.groupby(["year", "month"]):
-        n_stations = np.bincount(month["cell"], month["n_stations"], len(globe)).astype(np.int64)
-        columns = {"year": year_number, "month": month_number, "cell": globe, "n_stations": n_stations}
-        for name in MAPPED_MEASURES:
-            columns[name] = columns[f"{name}_sd"] = np.nan
-        for name, covariance in covariances.items():
-            seen = month[month[f"n_{name}"] > 0]
-            to_globe = with_globe[name][cells.searchsorted(seen["cell"])]
-            among_seen = to_globe[:, seen["cell"]] + np.diag(covariance.station / seen[f"n_{name}"])
-            weights = np.linalg.solve(among_seen, to_globe)
-            variance = covariance.shared + covariance.cell - (weights * to_globe).sum(axis=0)
-            columns[name], columns[f"{name}_sd"] = seen[name].to_numpy() @ weights, np.sqrt(variance.clip(min=0))
-        maps.append(pd.DataFrame(columns))
-    return pd.concat(maps)
-
-
-def _distances(cells: np.ndarray, others: np.ndarray, degrees: int) -> np.ndarray:
-    """Straight-line kilometres between cell centres, for which an exponential law is a valid covariance."""
-
-    def centres(numbers: np.ndarray) -> np.ndarray:
-        row, column = np.divmod(numbers, 360 // degrees)
-        latitude, longitude = np.radians((row + 0.5) * degrees - 90), np.radians((column + 0.5) * degrees)
-        return np.array([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
-
-    chords = np.sqrt((2 - 2 * centres(cells).T @ centres(others)).clip(min=0))
-    return EARTH_RADIUS_KM * chords * np.not_equal.outer(cells, others)
+        columns[name] = columns[f"{name}_sd"] = pa.nulls(len(columns["number"]), pa.float64())
+    for name, law in laws.items():
+        own = pc.equal(sources["measure"], name).to_numpy()
+        chosen, km = np.full((len(first_rows), rank.max() + 1), -1), np.zeros((len(first_rows), rank.max() + 1))
+        chosen[cell[own], rank[own]], km[cell[own], rank[own]] = row[own], sources["distance"].to_numpy()[own]
+        values = residuals[chosen[:, None], numbers[:, None] % MONTHS_PER_PERIOD]
+        columns[name], columns[f"{name}_sd"] = _krige(law, points[chosen], km, values)
+        columns["n_stations"] = np.maximum(columns["n_stations"], np.isfinite(values).sum(axis=2).ravel())
+    return pa.table(columns)
+
+
+def _krige(law: Covariance, points: np.ndarray, km: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates and standard errors from ``values`` by cell, month and neighbour, with NaN for the absent.
+
+    The weights depend only on which neighbours report, so they are solved once for each such set of a cell.
+    """
+    n_cells, n_months, k = values.shape
+    values, cell = values.reshape(-1, k), np.arange(n_cells).repeat(n_months)
+    present = np.isfinite(values)
+    _, firsts, case = np.unique(cell << k | present @ (1 << np.arange(k)), return_index=True, return_inverse=True)
+    cell, present = cell[firsts], present[firsts]
+    among = law.at(np.linalg.norm(points[:, :, None] - points[:, None], axis=3))[cell]
+    to_cell = law.at(km)[cell] * present
+    system = among * (present[:, :, None] & present[:, None]) + law.station * np.eye(k)
+    weights = np.linalg.solve(system, to_cell[:, :, None])[:, :, 0]
+    errors = np.sqrt((law.shared - (weights * to_cell).sum(axis=1)).clip(min=0))
+    return (weights[case] * np.nan_to_num(values)).sum(axis=1), errors[case]

@@ -16,8 +16,9 @@ from stationlake.models import (
     place_climate,
 )
 from stationlake.models.linear import ERROR_REPORT, Evaluated
+from stationlake.sources.paths import path_exists
 from stationlake.sources.stored_table import StoredTable
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import read_table, read_tables, table_path
 from stationlake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,13 @@ def anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolated_weather_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free monthly maps of temperature and precipitation, with an uncertainty for every cell."""
-    return maps.interpolated_weather_maps(*read_tables(spark, data_dir, "readings", "station_catalog"))
+    """Gap-free monthly maps of temperature and precipitation, with an uncertainty for every square degree of land.
+
+    Land is where a station stands, and where the table ``terrain_points``, if there is one, has a spot height.
+    """
+    has_terrain = path_exists(spark, table_path(data_dir, "terrain_points"))
+    names = ["readings", "station_catalog", *["terrain_points"] * has_terrain]
+    return maps.interpolated_weather_maps(*read_tables(spark, data_dir, *names))
 
 
 def climate_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

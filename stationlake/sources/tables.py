@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "readings": schemas.FACT_READINGS,
     "reading_updates": schemas.READING_UPDATES,
     "places": "place_id bigint, place_name string, latitude double, longitude double, elevation bigint",
+    "terrain_points": "point_id bigint, latitude double, longitude double, elevation bigint",
 }
 
 

@@ -39,6 +39,7 @@ def write_odd_tables(spark: SparkSession, data_dir: str) -> None:
         "readings": _readings(chance),
         "reading_updates": _updates(chance),
         "places": [(number, None, *position, None) for number, position in enumerate([*POSITIONS[6:], (-70.0, 3.0)])],
+        "terrain_points": [(number, *position, -32768 * (number % 2)) for number, position in enumerate(POSITIONS)],
     }
     with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         for name, rows in tables.items():
@@ -75,6 +76,7 @@ def _documents(chance: random.Random) -> list[tuple]:
     bodies = [json.dumps([some_record() for _ in range(3)], indent=1) for _ in range(12)]
     bodies += [" \n" + json.dumps(some_record()), "[]", "{}", '[{"id": "G", "name": null, "inventory": {}}]']
     bodies += ["", "null", "7", "[1]", "[null]", "[[]]", "[] []", "[],[]", "{'id': 'A'}", "<html>", bodies[0][:-9]]
+    bodies += ['{"id":"A"},{"id":"B"}', '[{"id":"A"}]],"x":[1']
     misfits = [{"id": {"a": 1}}, {"name": "x"}, {"country": True}, record("H", "1.5"), record("H", elevation=1.5)]
     bodies += [json.dumps([record("I"), misfit]) for misfit in misfits]
     days = [10, 10, 10.001, 40, 200]

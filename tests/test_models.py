@@ -5,12 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.functions.geo import map_cell
 from stationlake.models import clusters
 from stationlake.models.forecast import forecast_temperature
 from stationlake.models.homogenize import homogenize_temperatures
 from stationlake.models.imputation import impute_mean_temperature
 from stationlake.models.maps import interpolated_weather_maps
 from stationlake.models.place_climate import place_climate_model
+from stationlake.operators.stations import located_stations
 from stationlake.queries import modelling
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, read_tables
@@ -67,6 +69,12 @@ def test_a_forecast_continues_season_and_trend(spark):
     assert forecast_temperature(frame(spark, "readings", rows)).errors.first().model_error == pytest.approx(0, abs=1e-6)
 
 
+def test_the_earliest_years_take_part_in_a_forecast(spark, data_dir):
+    readings = read_table(spark, data_dir, "readings")
+    whole, cut = (forecast_temperature(rows).predictions for rows in (readings, readings.where("year > 1990")))
+    assert whole.join(cut, KEY).agg(F.avg(F.abs(whole.predicted - cut.predicted))).first()[0] > 0.01
+
+
 def test_place_climate_covers_every_located_station_and_place(spark, any_dir):
     courses = """
         select station_id, avg(mean) as mean
@@ -112,6 +120,17 @@ def test_clusters_are_tighter_than_slices_by_mean_temperature(spark, data_dir, t
     assert clusters.assign_clusters(newcomer, centres).first().cluster == 3
 
 
+def test_clusters_are_refitted_until_their_stations_stay(spark):
+    # These profiles are so close together that the first fit takes its centres to rest after one step.
+    points = np.random.default_rng(1).normal(0, 1e-3, (300, 12))
+    rows = [(f"{number:03d}", profile) for number, profile in enumerate(points)]
+    profiles = frame(spark, "station_id string, profile array<double>", rows)
+    assigned = clusters.assign_clusters(profiles, clusters.fit_cluster_centres(profiles))
+    cluster = np.array([row[-1] for row in rows_of(assigned)])
+    means = np.array([points[cluster == number].mean(axis=0) for number in range(8)])
+    assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == cluster) >= 0.99
+
+
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     rows = [(name, [value] * 12) for name, value in zip("abc", (1.0, 1.0, 7.0))]
     profiles = frame(spark, "station_id string, profile array<double>", rows)
@@ -119,7 +138,8 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     assert a[2] == b[2] != c[2]
 
 
-def test_homogenizing_removes_own_jumps_and_keeps_shared_ones(spark):
+def test_homogenizing_removes_own_jumps_and_keeps_shared_ones(spark, caplog):
+    caplog.set_level("INFO", "stationlake")
     chance, months = np.random.default_rng(7), np.arange(480)
     weather = 10 * np.sin(months * np.pi / 6) + chance.normal(0, 1.5, 480) + 2 * (months >= 200)
     jumps = {"S0": {120: 2.0, 300: -1.2}, "S1": {130: 1.5}, "S2": {360: -3.0}, "S3": {100: 1.0, 200: -1.0}}
@@ -140,6 +160,10 @@ def test_homogenizing_removes_own_jumps_and_keeps_shared_ones(spark):
     assert not both.adjustment[~both.station_id.isin(jumps)].any()
     assert both.homogenized_tavg.to_numpy() == pytest.approx((both.tavg + both.adjustment).to_numpy(), abs=1e-8)
 
+    assert caplog.records[-1].args[0] >= 2
+    homogenized = [reading(*row) for row in result[[*KEY, "homogenized_tavg"]].itertuples(index=False)]
+    assert homogenize_temperatures(frame(spark, "readings", homogenized), stations).where("adjustment != 0").isEmpty()
+
 
 def test_maps_estimate_unobserved_cells_and_know_how_well(spark):
     chance = np.random.default_rng(8)
@@ -156,9 +180,11 @@ def test_maps_estimate_unobserved_cells_and_know_how_well(spark):
     values = truth[:, cells] - 0.0065 * heights + chance.normal(0, 0.5, (120, len(cells)))
     rows = [reading(str(n), 2000 + month // 12, month % 12 + 1, value) for (month, n), value in np.ndenumerate(values)]
 
-    maps = interpolated_weather_maps(frame(spark, "readings", rows), catalog(spark, stations)).toPandas()
-    maps = maps.sort_values(["year", "month", "cell_lat", "cell_lon"])
-    error, unobserved = maps.tavg - (truth.ravel() - 0.0065 * maps.elevation), maps.n_stations == 0
+    ground = chance.integers(0, 3000, 648)
+    terrain = frame(spark, "terrain_points", list(zip(range(648), latitude, longitude, ground)))
+    maps = interpolated_weather_maps(frame(spark, "readings", rows), catalog(spark, stations), terrain, degrees=10)
+    maps = maps.toArrow().to_pandas().sort_values(["year", "month", "cell_lat", "cell_lon"])
+    error, unobserved = maps.tavg - (truth - 0.0065 * ground).ravel(), np.tile(~np.isin(range(648), cells), 120)
     assert np.isfinite(maps.tavg).all() and maps.prcp.isna().all()
     assert error[unobserved].std() < 0.7 * 2
     assert error[~unobserved].std() < 0.4
@@ -166,7 +192,23 @@ def test_maps_estimate_unobserved_cells_and_know_how_well(spark):
         assert (error / maps.tavg_sd)[cells_of_a_kind].std() == pytest.approx(1, abs=0.15)
 
 
+def test_maps_of_one_degree_are_close_to_held_out_stations(spark, data_dir):
+    readings, stations, terrain = read_tables(spark, data_dir, "readings", "station_catalog", "terrain_points")
+    is_held_out = F.crc32("station_id") % 5 == 0
+    maps = interpolated_weather_maps(readings.where(~is_held_out), stations, terrain)
+    held_out = located_stations(stations, "elevation").where(is_held_out).select("*", *map_cell(1))
+    observed = readings.where("tavg between -90 and 60").join(held_out, "station_id")
+    at_sea_level = [rows.withColumn("level", rows.tavg + 0.0065 * rows.elevation) for rows in (observed, maps)]
+    error = F.abs(at_sea_level[0].level - at_sea_level[1].level)
+    compared = at_sea_level[0].join(at_sea_level[1], ["cell_lat", "cell_lon", "year", "month"])
+    n_compared, typical_error = compared.agg(F.count(error), F.median(error)).first()
+    assert n_compared > 5000 and typical_error < 1
+
+
 def test_maps_have_no_gaps_on_odd_rows(spark, odd_dir):
     maps = modelling.interpolated_weather_maps(spark, odd_dir).toPandas()
-    assert (maps.groupby(["year", "month"]).size() == 648).all()
+    spots = rows_of(run_plain_sql(odd_dir, "located_stations"), "latitude", "longitude")
+    cells = {(min(latitude // 1, 89), (longitude + 180) % 360 // 1 - 180) for latitude, longitude in spots}
+    assert {*zip(maps.cell_lat, maps.cell_lon)} == cells
+    assert (maps.groupby(["year", "month"]).size() == len(cells)).all()
     assert np.isfinite(maps.to_numpy()).all() and (maps[["prcp", "tavg_sd", "prcp_sd"]] >= 0).all(axis=None)
