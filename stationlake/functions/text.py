@@ -1,9 +1,10 @@
-"""Splitting raw CSV lines and typing their fields leniently."""
+"""Splitting raw CSV lines, typing their fields leniently, and telling valid JSON."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The quantifiers are possessive, so that no line, however long, makes a pattern backtrack.
 _NEXT_QUOTED_COMMA = r'\G((?:[^"]|"[^",]*+")*+)"[^"]*+"'
@@ -47,6 +48,17 @@ def lenient_float(text: Column) -> Column:
     return F.when(text.rlike(_FLOAT), text.cast("float"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON value. Never null.
+
+    Spark's parser ignores whatever follows the first value. So the text is put into an array before its own digest,
+    which it cannot hold, and that must come out as the second of two elements.
+    """
+    seal = F.sha2(text, 256)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+
+
 def _unquoted(line: Column) -> Column:
     masked = F.regexp_replace(line, _NEXT_QUOTED_COMMA, '$1"?"')
     return F.when(line.contains('"'), F.regexp_replace(masked, _QUOTED_FIELD, "$1")).otherwise(line)
