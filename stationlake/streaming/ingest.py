@@ -10,7 +10,7 @@ from stationlake.operators.merging import current_versions
 from stationlake.schemas import MEASURES, READING_KEY, READING_UPDATES, VERSION_ORDER
 from stationlake.sources.clean_zone import READINGS_CSV, scan_clean_readings
 from stationlake.sources.stored_table import keyed_table
-from stationlake.streaming.job import StreamJob
+from stationlake.streaming.job import StreamJob, with_state_on_disk
 
 
 class CleanFiles(StreamJob):
@@ -36,7 +36,7 @@ class DeduplicateUpdates(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         route = F.when(has_valid_key(), "accepted").otherwise("quarantined")
-        updates = stream.dropDuplicates(["update_id"]).withColumn("route", route)
+        updates = with_state_on_disk(stream).dropDuplicates(["update_id"]).withColumn("route", route)
         return updates.writeStream.format("parquet").partitionBy("route").option("path", f"{self.root}/updates")
 
     def result(self) -> DataFrame:

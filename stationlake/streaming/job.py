@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationlake.sources.stored_table import StoredTable
+from stationlake.workspace import moved_to, session_with
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """``stream`` for a job whose state grows with the feed, and so belongs in RocksDB and not on the heap.
+
+    A store that the session names itself is respected.
+    """
+    spark = stream.sparkSession
+    return stream if STATE_STORE in spark.conf.getAll else moved_to(session_with(spark, {STATE_STORE: ROCKSDB}), stream)
 
 
 def keep_current(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
