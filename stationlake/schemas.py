@@ -5,6 +5,7 @@ RAW_FIELDS = ("year", "month", *MEASURES)
 INTEGER_FIELDS = ("year", "month", "tsun")
 READING_COLUMNS = (*RAW_FIELDS, "station_id")
 READING_KEY = ("station_id", "year", "month")
+STORED_ORDER = ("year", "station_id", "month")
 
 # Of two versions of a station-month, the one that is greater in these columns is the newer.
 VERSION_ORDER = ("issued_at", "update_id")
@@ -28,6 +29,17 @@ STATION_FIELDS = (
 STATION_COLUMNS = tuple(name for name, _, _ in STATION_FIELDS)
 STATION_TEXT_COLUMNS = tuple(name for name, _, kind in STATION_FIELDS if kind == "string")
 
+# A catalogue record as the provider declares it, and the part of it that the jobs read.
+FULL_CATALOG_RECORD = """
+    id string,
+    name map<string, string>,
+    country string,
+    region string,
+    identifiers struct<national string, registry string>,
+    location struct<latitude double, longitude double, elevation bigint>,
+    timezone string,
+    inventory struct<daily struct<start string, `end` string>, monthly struct<start string, `end` string>>
+"""
 CATALOG_RECORD = """
     id string,
     name map<string, string>,

@@ -5,9 +5,10 @@ from functools import lru_cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stationlake.operators.skew import latest_per_key
+from stationlake.operators.skew import latest_per_key, within_broadcast_threshold
+from stationlake.sources.layout import DECADE, in_years_of, with_decade
 from stationlake.sources.paths import qualified_path, stored_bytes
 from stationlake.sources.tables import no_rows
 from stationlake.sources.versions import VersionedFolder
@@ -29,16 +30,26 @@ class StoredTable:
     ``resolve`` decides on reading which rows are in force. It gets the rows of two or more consecutive parts,
     numbered in the column ``part_no``; a single part must need no resolving. Once there are more than
     ``max_parts``, the newer and smaller ones are folded into one.
+
+    A table whose key includes ``year`` may be given an ``order`` that begins with it. It then has the layout of
+    :mod:`stationlake.sources.layout`, and the years that no batch has touched are read without any resolving.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, resolve: Transform = _unchanged, max_parts: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        resolve: Transform = _unchanged,
+        max_parts: int = 16,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.schema = StructType.fromDDL(schema)
         self._resolve = resolve
         self._max_parts = max_parts
+        self._order = order
         # A part never changes, so it need be listed only once.
         self._scan = lru_cache(2 * max_parts)(self._open)
 
@@ -73,11 +84,11 @@ class StoredTable:
         if batch is not None and batch <= version.last_batch:
             return rows
         part = self.folder.new_part()
-        self._write(rows, part)
+        self._write(rows, part, in_folders=False)
         self.folder.publish(version, [*version.parts, part], batch)
         if len(version.parts) >= self._max_parts:
             self.compact(keep=self._large_parts([*version.parts, part]))
-        return self._scan(part)
+        return self._scan(part).select(self.schema.names)
 
     def compact(self, keep: int = 0) -> None:
         """Rewrite the rows in force as one part, leaving the first ``keep`` parts as they are."""
@@ -93,20 +104,38 @@ class StoredTable:
         most = len(parts) - 2
         return next((number for number in range(most) if sizes[number] <= sum(sizes[number + 1 :])), most)
 
-    def _write(self, rows: DataFrame, part: str) -> None:
-        self._conformed(rows).write.parquet(part)
+    def _write(self, rows: DataFrame, part: str, in_folders: bool = True) -> None:
+        """A batch is only sorted. Dealing it into folders would take a shuffle and make many small files."""
+        rows = self._conformed(rows)
+        if not self._order:
+            rows.write.parquet(part)
+        elif in_folders:
+            by_year = with_decade(rows.hint("rebalance", "year"))
+            by_year.sortWithinPartitions(DECADE, *self._order).write.partitionBy(DECADE).parquet(part)
+        else:
+            with_decade(rows).sortWithinPartitions(*self._order).write.parquet(part)
 
     def _resolved(self, parts: Sequence[str], only: Transform = _unchanged) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema.toDDL())
-        scans = (self._scan(part).withColumn(PART_NO, F.lit(number)) for number, part in enumerate(parts))
-        rows = only(reduce(DataFrame.union, scans))
-        return (self._resolve(rows) if len(parts) > 1 else rows).select(self.schema.names)
+        first, *later = (self._scan(part).withColumn(PART_NO, F.lit(number)) for number, part in enumerate(parts))
+        if not later:
+            return only(first).select(self.schema.names)
+        batches = reduce(DataFrame.union, later)
+        # Against batches that can be broadcast the history is not shuffled anyway, and one scan of it is enough.
+        if self._order and only is _unchanged and not within_broadcast_threshold(batches):
+            touched = in_years_of(batches)
+            rows = self._resolve(first.where(touched).union(batches)).unionByName(first.where(~touched))
+        else:
+            rows = self._resolve(only(first.union(batches)))
+        return rows.select(self.schema.names)
 
     def _open(self, part: str) -> DataFrame:
-        if part.startswith(f"{self.folder.root}/"):
-            return self.spark.read.schema(self.schema).parquet(part)
-        return self._conformed(self.spark.read.parquet(part))
+        if not part.startswith(f"{self.folder.root}/"):
+            rows = self._conformed(self.spark.read.parquet(part))
+            return with_decade(rows) if self._order else rows
+        stored = StructType([*self.schema, StructField(DECADE, IntegerType())]) if self._order else self.schema
+        return self.spark.read.schema(stored).parquet(part)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types, those that they lack being null."""
@@ -117,7 +146,12 @@ class StoredTable:
 
 
 def keyed_table(
-    spark: SparkSession, root: str, schema: str, key: Sequence[str], order: Sequence[str] = (PART_NO,)
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    key: Sequence[str],
+    newest_by: Sequence[str] = (PART_NO,),
+    order: Sequence[str] = (),
 ) -> StoredTable:
-    """A table in which each ``key`` has one row: the greatest in ``order``, by default the last appended."""
-    return StoredTable(spark, root, schema, partial(latest_per_key, key=key, order=order))
+    """A table in which each ``key`` has one row: the greatest in ``newest_by``, by default the last appended."""
+    return StoredTable(spark, root, schema, partial(latest_per_key, key=key, order=newest_by), order=order)

@@ -1,15 +1,28 @@
 """The warehouse: the fact table of readings and the dimension table of stations."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import some
+from stationlake.functions.periods import has_valid_year
 from stationlake.functions.text import strip_to_null
 from stationlake.operators.merging import merge_batches
-from stationlake.schemas import INTEGER_FIELDS, MAX_TEXT_LENGTH, MEASURE_TYPE, RAW_FIELDS, READING_KEY, STATION_COLUMNS
+from stationlake.schemas import (
+    INTEGER_FIELDS,
+    MAX_TEXT_LENGTH,
+    MEASURE_TYPE,
+    RAW_FIELDS,
+    READING_KEY,
+    STATION_COLUMNS,
+    STORED_ORDER,
+)
 from stationlake.sources.stored_table import PART_NO, StoredTable
+from stationlake.sources.versions import VersionedFolder
+from stationlake.workspace import checkpoint
 
 READINGS_TABLE, STATION_TABLE = "staging_readings", "staging_station"
 
@@ -22,6 +35,7 @@ TABLE_COLUMNS = {
 TABLE_KEYS = {READINGS_TABLE: READING_KEY, STATION_TABLE: ("id",)}
 
 LOAD_LOG = "finished_at timestamp, status string, check_name string, table_name string, observed bigint, passed boolean"
+FILE_LEDGER = "file_name string, download string, verdict string, n_rows bigint, error string"
 
 
 class Warehouse:
@@ -35,7 +49,8 @@ class Warehouse:
         """The table ``name``. Rows appended to it replace all stored rows with the same key."""
         schema = _stored_schema(name)
         resolve = partial(merge_batches, sequence=PART_NO, key=TABLE_KEYS[name])
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, resolve)
+        order = STORED_ORDER if name == READINGS_TABLE else ()
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, resolve, order=order)
 
     def set_aside(self, name: str) -> StoredTable:
         """The rows of the last refresh that did not fit the table ``name``."""
@@ -45,6 +60,32 @@ class Warehouse:
         """The checks of every load, with the load's ``status``: ``succeeded`` or ``failed``."""
         return StoredTable(self.spark, f"{self.root}/load_log", LOAD_LOG)
 
+    def file_ledger(self) -> StoredTable:
+        """Every file that the last cleaning run asked for or found, and what became of it."""
+        return StoredTable(self.spark, f"{self.root}/file_ledger", FILE_LEDGER)
+
+    def failed_downloads(self) -> StoredTable:
+        """The files that the last daily run could not fetch."""
+        return StoredTable(self.spark, f"{self.root}/failed_downloads", "file_name string, error string")
+
+    def stored_tables(self) -> list[StoredTable]:
+        """Both tables and all records that are kept about them."""
+        records = [self.load_log(), self.file_ledger(), self.failed_downloads()]
+        return [*map(self.table, TABLE_COLUMNS), *map(self.set_aside, TABLE_COLUMNS), *records]
+
+    def is_checked(self) -> bool:
+        """Whether the last load, if there was one, came to its end and passed its checks."""
+        last = self.load_log().read().agg(F.max_by("status", "finished_at")).first()[0]
+        return last != "failed" and not self._open_load().current().parts
+
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """Mark the tables as unchecked until the ``with`` block has ended without an error."""
+        mark = self._open_load()
+        mark.publish(mark.current(), [mark.new_part()])
+        yield
+        mark.publish(mark.current(), [])
+
     def create_tables(self) -> None:
         """Create both tables, without rows, unless they exist."""
         for name in TABLE_COLUMNS:
@@ -57,8 +98,10 @@ class Warehouse:
         """
         texts = {column: F.col(column) for column, kind in _columns_of(name).items() if kind == _TEXT}
         tidied = {column: strip_to_null(text) for column, text in texts.items()}
-        # A scan of many small files has many small tasks. Rebalancing by station gives the table files of a good size.
-        converted = to_table_types(name, rows).withColumns(tidied).hint("rebalance", TABLE_KEYS[name][0])
+        converted = to_table_types(name, rows).withColumns(tidied)
+        if name == STATION_TABLE:
+            # Nearly every catalogue has a misfit, which would have it read twice. No file name gives a reading one.
+            converted = checkpoint(converted)
         too_long = some(text.isNotNull() & (F.length(text) > MAX_TEXT_LENGTH) for text in texts.values())
 
         misfits = Observation()
@@ -70,19 +113,48 @@ class Warehouse:
             self.set_aside(name).clear()
 
     def declare(self, database: str) -> None:
-        """Offer the tables, as they are now, to SQL users as ``database.<table>`` in the session's catalog."""
+        """Offer the tables, as they are now, to SQL users as ``database.<table>`` in the session's catalog.
+
+        The fact table is a view of the last load and the changes since, so offering a change rewrites no history.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {_sql_text(self.root)}", [database])
-        for name, columns in TABLE_COLUMNS.items():
-            table, qualified = self.table(name), f"{database}.{name}"
-            if len(table.folder.current().parts) != 1:
-                table.compact()
-            location = _sql_text(table.folder.current().parts[0])
-            declared = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
-            if self.spark.catalog.tableExists(qualified):
-                statement = f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}"
-            else:
-                statement = f"CREATE TABLE IDENTIFIER(?) ({declared}) USING parquet LOCATION {location}"
-            self.spark.sql(statement, [qualified])
+        prefix = "`{}`.".format(database.replace("`", "``"))
+        stations, facts = self.table(STATION_TABLE), self.table(READINGS_TABLE)
+        if len(stations.folder.current().parts) != 1:
+            stations.compact()
+        if len(facts.folder.current().parts) not in (1, 2):
+            facts.compact(keep=1)
+        self._point_at(prefix + STATION_TABLE, STATION_TABLE, stations.folder.current().parts[0])
+        loaded, changes = (f"{prefix}{READINGS_TABLE}_{role}" for role in ("loaded", "changes"))
+        parts = facts.folder.current().parts
+        for name, part in zip((loaded, changes), parts):
+            self._point_at(name, READINGS_TABLE, part)
+        view = self._merged(loaded, changes) if len(parts) == 2 else f"SELECT * FROM {loaded}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{READINGS_TABLE} AS {view}")
+
+    def _point_at(self, name: str, like: str, part: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(part)}")
+        else:
+            columns = ", ".join(f"`{column}` {kind}" for column, kind in TABLE_COLUMNS[like].items())
+            source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(part)}"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) {source}")
+
+    def _merged(self, loaded: str, changes: str) -> str:
+        """A query of the readings in force that joins only the years in ``changes``, and the impossible ones."""
+        years = self.spark.table(changes).where(has_valid_year()).agg(F.collect_set("year")).first()[0]
+        untouched = f"year BETWEEN 1 AND 9999 AND year NOT IN ({', '.join(map(str, [0, *sorted(years)]))})"
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in READING_KEY)
+        return f"""
+            SELECT * FROM {loaded} WHERE {untouched}
+            UNION ALL
+            SELECT * FROM {loaded} old ANTI JOIN {changes} new ON {same_key} WHERE year IS NULL OR NOT ({untouched})
+            UNION ALL
+            SELECT * FROM {changes}
+        """
+
+    def _open_load(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/open_load")
 
 
 def to_table_types(name: str, rows: DataFrame) -> DataFrame:

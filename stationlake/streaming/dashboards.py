@@ -1,7 +1,5 @@
 """Live views of the weather, kept current from the update feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,8 +12,12 @@ from stationlake.operators.skew import latest_per_key
 from stationlake.operators.star import TOTAL_TYPE
 from stationlake.operators.stations import station_dimension
 from stationlake.schemas import KEY_SCHEMA, MEASURE_TYPE, MEASURES_SCHEMA, READING_KEY, VERSION_ORDER
+from stationlake.sources.layout import in_months_of
 from stationlake.sources.stored_table import StoredTable, keyed_table
 from stationlake.streaming.job import StreamJob, keep_current
+from stationlake.workspace import checkpoint
+
+_BY_MONTH = ("year", "month")
 
 
 class LatestConditions(StreamJob):
@@ -39,8 +41,8 @@ class CountryWeather(StreamJob):
     """Keeps a monthly summary per country in which a correction replaces the value that it corrects.
 
     A streaming aggregate cannot take a value back, so the current versions are stored, and each batch
-    summarises anew the countries and months that it touches. Each station's country is stored on the first
-    start, so that a correction always reaches the group of the value it corrects.
+    reads and summarises anew only the countries and months that it touches. Each station's country is stored on the
+    first start, so that a correction always reaches the group of the value it corrects.
     """
 
     _GROUP = ("country", "year", "month")
@@ -52,7 +54,7 @@ class CountryWeather(StreamJob):
         versions = f"{KEY_SCHEMA}, issued_at timestamp, update_id bigint, tavg {MEASURE_TYPE}, prcp {MEASURE_TYPE}"
         summary = f"country string, year int, month int, n_stations bigint, mean_tavg double, total_prcp {TOTAL_TYPE}"
         self._versions = keyed_table(
-            spark, f"{root}/versions", f"country string, {versions}", READING_KEY, VERSION_ORDER
+            spark, f"{root}/versions", f"country string, {versions}", READING_KEY, VERSION_ORDER, _BY_MONTH
         )
         self._summary = keyed_table(spark, f"{root}/summary", summary, self._GROUP)
 
@@ -67,7 +69,8 @@ class CountryWeather(StreamJob):
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
         changes = self._versions.append(current_versions(updates).join(self._countries.read(), "station_id"), batch)
-        versions = self._versions.read(partial(with_keys_of, others=changes, key=self._GROUP))
+        months = in_months_of(changes)
+        versions = self._versions.read(lambda rows: with_keys_of(rows.where(months), changes, self._GROUP))
         summary = versions.groupBy(*self._GROUP).agg(
             F.count("*").alias("n_stations"),
             rounded(F.avg(F.col("tavg").cast("double"))).alias("mean_tavg"),
@@ -80,7 +83,8 @@ class RecordAlerts(StreamJob):
     """Appends an alert, once, for each update that beats its station's record for that calendar month.
 
     The records are taken from ``readings`` on the first start and stored, so that every batch and every restart
-    judges by the same ones and none scans the history again.
+    judges by the same ones and none scans the history again. A repeated update has the month of its first delivery,
+    so only the alerts of those months are read to find it.
     """
 
     def __init__(self, spark: SparkSession, root: str, readings: DataFrame):
@@ -89,7 +93,7 @@ class RecordAlerts(StreamJob):
         records = ", ".join(f"{kind} {MEASURE_TYPE}" for kind in CALENDAR_RECORDS)
         alerts = f"update_id bigint, kind string, {KEY_SCHEMA}, new_value {MEASURE_TYPE}, old_record {MEASURE_TYPE}"
         self._records = StoredTable(spark, f"{root}/records", f"station_id string, month int, {records}")
-        self._alerts = StoredTable(spark, f"{root}/alerts", alerts)
+        self._alerts = StoredTable(spark, f"{root}/alerts", alerts, order=_BY_MONTH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._records.exists():
@@ -100,5 +104,7 @@ class RecordAlerts(StreamJob):
         return self._alerts.read()
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
-        alerts = record_alerts(updates, self._records.read())
-        self._alerts.append(alerts.join(self._alerts.read(), ["update_id", "kind"], "anti"), batch)
+        alerts = checkpoint(record_alerts(updates, self._records.read()))
+        months = in_months_of(alerts)
+        earlier = self._alerts.read(lambda rows: rows.where(months))
+        self._alerts.append(alerts.join(earlier, ["update_id", "kind"], "anti"), batch)

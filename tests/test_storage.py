@@ -10,7 +10,7 @@ from stationlake.sources import clean_zone
 from stationlake.sources.stored_table import StoredTable, keyed_table
 from stationlake.sources.versions import VersionedFolder
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
-from tests.support import SPARK_FAILURES, assert_same_rows, frame, reading, rows_of, write_files
+from tests.support import SPARK_FAILURES, assert_same_rows, frame, reading, rows_of, settings, write_files
 
 PAIRS = "key string, value int"
 
@@ -140,3 +140,19 @@ def test_declared_tables_follow_the_warehouse(spark, tmp_path):
     warehouse.table(READINGS_TABLE).append(frame(spark, "readings", [reading("A", 2020, 2, 5)]))
     warehouse.declare("weather")
     assert rows_of(spark.sql("SELECT month, tavg FROM weather.staging_readings")) == [(1, None), (2, 5)]
+
+
+def test_declaring_changes_rewrites_no_history(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    facts, years = warehouse.table(READINGS_TABLE), [None, -5, 1999, 2020, 2021]
+    warehouse.refresh_table(READINGS_TABLE, frame(spark, "readings", [reading("A", year, 1, 0) for year in years]))
+    [history] = facts.folder.current().parts
+    for tavg, year in enumerate([2020, None, 2020], 1):
+        facts.append(frame(spark, "readings", [reading("A", year, 1, tavg)]))
+        warehouse.declare("changing")
+    expected = list(zip(years, [2, 0, 0, 3, 0]))
+    assert rows_of(spark.table("changing.staging_readings"), "year", "tavg") == expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(facts.read(), "year", "tavg") == expected
+    assert facts.folder.current().parts[0] == history
+    assert set(child_names(spark, history)) == {"_SUCCESS", "decade=-1", "decade=1990", "decade=2020"}
