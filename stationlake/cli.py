@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +12,16 @@ from stationlake.plans import full_refresh, incremental
 from stationlake.plans.full_refresh import LoadResult, Provider
 from stationlake.plans.zones import Zones
 from stationlake.queries import named_queries
+from stationlake.schemas import CATALOG_RECORD
+from stationlake.sources.paths import read_text
 from stationlake.sources.warehouse import Warehouse
+from stationlake.workspace import scratch_folder
 
-# The streams' state grows with the feed, so it belongs on disk and not on the heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LOCATIONS = ("raw_stations", "raw_readings", "clean_stations", "clean_readings")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a load fails a check."""
+    """Run one command and return its exit status, which is 1 if the warehouse has not passed its checks."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stationlake").setLevel(logging.INFO)
@@ -35,8 +38,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     zones, provider, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    for zone in ("raw", "clean", "warehouse"):
-        zones.add_argument(f"--{zone}", required=True, help=f"the folder of the {zone} zone")
+    zones.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    for zone in ("raw", "clean"):
+        zones.add_argument(f"--{zone}", help=f"the folder of the {zone} zone, for both stations and readings")
+        for kind in ("stations", "readings"):
+            zones.add_argument(f"--{zone}-{kind}", help=f"a folder of its own for the {zone} {kind}")
+    provider.add_argument("--catalog-schema", help="a file with the DDL of a catalogue record, or the word infer")
     provider.add_argument("--readings-url", required=True, help="the address of a station's file, with {id} in it")
     catalog.add_argument("--database", help="offer the tables to SQL users in this database of the catalog")
 
@@ -46,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, zones, catalog)
     daily = command("daily", _daily, zones, catalog)
     daily.add_argument("--listing", required=True, help="CSV with a header: file_name, url and, if known, sha256")
+    command("files", _files, zones)
+    command("unused", _unused, zones)
     command("list", _list)
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the command list")
@@ -57,13 +66,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(arguments: argparse.Namespace) -> int:
     """Land the catalogue, fetch and clean the stations' files, reload the warehouse and check it."""
-    provider = Provider(arguments.catalog_url, arguments.readings_url)
-    return _finish_load(full_refresh.refresh_warehouse(_session(), provider, _zones(arguments)), arguments)
+    provider = Provider(arguments.catalog_url, arguments.readings_url, _catalog_schema(arguments))
+    result = full_refresh.refresh_warehouse(_session(), provider, _zones(arguments))
+    _report_cleaning(arguments)
+    return _finish_load(result, arguments)
 
 
 def _clean(arguments: argparse.Namespace) -> None:
     """Fetch the files of the landed catalogue's stations and rebuild the clean zone."""
-    full_refresh.build_clean_zone(_session(), arguments.readings_url, _zones(arguments)).skipped_files().show()
+    full_refresh.build_clean_zone(_session(), arguments.readings_url, _zones(arguments), _catalog_schema(arguments))
+    _report_cleaning(arguments)
 
 
 def _load(arguments: argparse.Namespace) -> int:
@@ -71,11 +83,27 @@ def _load(arguments: argparse.Namespace) -> int:
     return _finish_load(full_refresh.load_and_validate(_session(), _zones(arguments)), arguments)
 
 
-def _daily(arguments: argparse.Namespace) -> None:
+def _daily(arguments: argparse.Namespace) -> int:
     """Fetch only new and changed files and merge their months into the warehouse."""
     listing = _session().read.csv(arguments.listing, "file_name string, url string, sha256 string", header=True)
-    incremental.refresh_changed_stations(listing, _zones(arguments)).show()
-    _declare(arguments)
+    incremental.refresh_changed_stations(listing, _zones(arguments)).drop("n_after").show()
+    return _declare(arguments)
+
+
+def _files(arguments: argparse.Namespace, condition: str = "true") -> None:
+    """Name every file of the last cleaning run, with its download, verdict, rows and error."""
+    ledger = Warehouse(_session(), arguments.warehouse).file_ledger().read()
+    for file in ledger.where(condition).orderBy("file_name").toLocalIterator():
+        print(*("" if value is None else value for value in file), sep="\t")
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """Name the superseded folders of the clean zone and the warehouse, for a retention policy to expire."""
+    zone, warehouse = _zones(arguments).clean_zone(_session()), Warehouse(_session(), arguments.warehouse)
+    # After a load that failed, SQL users still read the one before it.
+    tables = warehouse.stored_tables() if warehouse.is_checked() else []
+    for part in [*zone.unused_parts(), *(part for table in tables for part in table.folder.unused_parts())]:
+        print(part)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -87,31 +115,51 @@ def _list(_: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     """Run a query over a folder of input tables."""
     query = named_queries()[arguments.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(_session(), arguments.data, **({"output_dir": arguments.state} if stores else {}))
+    options = {}
+    if "output_dir" in inspect.signature(query).parameters:
+        options["output_dir"] = arguments.state or scratch_folder(_session(), arguments.name)
+        print(f"The query keeps its tables and reports in {options['output_dir']}")
+    result = query(_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
+def _report_cleaning(arguments: argparse.Namespace) -> None:
+    _files(arguments, "download = 'failed' or verdict != 'accepted'")
+    print(f"The current clean files are named in {_zones(arguments).clean_zone(_session()).manifest}")
+
+
 def _finish_load(result: LoadResult, arguments: argparse.Namespace) -> int:
-    """SQL users keep the last good load if this one has failed a check."""
     result.report.show()
-    if result.passed:
-        _declare(arguments)
-    return int(not result.passed)
+    return _declare(arguments)
 
 
-def _declare(arguments: argparse.Namespace) -> None:
+def _declare(arguments: argparse.Namespace) -> int:
+    """SQL users keep the last good load for as long as a later one has not passed its checks."""
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    if not warehouse.is_checked():
+        print("The last load has not passed its checks, so nothing new is offered to SQL users.")
+        return 1
     if arguments.database:
-        Warehouse(_session(), arguments.warehouse).declare(arguments.database)
+        warehouse.declare(arguments.database)
+    return 0
+
+
+def _catalog_schema(arguments: argparse.Namespace) -> str | None:
+    if arguments.catalog_schema == "infer":
+        return None
+    return read_text(_session(), arguments.catalog_schema) if arguments.catalog_schema else CATALOG_RECORD
 
 
 def _zones(arguments: argparse.Namespace) -> Zones:
-    return Zones(arguments.raw, arguments.clean, arguments.warehouse)
+    own = {name: folder for name in LOCATIONS if (folder := getattr(arguments, name))}
+    for zone, _, kind in (name.partition("_") for name in LOCATIONS if name not in own):
+        if not getattr(arguments, zone):
+            raise SystemExit(f"Either --{zone} or --{zone}-{kind} is required.")
+    return replace(Zones.of(arguments.raw, arguments.clean, arguments.warehouse), **own)
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.config("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    return SparkSession.getActiveSession() or builder.appName("stationlake").getOrCreate()
+    return SparkSession.builder.getOrCreate()

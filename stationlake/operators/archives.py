@@ -1,37 +1,78 @@
-"""Gzip files held as bytes in a ``content`` column. Spark has no function that unpacks these.
+"""Gzip files, given by their ``content`` or their ``path``.
 
-Python only inflates the bytes and cuts the text into blocks of whole lines. Splitting, judging and typing
-the lines is left to Spark, and no file is ever unpacked whole in memory.
+Spark has no function that unpacks bytes, and its readers cannot tell a damaged file from a failing store. Python only
+inflates the bytes and cuts the text into blocks of whole lines. Splitting, judging and typing the lines is left to
+Spark, and no file is ever unpacked whole in memory.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationlake.functions.filenames import is_gzip_name
 from stationlake.functions.text import field_count
-from stationlake.operators.cleaning import RAW_WIDTH, filter_gzip_files, parse_readings
-from stationlake.workspace import on_all_cores
+from stationlake.operators.cleaning import RAW_WIDTH, file_verdicts, parse_readings
+from stationlake.sources.transfer import stored_chunks
+from stationlake.workspace import on_all_cores, shuffle_tasks
 
 GZIP_MAGIC = b"\x1f\x8b"
 PACKED_BYTES_PER_STEP = 16 << 10
 TEXT_BYTES_PER_BATCH = 8 << 20
 
-_BLOCK_SCHEMA = pa.schema([(name, pa.string()) for name in ("file_name", "status", "first_line", "text")])
+_BLOCK_SCHEMA = pa.schema(
+    [*((name, pa.string()) for name in ("file_name", "status", "first_line", "text")), ("line_no", pa.int64())]
+)
 
 
 def unpack_blocks(files: DataFrame) -> DataFrame:
-    """The ``text`` of each ``file_name`` and ``content``, in blocks of whole lines.
+    """The ``text`` of each file in blocks of whole lines, each with its ``file_name`` and first ``line_no``.
 
     Every block carries its file's ``first_line`` that is not blank. The last block of a file, which may be
     empty, carries its ``status``: ``ok``, ``empty``, ``not_gzip`` or ``broken``. A broken file yields the whole
-    lines before the break.
+    lines before the break. A file that the store fails to deliver is none of these: it fails the job.
     """
-    schema = ", ".join(f"{name} string" for name in _BLOCK_SCHEMA.names)
-    return files.select("file_name", "content").mapInArrow(_unpack_batches, schema)
+    if "content" in files.columns:
+        sources = files.select("file_name", "content")
+    else:
+        # The size of a list of paths says nothing about the work behind it.
+        sources = files.select("file_name", "path").repartition(shuffle_tasks(files.sparkSession), "file_name")
+    return sources.mapInArrow(_unpack_batches, from_arrow_schema(_BLOCK_SCHEMA))
+
+
+def judged_blocks(files: DataFrame) -> DataFrame:
+    """:func:`unpack_blocks` with their file's ``width`` and their non-blank ``n_lines``, and no text if it is skipped.
+
+    A file whose name does not mark a readings file is not opened, but still has its last block.
+    """
+    is_read = is_gzip_name(F.col("file_name"))
+    sources = {name: F.when(is_read, F.col(name)) for name in ("content", "path") if name in files.columns}
+    width = field_count(F.col("first_line"))
+    return unpack_blocks(files.withColumns(sources)).select(
+        "file_name",
+        "status",
+        "line_no",
+        width.alias("width"),
+        _non_blank_lines().alias("n_lines"),
+        F.when(width == RAW_WIDTH, F.col("text")).alias("text"),
+    )
+
+
+def judge_files(blocks: DataFrame) -> DataFrame:
+    """The :func:`file_verdicts` on all files of the :func:`judged_blocks`, also those without a single line."""
+    width = F.coalesce(F.max("width"), F.lit(0)).alias("width")
+    files = blocks.groupBy("file_name").agg(F.max("status").alias("status"), width, F.sum("n_lines").alias("n_lines"))
+    return file_verdicts(files)
+
+
+def accepted_block_lines(blocks: DataFrame) -> DataFrame:
+    """The raw lines in the :func:`judged_blocks`."""
+    lines = blocks.select("file_name", "line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+    return lines.select("file_name", (F.col("line_no") + F.col("offset")).alias("line_no"), "line")
 
 
 def clean_packed_files(files: DataFrame) -> DataFrame:
@@ -39,19 +80,16 @@ def clean_packed_files(files: DataFrame) -> DataFrame:
 
     Typing costs far more than inflating, so the blocks, also those of one very long file, are spread out first.
     """
-    blocks = unpack_blocks(filter_gzip_files(files)).where(field_count(F.col("first_line")) == RAW_WIDTH)
-    spread = on_all_cores(blocks, "file_name", "text")
-    return parse_readings(spread.select("file_name", F.explode(F.split("text", "\n")).alias("line")))
+    return parse_readings(accepted_block_lines(on_all_cores(judged_blocks(files), "file_name", "line_no")))
 
 
 def damage_report(objects: DataFrame) -> DataFrame:
     """For each stored ``.gz`` object, whether it unpacks, and how many non-blank lines it yields."""
     packed = objects.where(is_gzip_name(F.col("object_key"))).withColumnRenamed("object_key", "file_name")
-    non_blank_lines = F.regexp_count("text", F.lit(r"\S[^\n]*+"))
     files = (
         unpack_blocks(packed)
         .groupBy(F.col("file_name").alias("object_key"))
-        .agg(F.max("status").alias("status"), F.sum(non_blank_lines).alias("n"))
+        .agg(F.max("status").alias("status"), F.sum(_non_blank_lines()).alias("n"))
     )
     broken = F.col("status") == "broken"
     return files.select(
@@ -62,15 +100,20 @@ def damage_report(objects: DataFrame) -> DataFrame:
     )
 
 
+def _non_blank_lines() -> Column:
+    return F.regexp_count("text", F.lit(r"\S[^\n]*+"))
+
+
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            first_line = None
-            for block, status in _line_blocks(content.as_py()):
+        for name, source in zip(batch[0].to_pylist(), batch[1]):
+            first_line, line_no = None, 1
+            for block, status in _line_blocks(_packed_steps(source.as_py())):
                 first_line = first_line or block.lstrip().partition(b"\n")[0].decode(errors="replace")
-                text = block.decode(errors="replace")
-                rows.append({"file_name": name, "status": status, "first_line": first_line, "text": text})
+                values = name, status, first_line, block.decode(errors="replace"), line_no
+                rows.append(dict(zip(_BLOCK_SCHEMA.names, values)))
+                line_no += block.count(b"\n") + 1
                 size += len(name) + len(block)
                 if size >= TEXT_BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
@@ -78,13 +121,20 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
 
-def _line_blocks(content: bytes | None) -> Iterator[tuple[bytes, str | None]]:
-    if not content or not content.startswith(GZIP_MAGIC):
-        yield b"", "not_gzip" if content else "empty"
+def _packed_steps(source: bytes | str | None) -> Iterator[bytes]:
+    for chunk in stored_chunks(source) if isinstance(source, str) else [source or b""]:
+        for start in range(0, len(chunk), PACKED_BYTES_PER_STEP):
+            yield chunk[start : start + PACKED_BYTES_PER_STEP]
+
+
+def _line_blocks(steps: Iterator[bytes]) -> Iterator[tuple[bytes, str | None]]:
+    head = next(steps, b"")
+    if not head.startswith(GZIP_MAGIC):
+        yield b"", "not_gzip" if head else "empty"
         return
     unfinished = b""
     try:
-        for text in _inflate(content):
+        for text in _inflate(chain([head], steps)):
             lines, _, unfinished = (unfinished + text).rpartition(b"\n")
             if lines:
                 yield lines, None
@@ -94,10 +144,9 @@ def _line_blocks(content: bytes | None) -> Iterator[tuple[bytes, str | None]]:
         yield unfinished, "ok"
 
 
-def _inflate(content: bytes) -> Iterator[bytes]:
+def _inflate(steps: Iterable[bytes]) -> Iterator[bytes]:
     member = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    for start in range(0, len(content), PACKED_BYTES_PER_STEP):
-        packed = content[start : start + PACKED_BYTES_PER_STEP]
+    for packed in steps:
         while packed:
             if member.eof:
                 member = zlib.decompressobj(zlib.MAX_WBITS | 16)

@@ -53,9 +53,9 @@ def tag_station_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("station_id", station_of_file(F.col("file_name")))
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
-    """One typed reading, tagged with its station, for each non-blank line."""
-    return tag_station_id(cast_readings(name_columns(split_lines(lines)))).select(*READING_COLUMNS)
+def parse_readings(lines: DataFrame, *keep: str) -> DataFrame:
+    """One typed reading, tagged with its station, for each non-blank line, followed by the columns ``keep``."""
+    return tag_station_id(cast_readings(name_columns(split_lines(lines)))).select(*READING_COLUMNS, *keep)
 
 
 def file_width_report(lines: DataFrame) -> DataFrame:
@@ -77,8 +77,30 @@ def file_width_report(lines: DataFrame) -> DataFrame:
 
 
 def gate_file_width(lines: DataFrame) -> DataFrame:
-    """The verdict on each file: ``file_name``, ``width`` and ``accepted``."""
-    return file_width_report(lines).select("file_name", "width", "accepted")
+    """The :func:`file_verdicts` on files that come as raw lines."""
+    files = file_width_report(lines).withColumn("n_lines", F.col("n_lines") - F.col("n_blank"))
+    return file_verdicts(files.withColumn("status", F.lit("ok")))
+
+
+def file_verdicts(files: DataFrame) -> DataFrame:
+    """From each file's ``status`` of unpacking, ``width`` and non-blank ``n_lines``: what cleaning makes of it.
+
+    ``verdict`` is the first that applies of ``wrong_name``, ``empty``, ``not_gzip``, ``broken``, ``no_lines``,
+    ``wrong_width`` and ``accepted``. The flag ``accepted`` tells whether the file gives rows, and ``n_rows`` how many;
+    a broken file of the right width gives those before the break. A file without lines has the width 0.
+    """
+    is_named, status, width = is_gzip_name(F.col("file_name")), F.col("status"), F.col("width")
+    verdict = (
+        F.when(~is_named, "wrong_name")
+        .when(status != "ok", status)
+        .when(width == 0, "no_lines")
+        .when(width != RAW_WIDTH, "wrong_width")
+        .otherwise("accepted")
+    )
+    accepted = is_named & (width == RAW_WIDTH)
+    n_rows = F.when(accepted, F.col("n_lines")).otherwise(0)
+    judged = {"accepted": accepted, "verdict": verdict, "n_rows": n_rows}
+    return files.withColumns(judged).select("file_name", "width", *judged)
 
 
 def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

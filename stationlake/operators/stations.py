@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
 from stationlake.functions.geo import has_valid_position
 from stationlake.functions.text import strip_to_null
@@ -14,6 +15,34 @@ def flatten_stations(catalog: DataFrame, *keep: str) -> DataFrame:
     return catalog.select(*keep, *(F.col(path).alias(name) for name, path, _ in STATION_FIELDS))
 
 
+def flatten_any_schema(catalog: DataFrame) -> DataFrame:
+    """As :func:`flatten_stations` for records of any schema, in the usual types.
+
+    A fractional elevation is rounded to whole metres. A field that is absent or cannot be converted is null.
+    """
+
+    def converted(value: Column, kind: str) -> Column:
+        if kind != "bigint":
+            return value.try_cast(kind)
+        return F.round(value.try_cast("decimal(38,9)")).try_cast(kind)
+
+    record = F.struct("*")
+    fields = ((name, _below(record, catalog.schema, path.split(".")), kind) for name, path, kind in STATION_FIELDS)
+    return catalog.select(*(converted(value, kind).alias(name) for name, value, kind in fields))
+
+
+def _below(value: Column, kind: DataType, path: list[str]) -> Column:
+    if not path:
+        return value
+    if isinstance(kind, VariantType):
+        return F.try_variant_get(value, ".".join(["$", *path]), "string")
+    if isinstance(kind, MapType):
+        return _below(value[path[0]], kind.valueType, path[1:])
+    if isinstance(kind, StructType) and path[0] in kind.names:
+        return _below(value[path[0]], kind[path[0]].dataType, path[1:])
+    return F.lit(None)
+
+
 def is_covered() -> Column:
     """Whether a flat station declares both ends of its daily coverage. What they say is not examined."""
     return F.col("start").isNotNull() & F.col("end").isNotNull()

@@ -1,4 +1,8 @@
-"""Cleaning a delivery of raw lines into the clean zone, in one go or in resumable waves."""
+"""Cleaning a delivery into the clean zone, in one go or in resumable waves.
+
+A *delivery* has the column ``file_name`` and one of: ``path``, as from ``list_folder``; the gzipped ``content``; or,
+if it is unpacked already, ``line_no`` and ``line``.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -6,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.filenames import station_of_file
+from stationlake.operators.archives import accepted_block_lines, judge_files, judged_blocks
 from stationlake.operators.cleaning import (
     accepted_lines,
-    filter_gzip_files,
     gate_file_width,
     parse_readings,
     problem_lines,
@@ -22,39 +25,43 @@ from stationlake.sources.clean_zone import (
     READINGS_FOLDER,
     SKIPPED_FILES,
     CleanZone,
-    gather_stations,
-    write_station_folders,
+    write_clean_readings,
 )
 from stationlake.sources.stored_table import StoredTable
+from stationlake.workspace import scratch_folder, scratch_table
 
 LINES_PER_SHARE = 20_000
 QUARANTINED_LINES = "file_name string, line_no bigint, line string, reason string"
 
 
-def clean_delivery(lines: DataFrame, zone: CleanZone) -> None:
-    """Replace the zone's readings by those in ``lines``, which come from a table or from ``scan_raw_lines``."""
-    zone.reading_parts.replace(partial(_clean_into, lines))
+def clean_delivery(delivery: DataFrame, zone: CleanZone) -> None:
+    """Replace the zone's readings by those of the ``delivery``, and store a verdict on each of its files."""
+    zone.reading_parts.replace(partial(_clean_into, delivery))
 
 
-def clean_in_waves(lines: DataFrame, zone: CleanZone, waves: int = 4) -> Iterator[int]:
-    """Add to the zone the stations of ``lines`` that it lacks, yielding the number of each wave that is done.
+def clean_in_waves(delivery: DataFrame, zone: CleanZone, waves: int = 4) -> Iterator[int]:
+    """Add to the zone the stations of the ``delivery`` that it lacks, yielding the number of each wave that is done.
 
     A wave's station folders become visible in the same move as the record that they are finished. A stop
     therefore loses one wave at most, whose half-written folders are never read, and a restart redoes no other.
+    The waves are laid out beforehand, so each opens only its own files, and those of finished stations stay closed.
     """
-    finished = tag_station_id(zone.raw_files())
-    wave_of_line = F.pmod(F.xxhash64(station_of_file(F.col("file_name"))), waves)
+    spark = delivery.sparkSession
+    folder = scratch_folder(spark, "waves")
+    unfinished = spread_join(tag_station_id(delivery), tag_station_id(zone.raw_files()), ["station_id"], "anti")
+    planned = unfinished.withColumn("wave", F.pmod(F.xxhash64("station_id"), waves)).drop("station_id")
+    planned.write.partitionBy("wave").parquet(folder)
+    planned = spark.read.schema(planned.schema).parquet(folder)
     for wave in range(waves):
-        in_wave = tag_station_id(filter_gzip_files(lines).where(wave_of_line == wave))
-        remaining = spread_join(in_wave, finished, ["station_id"], "anti").drop("station_id")
+        remaining = planned.where(F.col("wave") == wave).drop("wave")
         if zone.reading_parts.current().number == 0 or not remaining.isEmpty():
             zone.reading_parts.append(partial(_clean_into, remaining))
         yield wave
 
 
-def resume_cleaning(lines: DataFrame, zone: CleanZone, waves: int = 4) -> DataFrame:
+def resume_cleaning(delivery: DataFrame, zone: CleanZone, waves: int = 4) -> DataFrame:
     """Finish :func:`clean_in_waves`, and count for each station its accepted raw files and the rows in its folder."""
-    for _ in clean_in_waves(lines, zone, waves):
+    for _ in clean_in_waves(delivery, zone, waves):
         pass
     files = tag_station_id(zone.raw_files().where("accepted")).groupBy("station_id").agg(F.count("*").alias("n_files"))
     return files.join(zone.readings().groupBy("station_id").agg(F.count("*").alias("n_rows")), "station_id", "full")
@@ -67,12 +74,21 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     return quarantine.read()
 
 
-def _clean_into(lines: DataFrame, part: str) -> None:
-    """Writing the skipped files down first also tells Spark their size, and so whether it may broadcast them."""
-    verdicts = lines.sparkSession.read.schema(FILE_VERDICTS)
-    gate_file_width(filter_gzip_files(lines)).write.parquet(f"{part}/{ALL_FILES}")
-    verdicts.parquet(f"{part}/{ALL_FILES}").where(~F.col("accepted")).write.parquet(f"{part}/{SKIPPED_FILES}")
-    accepted = tag_station_id(accepted_lines(lines, verdicts.parquet(f"{part}/{SKIPPED_FILES}")))
-    # The lines are shuffled before they are typed, so that a very long file is typed and written by many tasks.
-    gathered = gather_stations(accepted, F.expr(f"line_no div {LINES_PER_SHARE}"))
-    write_station_folders(parse_readings(gathered), f"{part}/{READINGS_FOLDER}")
+def _clean_into(delivery: DataFrame, part: str) -> None:
+    """Packed files are inflated once, into a table that any number of tasks can type, however long a file is."""
+    if "line" in delivery.columns:
+        lines = accepted_lines(delivery, _store_verdicts(gate_file_width(delivery), part))
+    else:
+        blocks = scratch_table(judged_blocks(delivery))
+        _store_verdicts(judge_files(blocks), part)
+        lines = accepted_block_lines(blocks)
+    shared = lines.withColumn("share", F.hash("file_name") + F.expr(f"line_no div {LINES_PER_SHARE}"))
+    write_clean_readings(parse_readings(shared, "share"), f"{part}/{READINGS_FOLDER}", share=F.col("share"))
+
+
+def _store_verdicts(verdicts: DataFrame, part: str) -> DataFrame:
+    """Returns the skipped files as stored, which tells Spark their size, and so whether it may broadcast them."""
+    reader = verdicts.sparkSession.read.schema(FILE_VERDICTS)
+    verdicts.write.parquet(f"{part}/{ALL_FILES}")
+    reader.parquet(f"{part}/{ALL_FILES}").where(~F.col("accepted")).write.parquet(f"{part}/{SKIPPED_FILES}")
+    return reader.parquet(f"{part}/{SKIPPED_FILES}")

@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import base_name
 from stationlake.functions.text import is_blank
 from stationlake.operators.checks import check_key_not_null, check_populated
 from stationlake.operators.inventory import RAW_STATIONS_FOLDER
-from stationlake.operators.stations import covered_stations, station_ids, tidy_stations
+from stationlake.operators.stations import filter_covered, flatten_any_schema, station_ids, tidy_stations
 from stationlake.plans.cleaning import clean_delivery
 from stationlake.plans.zones import Zones
+from stationlake.schemas import CATALOG_RECORD
 from stationlake.sources.clean_zone import CleanZone, write_clean_stations
 from stationlake.sources.landing import build_manifest, fetch_files, fetch_missing
-from stationlake.sources.raw import scan_raw_lines, scan_stations
+from stationlake.sources.raw import list_folder, scan_stations
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
 from stationlake.workspace import checkpoint
 
@@ -26,10 +27,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Provider:
-    """Where the data comes from: the catalogue's JSON files, and a URL template with ``{id}`` for the readings."""
+    """Where the data comes from: the catalogue's JSON files, and a URL template with ``{id}`` for the readings.
+
+    The catalogue is read with ``catalog_schema``, such as one from ``widened_schema``; with None it is inferred.
+    """
 
     catalog_urls: Sequence[str]
     readings_url: str
+    catalog_schema: str | None = CATALOG_RECORD
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class LoadResult:
 def refresh_warehouse(spark: SparkSession, provider: Provider, zones: Zones) -> LoadResult:
     """Run the whole workflow. Every step replaces its output in one move, so a rerun mends any stop."""
     land_full_catalog(spark, provider.catalog_urls, zones)
-    build_clean_zone(spark, provider.readings_url, zones)
+    build_clean_zone(spark, provider.readings_url, zones, provider.catalog_schema)
     return load_and_validate(spark, zones)
 
 
@@ -58,28 +63,56 @@ def land_full_catalog(spark: SparkSession, urls: Sequence[str], zones: Zones) ->
 def land_supplements(documents: DataFrame, zones: Zones) -> DataFrame:
     """Store the ``body`` of each published catalogue file, valid or not, unless its name is taken, and report."""
     manifest = documents.select("file_name", F.col("body").cast("binary").alias("content"))
-    report = fetch_missing(manifest, zones.raw_supplements)
+    report = fetch_missing(manifest, zones.raw_stations)
     object_key = F.concat(F.lit(f"{RAW_STATIONS_FOLDER}/"), "file_name").alias("object_key")
     return report.select("file_name", object_key, "status", "n_bytes", "sha256")
 
 
-def build_clean_zone(spark: SparkSession, readings_url: str, zones: Zones) -> CleanZone:
+def build_clean_zone(
+    spark: SparkSession, readings_url: str, zones: Zones, catalog_schema: str | None = CATALOG_RECORD
+) -> CleanZone:
     """Fetch the file of each covered station in the landed catalogue, then clean the readings and the catalogue.
 
-    Every landed file is cleaned, also that of a station which the catalogue no longer covers.
+    Every landed file is cleaned, also that of a station which the catalogue no longer covers. The warehouse's
+    :func:`file_ledger` then accounts for each.
     """
-    zone = CleanZone(spark, zones.clean)
-    stations = read_covered_stations(spark, zones.raw_catalog)
-    outcomes = fetch_station_files(stations, readings_url, zones).groupBy("status").count()
-    log.info("Station files by outcome: %s", dict(outcomes.collect()))
-    clean_delivery(scan_raw_lines(spark, zones.raw_readings), zone)
-    publish_stations(stations, zone)
+    zone, ledger = zones.clean_zone(spark), Warehouse(spark, zones.warehouse).file_ledger()
+    stations = read_covered_stations(spark, zones.raw_catalog, catalog_schema)
+    downloads = fetch_station_files(stations, readings_url, zones)
+    publish_load(list_folder(spark, zones.raw_readings), stations, zone)
+    totals = Observation()
+    failed, faulty = F.count_if(F.col("download") == "failed"), F.count_if(~F.col("verdict").isin("accepted", "absent"))
+    files = file_ledger(downloads, zone.raw_files())
+    ledger.replace(files.observe(totals, failed.alias("failed"), faulty.alias("faulty")))
+    log.info("The ledger in %s names every file. Failed downloads and faulty files: %s", ledger.folder.root, totals.get)
     return zone
 
 
-def read_covered_stations(spark: SparkSession, catalog_path: str) -> DataFrame:
+def publish_load(delivery: DataFrame, stations: DataFrame, zone: CleanZone) -> None:
+    """Clean a whole delivery and the flat ``stations`` into the zone, and only then name them in its manifest."""
+    clean_delivery(delivery, zone)
+    publish_stations(stations, zone)
+    zone.publish_manifest()
+
+
+def file_ledger(downloads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each file that was asked for or lies in the raw folder.
+
+    ``download`` is ``fetched``, ``failed`` with an ``error``, or ``not_requested``. ``verdict`` is that of cleaning, or
+    ``absent``. ``n_rows`` are the readings that the file gave.
+    """
+    return downloads.join(verdicts, "file_name", "full").select(
+        "file_name",
+        F.coalesce("status", F.lit("not_requested")).alias("download"),
+        F.coalesce("verdict", F.lit("absent")).alias("verdict"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        "error",
+    )
+
+
+def read_covered_stations(spark: SparkSession, catalog_path: str, schema: str | None = CATALOG_RECORD) -> DataFrame:
     """The covered stations of a JSON catalogue, read to its end now, so that a malformed one changes nothing."""
-    stations = checkpoint(covered_stations(scan_stations(spark, catalog_path)))
+    stations = checkpoint(filter_covered(flatten_any_schema(scan_stations(spark, catalog_path, schema))))
     if stations.isEmpty() and spark.read.text(catalog_path).where(~is_blank(F.col("value"))).isEmpty():
         raise ValueError(f"The catalogue at {catalog_path} holds no JSON at all.")
     return stations
@@ -97,12 +130,16 @@ def publish_stations(stations: DataFrame, zone: CleanZone) -> None:
 
 def load_and_validate(spark: SparkSession, zones: Zones) -> LoadResult:
     """Replace the readings and then the stations from the clean zone, check both tables and log the outcome."""
-    zone, warehouse = CleanZone(spark, zones.clean), Warehouse(spark, zones.warehouse)
+    zone, warehouse = zones.clean_zone(spark), Warehouse(spark, zones.warehouse)
     clean = {READINGS_TABLE: zone.readings(), STATION_TABLE: zone.stations()}
     warehouse.create_tables()
-    for name, rows in clean.items():
-        warehouse.refresh_table(name, rows)
+    with warehouse.loading():
+        for name, rows in clean.items():
+            warehouse.refresh_table(name, rows)
+        return _validate(warehouse)
+
 
+def _validate(warehouse: Warehouse) -> LoadResult:
     stations, readings = warehouse.table(STATION_TABLE).read(), warehouse.table(READINGS_TABLE).read()
     report = checkpoint(
         check_populated(stations, STATION_TABLE)

@@ -2,33 +2,38 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from stationlake.operators.inventory import RAW_READINGS_FOLDER, RAW_STATIONS_FOLDER
+from stationlake.sources.clean_zone import CleanZone
 
 
 @dataclass(frozen=True)
 class Zones:
-    """The three storage locations of the pipeline."""
+    """The storage locations of the pipeline. They are independent, and may lie in different stores."""
 
-    raw: str
-    clean: str
+    raw_stations: str
+    raw_readings: str
+    clean_stations: str
+    clean_readings: str
     warehouse: str
 
     @classmethod
-    def below(cls, root: str) -> "Zones":
-        """All three zones side by side in one folder."""
-        return cls(f"{root}/raw", f"{root}/clean", f"{root}/warehouse")
-
-    @property
-    def raw_readings(self) -> str:
-        """The folder of the stations' landed files."""
-        return f"{self.raw}/{RAW_READINGS_FOLDER}"
+    def of(cls, raw: str, clean: str, warehouse: str) -> "Zones":
+        """Stations and readings in their usual subfolders of one ``raw`` and one ``clean`` folder."""
+        raw_folders = f"{raw}/{RAW_STATIONS_FOLDER}", f"{raw}/{RAW_READINGS_FOLDER}"
+        return cls(*raw_folders, f"{clean}/stations", f"{clean}/readings", warehouse)
 
-    @property
-    def raw_supplements(self) -> str:
-        """The folder of the landed catalogue supplements."""
-        return f"{self.raw}/{RAW_STATIONS_FOLDER}"
+    @classmethod
+    def below(cls, root: str) -> "Zones":
+        """All zones side by side in one folder."""
+        return cls.of(f"{root}/raw", f"{root}/clean", f"{root}/warehouse")
 
     @property
     def raw_catalog(self) -> str:
-        """The folder of the landed full catalogue."""
-        return f"{self.raw_supplements}/full"
+        """The folder of the landed full catalogue. Its supplements lie directly in ``raw_stations``."""
+        return f"{self.raw_stations}/full"
+
+    def clean_zone(self, spark: SparkSession) -> CleanZone:
+        """The clean readings and stations."""
+        return CleanZone(spark, self.clean_readings, self.clean_stations)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import checks, cleaning, merging
 from stationlake.operators.audits import deduplicate_readings
+from stationlake.operators.inventory import RAW_READINGS_FOLDER, files_in
 from stationlake.operators.star import derive_dimension
 from stationlake.operators.stations import covered_stations
 from stationlake.plans import full_refresh
 from stationlake.plans.cleaning import clean_delivery
-from stationlake.plans.full_refresh import publish_stations
+from stationlake.plans.full_refresh import publish_load, publish_stations
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, arrival_batches
 from stationlake.plans.zones import Zones
-from stationlake.sources.clean_zone import CleanZone, scan_clean_readings, write_clean_readings
+from stationlake.sources.clean_zone import CleanZone, manifest_contents, scan_clean_readings, write_clean_readings
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
 from stationlake.workspace import scratch_folder
@@ -45,6 +46,15 @@ def clean_station_folder_size(spark: SparkSession, data_dir: str, output_dir: st
     return _files_and_rows(clean_station_rows(spark, data_dir, output_dir))
 
 
+def publish_clean_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The files and rows that the manifest leads to, after publishing the stored raw files and then the delivery."""
+    zone = _zones(spark, output_dir).clean_zone(spark)
+    stations = covered_stations(read_table(spark, data_dir, "station_catalog"))
+    publish_load(files_in(read_table(spark, data_dir, "stored_files"), RAW_READINGS_FOLDER), stations, zone)
+    publish_load(read_table(spark, data_dir, "reading_lines"), stations, zone)
+    return manifest_contents(spark, zone.manifest)
+
+
 def load_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fact table after its earlier rows have been replaced by the clean readings."""
     zones = _zones(spark, output_dir)
@@ -127,12 +137,12 @@ def _zones(spark: SparkSession, output_dir: str | None) -> Zones:
 
 
 def _zone_with_readings(spark: SparkSession, data_dir: str, zones: Zones) -> CleanZone:
-    zone = CleanZone(spark, zones.clean)
+    zone = zones.clean_zone(spark)
     clean_delivery(read_table(spark, data_dir, "reading_lines"), zone)
     return zone
 
 
 def _zone_with_stations(spark: SparkSession, data_dir: str, zones: Zones) -> CleanZone:
-    zone = CleanZone(spark, zones.clean)
+    zone = zones.clean_zone(spark)
     publish_stations(covered_stations(read_table(spark, data_dir, "station_catalog")), zone)
     return zone

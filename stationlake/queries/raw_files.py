@@ -30,8 +30,8 @@ def scan_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_file_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The width of each delivered file, and whether the file is accepted."""
-    return cleaning.gate_file_width(read_table(spark, data_dir, "reading_lines"))
+    """The width of each file that the provider offers, 0 if it gives no line, and the verdict on it."""
+    return archives.judge_files(archives.judged_blocks(read_table(spark, data_dir, "source_files")))
 
 
 def file_width_report(spark: SparkSession, data_dir: str) -> DataFrame:

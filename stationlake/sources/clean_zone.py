@@ -1,44 +1,50 @@
 """The clean zone: typed readings and flat stations as CSV with headers, for the warehouse or any other loader."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import json
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.schemas import CLEAN_READINGS, CLEAN_STATIONS, READING_COLUMNS, STATION_COLUMNS
+from stationlake.sources.tables import no_rows
+from stationlake.sources.transfer import is_stored, store, stored_names
 from stationlake.sources.versions import VersionedFolder
-from stationlake.workspace import on_all_cores
+from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, TABLE_COLUMNS
+from stationlake.workspace import moved_to, on_all_cores, session_with
 
 MAX_FILES_PER_FOLDER = 16
 STATION_FOLDER = "station.csv"
+MANIFEST = "manifest.jsonl"
+
+# Spark may escape every byte of an id as three, and the name of its folder must stay within 255.
+MAX_FOLDER_ID_BYTES = 80
 
 # A part of the clean readings holds these three: the stations' folders, and the verdicts on the raw files.
 READINGS_FOLDER, ALL_FILES, SKIPPED_FILES = "by_station", "raw_files", "skipped_files"
-FILE_VERDICTS = "file_name string, width int, accepted boolean"
+FILE_VERDICTS = "file_name string, width int, accepted boolean, verdict string, n_rows bigint"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READINGS_CSV = {**_VERBATIM, "escape": '"'}
 STATIONS_CSV = {**_VERBATIM, "escape": "\\", "lineSep": "\n", "multiLine": True}
 
 
-def write_clean_readings(readings: DataFrame, folder: str, max_files: int = MAX_FILES_PER_FOLDER) -> None:
+def write_clean_readings(
+    readings: DataFrame, folder: str, max_files: int = MAX_FILES_PER_FOLDER, share: Column | None = None
+) -> None:
     """Write standard CSV to the new ``folder``, in a subfolder ``station=<id>`` of at most ``max_files`` per station.
 
-    A station that fits one input partition gets one file; one that spans many is shared among several tasks.
+    A station's rows with the same ``share``, by default their input partition, go to one file. So a small station gets
+    one, and a large one is written by several tasks. The folder of a very long id is named for the id's digest.
     """
-    write_station_folders(gather_stations(readings, F.spark_partition_id(), max_files), folder)
-
-
-def gather_stations(rows: DataFrame, share: Column, max_files: int = MAX_FILES_PER_FOLDER) -> DataFrame:
-    """Bring each ``station_id`` into at most ``max_files`` tasks. Its rows with the same ``share`` stay together."""
-    return on_all_cores(rows.withColumn("share", F.pmod(share, max_files)), "station_id", "share").drop("share")
-
-
-def write_station_folders(readings: DataFrame, folder: str) -> None:
-    """The writing half of :func:`write_clean_readings`, for readings that :func:`gather_stations` has arranged."""
-    rows = readings.select(*READING_COLUMNS, F.col("station_id").alias("station"))
-    rows.write.options(**READINGS_CSV, maxRecordsPerFile=0).partitionBy("station").csv(folder)
+    station = F.col("station_id")
+    name = F.when(F.octet_length(station) > MAX_FOLDER_ID_BYTES, F.sha2(station, 384)).otherwise(station)
+    share = F.pmod(F.spark_partition_id() if share is None else share, max_files)
+    rows = on_all_cores(readings.select(*READING_COLUMNS, share.alias("share")), "station_id", "share")
+    writer = rows.select(*READING_COLUMNS, name.alias("station")).write.options(**READINGS_CSV, maxRecordsPerFile=0)
+    writer.partitionBy("station").csv(folder)
 
 
 def write_clean_stations(stations: DataFrame, folder: str, max_files: int = MAX_FILES_PER_FOLDER) -> None:
@@ -49,9 +55,12 @@ def write_clean_stations(stations: DataFrame, folder: str, max_files: int = MAX_
 
 def scan_clean_readings(spark: SparkSession, *folders: str) -> DataFrame:
     """All files below ``folders`` as one relation, by position and without their headers. A bad row stops the job."""
-    reader = spark.read.options(**READINGS_CSV, recursiveFileLookup=True, mode="FAILFAST")
-    with _one_listing_task_per_core(spark):
-        readings = reader.csv(list(folders), CLEAN_READINGS)
+    if not folders:
+        return no_rows(spark, CLEAN_READINGS)
+    # Spark would list each station's folder in a task of its own, which takes longer to schedule than to run.
+    listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    reader = session_with(spark, listing_tasks).read.options(**READINGS_CSV, recursiveFileLookup=True, mode="FAILFAST")
+    readings = moved_to(spark, reader.csv(list(folders), CLEAN_READINGS))
     # Every clean reading has a station, but CSV gives the empty id back as null.
     return readings.fillna("", "station_id")
 
@@ -62,13 +71,54 @@ def scan_clean_stations(spark: SparkSession, *folders: str) -> DataFrame:
     return spark.read.options(**STATIONS_CSV, mode="FAILFAST").csv(paths, CLEAN_STATIONS)
 
 
+def manifest_contents(spark: SparkSession, manifest: str) -> DataFrame:
+    """What a loader finds through the ``manifest`` alone: the files and rows of each table and station.
+
+    The paths pass through the coordinating process, as those of any scan do.
+    """
+    entries = _manifest_entries(spark, manifest).collect()
+    paths = {table: [_unglobbed(path) for name, path in entries if name == table] for table in TABLE_COLUMNS}
+    readings = scan_clean_readings(spark, *paths[READINGS_TABLE]).withColumn("file", F.input_file_name())
+    stations = spark.read.options(**STATIONS_CSV, mode="FAILFAST").csv(paths[STATION_TABLE], CLEAN_STATIONS)
+    n_files = F.count_distinct("file").cast("int")
+    folders = readings.groupBy(F.lit(READINGS_TABLE), "station_id").agg(n_files, F.count("*"))
+    station_folder = stations.select(F.lit(STATION_TABLE), F.lit(None), F.lit(len(paths[STATION_TABLE])), F.count("*"))
+    return folders.union(station_folder).toDF("table_name", "station_id", "n_files", "n_rows")
+
+
 class CleanZone:
-    """The clean readings and stations below ``root``, each as its last complete cleaning run left it."""
+    """The clean readings below ``root``, and the stations, each as its last complete cleaning run left it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stations_root: str | None = None):
         self.spark = spark
-        self.reading_parts = VersionedFolder(spark, f"{root}/readings")
-        self.station_parts = VersionedFolder(spark, f"{root}/stations")
+        self.reading_parts = VersionedFolder(spark, root)
+        self.station_parts = VersionedFolder(spark, stations_root or f"{root}/stations")
+        self.manifest = f"{self.reading_parts.root}/{MANIFEST}"
+
+    def publish_manifest(self) -> None:
+        """Name each current CSV file in ``manifest``, as a line of JSON with ``table_name`` and the full ``path``.
+
+        The manifest is replaced in one move and no load changes the files of another, so an outside loader that
+        follows it always reads one complete load.
+        """
+        folders = [(READINGS_TABLE, f"{part}/{READINGS_FOLDER}") for part in _published(self.reading_parts)]
+        folders += [(STATION_TABLE, f"{part}/{STATION_FOLDER}") for part in _published(self.station_parts)]
+        entries = (
+            {"table_name": table, "path": f"{folder}/{name}"}
+            for table, folder in folders
+            for name in stored_names(folder, recursive=True)
+            if name.endswith(".csv")
+        )
+        store(self.manifest, (f"{json.dumps(entry)}\n".encode() for entry in entries))
+
+    def unused_parts(self) -> list[str]:
+        """The superseded and abandoned loads, but for those that the manifest still names after a stop."""
+        parts = {*self.reading_parts.unused_parts(), *self.station_parts.unused_parts()}
+        if is_stored(self.manifest):
+            part = F.regexp_extract("path", rf"(?s)(.*)/(?:{READINGS_FOLDER}/[^/]+|{STATION_FOLDER})/[^/]+\z", 1)
+            named = _manifest_entries(self.spark, self.manifest).select(part).distinct()
+            parts -= {name for (name,) in named.collect()}
+        return sorted(parts)
 
     def readings(self) -> DataFrame:
         """The clean readings of all stations."""
@@ -84,24 +134,20 @@ class CleanZone:
         return self._verdicts(ALL_FILES)
 
     def skipped_files(self) -> DataFrame:
-        """The raw files that were skipped for their ``width``."""
-        return self._verdicts(SKIPPED_FILES).drop("accepted")
+        """The raw files that gave no rows, with their ``width`` and ``verdict``."""
+        return self._verdicts(SKIPPED_FILES).drop("accepted", "n_rows")
 
     def _verdicts(self, name: str) -> DataFrame:
         parts = self.reading_parts.current().parts
         return self.spark.read.schema(FILE_VERDICTS).parquet(*(f"{part}/{name}" for part in parts))
 
 
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark lists each station's folder in a task of its own, which takes longer to schedule than to run."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _manifest_entries(spark: SparkSession, manifest: str) -> DataFrame:
+    return spark.read.json(manifest, "table_name string, path string", mode="FAILFAST")
+
+
+def _unglobbed(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _published(folder: VersionedFolder) -> Sequence[str]:

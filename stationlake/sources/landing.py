@@ -3,7 +3,8 @@
 A manifest has one row per ``file_name``, with either the ``url`` to fetch or the ``content`` itself.
 """
 
-import hashlib
+import posixpath
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from stationlake.functions.filenames import percent_encoded, storable_name
 from stationlake.sources.paths import qualified_path
-from stationlake.sources.transfer import DownloadError, describe, download, is_stored, store
+from stationlake.sources.transfer import DownloadError, describe, download, is_stored, move, store
 from stationlake.workspace import checkpoint, on_all_cores
 
 ID_PLACEHOLDER = "{id}"
 TRANSFERS_PER_TASK = 4
 FILES_PER_STEP = 64
+PENDING_FOLDER = "_pending"
 
 
 def build_manifest(ids: DataFrame, url_template: str) -> DataFrame:
@@ -58,13 +60,25 @@ def fetch_missing(manifest: DataFrame, folder: str) -> DataFrame:
 
 
 def download_changed(listing: DataFrame, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the listed files that ``folder`` lacks or holds in another form.
+    """Download the listed files that ``folder`` lacks or holds in another form, and return ``file_name`` and ``path``.
 
+    They wait in a new hidden subfolder, and so still look changed, until :func:`accept_downloads` moves them up.
     The ``listing`` has ``file_name``, ``url`` and the provider's ``sha256``, which spares the download of an
-    unchanged file and may be null. A file that cannot be had comes with an ``error`` in place of its content.
+    unchanged file and may be null. A file that cannot be had comes with an ``error`` in place of its path.
     """
-    downloads = _for_each_file(_with_target(listing, folder), _download_if_changed, "content binary, error string")
-    return downloads.select("file_name", "content", "error").dropna("all", subset=["content", "error"])
+    action = partial(_download_if_changed, subfolder=f"{PENDING_FOLDER}/{uuid.uuid4().hex}")
+    downloads = _for_each_file(_with_target(listing, folder), action, "path string, error string")
+    return checkpoint(downloads.select("file_name", "path", "error").dropna("all", subset=["path", "error"]))
+
+
+def accept_downloads(downloads: DataFrame, folder: str) -> None:
+    """Give the files from :func:`download_changed` their final names in ``folder``."""
+
+    def accept(file: dict) -> dict:
+        move(file["path"], file["target"])
+        return {"is_moved": True}
+
+    _for_each_file(_with_target(downloads.dropna(subset="path"), folder), accept, "is_moved boolean").count()
 
 
 def _land(manifest: DataFrame, folder: str, action: Callable[[dict], dict]) -> DataFrame:
@@ -83,15 +97,16 @@ def _transfer(file: dict, status: str) -> dict:
         return {"status": "failed", "error": str(error), **describe(file["target"])}
 
 
-def _download_if_changed(file: dict) -> dict:
+def _download_if_changed(file: dict, subfolder: str) -> dict:
     stored = describe(file["target"])["sha256"]
     if stored and stored == file["sha256"]:
         return {}
+    path = f"/{subfolder}/".join(posixpath.split(file["target"]))
     try:
-        content = download(file["url"], b"".join)
+        fetched = download(file["url"], partial(store, path, unless_sha256=stored))
     except DownloadError as error:
         return {"error": str(error)}
-    return {} if hashlib.sha256(content).hexdigest() == stored else {"content": content}
+    return {} if fetched["sha256"] == stored else {"path": path}
 
 
 def _with_target(manifest: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Reading the raw zone: the JSON catalogue and the stations' gzipped CSV files."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import GZIP_SUFFIX, original_name, percent_decoded, scanned_file_name
 from stationlake.schemas import CATALOG_RECORD, RAW_FIELDS
-from stationlake.sources.paths import path_exists, url_path
+from stationlake.sources.paths import path_exists, qualified_path, url_path
 from stationlake.sources.tables import no_rows
+from stationlake.sources.transfer import stored_names
 
 _SCHEME_AND_AUTHORITY = r"\A\w+:(//[^/]*)?"
 
@@ -24,7 +29,8 @@ def scan_skip_corrupt(
 ) -> DataFrame:
     """All ``.gz`` files directly in ``folder`` as one scan, each row with its ``file_name``.
 
-    A file that is not gzip gives no rows, and one that is cut off gives those before the break.
+    A file that is not gzip gives no rows, and one that is cut off gives those before the break. So does one
+    that the store fails to deliver, which is why loads go through :func:`list_folder` and this is for exploring.
     """
     if not path_exists(spark, folder):
         return no_rows(spark, f"{schema}, file_name string")
@@ -48,6 +54,18 @@ def scan_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_name", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``path`` of every file directly in ``folder``, empty ones too. None is opened."""
+    folder = qualified_path(spark, folder)
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"name": list(names)}) for names in batched(stored_names(folder), 10_000))
+
+    names = spark.range(0, 1, 1, 1).mapInArrow(listed, "name string")
+    path = F.concat(F.lit(f"{folder}/"), "name")
+    return names.select(original_name(F.col("name")).alias("file_name"), path.alias("path"))
+
+
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The non-empty files whose ``path`` below ``root`` starts with ``prefix``, with ``file_name`` and ``length``."""
     if not path_exists(spark, root):

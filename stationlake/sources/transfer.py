@@ -20,18 +20,24 @@ from pyarrow import fs
 CHUNK_BYTES = 1 << 20
 TIMEOUT_SECONDS = 60
 RETRY_PAUSES_SECONDS = (1, 5)
+MAX_NAME_BYTES = 255
 
 # Hadoop's names for the schemes that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class UnusableName(OSError):
+    """A name that no file can have."""
+
+
 class DownloadError(Exception):
     """The source did not deliver. The message leaves out the URL, which may hold a secret."""
 
     def __init__(self, cause: Exception):
         status = cause.code if isinstance(cause, HTTPError) else None
         super().__init__(f"HTTP {status}" if status else type(cause).__name__)
-        self.may_pass = (status >= 500 or status == 429) if status else not isinstance(cause, FileNotFoundError)
+        is_final = isinstance(cause, FileNotFoundError | UnusableName)
+        self.may_pass = (status >= 500 or status == 429) if status else not is_final
 
 
 def download[Result](url: str, consume: Callable[[Iterator[bytes]], Result]) -> Result:
@@ -46,24 +52,47 @@ def download[Result](url: str, consume: Callable[[Iterator[bytes]], Result]) ->
     return consume(_source_chunks(url))
 
 
+def is_usable_name(name: str) -> bool:
+    """Whether every store can hold a file of this name."""
+    return len(name.encode()) <= MAX_NAME_BYTES and not {"/", "\0"} & set(name)
+
+
 def is_stored(path: str) -> bool:
-    """Whether a file, even an empty one, lies at ``path``."""
+    """Whether a file, even an empty one, lies at ``path``. A store that cannot tell raises its error."""
     files, location = _locate(path)
-    return files.get_file_info(location).is_file
+    return is_usable_name(posixpath.basename(location)) and files.get_file_info(location).is_file
+
+
+def stored_names(folder: str, recursive: bool = False) -> Iterator[str]:
+    """The paths of the files in ``folder``, relative to it; none if it is absent. Empty files count, drafts do not."""
+    files, location = _locate(folder)
+    for entry in files.get_file_info(fs.FileSelector(location, allow_not_found=True, recursive=recursive)):
+        if entry.is_file and not re.fullmatch(r"\.[0-9a-f]{32}\.draft", entry.base_name):
+            yield entry.path[len(location) :].lstrip("/")
+
+
+def move(path: str, target: str) -> None:
+    """Put the file at ``path`` in the place of ``target``, in the same store. A second attempt finds nothing to do."""
+    if is_stored(path) or not is_stored(target):
+        files, location = _locate(path)
+        files.move(location, _locate(target)[1])
 
 
 def describe(path: str) -> dict:
     """The ``n_bytes`` and ``sha256`` of the file at ``path``, both ``None`` if there is none."""
-    return _measure(_stored_chunks(path)) if is_stored(path) else {"n_bytes": None, "sha256": None}
+    return _measure(stored_chunks(path)) if is_stored(path) else {"n_bytes": None, "sha256": None}
 
 
-def store(path: str, chunks: Iterable[bytes]) -> dict:
+def store(path: str, chunks: Iterable[bytes], unless_sha256: str | None = None) -> dict:
     """Put ``chunks`` at ``path`` whole or not at all, and return their description.
 
     They go to a hidden draft first, so neither a stop nor a second attempt of the task leaves half a file.
+    The draft is dropped if its digest is ``unless_sha256``.
     """
     files, location = _locate(path)
-    folder = posixpath.dirname(location)
+    folder, name = posixpath.split(location)
+    if not is_usable_name(name):
+        raise DownloadError(UnusableName())
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     try:
@@ -72,7 +101,10 @@ def store(path: str, chunks: Iterable[bytes]) -> dict:
     except DownloadError:
         files.delete_file(draft)
         raise
-    files.move(draft, location)
+    if description["sha256"] == unless_sha256:
+        files.delete_file(draft)
+    else:
+        files.move(draft, location)
     return description
 
 
@@ -88,7 +120,7 @@ def _measure(chunks: Iterable[bytes], sink: Callable[[bytes], object] = len) ->
 def _source_chunks(url: str) -> Iterator[bytes]:
     try:
         if not url.startswith(("http://", "https://")):
-            yield from _stored_chunks(unquote(url))
+            yield from stored_chunks(_decoded_path(url))
             return
         with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
             yield from iter(partial(response.read, CHUNK_BYTES), b"")
@@ -98,7 +130,16 @@ def _source_chunks(url: str) -> Iterator[bytes]:
         raise DownloadError(error) from error
 
 
-def _stored_chunks(path: str) -> Iterator[bytes]:
+def _decoded_path(url: str) -> str:
+    """Each segment is decoded by itself, so that an escaped slash cannot lead into another folder."""
+    segments = [unquote(segment) for segment in url.split("/")]
+    if not all(map(is_usable_name, segments)):
+        raise UnusableName
+    return "/".join(segments)
+
+
+def stored_chunks(path: str) -> Iterator[bytes]:
+    """The bytes of the file at ``path``, a piece at a time."""
     files, location = _locate(path)
     with files.open_input_stream(location, compression=None) as source:
         yield from iter(partial(source.read, CHUNK_BYTES), b"")

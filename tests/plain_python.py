@@ -60,3 +60,17 @@ def readings_of(files: dict[str, bytes]) -> list[tuple]:
                 values = (convert(text) for convert, text in zip(converters, fields + [""] * 9))
                 readings.append((*values, name.split(".")[0]))
     return readings
+
+
+def verdict_on(name: str, content: bytes) -> tuple[str, int]:
+    """What cleaning says about a raw file, and how many rows it gives."""
+    if not name.endswith(".gz"):
+        return "wrong_name", 0
+    if not content.startswith(b"\x1f\x8b"):
+        return "not_gzip" if content else "empty", 0
+    n_rows = len(readings_of({name: content}))
+    try:
+        text = gzip.decompress(content)
+    except (EOFError, OSError, zlib.error):
+        return "broken", n_rows
+    return "accepted" if n_rows else "wrong_width" if text.strip() else "no_lines", n_rows

@@ -2,21 +2,27 @@
 
 import gzip
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from stationlake import cli
+from stationlake.operators import archives
 from stationlake.plans import cleaning, full_refresh
 from stationlake.plans.full_refresh import Provider
 from stationlake.plans.zones import Zones
-from stationlake.sources.clean_zone import CleanZone
-from stationlake.sources.raw import scan_raw_lines
+from stationlake.queries import loading
+from stationlake.schemas import CATALOG_RECORD
+from stationlake.sources.clean_zone import CleanZone, manifest_contents
+from stationlake.sources.raw import list_folder
 from stationlake.sources.tables import read_table
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
 from tests.support import (
     SPARK_FAILURES,
     Stop,
     assert_same_rows,
+    measured,
     record,
     rows_of,
     run_plain_sql,
@@ -63,25 +69,86 @@ def test_a_refresh_that_was_stopped_is_mended_by_running_it_again(spark, provide
         ("01001", 2020, 2, None),
         ("orphan", 2019, 1, 1.5),
     ]
-    assert rows_of(CleanZone(spark, zones.clean).skipped_files()) == [("narrow.csv.gz", 2)]
+    assert rows_of(zones.clean_zone(spark).skipped_files()) == [("narrow.csv.gz", 2, "wrong_width")]
     assert rows_of(warehouse.load_log().read(), "status") == [("succeeded",)] * 3
 
 
 def test_a_failed_check_is_reported_logged_and_fails_the_command(spark, provider, zones, tmp_path, capsys):
     landed = json.dumps([record("01001"), record(None), record(" ")]).encode()
     write_files(tmp_path, {"raw/raw_station_data/full/full.json.gz": gzip.compress(landed)})
-    places = ["--raw", zones.raw, "--clean", zones.clean, "--warehouse", zones.warehouse]
+    places = ["--raw", f"{tmp_path}/raw", "--clean", f"{tmp_path}/clean", "--warehouse", zones.warehouse]
     source = ["--catalog-url", *provider.catalog_urls, "--readings-url", provider.readings_url]
     assert cli.main(["refresh", *places, *source, "--database", "unchecked"]) == 1
     assert "key_not_null" in capsys.readouterr().out
     failed = Warehouse(spark, zones.warehouse).load_log().read().where("not passed")
     assert rows_of(failed, "status", "check_name", "observed") == [("failed", "key_not_null", 2)]
+    write_files(tmp_path, {"listing.csv": f"file_name,url,sha256\nnew.gz,{tmp_path}/site/01001.csv.gz,".encode()})
+    assert cli.main(["daily", *places, "--listing", f"{tmp_path}/listing.csv", "--database", "unchecked"]) == 1
     assert not spark.catalog.databaseExists("unchecked")
 
 
+def test_a_refresh_in_four_places_with_its_own_schema_accounts_for_every_file(spark, provider, tmp_path, capsys):
+    long_id, line = "L" * 257, b"2020,1,1.5,,,,,,\n"
+    records = [record("01001", elevation=12.5), record("narrow"), record(long_id)]
+    landed = {"page.gz": b"<html>", "empty.gz": b"", "blank.gz": gzip.compress(b" \n"), "notes.txt": line}
+    write_files(tmp_path / "b", landed | {"cut.gz": gzip.compress(3 * line)[:-4]})
+    write_files(tmp_path, {"site/own.json": json.dumps(records).encode()})
+    write_files(tmp_path, {"own.ddl": CATALOG_RECORD.replace("bigint", "double").encode()})
+    folders = dict(zip(["raw-stations", "raw-readings", "clean-stations", "clean-readings", "warehouse"], "abcde"))
+    places = [f"--{option}={tmp_path}/{folder}" for option, folder in folders.items()]
+    source = [f"--catalog-url={tmp_path}/site/own.json", "--readings-url", provider.readings_url]
+    assert cli.main(["refresh", *places, *source, f"--catalog-schema={tmp_path}/own.ddl"]) == 0
+
+    warehouse, printed = Warehouse(spark, f"{tmp_path}/e"), capsys.readouterr().out
+    assert rows_of(warehouse.file_ledger().read()) == [
+        ("01001.csv.gz", "fetched", "accepted", 2, None),
+        (f"{long_id}.csv.gz", "failed", "absent", 0, "UnusableName"),
+        ("blank.gz", "not_requested", "no_lines", 0, None),
+        ("cut.gz", "not_requested", "broken", 3, None),
+        ("empty.gz", "not_requested", "empty", 0, None),
+        ("narrow.csv.gz", "fetched", "wrong_width", 0, None),
+        ("notes.txt", "not_requested", "wrong_name", 0, None),
+        ("page.gz", "not_requested", "not_gzip", 0, None),
+    ]
+    assert all(name in printed for name in [*landed, long_id, f"{tmp_path}/d/manifest.jsonl"])
+    assert warehouse.table(READINGS_TABLE).read().count() == 5
+    assert rows_of(warehouse.table(STATION_TABLE).read(), "id", "elevation") == [("01001", "13"), ("narrow", "0")]
+    assert rows_of(warehouse.set_aside(STATION_TABLE).read(), "id") == [(long_id,)]
+
+    first_load = {f"file:{path}" for path in tmp_path.glob("[cd]/load-*")}
+    assert cli.main(["clean", *places, *source[1:], "--catalog-schema=infer"]) == cli.main(["unused", *places]) == 0
+    assert len(first_load) == 2 and first_load <= set(capsys.readouterr().out.splitlines())
+
+
+def test_a_file_that_the_store_does_not_deliver_fails_the_run_and_keeps_the_old_rows(spark, tmp_path):
+    write_files(tmp_path, {"raw/A.gz": gzip.compress(b"2020,1,1.5,,,,,,")})
+    zone, listing = CleanZone(spark, f"{tmp_path}/clean"), list_folder(spark, f"{tmp_path}/raw")
+    cleaning.clean_delivery(listing, zone)
+    with pytest.raises(SPARK_FAILURES):
+        cleaning.clean_delivery(listing.selectExpr("file_name", "path || '.gone' as path"), zone)
+    assert zone.readings().count() == 1
+
+
+def test_the_manifest_leads_to_the_last_complete_load_only(spark, odd_dir, tmp_path, monkeypatch):
+    found = rows_of(loading.publish_clean_zone(spark, odd_dir, str(tmp_path)))
+    readings = Counter(station for (station,) in rows_of(run_plain_sql(odd_dir, "clean_readings"), "station_id"))
+    assert [(table, station, n_rows) for table, station, _, n_rows in found] == [
+        *((READINGS_TABLE, *counted) for counted in sorted(readings.items())),
+        (STATION_TABLE, None, run_plain_sql(odd_dir, "filter_covered").num_rows),
+    ]
+
+    zone = Zones.below(str(tmp_path)).clean_zone(spark)
+    with stop_after(monkeypatch, full_refresh, "clean_delivery"), pytest.raises(Stop):
+        full_refresh.publish_load(list_folder(spark, f"{tmp_path}/absent"), zone.stations(), zone)
+    paths = [json.loads(line)["path"] for line in Path(zone.manifest.removeprefix("file:")).read_text().splitlines()]
+    assert len(set(paths)) == len(paths) == sum(n_files for _, _, n_files, _ in found)
+    assert rows_of(manifest_contents(spark, zone.manifest)) == found
+    assert len(unused := zone.unused_parts()) == 2 and not any(path.startswith(tuple(unused)) for path in paths)
+
+
 @pytest.mark.parametrize("broken", [json.dumps([record("A"), record("B")])[:-20], "<html>", ""])
 def test_a_malformed_catalogue_keeps_the_clean_zone(spark, provider, zones, tmp_path, broken):
-    zone = CleanZone(spark, zones.clean)
+    zone = zones.clean_zone(spark)
     full_refresh.publish_stations(full_refresh.read_covered_stations(spark, provider.catalog_urls[0]), zone)
     write_files(tmp_path, {"raw/raw_station_data/full/full.json": broken.encode()})
     with pytest.raises((*SPARK_FAILURES, ValueError)):
@@ -103,11 +170,30 @@ def test_one_very_long_file_is_written_by_several_tasks(spark, tmp_path, monkeyp
     monkeypatch.setattr(cleaning, "LINES_PER_SHARE", 100)
     write_files(tmp_path, {"raw/long.csv.gz": gzip.compress(b"2020,1,1.5,,,,,,\n" * 5000)})
     zone = CleanZone(spark, f"{tmp_path}/clean")
-    cleaning.clean_delivery(scan_raw_lines(spark, f"{tmp_path}/raw"), zone)
+    cleaning.clean_delivery(list_folder(spark, f"{tmp_path}/raw"), zone)
     assert len(list(tmp_path.rglob("station=long/*.csv"))) in range(2, 17)
     assert zone.readings().count() == 5000
 
 
+def test_a_station_of_many_small_files_is_written_by_several_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"raw/busy.{number}.gz": gzip.compress(b"2020,1,1.5,,,,,,\n" * 10) for number in range(400)})
+    zone = CleanZone(spark, f"{tmp_path}/clean")
+    cleaning.clean_delivery(list_folder(spark, f"{tmp_path}/raw"), zone)
+    assert len(list(tmp_path.rglob("station=busy/*.csv"))) in range(2, 17)
+    assert zone.readings().count() == 4000
+
+
+@pytest.mark.parametrize("waves", [1, 4])
+def test_each_file_is_opened_once_however_many_waves_there_are(spark, tmp_path, monkeypatch, waves):
+    write_files(tmp_path, {f"raw/{number}.gz": gzip.compress(b"2020,1,1.5,,,,,,\n" * 500) for number in range(20)})
+    opened, stored_chunks = spark.sparkContext.accumulator(0), archives.stored_chunks
+    monkeypatch.setattr(archives, "stored_chunks", lambda path: opened.add(1) or stored_chunks(path))
+    zone = CleanZone(spark, f"{tmp_path}/clean")
+    with measured(spark) as records:
+        assert list(cleaning.clean_in_waves(list_folder(spark, f"{tmp_path}/raw"), zone, waves)) == list(range(waves))
+    assert opened.value == 20 and records["read"] < zone.readings().count() == 10_000
+
+
 def test_cleaning_resumes_without_redoing_losing_or_doubling_a_station(spark, odd_dir, tmp_path, monkeypatch):
     def written() -> dict:
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
@@ -115,7 +201,7 @@ def test_cleaning_resumes_without_redoing_losing_or_doubling_a_station(spark, od
     lines, zone = read_table(spark, odd_dir, "reading_lines"), CleanZone(spark, str(tmp_path))
     waves = cleaning.clean_in_waves(lines, zone, waves=2)
     next(waves)
-    with stop_after(monkeypatch, cleaning, "write_station_folders"), pytest.raises(Stop):
+    with stop_after(monkeypatch, cleaning, "write_clean_readings"), pytest.raises(Stop):
         next(waves)
     expected, before = run_plain_sql(odd_dir, "clean_readings"), written()
     assert 0 < zone.readings().count() < expected.num_rows

@@ -9,9 +9,27 @@ from stationlake.plans import incremental
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, StationRegister, arrival_batches
 from stationlake.plans.zones import Zones
 from stationlake.sources.stored_table import StoredTable
-from stationlake.sources.tables import read_table, table_path
+from stationlake.sources.tables import read_table, stream_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, Warehouse
-from tests.support import Stop, assert_same_rows, frame, reading, rows_of, run_plain_sql, stop_after, write_files
+from stationlake.streaming.dashboards import CountryWeather, RecordAlerts
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    catalog,
+    frame,
+    measured,
+    reading,
+    record,
+    rows_of,
+    run_plain_sql,
+    settings,
+    stop_after,
+    update,
+    write_files,
+)
+
+N_STATIONS, N_YEARS = 50, 40
+N_ROWS = N_STATIONS * N_YEARS * 12
 
 
 def test_batches_hold_every_update_once(spark, odd_dir):
@@ -55,7 +73,7 @@ def test_supplements_may_arrive_late_and_twice(spark, odd_dir, tmp_path):
     assert rows_of(register.ignored_documents(), "file_name") == [(name,) for name, is_ in verdicts if is_ != "ok"]
 
 
-@pytest.mark.parametrize("last_step", [None, (incremental, "fetch_files"), (StoredTable, "append")])
+@pytest.mark.parametrize("last_step", [None, (incremental, "download_changed"), (StoredTable, "append")])
 def test_the_daily_run_loses_no_change_to_a_stop(spark, tmp_path, monkeypatch, last_step):
     zones = Zones.below(str(tmp_path))
     unchanged = gzip.compress(b"2020,1,9,,,,,,\n")
@@ -82,3 +100,50 @@ def test_the_daily_run_loses_no_change_to_a_stop(spark, tmp_path, monkeypatch, l
         ("A", 2020, 3, 8),
         ("B", 2020, 1, 0),
     ]
+
+
+@pytest.fixture
+def network(spark, tmp_path):
+    """The catalogue of a full history, stored as ``readings``, and that history as a feed; broadcasts are off."""
+    history = spark.range(N_ROWS).selectExpr(
+        "id as update_id",
+        "timestamp_seconds(0) as issued_at",
+        f"string(id div {N_YEARS * 12}) as station_id",
+        f"int(1981 + id div 12 % {N_YEARS}) as year",
+        "int(id % 12 + 1) as month",
+        *(f"cast(1 as decimal(18,4)) as {name}" for name in ("tavg", "tmin", "tmax", "prcp")),
+    )
+    history.drop("update_id", "issued_at").write.parquet(f"{tmp_path}/readings")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield catalog(spark, [record(str(number)) for number in range(N_STATIONS)]), history
+
+
+def one_month(spark, year: int):
+    return frame(spark, "reading_updates", [update(N_ROWS + n, 1, 1, str(n), year, 3, 7, tmax=9) for n in range(5)])
+
+
+def test_a_batch_reads_only_its_year_and_a_merged_read_shuffles_no_other(spark, network, tmp_path):
+    history = ReadingHistory(spark, f"{tmp_path}/history", f"{tmp_path}/readings")
+    summary = CountrySummary(str(tmp_path), history, network[0])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": N_STATIONS * 12}):
+        summary.build()
+    with measured(spark) as records:
+        summary.apply(one_month(spark, 1995))
+    # Without broadcasts, each of the joins first samples its input: the year's readings, or the decade's totals.
+    assert 0 < records["read"] < 3 * (N_STATIONS * 12 + N_STATIONS * 10)
+    with measured(spark) as records:
+        assert history.read().agg(F.count("*"), F.sum("tavg")).first() == (N_ROWS, N_ROWS + 5 * 6)
+    assert 0 < records["shuffled"] < 2 * N_ROWS / N_YEARS
+
+
+def test_a_stream_batch_does_not_read_the_other_months_again(spark, network, empty_dir, tmp_path):
+    stations, history = network
+    lower = history.withColumn("tmax", F.col("tmax") - 1)
+    jobs = CountryWeather(spark, f"{tmp_path}/weather", stations), RecordAlerts(spark, f"{tmp_path}/alerts", lower)
+    for job in jobs:
+        job.writer(stream_table(spark, empty_dir, "reading_updates"))
+        job._apply(history, 0)
+        with measured(spark) as records:
+            job._apply(one_month(spark, 2024), 1)
+        assert 0 < records["read"] < 2 * N_ROWS / N_YEARS
+        assert not job.result().where("year = 2024").isEmpty()

@@ -10,8 +10,8 @@ import pytest
 from stationlake.plans.full_refresh import land_supplements
 from stationlake.plans.zones import Zones
 from stationlake.sources import transfer
-from stationlake.sources.landing import build_manifest, download_changed, fetch_files
-from tests.support import day, frame, rows_of, write_files
+from stationlake.sources.landing import accept_downloads, build_manifest, download_changed, fetch_files
+from tests.support import SPARK_FAILURES, day, frame, rows_of, write_files
 
 
 def digest(content: bytes) -> str:
@@ -19,7 +19,7 @@ def digest(content: bytes) -> str:
 
 
 def contents(folder) -> dict[str, bytes]:
-    return {path.name: path.read_bytes() for path in folder.iterdir()}
+    return {path.name: path.read_bytes() for path in folder.iterdir() if path.is_file()}
 
 
 def test_the_manifest_has_one_encoded_address_per_id(spark):
@@ -68,7 +68,28 @@ def test_only_changed_files_are_downloaded(spark, tmp_path):
     checksums = {"changed": digest(b"2"), "new": None, "same": None, "vouched for": digest(b"1"), "lost": None}
     listing = [(name, f"{tmp_path}/site/{name}", checksum) for name, checksum in checksums.items()]
     changed = download_changed(frame(spark, "file_name string, url string, sha256 string", listing), f"{tmp_path}/raw")
-    assert rows_of(changed) == [("changed", b"2", None), ("lost", None, "FileNotFoundError"), ("new", b"", None)]
+    assert rows_of(changed, "file_name", "error") == [("changed", None), ("lost", "FileNotFoundError"), ("new", None)]
+    assert contents(tmp_path / "raw") == {"changed": b"1", "same": b"1", "vouched for": b"1"}
+    for _ in range(2):
+        accept_downloads(changed, f"{tmp_path}/raw")
+    assert contents(tmp_path / "raw") == {"changed": b"2", "new": b"", "same": b"1", "vouched for": b"1"}
+    assert not any(path.is_file() for path in (tmp_path / "raw/_pending").rglob("*"))
+
+
+def test_no_id_ends_the_run_or_leaves_the_providers_folder(spark, tmp_path):
+    write_files(tmp_path, {"site/A.gz": b"1", "x.gz": b"outside"})
+    unusable = ["L" * 257, "./A", "../x", "nul\0"]
+    ids = frame(spark, "id string", [(name,) for name in ["A", *unusable]])
+    report = fetch_files(build_manifest(ids, f"file://{tmp_path}/site/{{id}}.gz"), f"{tmp_path}/raw")
+    expected = [("A", "fetched", False, None), *((name, "failed", False, "UnusableName") for name in unusable)]
+    assert rows_of(report, "id", "status", "had_copy", "error") == sorted(expected)
+    assert contents(tmp_path / "raw") == {"A.gz": b"1"}
+
+
+def test_a_destination_that_cannot_be_written_fails_the_run(spark, tmp_path):
+    write_files(tmp_path, {"raw": b"a file where the folder should be"})
+    with pytest.raises(SPARK_FAILURES):
+        fetch_files(frame(spark, "file_name string, content binary", [("A.gz", b"1")]), f"{tmp_path}/raw")
 
 
 class Response(io.BytesIO):

@@ -7,11 +7,11 @@ import pytest
 
 from stationlake.operators.cleaning import clean_readings
 from stationlake.plans.cleaning import clean_delivery
-from stationlake.queries import climate, raw_files, summaries
+from stationlake.queries import climate, quality, raw_files, summaries
 from stationlake.sources.clean_zone import CleanZone
-from stationlake.sources.raw import scan_raw_lines
+from stationlake.sources.raw import list_folder
 from stationlake.sources.tables import read_table
-from tests.support import settings, write_files
+from tests.support import measured, settings, write_files
 
 
 @pytest.fixture
@@ -30,6 +30,15 @@ def test_the_dimension_is_broadcast_only_while_it_is_small(spark, data_dir, plan
         assert "Broadcast" not in plan_of(summaries.readings_with_stations(spark, data_dir))
 
 
+def test_deduplication_and_the_star_join_read_the_facts_once(spark, data_dir, plan_of):
+    n_readings = read_table(spark, data_dir, "readings").count()
+    for query in (quality.deduplicate_readings, summaries.readings_with_stations):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as records:
+            query(spark, data_dir).write.format("noop").mode("append").save()
+        assert n_readings <= records["read"] < 1.05 * n_readings
+    assert plan_of(quality.deduplicate_readings(spark, data_dir)).count("FileScan") == 1
+
+
 def test_cleaning_stays_in_the_jvm(spark, data_dir, plan_of):
     assert not re.search("Python|Pandas|Arrow", plan_of(clean_readings(read_table(spark, data_dir, "reading_lines"))))
 
@@ -59,7 +68,7 @@ def test_the_number_of_cleaning_jobs_does_not_grow_with_the_files(spark, tmp_pat
         folder, context = tmp_path / str(n_files), spark.sparkContext
         write_files(folder, {f"raw/{number}.csv.gz": gzip.compress(b"2020,1,,,,,,,") for number in range(n_files)})
         context.setLocalProperty("spark.jobGroup.id", str(folder))
-        clean_delivery(scan_raw_lines(spark, f"{folder}/raw"), CleanZone(spark, f"{folder}/clean"))
+        clean_delivery(list_folder(spark, f"{folder}/raw"), CleanZone(spark, f"{folder}/clean"))
         context.setLocalProperty("spark.jobGroup.id", None)
         return len(context.statusTracker().getJobIdsForGroup(str(folder)))
 

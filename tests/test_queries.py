@@ -16,6 +16,7 @@ TOLERANCES = {"load_readings": {"tolerance": 1e-6}}
 ROWS_FROM_EMPTY_TABLES = {
     "record_count": 1,
     "clean_station_folder_size": 1,
+    "publish_clean_zone": 1,
     "check_populated": 1,
     "check_key_not_null": 1,
     "load_and_validate": 3,

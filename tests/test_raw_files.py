@@ -85,6 +85,14 @@ def test_damage_report_counts_the_lines_of_every_stored_file(spark, any_dir):
     assert rows_of(report) == [(key, len(plain_python.whole_lines(data))) for key, data in stored if key[-3:] == ".gz"]
 
 
+def test_every_offered_file_gets_a_verdict(spark, any_dir):
+    offered = rows_of(read_table(spark, any_dir, "source_files"), "file_name", "content")
+    verdicts = raw_files.gate_file_width(spark, any_dir)
+    expected = [(name, *plain_python.verdict_on(name, content)) for name, content in offered]
+    assert rows_of(verdicts, "file_name", "verdict", "n_rows") == expected
+    assert verdicts.where("verdict in ('empty', 'not_gzip', 'no_lines') and (width != 0 or accepted)").isEmpty()
+
+
 def test_a_scan_reads_only_gzip_files_directly_in_the_folder(spark, tmp_path):
     files = {
         "raw/01001.B.csv.gz": gzip.compress(LINE + b"2020,2\n" + LINE[:-1] + b",extra\n"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.schemas import CLEAN_READINGS, CLEAN_STATIONS, READING_COLUMNS
 from stationlake.sources import clean_zone
+from stationlake.sources.paths import child_names
 from stationlake.sources.stored_table import StoredTable, keyed_table
 from stationlake.sources.versions import VersionedFolder
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
