@@ -37,7 +37,7 @@ MIXER_RATE, MAP_RATE, DAMPING = 0.03, 0.05, 100.0
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The table of contexts: the ``owners`` of its slots, and the ``log_odds`` of the bits of each possible half byte."""
+    """The table of contexts: the ``owners`` of its slots, and the ``log_odds`` of the bits of each half byte."""
 
     orders: tuple[int, ...]
     owners: np.ndarray
@@ -54,7 +54,8 @@ class ContextMixer:
             raise ValueError(f"The orders must be from 0 to {MAX_ORDER}.")
         contexts = stored(_context_counts(docs, orders))
         slots = _prime_up_to(min(max_slots, 4 * contexts.count()))
-        holders = contexts.groupBy(F.col("context") % slots).agg(F.max(F.struct("n", "context", "counts")).alias("best"))
+        best = F.max(F.struct("n", "context", "counts")).alias("best")
+        holders = contexts.groupBy(F.col("context") % slots).agg(best)
         owners, log_odds = np.zeros(slots, np.uint64), np.zeros((slots + 1, 16, 4), np.int8)
         for batch in holders.select("best.context", "best.counts").toArrow().to_batches():
             context = batch["context"].to_numpy()
@@ -63,7 +64,7 @@ class ContextMixer:
         return cls(orders, owners, log_odds)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``. Nothing is shuffled.
+        """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
 
         The end counts as a byte, so a null or empty text has the score of an end that comes at once.
         """
@@ -158,7 +159,7 @@ def _byte_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _context_counts(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
-    """Each ``context``, its bits behind a leading 1, with the sixteen ``counts`` of what follows and their sum ``n``."""
+    """Each ``context``, its bits behind a leading 1, with the 16 ``counts`` of what follows and their sum ``n``."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,7 +46,7 @@ FAMILIES = {code: family for family, codes in FAMILY_MEMBERS.items() for code in
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learnt languages by family, and the ``weights`` of all machines: those of the families, then each family's."""
+    """The learnt languages by family, and the ``weights`` of the machines between families, then within each."""
 
     families: list[list[str]]
     weights: np.ndarray

@@ -20,7 +20,8 @@ from stationlake.llm.expressions import ASCII_NON_ALPHANUMERIC, array_sum, let,
 from stationlake.llm.license_templates import DEFAULT_TEMPLATES, LicenseTemplate
 
 POSTINGS = "array<struct<word: string, offset: int, weight: double>>"
-ENTRY = f"label: string, offset: int, postings: {POSTINGS}, phrases: array<struct<shifts: array<int>, postings: {POSTINGS}>>"
+PHRASES = f"array<struct<shifts: array<int>, postings: {POSTINGS}>>"
+ENTRY = f"label: string, offset: int, postings: {POSTINGS}, phrases: {PHRASES}"
 
 
 def scan_licenses(

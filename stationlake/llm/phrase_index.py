@@ -88,7 +88,8 @@ class PhraseIndex:
 
         id_type, phrase_type = self.documents().dtypes[0][1], phrases.dtypes[0][1]
         schema = f"doc_id {id_type}, content_hash bigint, phrase_id {phrase_type}, start bigint, end bigint"
-        return probes.groupBy("segment", "block").cogroup(lists.groupBy("segment", "block")).applyInArrow(matches, schema)
+        tasks = probes.groupBy("segment", "block").cogroup(lists.groupBy("segment", "block"))
+        return tasks.applyInArrow(matches, schema)
 
 
 def _inverted(docs: pa.RecordBatch, segment: int) -> pa.RecordBatch:

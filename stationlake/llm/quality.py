@@ -32,14 +32,14 @@ def with_text_statistics(
     A null or empty text has zeros throughout, and fails.
     """
     text = text_or_empty()
-    repeats_among = let(F.filter(lines_of(text), has_word), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    lines = F.filter(lines_of(text), has_word)
 
     def statistics(words: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": repeats_among,
+            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": let(_window_hashes(words, repeat_window), lambda found: _covered(found, repeat_window)),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))

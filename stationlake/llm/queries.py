@@ -133,7 +133,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as told by its text, learnt from the labels of three quarters of them."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
-    return LanguageModel.fit(docs.where("not held_out")).predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+    model = LanguageModel.fit(docs.where("not held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

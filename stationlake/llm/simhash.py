@@ -48,7 +48,8 @@ def with_simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, bloc
     A task compares about ``block_rows`` fingerprints. That changes the cost and never the result.
     """
     groups = _groups(docs, shingle, radius, block_rows)
-    return with_results(docs, groups, lambda row: {"fingerprint": row["fingerprint"], "component_id": row["first"]["doc_id"]})
+    groups = groups.withColumn("component_id", F.col("first.doc_id"))
+    return with_results(docs, groups, lambda group: {name: group[name] for name in ("fingerprint", "component_id")})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, block_rows: int = 4096) -> DataFrame:

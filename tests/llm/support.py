@@ -1,5 +1,6 @@
 """Small corpora for the tests of the text operators. All texts are made up."""
 
+import hashlib
 import random
 import re
 import string
@@ -54,5 +55,9 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def digest(value: str | bytes) -> str:
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)

@@ -1,6 +1,5 @@
 """BPE against the ``tokenizers`` library. ``TOKENIZER_DIR`` names the folder of the vocabularies."""
 
-import hashlib
 import os
 import random
 import struct
@@ -15,7 +14,7 @@ from tokenizers import Tokenizer
 from stationlake.llm.batches import flat_bytes
 from stationlake.llm.bpe import Vocabulary, decode, encode
 from stationlake.llm.queries import default_vocabulary, token_round_trip
-from tests.llm.support import ODD_ROWS, corpus
+from tests.llm.support import ODD_ROWS, corpus, digest
 
 PIECES = [*" \n\t\r\x1c\x85 　'stdmSé1²!\x00🙂", "  ", "re", "ve", "ll", "aa", "<|endoftext|>", "<|", "the"]
 
@@ -36,7 +35,7 @@ def library_ids(library, texts):
 
 def test_the_sample_matches_the_library(spark, data_dir, sample, library):
     expected = [
-        (row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row.text.encode())))
+        (row.doc_id, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(row.text))
         for row, ids in zip(sample, library_ids(library, [row.text for row in sample]))
     ]
     assert sorted(map(tuple, token_round_trip(spark, data_dir).collect())) == sorted(expected)
@@ -75,7 +74,7 @@ def test_odd_rows_come_back_from_their_ids(spark, vocabulary, library):
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     chance = random.Random(11)
-    lists = [[], [50256, 99_999], *([chance.randrange(top) for _ in range(30)] for top in (256, 50_257) for _ in range(50))]
+    lists = [[], [50256, 99_999], *(chance.choices(range(top), k=30) for top in (256, 50_257) for _ in range(50))]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1]]], "token_ids array<int>")
     expected = [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
     assert [row.decoded for row in decode(rows, vocabulary).collect()] == expected

@@ -1,6 +1,5 @@
 """Chat formatting by hand-worked examples and round trips. All conversations here are made up."""
 
-import hashlib
 import random
 from itertools import groupby
 
@@ -8,21 +7,20 @@ import pytest
 
 from stationlake.llm.chat import ChatTemplate, prefix_examples
 from stationlake.llm.queries import audit_chat_examples, read_corpus_table
-from tests.llm.support import in_any_order
+from tests.llm.support import digest, in_any_order
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 SHORT = ChatTemplate("<a>", "<b>", "<c>", ("[INST]",))
 
 
 def brute_force(rows):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    ordered = sorted((repr(conv), conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows)
+    filled = ((repr(conv), conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows)
+    ordered = sorted(filled)
     for conv_id, group in groupby(ordered, key=lambda row: row[1]):
         turns = [row[-2:] for row in group]
         replies = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(replies), digest(replies)
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+        yield conv_id, len(turns), digest(spelled), len(replies), digest(replies)
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
@@ -47,7 +45,7 @@ def test_the_sample_and_odd_conversations_are_read_back_whole(spark, data_dir):
 
     rows = [tuple(row) for row in read_corpus_table(spark, data_dir, "conversations").collect()]
     rows += [(-1, turn, chance.choice(["user", "assistant", forged()]), forged()) for turn in range(300)]
-    rows += [(-2, 0, "assistant", None), (-2, None, None, "late"), (-2, 0, "assistant", "tie"), (-2, 0, "assistant", "tie")]
+    rows += [(-2, 0, "assistant", None), (-2, None, None, "late"), *[(-2, 0, "assistant", "tie")] * 2]
     rows += [(-3, 0, "user", "unanswered"), (None, 0, "assistant", "long " * 400_000), (None, None, None, None)]
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "'clash' as n_turns", "1 as cuts", "2 as length")
     assert in_any_order(row[:5] for row in audit_chat_examples(turns).collect()) == in_any_order(brute_force(rows))

@@ -1,6 +1,5 @@
 """The phrase index and decontamination against a search of every position."""
 
-import hashlib
 import random
 from collections import defaultdict
 
@@ -10,7 +9,7 @@ from stationlake.llm import phrase_index
 from stationlake.llm.decontamination import with_contamination
 from stationlake.llm.phrase_index import PhraseIndex, terms_of
 from stationlake.llm.queries import benchmark_contamination, read_corpus_table
-from tests.llm.support import ODD_ROWS, corpus, in_any_order, plain_words, prose
+from tests.llm.support import ODD_ROWS, corpus, digest, in_any_order, plain_words, prose
 
 
 def brute_force(docs, items, window):
@@ -37,7 +36,7 @@ def search(spark, index, phrase, slop):
 def test_the_sample_matches_brute_force(spark, data_dir, sample):
     items = read_corpus_table(spark, data_dir, "benchmark").collect()
     expected = [
-        (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(found), digest(",".join(sorted(map(str, found)))), n_hit > 0)
         for doc_id, n_words, n_hit, found in brute_force([row[:2] for row in sample], items, 10)
     ]
     assert any(row[-1] for row in expected)
@@ -50,12 +49,14 @@ def test_odd_rows_in_many_segments_and_blocks(spark, monkeypatch, no_broadcasts)
     chance = random.Random(1)
     docs = [(number, prose(chance, chance.randrange(40), 8)) for number in range(80)] + ODD_ROWS
     items = [(number % 15, prose(chance, chance.randrange(3, 12), 8)) for number in range(20)]
-    items += [(50, None), (51, "?!"), (52, "ONCE"), (None, "same, ROW"), (53, "ÉCOLE ÉCOLE"), (54, "kelvin"), (52, "once")]
+    items += [(50, None), (51, "?!"), (52, "ONCE"), (52, "once"), (None, "same, ROW")]
+    items += [(53, "ÉCOLE ÉCOLE"), (54, "kelvin")]
     rows = corpus(spark, docs)
     index = PhraseIndex.build(rows, segment_bytes=400)
     found = with_contamination(rows, spark.createDataFrame(items, "item_id bigint, text string"), 4, index=index)
     assert in_any_order(found.select("doc_id", "n_words", "n_hit", "item_ids").collect()) == in_any_order(
-        (*counts, sorted(ids, key=lambda item: -1 if item is None else item)) for *counts, ids in brute_force(docs, items, 4)
+        (*counts, sorted(ids, key=lambda item: -1 if item is None else item))
+        for *counts, ids in brute_force(docs, items, 4)
     )
 
 

@@ -8,7 +8,13 @@ from stationlake.llm.queries import predicted_languages
 from tests.llm.support import ODD_ROWS, corpus
 
 SYLLABLES = {"north": "ka ro mi tu sen lo ba".split(), "south": "vey zul ix oph dra qui yn".split()}
-DIALECTS = {"n1": ("north", "ek"), "n2": ("north", "øs"), "n3": ("north", "ul"), "s1": ("south", "ão"), "s2": ("south", "ez")}
+DIALECTS = {
+    "n1": ("north", "ek"),
+    "n2": ("north", "øs"),
+    "n3": ("north", "ul"),
+    "s1": ("south", "ão"),
+    "s2": ("south", "ez"),
+}
 
 
 def dialect_text(chance, lang, n_words=40):
@@ -38,7 +44,8 @@ def test_close_relatives_are_told_apart_from_a_bounded_sample(spark):
 def test_texts_without_letters_and_models_of_one_or_no_language(spark):
     docs = corpus(spark, [*ODD_ROWS, (1, "12 + 3 = 15 🙂")])
     without_letters = [not any(map(str.isalpha, row.text or "")) for row in docs.collect()]
-    labelled = corpus(spark, [(1, "words", "en"), (2, "Wörter", None), (3, None, "de"), (4, "42", "fr")], ", lang string")
+    labels = [(1, "words", "en"), (2, "Wörter", None), (3, None, "de"), (4, "42", "fr")]
+    labelled = corpus(spark, labels, ", lang string")
     rows = LanguageModel.fit(labelled).predict(docs).collect()
-    assert [(row.lang_pred, row.score) for row in rows] == [("und", 0) if none else ("en", 1) for none in without_letters]
+    assert [row[-2:] for row in rows] == [("und", 0) if none else ("en", 1) for none in without_letters]
     assert {row.lang_pred for row in LanguageModel.fit(labelled.limit(0)).predict(docs).collect()} == {"und"}

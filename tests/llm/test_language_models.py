@@ -25,7 +25,8 @@ def unigram_scores(training, scored):
 
 def assert_unigram_scores(found, training, scored):
     rows = in_any_order(found.select("doc_id", "n_tokens", "n_known", "base_score").collect())
-    assert rows == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in in_any_order(unigram_scores(training, scored))]
+    expected = in_any_order(unigram_scores(training, scored))
+    assert rows == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in expected]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,8 @@ def test_unigram_scores_of_odd_rows_are_the_same_through_the_join(spark, no_broa
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixer, sample):
     """Each of 256 mixers learns from the same first step, and then codes another byte."""
     step = context_mixing.BYTES_PER_STEP
-    windows, starts = context_mixing._byte_windows([(sample[0].text.encode() * step)[:step] + bytes([n]) for n in range(256)])
+    opening = (sample[0].text.encode() * step)[:step]
+    windows, starts = context_mixing._byte_windows([opening + bytes([byte]) for byte in range(256)])
     mixers = context_mixing._Mixers(256, len(mixer.orders))
     for at in (np.arange(step), step + np.arange(step)):
         inside = np.tile(at <= step, (256, 1))

@@ -28,7 +28,8 @@ def scanned(spark, texts, **options):
 
 
 def test_family_phrases_match_brute_force(spark, sample, tmp_path):
-    edges = ["CC-BY", "cc cc by by cc", "rights reserved all", "ALL\nrights_reserved; general public licenses", "écc by"]
+    edges = ["CC-BY", "cc cc by by cc", "écc by", "rights reserved all"]
+    edges.append("ALL\nrights_reserved; general public licenses")
     rows = [*(row[:2] for row in sample), *ODD_ROWS, *enumerate(edges, 5000), (6000, "cc by the " * 60_000)]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     report = license_report(spark, str(tmp_path)).collect()
@@ -62,7 +63,8 @@ def test_words_may_drift_but_key_phrases_are_mandatory(spark):
 
 def test_a_rare_word_weighs_more_than_a_common_one(spark):
     templates = [LicenseTemplate("own", "common rare key phrase", ("key phrase",))]
-    lacks_common, lacks_rare, *_ = scanned(spark, ["rare key phrase", "common key phrase", *["common"] * 9], templates=templates)
+    texts = ["rare key phrase", "common key phrase", *["common"] * 9]
+    lacks_common, lacks_rare, *_ = scanned(spark, texts, templates=templates)
     assert lacks_rare["own"] < lacks_common["own"] < 1
 
 

@@ -13,7 +13,8 @@ from tests.llm.support import ODD_ROWS, corpus, in_any_order, prose
 
 def assert_balanced_and_gapless(rows, shards, tolerance=0.002):
     total, counts = sum(row["size"] for row in rows), Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(counts[n])]
+    gapless = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == gapless
     allowed = max(tolerance * total / shards, max(row["size"] for row in rows) / 2)
     for shard in range(1, shards):
         assert abs(sum(row["size"] for row in rows if row.shard < shard) - total * shard / shards) <= allowed

@@ -43,7 +43,8 @@ def brute_force(rows):
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = linked_groups({value for _, value in printed})
     for doc_id, value in printed:
-        yield doc_id, value, min((other for other, theirs in printed if theirs in groups[value] and other is not None), default=None)
+        reached = {other for other, theirs in printed if theirs in groups[value]}
+        yield doc_id, value, min(reached - {None}, default=None)
 
 
 def test_the_sample_matches_brute_force(spark, data_dir, sample):
@@ -59,7 +60,8 @@ def test_odd_rows_and_chains_of_edits(spark, no_broadcasts):
     rows = [*enumerate(chain), *ODD_ROWS, (None, chain[0]), (500, prose(chance, 150_000))]
     expected = list(brute_force(rows))
     found = with_simhash_groups(corpus(spark, rows), block_rows=8).collect()
-    assert in_any_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == in_any_order(expected)
+    unsigned = ((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found)
+    assert in_any_order(unsigned) == in_any_order(expected)
 
     groups = linked_groups({value for _, value, _ in expected})
     firsts = {groups[value]: first for _, value, first in expected}
@@ -72,9 +74,11 @@ def test_odd_rows_and_chains_of_edits(spark, no_broadcasts):
 def test_a_dense_cloud_loses_no_link_and_is_not_listed_pair_by_pair(spark, block_rows):
     chance = random.Random(13)
     centres = [chance.getrandbits(64) for _ in range(300)]
-    flipped = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))) for centre in centres * 2 + centres[:1] * 1500]
+    centres = centres * 2 + centres[:1] * 1500
+    flipped = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))) for centre in centres]
     values = {value - 2**63 for value in flipped}
-    links = spanning_links(spark.createDataFrame([(value,) for value in values], "fingerprint bigint"), 3, block_rows).collect()
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    links = spanning_links(fingerprints, 3, block_rows).collect()
     assert groups_of(values, links) == linked_groups(values)
     assert len(links) < 15 * len(values)
 
