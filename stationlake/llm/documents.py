@@ -1,13 +1,12 @@
 """How operators tell documents apart, keep their working tables, and hand results back to the documents."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import computed_once
-from stationlake.workspace import scratch_folder
+from stationlake.workspace import moved_to, scratch_folder, session_with
 
 IDENTITY = ("doc_id", "content_hash")
 
@@ -76,16 +75,6 @@ def stored(rows: DataFrame, folder: str | None = None, **parquet_options: str) -
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "table")
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    view = f"rows_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        shared_rows = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        shared_rows.write.options(**parquet_options).parquet(folder)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    session = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    moved_to(session, rows).write.options(**parquet_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

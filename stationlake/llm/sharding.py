@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.documents import stored, unused_name
 from stationlake.llm.expressions import text_or_empty
+from stationlake.workspace import shuffle_tasks
 
 RANGES_PER_TASK = 4
 
@@ -110,7 +111,7 @@ def _refined_histogram(
     keys: DataFrame, shards: int, tolerance: float, range_bytes: int
 ) -> tuple[list[KeyRange], list[str], bool]:
     """The final ranges in order, the stems that were probed, and whether rows of a single key are in the way."""
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(keys.sparkSession)
     stems = [""]
     ranges = sorted(_probe(keys, stems))
     while True:
