@@ -5,6 +5,7 @@ bytes (Berglund and van der Merwe, 2023). So the cheap proposal of greedy longes
 and only the words that fail need the merges applied one after another.
 """
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ from stationlake.llm.batches import offsets_of, ranges
 
 NO_MERGE = np.iinfo(np.int32).max
 
+# Words advance in step, so one of many bytes would keep all waiting. It is merged by itself instead.
+LONG_WORD_BYTES = 1000
+
 
 @dataclass(frozen=True)
 class MergeRules:
@@ -76,6 +80,27 @@ class MergeRules:
             word, tokens = word[stays], tokens[stays]
         return _joined(finished)
 
+    def merge_long(self, word: np.ndarray) -> np.ndarray:
+        """The exact encoding of one ``word`` of any length, by a heap of the merges that are possible."""
+        tokens = self.byte_tokens[word]
+        ranks, tokens = [*self.rank(tokens[:-1], tokens[1:]).tolist(), NO_MERGE], tokens.tolist()
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+        heap = sorted(zip(ranks, range(len(word))))
+        while heap[0][0] < NO_MERGE:
+            rank, at = heapq.heappop(heap)
+            if ranks[at] != rank:
+                continue
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[at], ranks[gone] = int(self.results[rank]), None, NO_MERGE, NO_MERGE
+            after[at], before[after[gone]] = after[gone], at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < len(word) and (pair := tokens[left] << 32 | tokens[right]) in self.pairs:
+                    ranks[left] = self.pairs.get_loc(pair)
+                    heapq.heappush(heap, (ranks[left], left))
+                else:
+                    ranks[left] = NO_MERGE
+        return np.array([token for token in tokens if token is not None])
+
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of each run of consecutive ``places``, the first, the third and so on."""
@@ -110,9 +135,9 @@ class WordEncoder:
         return cls(rules, pd.Index(list(nodes)), np.array([ends.get(node, -1) for node in range(len(nodes) + 1)]))
 
     def propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Greedy longest match: the word of each token and the tokens, in the order of ``data``."""
-        token_from = np.full(len(data), -1)
-        starts, ends = offsets[:-1], offsets[1:]
+        """Greedy longest match of all but long words: the word of each token and the tokens, in the order of ``data``."""
+        token_from, is_short = np.full(len(data), -1), np.diff(offsets) < LONG_WORD_BYTES
+        starts, ends = offsets[:-1][is_short], offsets[1:][is_short]
         while (unfinished := starts < ends).any():
             starts, ends = starts[unfinished], ends[unfinished]
             token_from[starts], starts = self._longest(data, starts, ends)
@@ -126,7 +151,11 @@ class WordEncoder:
         failed = np.unique(word[seams[~self.rules.compatible(tokens[seams], tokens[seams + 1])]])
         verified = ~np.isin(word, failed)
         redone, exact = self.rules.merge(data, offsets[failed], np.diff(offsets)[failed])
-        word, tokens = _joined([(word[verified], tokens[verified]), (failed[redone], exact)])
+        parts = [(word[verified], tokens[verified]), (failed[redone], exact)]
+        for number in np.flatnonzero(np.diff(offsets) >= LONG_WORD_BYTES):
+            merged = self.rules.merge_long(data[offsets[number] : offsets[number + 1]])
+            parts.append((np.full(len(merged), number), merged))
+        word, tokens = _joined(parts)
         return tokens[np.argsort(word, kind="stable")], offsets_of(np.bincount(word, minlength=len(offsets) - 1))
 
     def _longest(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
