@@ -55,7 +55,7 @@ def nearest_join(
     search = partial(_search, k=needed, parts=math.ceil(SAMPLES_PER_TILE / fraction / TARGETS_PER_TILE))
     queries = queries.select("id", "point", F.lit(within + TIE_MARGIN).alias("radius"))
     if len(tree.leaves) == 1:
-        candidates = search(*(checkpoint(side.withColumn("tile", F.lit(0))) for side in (queries, targets)))
+        candidates = search(checkpoint(queries.withColumn("tile", F.lit(0))), targets.withColumn("tile", F.lit(0)))
     else:
         tiles = queries.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tree))
         queries, targets = (checkpoint(_in_home_tile(side, tiles)) for side in (queries, targets))

@@ -3,6 +3,7 @@
 A manifest has one row per ``file_name``, with either the ``url`` to fetch or the ``content`` itself.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +21,8 @@ from stationlake.sources.paths import qualified_path
 from stationlake.sources.transfer import DownloadError, describe, download, is_stored, move, store
 from stationlake.workspace import checkpoint, on_all_cores
 
+log = logging.getLogger(__name__)
+
 ID_PLACEHOLDER = "{id}"
 TRANSFERS_PER_TASK = 4
 FILES_PER_STEP = 64
@@ -110,7 +113,11 @@ def _download_if_changed(file: dict, subfolder: str) -> dict:
 
 
 def _with_target(manifest: DataFrame, folder: str) -> DataFrame:
-    target = F.concat(F.lit(f"{qualified_path(manifest.sparkSession, folder)}/"), storable_name(F.col("file_name")))
+    spark = manifest.sparkSession
+    folder = qualified_path(spark, folder)
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        log.warning("Executors write to %s themselves, so it must be one folder that all of them have mounted.", folder)
+    target = F.concat(F.lit(f"{folder}/"), storable_name(F.col("file_name")))
     return on_all_cores(manifest, "file_name").withColumn("target", target)
 
 

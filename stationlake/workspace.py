@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 BYTES_PER_TASK = 32 << 20
@@ -47,7 +49,12 @@ def scratch_table(rows: DataFrame, **parquet_options: str) -> DataFrame:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that no job changes those of its caller or of other threads."""
     session = spark.newSession()
-    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(settings)).items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Those of the whole application cannot be set, and hold for the new session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    # An isolated session would start Python workers and compile code of its own, and leave both on the executors.
+    for key, value in {"spark.sql.artifact.isolation.enabled": "false", **settings}.items():
         session.conf.set(key, value)
     return session
 

@@ -1,8 +1,10 @@
 """Versioned folders, stored tables, the clean zone and the warehouse."""
 
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.schemas import CLEAN_READINGS, CLEAN_STATIONS, READING_COLUMNS
@@ -11,11 +13,22 @@ from stationlake.sources.paths import child_names
 from stationlake.sources.stored_table import StoredTable, keyed_table
 from stationlake.sources.versions import VersionedFolder
 from stationlake.sources.warehouse import READINGS_TABLE, STATION_TABLE, Warehouse
+from stationlake.workspace import moved_to, session_with
 from tests.support import SPARK_FAILURES, assert_same_rows, frame, reading, rows_of, settings, write_files
 
 PAIRS = "key string, value int"
 
 
+def test_a_session_of_its_own_inherits_settings_and_shares_the_python_workers(spark):
+    daemons = spark.range(1).select(F.udf(lambda _: os.getppid(), "int")("id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        sessions = [session_with(spark, {"spark.sql.ansi.enabled": "false"}) for _ in range(2)]
+    assert [each.conf.get("spark.sql.ansi.enabled") for each in (spark, sessions[0])] == ["true", "false"]
+    assert sessions[0].conf.get("spark.sql.shuffle.partitions") == "3"
+    assert len({moved_to(session, daemons).first() for session in sessions}) == 1
+    assert SparkSession.getActiveSession().conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     for number in range(20):
