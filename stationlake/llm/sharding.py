@@ -34,12 +34,12 @@ class KeyRange(NamedTuple):
 def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.002) -> DataFrame:
     """Add ``size``, the UTF-8 bytes of the text plus one, and the ``shard`` and ``slot`` of :func:`histogram_sort`.
 
-    The key is a hash of the text, then the id. That shuffles the corpus and puts equal texts next to each other; a
-    group of them is parted only where the tolerance demands it. A null text is an empty one.
+    The key is a hash of the text, then one of the id. That shuffles the corpus and puts equal texts next to each
+    other; a group of them is parted only where the tolerance demands it. A null text is an empty one.
     """
     text = text_or_empty()
     sized = docs.withColumn("size", F.octet_length(text).cast("bigint") + 1)
-    return histogram_sort(sized, [F.xxhash64(text), F.col("doc_id")], F.col("size"), shards, tolerance)
+    return histogram_sort(sized, [F.xxhash64(text), F.xxhash64("doc_id")], F.col("size"), shards, tolerance)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
