@@ -6,24 +6,27 @@ Sandes, Teodoro and Melo (2020). None of them can lose a match.
 1. Words are ordered from rare to frequent. Two similar sets must share a word in short prefixes of that order.
 2. Lines with equal sets are reduced to their first, so that copies cost nothing from here on.
 3. A semi join of the prefixes finds the *suspects*: the few sets that have any partner within all filters.
-4. Only the suspects' words are fetched and compared. One earlier match is enough to remove a line, so each suspect
-   first tries the earliest holder of each of its prefix words. That settles a large group of near copies without
-   listing its pairs. The suspects that are still open then try all their earlier partners.
+4. Only the suspects' lines are fetched and compared. One earlier match is enough to remove a line, so each suspect
+   first tries the earliest holder of each of its prefix words and bitmaps. That settles a large group of near copies
+   without listing its pairs. The suspects that are still open then try all their earlier partners.
 """
 
 import json
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import total
 from stationlake.llm.documents import IDENTITY, corpus_order, identity, stored, with_results
-from stationlake.llm.expressions import has_word, lines_of, places_where, text_or_empty, without_lines, words_of
+from stationlake.llm.expressions import WHITE_SPACE, has_word, lines_of, places_where, text_or_empty, without_lines
 
-BITMAPS = ("even_bits", "odd_bits")
+BITMAPS = ("rare_bits", "common_bits")
 HASH_BITS = 56
+RARE_SHARE = 0.4
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,14 @@ class JaccardBounds:
         top, bottom = self.threshold.as_integer_ratio()
         return overlap.cast("bigint") * (top + bottom) >= sizes.cast("bigint") * top
 
+    def is_early(self) -> Column:
+        """Whether a prefix entry may be the first common word of its set and a similar one that is no smaller.
+
+        Of two similar sets, one has that word early. So late entries need never meet each other, and a word that
+        many lines have from one template, without being similar, is late in all of them.
+        """
+        return self.is_enough(F.col("size") - F.col("position"), 2 * F.col("size"))
+
     def may_match(self) -> Column:
         """The filters on two prefix entries ``a`` and ``b``, which similar sets pass at their first common word.
 
@@ -58,26 +69,66 @@ class JaccardBounds:
         )
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = 1 << 18) -> DataFrame:
+@dataclass(frozen=True)
+class RarityOrder:
+    """One order of all words: by the frequency ``levels`` of the buckets that their hashes fall into, then by hash."""
+
+    bits: int
+    levels: list[int]
+    first_common_level: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, bits: int) -> "RarityOrder":
+        """Count every word of ``texts``. The rare levels are those that together hold ``RARE_SHARE`` of them."""
+        words = texts.select(F.explode(_words(F.col("text"), WHITE_SPACE)).alias("word"))
+        counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("bucket")).count()
+        by_level = counted.groupBy(F.floor(2 * F.log2("count"))).agg(F.sum("count"), F.collect_list("bucket"))
+        rows = sorted(by_level.collect())
+        level_of = {bucket: level for level, _, buckets in rows for bucket in buckets}
+        held = [0, *accumulate(n for _, n, _ in rows)]
+        common = (level for (level, *_), rarer in zip(rows, held) if rarer >= RARE_SHARE * held[-1])
+        return cls(bits, [level_of.get(bucket, 0) for bucket in range(1 << bits)], next(common, 0))
+
+    def tokens(self, words: Column) -> Column:
+        """The distinct ``words`` in order, each as a number: its level above ``HASH_BITS`` of its hash."""
+        levels = F.from_json(F.lit(json.dumps(self.levels, separators=(",", ":"))), "array<bigint>")
+
+        def token(word_hash: Column) -> Column:
+            # Without nulls in its type, the array is sorted as plain numbers.
+            level = F.coalesce(F.get(levels, F.shiftrightunsigned(word_hash, 64 - self.bits).cast("int")), F.lit(0))
+            return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
+
+        return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), token))
+
+    def is_rare(self, token: Column) -> Column:
+        """Whether ``token`` lies below the common levels."""
+        return token < self.first_common_level << HASH_BITS
+
+
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18) -> DataFrame:
     """Remove from ``text`` each line that is similar to an earlier one, and add ``n_kept_lines``, ``removed_lines``.
 
     Lines are similar if their sets of lower-cased words, the runs between ASCII white space, have a Jaccard similarity
     of ``threshold`` or more. They are ordered by ``doc_id``, null last, then by a hash of the text, then by their place
     in it. The earlier line may be in the same document, and may itself be removed. ``removed_lines`` counts from 0.
 
-    Blank lines stay and are not counted; a null or empty text is returned as it is. ``rarity_buckets`` is the size of
-    the table of word counts that every task gets. It changes the cost and never the result.
+    Blank lines stay and are not counted; a null or empty text is returned as it is. Every task gets a table of word
+    counts with two to the ``rarity_bits`` entries. Its size changes the cost and never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     bounds = JaccardBounds(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select("doc_id", "text")
-    sets = stored(_distinct_sets(texts, _frequency_levels(texts, rarity_buckets), bounds))
-    suspects = stored(_with_words(stored(_suspects(sets, bounds)), texts))
+    order = RarityOrder.of(texts, rarity_bits)
+    sets = stored(_distinct_sets(texts, order, bounds), **_PLAIN)
+    suspects = stored(_described(_with_lines(stored(_suspects(sets, bounds)), texts), order, bounds), **_PLAIN)
+    matched = suspects.join(_matched_by_earlier(suspects, bounds), "set_id", "semi")
     kept = (
-        sets.join(_matched_by_earlier(suspects, bounds), "set_id", "anti")
-        .groupBy("place.doc_id", "place.content_hash")
-        .agg(F.collect_list("place.line_no").alias("lines"))
+        sets.select("place.*")
+        .unionByName(matched.select("place.*").withColumnRenamed("line_no", "matched_no"), allowMissingColumns=True)
+        .repartition(*IDENTITY)
+        .groupBy(*IDENTITY)
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("matched_no")).alias("lines"))
     )
 
     def cleaned(survivors: Column) -> dict[str, Column]:
@@ -88,96 +139,107 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_buckets
     return with_results(docs, kept, cleaned).withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
 
 
-def _words(text: Column) -> Column:
-    return words_of(F.lower(text))
-
+def _words(text: Column, white_space: bytes = WHITE_SPACE.replace(b"\n", b"")) -> Column:
+    """Splitting at one plain character takes half the time of any pattern, even after replacing the others by it."""
+    text = F.lower(text)
+    for other in white_space.decode().replace(" ", ""):
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
-def _frequency_levels(texts: DataFrame, buckets: int) -> list[int]:
-    """For each bucket of word hashes, how often all texts hold its words, on a logarithmic scale of 0 to 127."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    counted = words.groupBy(F.pmod(F.xxhash64("word"), buckets).alias("bucket")).count()
-    by_level = counted.groupBy(F.floor(2 * F.log2("count")).alias("level")).agg(F.collect_list("bucket"))
-    levels = [0] * buckets
-    for level, members in by_level.collect():
-        for bucket in members:
-            levels[bucket] = level
-    return levels
 
+def _described(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
+    """Add the ``set_hash``, ``size``, ``BITMAPS`` and ``prefix`` of the set of words in each ``line``."""
 
-def _distinct_sets(texts: DataFrame, levels: list[int], bounds: JaccardBounds) -> DataFrame:
-    """Each distinct set of words with its ``size``, ``BITMAPS``, ``prefix`` and the ``place`` of its first line."""
-    level_of = F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<bigint>")
+    def bitmap(tokens: Column) -> Column:
+        def flipped(bits: Column, token: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63)))
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.get(level_of, F.pmod(word_hash, len(levels)).cast("int"))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
+        return F.aggregate(tokens, F.lit(0).cast("bigint"), flipped)
 
-    def bitmap(parity: int) -> Column:
-        """One bit flipped by each hash of this parity."""
-
-        def flipped(bits: Column, word_hash: Column) -> Column:
-            one = (word_hash if parity else F.bitwise_not(word_hash)).bitwiseAND(1)
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(word_hash, 58).cast("int")))
-
-        return F.aggregate("hashes", F.lit(0).cast("bigint"), flipped)
-
-    lines = texts.select(*identity(), "text").select(
-        *IDENTITY, F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")
-    )
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    described = (
-        lines.where(has_word(F.col("line")))
-        .select(corpus_order("line_no").alias("place"), hashes.alias("hashes"))
-        .withColumn("tokens", F.sort_array(F.transform("hashes", ranked)))
+    tokens, rare = F.col("tokens"), F.col("rare")
+    prefix = F.slice(tokens, 1, bounds.prefix_length(F.size(tokens)))
+    halves = rare, F.slice(tokens, F.size(rare) + 1, F.size(tokens))
+    return (
+        lines.withColumn("tokens", order.tokens(_words(F.col("line"))))
+        .withColumn("rare", F.filter(tokens, order.is_rare))
         .select(
-            "place",
-            F.xxhash64("tokens").alias("set_hash"),
-            F.size("tokens").alias("size"),
-            *(bitmap(parity).alias(name) for parity, name in enumerate(BITMAPS)),
+            *lines.columns,
+            F.xxhash64(tokens).alias("set_hash"),
+            F.size(tokens).alias("size"),
+            *(bitmap(half).alias(name) for half, name in zip(halves, BITMAPS)),
             # Shorter tokens save a tenth of the largest shuffle, and their collisions only add candidates.
-            F.transform(F.slice("tokens", 1, bounds.prefix_length(F.size("tokens"))), lambda t: F.hash(t)).alias("prefix"),
+            F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
         )
     )
-    firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(F.min(F.struct("place", "prefix")).alias("first"))
+
+
+def _distinct_sets(texts: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
+    """Each distinct set of words, described, with a ``set_id`` and the ``place`` of its first line."""
+    lines = (
+        texts.select(*identity(), "text")
+        .select(*IDENTITY, F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+        .where(has_word(F.col("line")))
+        .select(corpus_order("line_no").alias("place"), "line")
+    )
+    first = F.min(F.struct("place", "prefix")).alias("first")
+    firsts = _described(lines, order, bounds).groupBy("set_hash", "size", *BITMAPS).agg(first)
     return firsts.select(F.monotonically_increasing_id().alias("set_id"), "size", *BITMAPS, "first.*")
 
 
-def _prefix_entries(sets: DataFrame, *more: str) -> DataFrame:
-    return sets.select("set_id", "size", *BITMAPS, *more, F.posexplode("prefix").alias("position", "token"))
+def _prefix_entries(sets: DataFrame) -> DataFrame:
+    return sets.select("set_id", "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
+
+
+def _early_and_late(entries: DataFrame, bounds: JaccardBounds) -> tuple[DataFrame, DataFrame]:
+    return entries.where(bounds.is_early()), entries.where(~bounds.is_early())
 
 
 def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
-    """The sets that pass all filters with any other. A semi join stops at the first partner and emits no pairs."""
-    entries = _prefix_entries(sets)
-    partner = bounds.may_match() & (F.col("a.set_id") != F.col("b.set_id"))
-    found = entries.alias("a").join(entries.alias("b"), partner, "semi")
-    return sets.join(found.select("set_id"), "set_id", "semi")
+    """The ``place`` of each set that passes all filters with any other, and a new ``set_id`` in the order of places.
+
+    A semi join stops at the first partner and emits no pairs.
+    """
+
+    def partnered(entries: DataFrame, others: DataFrame) -> DataFrame:
+        partner = bounds.may_match() & (F.col("a.set_id") != F.col("b.set_id"))
+        return entries.alias("a").join(others.alias("b"), partner, "semi")
+
+    early, late = _early_and_late(_prefix_entries(sets), bounds)
+    useful = early.union(stored(partnered(late, early)))
+    found = partnered(useful, useful).select("set_id").distinct()
+    places = sets.join(found.hint("shuffle_hash"), "set_id").select("place").orderBy("place")
+    return places.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _with_words(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """``sets`` with their distinct ``words``, read from the text again."""
+def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``sets`` with the ``line`` at their ``place``, read from the text again."""
     wanted = sets.groupBy("place.doc_id", "place.content_hash").agg(F.collect_list(F.struct("*")).alias("sets"))
     holders = with_results(texts, wanted, lambda found: {"sets": found["sets"]}).where("sets is not null")
-    split = holders.select("sets", lines_of(F.col("text")).alias("lines"))
-    each = split.select("lines", F.inline("sets"))
-    words = F.array_distinct(_words(F.get("lines", F.col("place.line_no"))))
-    return each.select(*sets.columns, words.alias("words")).dropDuplicates(["set_id"])
+    each = holders.select("sets", lines_of(F.col("text")).alias("lines")).select("lines", F.inline("sets"))
+    return each.select(*sets.columns, F.get("lines", F.col("place.line_no")).alias("line")).distinct()
 
 
 def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """The ``set_id`` of each suspect that is similar to an earlier one."""
 
-    def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        earlier = bounds.may_match() & (F.col("b.place") < F.col("a.place"))
-        pairs = probes.alias("a").join(partners.alias("b"), earlier)
-        pairs = pairs.select("a.set_id", F.col("b.set_id").alias("partner_id")).distinct()
-        words = suspects.select("set_id", "words")
-        compared = pairs.join(words, "set_id").join(words.toDF("partner_id", "partner_words"), "partner_id")
-        overlap = F.size(F.array_intersect("words", "partner_words"))
-        return compared.where(bounds.is_enough(overlap, F.size("words") + F.size("partner_words"))).select("set_id")
-
-    entries = _prefix_entries(suspects, "place")
-    earliest = entries.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
-    settled = stored(verified(entries, earliest))
-    still_open = _prefix_entries(suspects.join(settled, "set_id", "anti"), "place")
-    return settled.union(stored(verified(still_open, entries)))
+    def candidates(probes: DataFrame, partners: DataFrame) -> DataFrame:
+        earlier = bounds.may_match() & (F.col("b.set_id") < F.col("a.set_id"))
+        joined = probes.alias("a").join(partners.alias("b"), earlier)
+        return joined.select("a.set_id", F.col("b.set_id").alias("partner_id"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.distinct()
+        lines = suspects.select("set_id", "size", "line")
+        compared = pairs.join(lines, "set_id").join(lines.toDF("partner_id", "partner_size", "partner"), "partner_id")
+        overlap = F.size(F.array_intersect(_words(F.col("line")), _words(F.col("partner"))))
+        return stored(compared.where(bounds.is_enough(overlap, F.col("size") + F.col("partner_size"))).select("set_id"))
+
+    keys = F.concat("prefix", F.array(*map(F.hash, BITMAPS)))
+    keyed = _prefix_entries(suspects.withColumn("prefix", keys)).withColumn("position", F.lit(0))
+    fields = (F.min_by(name, "set_id").alias(name) for name in keyed.columns if name != "token")
+    earliest = stored(keyed.groupBy("token").agg(*fields, F.count("*").alias("holders")).where("holders > 1"))
+    settled = verified(candidates(keyed, earliest))
+
+    early, late = _early_and_late(_prefix_entries(suspects.join(settled, "set_id", "anti")), bounds)
+    entries = _prefix_entries(suspects)
+    return settled.union(verified(candidates(early, entries).union(candidates(late, entries.where(bounds.is_early())))))

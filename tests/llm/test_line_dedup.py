@@ -29,8 +29,8 @@ def brute_force(docs, threshold):
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize(("threshold", "buckets"), [(0.8, 1 << 18), (0.5, 7), (1.0, 64)])
-def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, threshold, buckets):
+@pytest.mark.parametrize(("threshold", "bits"), [(0.8, 18), (0.5, 3), (1.0, 6)])
+def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, threshold, bits):
     chance = random.Random(2)
     stock = [prose(chance, chance.choice([1, 2, 4, 5, 9, 12, 20, 45, 400]), 3000) for _ in range(90)]
 
@@ -39,7 +39,8 @@ def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, thr
         return edited(chance, original, chance.randrange(3 + len(original) // 15))
 
     docs = corpus(spark, [(number, "\n".join(line() for _ in range(5))) for number in range(150)] + ODD_ROWS)
-    assert in_any_order(remove_similar_lines(docs, threshold, buckets).collect()) == in_any_order(brute_force(docs, threshold))
+    found = remove_similar_lines(docs, threshold, bits).collect()
+    assert in_any_order(found) == in_any_order(brute_force(docs, threshold))
 
 
 def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
@@ -61,3 +62,8 @@ def test_no_line_of_the_sample_is_left_twice(spark, data_dir, sample):
     before = sum(bool(line.strip()) for row in sample for line in row.text.split("\n"))
     assert len(rows) == len(sample)
     assert len(set(left)) == len(left) == before - sum(row.n_removed_lines for row in rows)
+
+
+def test_many_lines_of_one_template_that_are_not_similar_all_stay(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "concat('posted on monday by user', id) as text")
+    assert remove_similar_lines(docs).where("n_kept_lines = 1").count() == 200_000
