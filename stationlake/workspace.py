@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` for the length of a ``with`` block, after which it is removed."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
