@@ -41,14 +41,16 @@ def places_where(values: Column, condition: Callable[[Column], Column]) -> Colum
     return F.array_compact(F.transform(values, lambda value, place: F.when(condition(value), place)))
 
 
-def without_lines(text: Column, line_numbers: Column) -> Column:
-    """``text`` without the lines of these numbers, counted from 0. With no numbers, or null, it stays as it is."""
+def joined_without(lines: Column, line_numbers: Column) -> Column:
+    """The text of ``lines`` without those of these numbers, counted from 0."""
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+    return F.array_join(F.transform(left, lambda number: F.get(lines, number)), "\n")
 
-    def rejoined(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
-        return F.array_join(F.transform(left, lambda number: F.get(lines, number)), "\n")
 
-    return F.when(F.size(line_numbers) > 0, let(lines_of(text), rejoined)).otherwise(text)
+def without_lines(text: Column, line_numbers: Column) -> Column:
+    """``text`` without the lines of these numbers. With no numbers, or null, it stays as it is."""
+    shortened = let(lines_of(text), lambda lines: joined_without(lines, line_numbers))
+    return F.when(F.size(line_numbers) > 0, shortened).otherwise(text)
 
 
 def array_sum(values: Column, kind: str = "bigint") -> Column:

@@ -3,11 +3,11 @@
 The prefix, length and positional filters are those of Xiao, Wang, Lin and Yu (2008), and the bitmap filter is that of
 Sandes, Teodoro and Melo (2020). None of them can lose a match.
 
-1. Words are ordered from rare to frequent. Two similar sets must share a word in short prefixes of that order.
+1. Words are hashed once and ordered from rare to frequent. Two similar sets share a word in their short prefixes.
 2. Lines with equal sets are reduced to their first, so that copies cost nothing from here on.
 3. A semi join of the prefixes finds the *suspects*: the few sets that have any partner within all filters.
 4. Only the suspects' lines are fetched and compared. One earlier match is enough to remove a line, so each suspect
-   first tries the earliest holder of each of its prefix words and bitmaps. That settles a large group of near copies
+   first tries the earliest holder of its rarest words and of its bitmaps. That settles a large group of near copies
    without listing its pairs. The suspects that are still open then try all their earlier partners.
 """
 
@@ -19,13 +19,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.common import total
-from stationlake.llm.documents import IDENTITY, corpus_order, identity, stored, with_results
-from stationlake.llm.expressions import WHITE_SPACE, has_word, lines_of, places_where, text_or_empty, without_lines
+from stationlake.functions.common import some, total
+from stationlake.llm.documents import IDENTITY, corpus_order, identity, stored, unused_name, with_fields, with_results
+from stationlake.llm.expressions import WHITE_SPACE, has_word, joined_without, let, lines_of
+from stationlake.workspace import temporary_folder
 
 BITMAPS = ("rare_bits", "common_bits")
 HASH_BITS = 56
 RARE_SHARE = 0.4
+WORDS_TRIED_FIRST = 3
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
 
@@ -78,10 +80,10 @@ class RarityOrder:
     first_common_level: int
 
     @classmethod
-    def of(cls, texts: DataFrame, bits: int) -> "RarityOrder":
-        """Count every word of ``texts``. The rare levels are those that together hold ``RARE_SHARE`` of them."""
-        words = texts.select(F.explode(_words(F.col("text"), WHITE_SPACE)).alias("word"))
-        counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("bucket")).count()
+    def of(cls, lines: DataFrame, bits: int) -> "RarityOrder":
+        """Count the ``hashes`` of all ``lines``. The rare levels are those that together hold ``RARE_SHARE``."""
+        words = lines.select(F.explode_outer("hashes").alias("word"))
+        counted = words.groupBy(F.shiftrightunsigned("word", 64 - bits).alias("bucket")).count()
         by_level = counted.groupBy(F.floor(2 * F.log2("count"))).agg(F.sum("count"), F.collect_list("bucket"))
         rows = sorted(by_level.collect())
         level_of = {bucket: level for level, _, buckets in rows for bucket in buckets}
@@ -89,23 +91,24 @@ class RarityOrder:
         common = (level for (level, *_), rarer in zip(rows, held) if rarer >= RARE_SHARE * held[-1])
         return cls(bits, [level_of.get(bucket, 0) for bucket in range(1 << bits)], next(common, 0))
 
-    def tokens(self, words: Column) -> Column:
-        """The distinct ``words`` in order, each as a number: its level above ``HASH_BITS`` of its hash."""
+    def tokens(self, hashes: Column) -> Column:
+        """The words of these ``hashes`` in order, each as its level above ``HASH_BITS`` of its hash."""
         levels = F.from_json(F.lit(json.dumps(self.levels, separators=(",", ":"))), "array<bigint>")
 
         def token(word_hash: Column) -> Column:
+            level = F.get(levels, F.shiftrightunsigned(word_hash, 64 - self.bits).cast("int"))
+            ranked = F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
             # Without nulls in its type, the array is sorted as plain numbers.
-            level = F.coalesce(F.get(levels, F.shiftrightunsigned(word_hash, 64 - self.bits).cast("int")), F.lit(0))
-            return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
+            return F.coalesce(ranked, F.lit(0))
 
-        return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), token))
+        return F.sort_array(F.transform(hashes, token))
 
     def is_rare(self, token: Column) -> Column:
         """Whether ``token`` lies below the common levels."""
         return token < self.first_common_level << HASH_BITS
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16) -> DataFrame:
     """Remove from ``text`` each line that is similar to an earlier one, and add ``n_kept_lines``, ``removed_lines``.
 
     Lines are similar if their sets of lower-cased words, the runs between ASCII white space, have a Jaccard similarity
@@ -113,15 +116,16 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
     in it. The earlier line may be in the same document, and may itself be removed. ``removed_lines`` counts from 0.
 
     Blank lines stay and are not counted; a null or empty text is returned as it is. Every task gets a table of word
-    counts with two to the ``rarity_bits`` entries. Its size changes the cost and never the result.
+    counts with two to the ``rarity_bits`` entries. That never changes the result; 20 is faster beyond some gigabytes.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     bounds = JaccardBounds(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select("doc_id", "text")
-    order = RarityOrder.of(texts, rarity_bits)
-    sets = stored(_distinct_sets(texts, order, bounds), **_PLAIN)
-    suspects = stored(_described(_with_lines(stored(_suspects(sets, bounds)), texts), order, bounds), **_PLAIN)
+    with temporary_folder(docs.sparkSession, "hashed-lines") as folder:
+        lines = stored(_hashed_lines(texts), folder, compression="none", **_PLAIN).where("size(hashes) > 0")
+        sets = stored(_distinct_sets(lines, RarityOrder.of(lines, rarity_bits), bounds), **_PLAIN)
+    suspects = stored(_with_lines(stored(_suspects(sets, bounds), **_PLAIN), texts), **_PLAIN)
     matched = suspects.join(_matched_by_earlier(suspects, bounds), "set_id", "semi")
     kept = (
         sets.select("place.*")
@@ -131,24 +135,38 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
         .agg(F.array_except(F.collect_list("line_no"), F.collect_list("matched_no")).alias("lines"))
     )
 
-    def cleaned(survivors: Column) -> dict[str, Column]:
-        kept_lines = F.coalesce(survivors["lines"], F.array())
-        removed = F.array_except(places_where(lines_of(text_or_empty()), has_word), kept_lines)
-        return {"n_kept_lines": F.size(kept_lines).cast("bigint"), "removed_lines": removed}
+    name = unused_name(docs, "kept_lines")
+    marked = with_results(docs, kept, lambda survivors: {name: F.coalesce(survivors["lines"], F.array())})
+    return with_fields(marked, let(lines_of(F.col("text")), lambda lines: _cleaned(lines, F.col(name)))).drop(name)
 
-    return with_results(docs, kept, cleaned).withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
 
+def _cleaned(lines: Column, kept: Column) -> Column:
+    def fields(removed: Column) -> Column:
+        text = F.when(F.size(removed) > 0, joined_without(lines, removed)).otherwise(F.col("text"))
+        n_kept = F.size(kept).cast("bigint")
+        return F.struct(text.alias("text"), n_kept.alias("n_kept_lines"), removed.alias("removed_lines"))
 
-def _words(text: Column, white_space: bytes = WHITE_SPACE.replace(b"\n", b"")) -> Column:
-    """Splitting at one plain character takes half the time of any pattern, even after replacing the others by it."""
-    text = F.lower(text)
-    for other in white_space.decode().replace(" ", ""):
-        text = F.replace(text, F.lit(other), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    others = F.array_except(F.transform(lines, lambda _, number: number), kept)
+    return let(F.coalesce(F.filter(others, lambda number: has_word(F.get(lines, number))), F.array()), fields)
 
 
-def _described(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
-    """Add the ``set_hash``, ``size``, ``BITMAPS`` and ``prefix`` of the set of words in each ``line``."""
+def _spaced(text: Column) -> Column:
+    """``text`` in lower case with plain spaces, at which it splits in a third of the time that a pattern takes."""
+    others = WHITE_SPACE.translate(None, b" \n").decode()
+    has_others = some(text.contains(other) for other in others)
+    return F.lower(F.when(has_others, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line with the 64-bit ``hashes`` of its distinct words."""
+    numbered = F.posexplode_outer(lines_of(_spaced(F.col("text")))).alias("line_no", "line")
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    lines = texts.select(*identity(), "text").select(*IDENTITY, numbered)
+    return lines.select(*IDENTITY, "line_no", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+
+
+def _distinct_sets(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
+    """Each distinct set of words with a ``set_id``, its ``size``, ``BITMAPS``, ``prefix`` and first ``place``."""
 
     def bitmap(tokens: Column) -> Column:
         def flipped(bits: Column, token: Column) -> Column:
@@ -159,11 +177,11 @@ def _described(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> D
     tokens, rare = F.col("tokens"), F.col("rare")
     prefix = F.slice(tokens, 1, bounds.prefix_length(F.size(tokens)))
     halves = rare, F.slice(tokens, F.size(rare) + 1, F.size(tokens))
-    return (
-        lines.withColumn("tokens", order.tokens(_words(F.col("line"))))
+    described = (
+        lines.withColumn("tokens", order.tokens(F.col("hashes")))
         .withColumn("rare", F.filter(tokens, order.is_rare))
         .select(
-            *lines.columns,
+            corpus_order("line_no").alias("place"),
             F.xxhash64(tokens).alias("set_hash"),
             F.size(tokens).alias("size"),
             *(bitmap(half).alias(name) for half, name in zip(halves, BITMAPS)),
@@ -171,18 +189,7 @@ def _described(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> D
             F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
         )
     )
-
-
-def _distinct_sets(texts: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
-    """Each distinct set of words, described, with a ``set_id`` and the ``place`` of its first line."""
-    lines = (
-        texts.select(*identity(), "text")
-        .select(*IDENTITY, F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-        .where(has_word(F.col("line")))
-        .select(corpus_order("line_no").alias("place"), "line")
-    )
-    first = F.min(F.struct("place", "prefix")).alias("first")
-    firsts = _described(lines, order, bounds).groupBy("set_hash", "size", *BITMAPS).agg(first)
+    firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(F.min(F.struct("place", "prefix")).alias("first"))
     return firsts.select(F.monotonically_increasing_id().alias("set_id"), "size", *BITMAPS, "first.*")
 
 
@@ -195,7 +202,7 @@ def _early_and_late(entries: DataFrame, bounds: JaccardBounds) -> tuple[DataFram
 
 
 def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
-    """The ``place`` of each set that passes all filters with any other, and a new ``set_id`` in the order of places.
+    """The sets that pass all filters with any other, under a new ``set_id`` that follows the order of their places.
 
     A semi join stops at the first partner and emits no pairs.
     """
@@ -205,10 +212,12 @@ def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
         return entries.alias("a").join(others.alias("b"), partner, "semi")
 
     early, late = _early_and_late(_prefix_entries(sets), bounds)
-    useful = early.union(stored(partnered(late, early)))
-    found = partnered(useful, useful).select("set_id").distinct()
-    places = sets.join(found.hint("shuffle_hash"), "set_id").select("place").orderBy("place")
-    return places.withColumn("set_id", F.monotonically_increasing_id())
+    # No column can be pruned from this exchange, so both of its uses share it and the join before it.
+    late = partnered(late, early).repartition(*late.columns)
+    found = late.union(partnered(early, early)).union(partnered(early, late.hint("shuffle_hash")))
+    found = found.select("set_id").distinct()
+    in_order = sets.join(found.hint("shuffle_hash"), "set_id").orderBy("place")
+    return in_order.withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -216,7 +225,7 @@ def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = sets.groupBy("place.doc_id", "place.content_hash").agg(F.collect_list(F.struct("*")).alias("sets"))
     holders = with_results(texts, wanted, lambda found: {"sets": found["sets"]}).where("sets is not null")
     each = holders.select("sets", lines_of(F.col("text")).alias("lines")).select("lines", F.inline("sets"))
-    return each.select(*sets.columns, F.get("lines", F.col("place.line_no")).alias("line")).distinct()
+    return each.select(*sets.columns, _spaced(F.get("lines", F.col("place.line_no"))).alias("line")).distinct()
 
 
 def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame:
@@ -231,10 +240,10 @@ def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame
         pairs = pairs.distinct()
         lines = suspects.select("set_id", "size", "line")
         compared = pairs.join(lines, "set_id").join(lines.toDF("partner_id", "partner_size", "partner"), "partner_id")
-        overlap = F.size(F.array_intersect(_words(F.col("line")), _words(F.col("partner"))))
+        overlap = F.size(F.array_remove(F.array_intersect(F.split("line", " "), F.split("partner", " ")), ""))
         return stored(compared.where(bounds.is_enough(overlap, F.col("size") + F.col("partner_size"))).select("set_id"))
 
-    keys = F.concat("prefix", F.array(*map(F.hash, BITMAPS)))
+    keys = F.concat(F.slice("prefix", 1, WORDS_TRIED_FIRST), F.array(*map(F.hash, BITMAPS)))
     keyed = _prefix_entries(suspects.withColumn("prefix", keys)).withColumn("position", F.lit(0))
     fields = (F.min_by(name, "set_id").alias(name) for name in keyed.columns if name != "token")
     earliest = stored(keyed.groupBy("token").agg(*fields, F.count("*").alias("holders")).where("holders > 1"))
