@@ -1,5 +1,6 @@
 """Column expressions on whole texts, each linear in the length of its text."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def number_table(numbers: list[int]) -> Column:
+    """A long array as one constant. Built from single literals, it would be an expression of that many nodes."""
+    return F.from_json(F.lit(json.dumps(numbers, separators=(",", ":"))), "array<bigint>")
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The column ``name``, with the empty string for null."""
     return F.coalesce(F.col(name), F.lit(""))

@@ -3,31 +3,27 @@
 The prefix, length and positional filters are those of Xiao, Wang, Lin and Yu (2008), and the bitmap filter is that of
 Sandes, Teodoro and Melo (2020). None of them can lose a match.
 
-1. Words are hashed once and ordered from rare to frequent. Two similar sets share a word in their short prefixes.
+1. Words are ordered from rare to frequent (see ``line_sets``). Two similar sets share a word in their short prefixes.
 2. Lines with equal sets are reduced to their first, so that copies cost nothing from here on.
 3. A semi join of the prefixes finds the *suspects*: the few sets that have any partner within all filters.
 4. Only the suspects' lines are fetched and compared. One earlier match is enough to remove a line, so each suspect
-   first tries the earliest holder of its rarest words and of its bitmaps. That settles a large group of near copies
-   without listing its pairs. The suspects that are still open then try all their earlier partners.
+   first tries the earliest holder of each of its prefix words. That settles most of a large group of near copies
+   without listing its pairs. Those still open try their most promising earlier partner, and only then all the others.
 """
 
-import json
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.common import some, total
-from stationlake.llm.documents import IDENTITY, corpus_order, identity, stored, unused_name, with_fields, with_results
-from stationlake.llm.expressions import WHITE_SPACE, has_word, joined_without, let, lines_of
+from stationlake.functions.common import total
+from stationlake.llm.documents import IDENTITY, corpus_order, stored, unused_name, with_fields, with_results
+from stationlake.llm.expressions import has_word, joined_without, let, lines_of, number_table
+from stationlake.llm.line_sets import BITMAPS, RarityOrder, hashed_lines, spaced
 from stationlake.workspace import temporary_folder
 
-BITMAPS = ("rare_bits", "common_bits")
-HASH_BITS = 56
-RARE_SHARE = 0.4
-WORDS_TRIED_FIRST = 3
+MAX_FILTER_WORDS = 1 << 18
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
 
@@ -37,11 +33,6 @@ class JaccardBounds:
 
     threshold: Fraction
 
-    def prefix_length(self, size: Column) -> Column:
-        """One more than the number of its words that a set may lack in a similar one."""
-        spare = 1 - self.threshold
-        return F.floor(size.cast("bigint") * spare.numerator / spare.denominator).cast("int") + 1
-
     def is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets of ``sizes`` words together are similar if they have ``overlap`` in common."""
         top, bottom = self.threshold.as_integer_ratio()
@@ -63,52 +54,14 @@ class JaccardBounds:
         """
         sizes = F.col("a.size") + F.col("b.size")
         ahead = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-        unshared = total(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in BITMAPS)
         return (
             (F.col("a.token") == F.col("b.token"))
-            & self.is_enough(F.shiftright(sizes - unshared, 1), sizes)
+            & self.is_enough(F.shiftright(sizes - _differing_bits(), 1), sizes)
             & self.is_enough(ahead, sizes)
         )
 
 
-@dataclass(frozen=True)
-class RarityOrder:
-    """One order of all words: by the frequency ``levels`` of the buckets that their hashes fall into, then by hash."""
-
-    bits: int
-    levels: list[int]
-    first_common_level: int
-
-    @classmethod
-    def of(cls, lines: DataFrame, bits: int) -> "RarityOrder":
-        """Count the ``hashes`` of all ``lines``. The rare levels are those that together hold ``RARE_SHARE``."""
-        words = lines.select(F.explode_outer("hashes").alias("word"))
-        counted = words.groupBy(F.shiftrightunsigned("word", 64 - bits).alias("bucket")).count()
-        by_level = counted.groupBy(F.floor(2 * F.log2("count"))).agg(F.sum("count"), F.collect_list("bucket"))
-        rows = sorted(by_level.collect())
-        level_of = {bucket: level for level, _, buckets in rows for bucket in buckets}
-        held = [0, *accumulate(n for _, n, _ in rows)]
-        common = (level for (level, *_), rarer in zip(rows, held) if rarer >= RARE_SHARE * held[-1])
-        return cls(bits, [level_of.get(bucket, 0) for bucket in range(1 << bits)], next(common, 0))
-
-    def tokens(self, hashes: Column) -> Column:
-        """The words of these ``hashes`` in order, each as its level above ``HASH_BITS`` of its hash."""
-        levels = F.from_json(F.lit(json.dumps(self.levels, separators=(",", ":"))), "array<bigint>")
-
-        def token(word_hash: Column) -> Column:
-            level = F.get(levels, F.shiftrightunsigned(word_hash, 64 - self.bits).cast("int"))
-            ranked = F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
-            # Without nulls in its type, the array is sorted as plain numbers.
-            return F.coalesce(ranked, F.lit(0))
-
-        return F.sort_array(F.transform(hashes, token))
-
-    def is_rare(self, token: Column) -> Column:
-        """Whether ``token`` lies below the common levels."""
-        return token < self.first_common_level << HASH_BITS
-
-
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 17) -> DataFrame:
     """Remove from ``text`` each line that is similar to an earlier one, and add ``n_kept_lines``, ``removed_lines``.
 
     Lines are similar if their sets of lower-cased words, the runs between ASCII white space, have a Jaccard similarity
@@ -123,8 +76,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
     bounds = JaccardBounds(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select("doc_id", "text")
     with temporary_folder(docs.sparkSession, "hashed-lines") as folder:
-        lines = stored(_hashed_lines(texts), folder, compression="none", **_PLAIN).where("size(hashes) > 0")
-        sets = stored(_distinct_sets(lines, RarityOrder.of(lines, rarity_bits), bounds), **_PLAIN)
+        lines = stored(hashed_lines(texts), folder, compression="none", **_PLAIN)
+        described = RarityOrder.of(lines, rarity_bits).described(lines, 1 - bounds.threshold)
+        sets = stored(_distinct_sets(described), **_PLAIN)
     suspects = stored(_with_lines(stored(_suspects(sets, bounds), **_PLAIN), texts), **_PLAIN)
     matched = suspects.join(_matched_by_earlier(suspects, bounds), "set_id", "semi")
     kept = (
@@ -140,6 +94,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
     return with_fields(marked, let(lines_of(F.col("text")), lambda lines: _cleaned(lines, F.col(name)))).drop(name)
 
 
+def _differing_bits() -> Column:
+    return total(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in BITMAPS)
+
+
 def _cleaned(lines: Column, kept: Column) -> Column:
     def fields(removed: Column) -> Column:
         text = F.when(F.size(removed) > 0, joined_without(lines, removed)).otherwise(F.col("text"))
@@ -150,105 +108,84 @@ def _cleaned(lines: Column, kept: Column) -> Column:
     return let(F.coalesce(F.filter(others, lambda number: has_word(F.get(lines, number))), F.array()), fields)
 
 
-def _spaced(text: Column) -> Column:
-    """``text`` in lower case with plain spaces, at which it splits in a third of the time that a pattern takes."""
-    others = WHITE_SPACE.translate(None, b" \n").decode()
-    has_others = some(text.contains(other) for other in others)
-    return F.lower(F.when(has_others, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text))
-
-
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line with the 64-bit ``hashes`` of its distinct words."""
-    numbered = F.posexplode_outer(lines_of(_spaced(F.col("text")))).alias("line_no", "line")
-    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    lines = texts.select(*identity(), "text").select(*IDENTITY, numbered)
-    return lines.select(*IDENTITY, "line_no", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
-
-
-def _distinct_sets(lines: DataFrame, order: RarityOrder, bounds: JaccardBounds) -> DataFrame:
+def _distinct_sets(lines: DataFrame) -> DataFrame:
     """Each distinct set of words with a ``set_id``, its ``size``, ``BITMAPS``, ``prefix`` and first ``place``."""
-
-    def bitmap(tokens: Column) -> Column:
-        def flipped(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63)))
-
-        return F.aggregate(tokens, F.lit(0).cast("bigint"), flipped)
-
-    tokens, rare = F.col("tokens"), F.col("rare")
-    prefix = F.slice(tokens, 1, bounds.prefix_length(F.size(tokens)))
-    halves = rare, F.slice(tokens, F.size(rare) + 1, F.size(tokens))
-    described = (
-        lines.withColumn("tokens", order.tokens(F.col("hashes")))
-        .withColumn("rare", F.filter(tokens, order.is_rare))
-        .select(
-            corpus_order("line_no").alias("place"),
-            F.xxhash64(tokens).alias("set_hash"),
-            F.size(tokens).alias("size"),
-            *(bitmap(half).alias(name) for half, name in zip(halves, BITMAPS)),
-            # Shorter tokens save a tenth of the largest shuffle, and their collisions only add candidates.
-            F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
-        )
-    )
-    firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(F.min(F.struct("place", "prefix")).alias("first"))
+    first = F.min(F.struct(corpus_order("line_no").alias("place"), "prefix")).alias("first")
+    firsts = lines.groupBy("set_hash", "size", *BITMAPS).agg(first)
     return firsts.select(F.monotonically_increasing_id().alias("set_id"), "size", *BITMAPS, "first.*")
 
 
-def _prefix_entries(sets: DataFrame) -> DataFrame:
-    return sets.select("set_id", "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
-
-
-def _early_and_late(entries: DataFrame, bounds: JaccardBounds) -> tuple[DataFrame, DataFrame]:
-    return entries.where(bounds.is_early()), entries.where(~bounds.is_early())
-
-
 def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
-    """The sets that pass all filters with any other, under a new ``set_id`` that follows the order of their places.
+    """The sets that pass all filters with any other, and the prefix ``entries`` at which they do.
 
-    A semi join stops at the first partner and emits no pairs.
+    A semi join stops at the first partner and emits no pairs. The new ``set_id`` follows the order of the places.
     """
 
     def partnered(entries: DataFrame, others: DataFrame) -> DataFrame:
         partner = bounds.may_match() & (F.col("a.set_id") != F.col("b.set_id"))
         return entries.alias("a").join(others.alias("b"), partner, "semi")
 
-    early, late = _early_and_late(_prefix_entries(sets), bounds)
+    entries = sets.select("set_id", "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
+    early = entries.where(bounds.is_early())
     # No column can be pruned from this exchange, so both of its uses share it and the join before it.
-    late = partnered(late, early).repartition(*late.columns)
-    found = late.union(partnered(early, early)).union(partnered(early, late.hint("shuffle_hash")))
-    found = found.select("set_id").distinct()
-    in_order = sets.join(found.hint("shuffle_hash"), "set_id").orderBy("place")
-    return in_order.withColumn("set_id", F.monotonically_increasing_id())
+    late = partnered(entries.where(~bounds.is_early()), early).repartition(*entries.columns)
+    found = (
+        late.union(partnered(early, early))
+        .union(partnered(early, late.hint("shuffle_hash")))
+        .repartition("set_id")
+        .groupBy("set_id", "size", *BITMAPS)
+        .agg(F.collect_list(F.struct("position", "token")).alias("entries"))
+    )
+    placed = stored(found.hint("shuffle_hash").join(sets.select("set_id", "place"), "set_id"), **_PLAIN)
+    return placed.orderBy("place").withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """``sets`` with the ``line`` at their ``place``, read from the text again."""
     wanted = sets.groupBy("place.doc_id", "place.content_hash").agg(F.collect_list(F.struct("*")).alias("sets"))
+    texts = texts.where(_may_be_among(F.xxhash64("text"), sets.select("place.content_hash")))
     holders = with_results(texts, wanted, lambda found: {"sets": found["sets"]}).where("sets is not null")
     each = holders.select("sets", lines_of(F.col("text")).alias("lines")).select("lines", F.inline("sets"))
-    return each.select(*sets.columns, _spaced(F.get("lines", F.col("place.line_no"))).alias("line")).distinct()
+    return each.select(*sets.columns, spaced(F.get("lines", F.col("place.line_no"))).alias("line")).distinct()
+
+
+def _may_be_among(value: Column, hashes: DataFrame) -> Column:
+    """A Bloom filter of at most ``MAX_FILTER_WORDS``. Beyond some millions of ``hashes`` it lets everything pass."""
+    n_words, member = min(hashes.count() // 8 + 1, MAX_FILTER_WORDS), F.col(hashes.columns[0])
+
+    def word_and_bit(number: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(number, 58))
+        return F.pmod(number, n_words).cast("int"), bit
+
+    word, bit = word_and_bit(member)
+    words = dict(hashes.groupBy(word).agg(F.bit_or(bit)).collect())
+    word, bit = word_and_bit(value)
+    return F.get(number_table([words.get(number, 0) for number in range(n_words)]), word).bitwiseAND(bit) != 0
 
 
 def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """The ``set_id`` of each suspect that is similar to an earlier one."""
 
+    def entries_of(sets: DataFrame) -> DataFrame:
+        return sets.select("set_id", "size", *BITMAPS, F.inline("entries"))
+
     def candidates(probes: DataFrame, partners: DataFrame) -> DataFrame:
         earlier = bounds.may_match() & (F.col("b.set_id") < F.col("a.set_id"))
         joined = probes.alias("a").join(partners.alias("b"), earlier)
-        return joined.select("a.set_id", F.col("b.set_id").alias("partner_id"))
+        return joined.select("a.set_id", "b.set_id", _differing_bits()).toDF("set_id", "partner_id", "apart").distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
         lines = suspects.select("set_id", "size", "line")
         compared = pairs.join(lines, "set_id").join(lines.toDF("partner_id", "partner_size", "partner"), "partner_id")
         overlap = F.size(F.array_remove(F.array_intersect(F.split("line", " "), F.split("partner", " ")), ""))
         return stored(compared.where(bounds.is_enough(overlap, F.col("size") + F.col("partner_size"))).select("set_id"))
 
-    keys = F.concat(F.slice("prefix", 1, WORDS_TRIED_FIRST), F.array(*map(F.hash, BITMAPS)))
-    keyed = _prefix_entries(suspects.withColumn("prefix", keys)).withColumn("position", F.lit(0))
-    fields = (F.min_by(name, "set_id").alias(name) for name in keyed.columns if name != "token")
-    earliest = stored(keyed.groupBy("token").agg(*fields, F.count("*").alias("holders")).where("holders > 1"))
-    settled = verified(candidates(keyed, earliest))
+    def closest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("set_id").agg(F.min_by("partner_id", "apart").alias("partner_id"))
 
-    early, late = _early_and_late(_prefix_entries(suspects.join(settled, "set_id", "anti")), bounds)
-    entries = _prefix_entries(suspects)
-    return settled.union(verified(candidates(early, entries).union(candidates(late, entries.where(bounds.is_early())))))
+    entries = entries_of(suspects)
+    fields = (F.min_by(name, "set_id").alias(name) for name in entries.columns if name != "token")
+    by_earliest = verified(closest(candidates(entries, stored(entries.groupBy("token").agg(*fields)))))
+    pairs = stored(candidates(entries_of(suspects.join(by_earliest, "set_id", "anti")), entries))
+    by_closest = verified(closest(pairs))
+    return by_earliest.union(by_closest).union(verified(pairs.join(by_closest, "set_id", "anti")))

@@ -29,7 +29,7 @@ def brute_force(docs, threshold):
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize(("threshold", "bits"), [(0.8, 18), (0.5, 3), (1.0, 6)])
+@pytest.mark.parametrize(("threshold", "bits"), [(0.8, 17), (0.5, 3), (1.0, 6)])
 def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, threshold, bits):
     chance = random.Random(2)
     stock = [prose(chance, chance.choice([1, 2, 4, 5, 9, 12, 20, 45, 400]), 3000) for _ in range(90)]
