@@ -107,7 +107,8 @@ class Warehouse:
         misfits = Observation()
         fitting = converted.observe(misfits, F.count_if(too_long).alias("n")).where(~too_long)
         self.table(name).replace(fitting)
-        if misfits.get.get("n"):
+        # Spark drops the observation of a plan that turns out to have no rows.
+        if self.table(name).read().isEmpty() or misfits.get["n"]:
             self.set_aside(name).replace(converted.where(too_long))
         else:
             self.set_aside(name).clear()
