@@ -135,7 +135,7 @@ class WordEncoder:
         return cls(rules, pd.Index(list(nodes)), np.array([ends.get(node, -1) for node in range(len(nodes) + 1)]))
 
     def propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Greedy longest match of all but long words: the word of each token and the tokens, in the order of ``data``."""
+        """Greedy longest match of all but long words: the word of each token and the tokens, in order."""
         token_from, is_short = np.full(len(data), -1), np.diff(offsets) < LONG_WORD_BYTES
         starts, ends = offsets[:-1][is_short], offsets[1:][is_short]
         while (unfinished := starts < ends).any():
