@@ -14,6 +14,7 @@ Sandes, Teodoro and Melo (2020). None of them can lose a match.
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from stationlake.functions.common import total
 from stationlake.llm.documents import IDENTITY, corpus_order, stored, unused_name, with_fields, with_results
 from stationlake.llm.expressions import has_word, joined_without, let, lines_of, number_table
 from stationlake.llm.line_sets import BITMAPS, RarityOrder, hashed_lines, spaced
-from stationlake.workspace import temporary_folder
 
 MAX_FILTER_WORDS = 1 << 18
 _PLAIN = {"parquet.enable.dictionary": "false"}
@@ -75,10 +75,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     bounds = JaccardBounds(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select("doc_id", "text")
-    with temporary_folder(docs.sparkSession, "hashed-lines") as folder:
-        lines = stored(hashed_lines(texts), folder, compression="none", **_PLAIN)
-        described = RarityOrder.of(lines, rarity_bits).described(lines, 1 - bounds.threshold)
-        sets = stored(_distinct_sets(described), **_PLAIN)
+    sets = _distinct_sets(texts, bounds, rarity_bits)
     suspects = stored(_with_lines(stored(_suspects(sets, bounds), **_PLAIN), texts), **_PLAIN)
     matched = suspects.join(_matched_by_earlier(suspects, bounds), "set_id", "semi")
     kept = (
@@ -108,11 +105,19 @@ def _cleaned(lines: Column, kept: Column) -> Column:
     return let(F.coalesce(F.filter(others, lambda number: has_word(F.get(lines, number))), F.array()), fields)
 
 
-def _distinct_sets(lines: DataFrame) -> DataFrame:
-    """Each distinct set of words with a ``set_id``, its ``size``, ``BITMAPS``, ``prefix`` and first ``place``."""
-    first = F.min(F.struct(corpus_order("line_no").alias("place"), "prefix")).alias("first")
-    firsts = lines.groupBy("set_hash", "size", *BITMAPS).agg(first)
-    return firsts.select(F.monotonically_increasing_id().alias("set_id"), "size", *BITMAPS, "first.*")
+def _distinct_sets(texts: DataFrame, bounds: JaccardBounds, rarity_bits: int) -> DataFrame:
+    """Each distinct set of words with a ``set_id``, its ``size``, ``BITMAPS``, ``prefix`` and first ``place``.
+
+    The hashes are as large as the texts. They are only cached for their two uses; what is lost is hashed again.
+    """
+    lines = hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        described = RarityOrder.of(lines, rarity_bits).described(lines, 1 - bounds.threshold)
+        first = F.min(F.struct(corpus_order("line_no").alias("place"), "prefix")).alias("first")
+        firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(first).select("size", *BITMAPS, "first.*")
+        return stored(firsts.withColumn("set_id", F.monotonically_increasing_id()), **_PLAIN)
+    finally:
+        lines.unpersist(blocking=True)
 
 
 def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:

@@ -73,18 +73,16 @@ class RarityOrder:
         halves = F.slice(tokens, 1, middle - 1), F.slice(tokens, middle + 1, size)
         length = F.floor(size.cast("bigint") * spare.numerator / spare.denominator).cast("int") + 1
         prefix = F.slice(F.array_remove(F.slice(tokens, 1, length + 1), mark), 1, length)
+        parts = {"set_hash": F.xxhash64(tokens), "size": size, **dict(zip(BITMAPS, halves)), "prefix": prefix}
+        # Whatever feeds a lambda is interpreted with it. Behind a generator, the cutting stays compiled.
+        cut = F.inline_outer(F.array(F.struct(*(part.alias(name) for name, part in parts.items()))))
         return (
             lines.where("size(hashes) > 0")
             .withColumn("tokens", marked)
-            .select(
-                *IDENTITY,
-                "line_no",
-                F.xxhash64(tokens).alias("set_hash"),
-                size.alias("size"),
-                *(F.aggregate(half, F.lit(0).cast("long"), flipped).alias(name) for half, name in zip(halves, BITMAPS)),
-                # Shorter tokens save a tenth of the largest shuffle, and their collisions only add candidates.
-                F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
-            )
+            .select(*IDENTITY, "line_no", cut)
+            .withColumns({name: F.aggregate(name, F.lit(0).cast("bigint"), flipped) for name in BITMAPS})
+            # Shorter tokens save a tenth of the largest shuffle, and their collisions only add candidates.
+            .withColumn("prefix", F.transform("prefix", lambda token: F.hash(token)))
         )
 
     def _tokens(self, hashes: Column) -> Column:
