@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import offsets_of, ranges, text_portions
+from stationlake.llm.batches import offsets_of, portions, ranges, text_portions
 from stationlake.llm.documents import stored, with_fields
 from stationlake.llm.expressions import text_or_empty
 
@@ -28,9 +28,10 @@ from stationlake.llm.expressions import text_or_empty
 END = b"\xff"
 MAX_ORDER = 6
 PRIOR_COUNT = 0.4
-STEPS_PER_LOG_ODDS = 12
+LOG_ODDS_UNIT = 1 / 12
 BYTES_PER_STEP = 64
-TEXTS_IN_STEP = 64
+TEXTS_IN_STEP = 128
+BYTES_PER_PORTION = 4 << 20
 MAP_CELLS = 16
 MIXER_RATE, MAP_RATE, DAMPING = 0.03, 0.05, 100.0
 
@@ -56,7 +57,7 @@ class ContextMixer:
         slots = _prime_up_to(min(max_slots, 4 * contexts.count()))
         best = F.max(F.struct("n", "context", "counts")).alias("best")
         holders = contexts.groupBy(F.col("context") % slots).agg(best)
-        owners, log_odds = np.zeros(slots, np.uint64), np.zeros((slots + 1, 16, 4), np.int8)
+        owners, log_odds = np.zeros(slots, np.int64), np.zeros((slots, 16, 4), np.int8)
         for batch in holders.select("best.context", "best.counts").toArrow().to_batches():
             context = batch["context"].to_numpy()
             owners[context % slots] = context
@@ -86,34 +87,43 @@ class ContextMixer:
         """The bits needed for each text. Texts of similar length advance in step, each with a mixer of its own."""
         lengths, bits = np.array([len(text) + 1 for text in texts]), np.zeros(len(texts))
         longest_first = np.argsort(-lengths)
-        for group in np.split(longest_first, range(TEXTS_IN_STEP, len(texts), TEXTS_IN_STEP)):
-            windows, starts = _byte_windows([texts[row] for row in group])
+        for portion in portions(lengths[longest_first], BYTES_PER_PORTION):
+            rows = longest_first[portion]
+            bits[rows] = self._coded(_grams([texts[row] for row in rows], self.orders[-1]), lengths[rows])
+        return bits
+
+    def _coded(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bits of texts of falling ``lengths``. The predictors are asked once about each distinct gram."""
+        encoded, starts, bits = pa.array(grams).dictionary_encode(), offsets_of(lengths), np.zeros(len(lengths))
+        numbers, (log_odds, longest) = encoded.indices.to_numpy(), self._predictions(encoded.dictionary.to_numpy())
+        for first in range(0, len(lengths), TEXTS_IN_STEP):
+            group = np.arange(first, min(first + TEXTS_IN_STEP, len(lengths)))
             mixers = _Mixers(len(group), len(self.orders))
-            for done in range(0, lengths[group].max(initial=0), BYTES_PER_STEP):
+            for done in range(0, lengths[first], BYTES_PER_STEP):
                 rows, at = group[lengths[group] > done], done + np.arange(BYTES_PER_STEP)
                 inside = at < lengths[rows, None]
-                inputs, longest = self._predictions(windows[starts[: len(rows), None] + at].astype(np.uint64), inside)
-                bits[rows] += mixers.code(inputs, longest, inside)
+                gram = np.where(inside, numbers.take(starts[rows, None] + at, mode="clip"), -1)
+                inputs = log_odds.take(gram, axis=0).transpose(2, 3, 4, 0, 1).copy() * np.float32(LOG_ODDS_UNIT)
+                bits[rows] += mixers.code(inputs, longest.take(gram, axis=1), inside)
         return bits
 
-    def _predictions(self, windows: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log-odds of the bits that did come, and the longest predictor that knows its context.
+    def _predictions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's log-odds of the bits of each gram's last byte, and the longest one that knows its context.
 
-        The first is indexed by predictor, bit, text, half and byte, the second by the last three of these.
+        The first is indexed by gram, predictor, bit and half, the second by half and gram. One more gram, of which
+        nothing is known, fills the steps that reach beyond the end of a text.
         """
-        halves, slots = np.stack([windows >> 4, windows], axis=1), np.uint64(len(self.owners))
-        history, symbol = halves >> 4, halves & 15
-        packed, longest = np.empty((len(self.orders), *halves.shape), np.int32), np.zeros(halves.shape, np.intp)
-        for number, order in enumerate(self.orders):
-            marker = np.array([[1 << 8 * order], [16 << 8 * order]], np.uint64)
-            context = history & (marker - 1) | marker
-            slot = context - context // slots * slots
-            known = (self.owners.take(slot.view(np.int64)) == context) & inside[:, None]
-            cell = np.where(known, slot, slots) << 4 | symbol
-            packed[number] = self.log_odds.view(np.int32).take(cell.view(np.int64))
-            np.putmask(longest, known, number)
-        by_bit = np.moveaxis(packed.view(np.int8).reshape(*packed.shape, 4), -1, 1)
-        return np.ascontiguousarray(by_bit) * np.float32(1 / STEPS_PER_LOG_ODDS), longest
+        log_odds = np.zeros((len(grams) + 1, len(self.orders), 4, 2), np.int8)
+        longest = np.zeros((2, len(grams) + 1), np.int8)
+        for half, window in enumerate((grams >> 4, grams)):
+            for number, order in enumerate(self.orders):
+                marker = 1 << (8 * order + 4 * half)
+                context = ((window >> 4) & (marker - 1)) | marker
+                slot = context % len(self.owners)
+                known = np.flatnonzero(self.owners[slot] == context)
+                log_odds[known, number, :, half] = self.log_odds[slot[known], window[known] & 15]
+                longest[half, known] = number
+        return log_odds, longest
 
 
 class _Mixers:
@@ -131,9 +141,12 @@ class _Mixers:
         self.correction_energy = np.full_like(self.corrections, DAMPING)
 
     def code(self, inputs: np.ndarray, longest: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """The bits that one step costs each of the first ``len(inside)`` texts, which then learn from it."""
-        text = np.arange(len(inside))[:, None, None]
-        gate = (2 * text + np.arange(2)[:, None]) * len(inputs) + longest
+        """The bits that one step costs each of the first ``len(inside)`` texts, which then learn from it.
+
+        The ``inputs`` are indexed by predictor, bit, half, text and byte.
+        """
+        text = np.arange(len(inside))[:, None]
+        gate = (2 * text + np.arange(2)[:, None, None]) * len(inputs) + longest
         mixed = np.einsum("pb...,p...->b...", inputs, self.weights.take(gate, axis=1))
         side = np.sign(mixed)
         cell = np.minimum(np.abs(mixed), MAP_CELLS - 1).astype(np.intp) + text * MAP_CELLS
@@ -147,15 +160,16 @@ class _Mixers:
         gradient = np.bincount(cell.ravel(), (error * side).ravel(), len(self.corrections))
         self.correction_energy += gradient**2
         self.corrections += MAP_RATE * gradient / np.sqrt(self.correction_energy)
-        return (np.log2(surprise.prod(axis=0)).sum(axis=1) * inside).sum(axis=1, dtype=float)
+        return (np.log2(surprise.prod(axis=0)).sum(axis=0) * inside).sum(axis=1, dtype=float)
 
 
-def _byte_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of ``texts``, the number that it forms with the seven before it; and where each text begins."""
-    gap = END * 7
-    data = gap.join([b"", *texts, END * BYTES_PER_STEP])
-    starts = offsets_of([len(text) + len(gap) for text in texts])[:-1]
-    return np.ndarray(len(data) - len(gap), ">u8", data, strides=1), starts
+def _grams(texts: list[bytes], order: int) -> np.ndarray:
+    """For each byte of ``texts`` and each end, the number that it forms with the ``order`` bytes before it."""
+    gap, lengths = END * 7, np.array([len(text) for text in texts])
+    data = gap.join([b"", *texts, b""])
+    windows = np.ndarray(len(data) - len(gap), ">i8", data, strides=1)
+    found = windows[ranges(offsets_of(lengths + len(gap))[:-1], lengths + 1)]
+    return found.astype(np.int64) & (256 ** (order + 1) - 1)
 
 
 def _context_counts(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
@@ -163,15 +177,12 @@ def _context_counts(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in text_portions(batch["text"], 4 << 20):
-                texts = batch["text"][step].to_pylist()
-                windows, starts = _byte_windows(texts)
-                found = windows[ranges(starts, [len(text) + 1 for text in texts])] & ((256 << 8 * orders[-1]) - 1)
-                values, counts = np.unique(found, return_counts=True)
-                yield pa.record_batch({"gram": values.astype(np.int64), "n": counts})
+            for step in text_portions(batch["text"], BYTES_PER_PORTION):
+                values, counts = np.unique(_grams(batch["text"][step].to_pylist(), orders[-1]), return_counts=True)
+                yield pa.record_batch({"gram": values, "n": counts})
 
     def event(order: int, half: int) -> Column:
-        window, marker = F.shiftright("gram", 4 - 4 * half), 1 << 8 * order + 4 * half
+        window, marker = F.shiftright("gram", 4 - 4 * half), 1 << (8 * order + 4 * half)
         context = F.shiftright(window, 4).bitwiseAND(marker - 1).bitwiseOR(marker)
         return F.struct(context.alias("context"), window.bitwiseAND(15).alias("symbol"))
 
@@ -193,7 +204,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     for width in (8, 4, 2, 1):
         branches = np.log(counts.reshape(len(counts), -1, 2, width).sum(axis=3) + PRIOR_COUNT)
         by_bit.append((branches - branches[:, :, ::-1]).reshape(len(counts), -1).repeat(width, axis=1))
-    return np.clip(np.rint(np.stack(by_bit, axis=2) * STEPS_PER_LOG_ODDS), -127, 127)
+    return np.clip(np.rint(np.stack(by_bit, axis=2) / LOG_ODDS_UNIT), -127, 127)
 
 
 def _prime_up_to(limit: int) -> int:

@@ -58,12 +58,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixer, sample):
     """Each of 256 mixers learns from the same first step, and then codes another byte."""
     step = context_mixing.BYTES_PER_STEP
     opening = (sample[0].text.encode() * step)[:step]
-    windows, starts = context_mixing._byte_windows([opening + bytes([byte]) for byte in range(256)])
-    mixers = context_mixing._Mixers(256, len(mixer.orders))
-    for at in (np.arange(step), step + np.arange(step)):
-        inside = np.tile(at <= step, (256, 1))
-        bits = mixers.code(*mixer._predictions(windows[starts[:, None] + at].astype(np.uint64), inside), inside)
-    assert mixers.corrections.any()
+    grams = [context_mixing._grams([opening + bytes([byte])], mixer.orders[-1])[:-1] for byte in range(256)]
+    bits = mixer._coded(np.concatenate(grams), np.full(256, step + 1)) - mixer._coded(grams[0][:-1], np.array([step]))
     assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
