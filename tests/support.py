@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -135,8 +135,10 @@ def measured(spark: SparkSession):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        records.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        # In a long session Spark forgets skipped stages at once. They have no records.
+        with suppress(Py4JJavaError):
+            figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            records.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
 
 
 @contextmanager
