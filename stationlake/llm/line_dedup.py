@@ -52,11 +52,12 @@ class JaccardBounds:
         The overlap cannot exceed the words from there on in either set, which is the length filter at position 0
         and the positional filter further on. And each bit in which the bitmaps differ takes a word of only one set.
         """
-        sizes = F.col("a.size") + F.col("b.size")
+        top, bottom = self.threshold.as_integer_ratio()
+        sizes = (F.col("a.size") + F.col("b.size")).cast("bigint")
         ahead = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
         return (
             (F.col("a.token") == F.col("b.token"))
-            & self.is_enough(F.shiftright(sizes - _differing_bits(), 1), sizes)
+            & (_differing_bits().cast("bigint") * (bottom + top) <= sizes * (bottom - top))
             & self.is_enough(ahead, sizes)
         )
 
@@ -114,8 +115,9 @@ def _distinct_sets(texts: DataFrame, bounds: JaccardBounds, rarity_bits: int) ->
     try:
         described = RarityOrder.of(lines, rarity_bits).described(lines, 1 - bounds.threshold)
         first = F.min(F.struct(corpus_order("line_no").alias("place"), "prefix")).alias("first")
-        firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(first).select("size", *BITMAPS, "first.*")
-        return stored(firsts.withColumn("set_id", F.monotonically_increasing_id()), **_PLAIN)
+        firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(first)
+        set_id = F.monotonically_increasing_id().alias("set_id")
+        return stored(firsts.select(set_id, "size", *BITMAPS, "first.*"), **_PLAIN)
     finally:
         lines.unpersist(blocking=True)
 
