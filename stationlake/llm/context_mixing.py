@@ -31,7 +31,7 @@ PRIOR_COUNT = 0.4
 LOG_ODDS_UNIT = 1 / 12
 BYTES_PER_STEP = 64
 TEXTS_IN_STEP = 128
-BYTES_PER_PORTION = 4 << 20
+BYTES_PER_PORTION = 2 << 20
 MAP_CELLS = 16
 MIXER_RATE, MAP_RATE, DAMPING = 0.03, 0.05, 100.0
 

@@ -15,7 +15,7 @@ from stationlake.llm.documents import IDENTITY, identity, stored, with_results
 from stationlake.llm.expressions import WHITE_SPACE, text_or_empty
 
 PRIOR_COUNT = 0.5
-BYTES_PER_STEP = 8 << 20
+BYTES_PER_STEP = 4 << 20
 MAX_SHARED_WORD_BYTES = 32
 
 
