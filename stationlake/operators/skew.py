@@ -48,7 +48,7 @@ def spread_join(
         return rows.join(lookup, matches, how).drop(*right_key)
     if tests_presence:
         lookup = lookup.distinct()
-    if slices := _slices_of_crowded_keys(rows, key):
+    if slices := slices_of_crowded_keys(rows, key):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _slice_count(slices, key))
         rows = rows.withColumn("slice", dealt.cast("int"))
@@ -74,7 +74,7 @@ def within_broadcast_threshold(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def _slices_of_crowded_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def slices_of_crowded_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The number of slices for each crowded key, by the key's hash.
 
     A slice is no smaller than a task's even share over ``SLICES_PER_TASK``. Only so many keys can exceed that, so all

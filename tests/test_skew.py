@@ -40,7 +40,7 @@ def test_every_crowded_key_is_sliced_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
-        slices = skew._slices_of_crowded_keys(spark.range(45_000).selectExpr("id % 1500 as key"), ["key"])
+        slices = skew.slices_of_crowded_keys(spark.range(45_000).selectExpr("id % 1500 as key"), ["key"])
     assert len(slices) == 1500 and set(slices.values()) == {3}
 
 
