@@ -5,10 +5,13 @@ Sandes, Teodoro and Melo (2020). None of them can lose a match.
 
 1. Words are ordered from rare to frequent (see ``line_sets``). Two similar sets share a word in their short prefixes.
 2. Lines with equal sets are reduced to their first, so that copies cost nothing from here on.
-3. A semi join of the prefixes finds the *suspects*: the few sets that have any partner within all filters.
+3. A semi join of the prefixes finds the *suspects*: the few sets that have any partner within all filters. The holders
+   of a crowded word are suspects without it, since it would need all of them in one task.
 4. Only the suspects' lines are fetched and compared. One earlier match is enough to remove a line, so each suspect
    first tries the earliest holder of each of its prefix words. That settles most of a large group of near copies
-   without listing its pairs. Those still open try their most promising earlier partner, and only then all the others.
+   without listing its pairs. Where a stranger came first, the holders are parted by ``LIKENESSES`` and try again.
+   Those still open try their most promising earlier partner, and only then all the others. These are inner joins,
+   whose crowded partitions adaptive execution splits on either side.
 """
 
 from dataclasses import dataclass
@@ -18,12 +21,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.common import total
+from stationlake.functions.common import every, total
 from stationlake.llm.documents import IDENTITY, corpus_order, stored, unused_name, with_fields, with_results
 from stationlake.llm.expressions import has_word, joined_without, let, lines_of, number_table
 from stationlake.llm.line_sets import BITMAPS, RarityOrder, hashed_lines, spaced
+from stationlake.operators.skew import slices_of_crowded_keys
 
 MAX_FILTER_WORDS = 1 << 18
+LARGE_GROUP = 500
+LIKENESSES = (("position", "size"), *((bits,) for bits in BITMAPS))
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
 
@@ -125,7 +131,8 @@ def _distinct_sets(texts: DataFrame, bounds: JaccardBounds, rarity_bits: int) ->
 def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """The sets that pass all filters with any other, and the prefix ``entries`` at which they do.
 
-    A semi join stops at the first partner and emits no pairs. The new ``set_id`` follows the order of the places.
+    A semi join stops at the first partner and emits no pairs. The entries of a crowded word pass untested.
+    The new ``set_id`` follows the order of the places.
     """
 
     def partnered(entries: DataFrame, others: DataFrame) -> DataFrame:
@@ -133,12 +140,15 @@ def _suspects(sets: DataFrame, bounds: JaccardBounds) -> DataFrame:
         return entries.alias("a").join(others.alias("b"), partner, "semi")
 
     entries = sets.select("set_id", "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
+    is_crowded = F.xxhash64("token").isin(*slices_of_crowded_keys(entries.where(bounds.is_early()), ["token"]))
+    crowded, entries = entries.where(is_crowded), entries.where(~is_crowded)
     early = entries.where(bounds.is_early())
     # No column can be pruned from this exchange, so both of its uses share it and the join before it.
     late = partnered(entries.where(~bounds.is_early()), early).repartition(*entries.columns)
     found = (
         late.union(partnered(early, early))
         .union(partnered(early, late.hint("shuffle_hash")))
+        .union(crowded)
         .repartition("set_id")
         .groupBy("set_id", "size", *BITMAPS)
         .agg(F.collect_list(F.struct("position", "token")).alias("entries"))
@@ -176,10 +186,11 @@ def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame
     def entries_of(sets: DataFrame) -> DataFrame:
         return sets.select("set_id", "size", *BITMAPS, F.inline("entries"))
 
-    def candidates(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        earlier = bounds.may_match() & (F.col("b.set_id") < F.col("a.set_id"))
+    def candidates(probes: DataFrame, partners: DataFrame, *alike: str) -> DataFrame:
+        equal = (F.col(f"a.{name}") == F.col(f"b.{name}") for name in alike)
+        earlier = every([bounds.may_match(), *equal, F.col("b.set_id") < F.col("a.set_id")])
         joined = probes.alias("a").join(partners.alias("b"), earlier)
-        return joined.select("a.set_id", "b.set_id", _differing_bits()).toDF("set_id", "partner_id", "apart").distinct()
+        return joined.select("a.set_id", "b.set_id", _differing_bits()).toDF("set_id", "partner_id", "apart")
 
     def verified(pairs: DataFrame) -> DataFrame:
         lines = suspects.select("set_id", "size", "line")
@@ -190,9 +201,22 @@ def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame
     def closest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("set_id").agg(F.min_by("partner_id", "apart").alias("partner_id"))
 
-    entries = entries_of(suspects)
-    fields = (F.min_by(name, "set_id").alias(name) for name in entries.columns if name != "token")
-    by_earliest = verified(closest(candidates(entries, stored(entries.groupBy("token").agg(*fields)))))
-    pairs = stored(candidates(entries_of(suspects.join(by_earliest, "set_id", "anti")), entries))
+    def by_earliest(entries: DataFrame, *alike: str) -> DataFrame:
+        fields = (F.min_by(name, "set_id").alias(name) for name in entries.columns if name not in ("token", *alike))
+        return verified(closest(candidates(entries, stored(entries.groupBy("token", *alike).agg(*fields)), *alike)))
+
+    def open_entries(matched: DataFrame) -> DataFrame:
+        return entries_of(suspects.join(matched, "set_id", "anti"))
+
+    matched = by_earliest(entries_of(suspects))
+    for alike in LIKENESSES:
+        if open_entries(matched).groupBy("token").count().where(F.col("count") > LARGE_GROUP).isEmpty():
+            break
+        matched = matched.union(by_earliest(open_entries(matched), *alike))
+
+    # An early entry looks for early and late partners, a late one only for early ones.
+    wanted = F.explode(F.when(bounds.is_early(), F.lit([True, False])).otherwise(F.lit([True])))
+    partners = entries_of(suspects).withColumn("early", bounds.is_early())
+    pairs = stored(candidates(open_entries(matched).withColumn("early", wanted), partners, "early").distinct())
     by_closest = verified(closest(pairs))
-    return by_earliest.union(by_closest).union(verified(pairs.join(by_closest, "set_id", "anti")))
+    return matched.union(by_closest).union(verified(pairs.join(by_closest, "set_id", "anti")))

@@ -6,8 +6,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.llm import line_dedup
+from stationlake.llm.documents import stored
 from stationlake.llm.line_dedup import remove_similar_lines
 from stationlake.llm.queries import deduplicated_lines
+from stationlake.operators import skew
 from tests.llm.support import ODD_ROWS, corpus, edited, in_any_order, prose, spaced_words
 
 
@@ -29,8 +32,7 @@ def brute_force(docs, threshold):
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize(("threshold", "bits"), [(0.8, 17), (0.5, 3), (1.0, 6)])
-def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, threshold, bits):
+def edited_corpus(spark):
     chance = random.Random(2)
     stock = [prose(chance, chance.choice([1, 2, 4, 5, 9, 12, 20, 45, 400]), 3000) for _ in range(90)]
 
@@ -38,11 +40,44 @@ def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, thr
         original = chance.choice(stock)
         return edited(chance, original, chance.randrange(3 + len(original) // 15))
 
-    docs = corpus(spark, [(number, "\n".join(line() for _ in range(5))) for number in range(150)] + ODD_ROWS)
+    return corpus(spark, [(number, "\n".join(line() for _ in range(5))) for number in range(150)] + ODD_ROWS)
+
+
+@pytest.mark.parametrize(("threshold", "bits"), [(0.8, 17), (0.5, 3), (1.0, 6)])
+def test_edited_lines_of_all_lengths_match_brute_force(spark, no_broadcasts, threshold, bits):
+    docs = edited_corpus(spark)
     found = remove_similar_lines(docs, threshold, bits).collect()
     assert in_any_order(found) == in_any_order(brute_force(docs, threshold))
 
 
+def test_crowded_words_and_large_groups_lose_no_match(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)
+    monkeypatch.setattr(skew, "SLICES_PER_TASK", 100)
+    monkeypatch.setattr(line_dedup, "LARGE_GROUP", 1)
+    docs = edited_corpus(spark)
+    assert in_any_order(remove_similar_lines(docs, rarity_bits=10).collect()) == in_any_order(brute_force(docs, 0.8))
+
+
+def test_the_pairs_of_a_group_are_not_listed_when_another_holds_its_rare_words_first(spark, monkeypatch):
+    def words(letter, count):
+        return " ".join(f"{letter}{n}" for n in range(count))
+
+    def counted(rows, **options):
+        table = stored(rows, **options)
+        sizes.append(table.count())
+        return table
+
+    # The last line makes the words that tell the two groups apart more frequent than those that they share.
+    lines = [f"{words('r', 10)} {words(letter, 20)} own{letter}{n}" for letter in "ab" for n in range(1500)]
+    lines += [f"{words('a', 20)} {words('b', 20)}"] * 8000
+    sizes = []
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    kept = remove_similar_lines(corpus(spark, list(enumerate(lines)))).where("n_kept_lines > 0")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1500, 3000]
+    assert max(sizes) < 2 * len(lines)
+
+
 def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
     texts = ["a b c d\nu v w", "A b c d e\n\nu v w x", "a b c d e f", "d d c b a\r\nnew"]
     rows = remove_similar_lines(corpus(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
