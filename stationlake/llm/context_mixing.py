@@ -1,8 +1,8 @@
 """A language model of bits by online logistic context mixing (Mahoney, 2005).
 
 *Predictors.* Spark counts, over all training texts, which half byte follows each context of the last few bytes. A
-context's counts predict the four bits of the next half byte. Contexts are hashed into one table, where the most
-frequent one keeps a contested slot.
+context's counts predict the four bits of the next half byte. Every task gets a hash table of the most frequent
+contexts, and each portion of texts gets the others that it needs by a join.
 
 *Mixer.* The log-odds of the predictors are added with weights, one set of which is picked by a gate: the longest
 context that the table knows, and the half of the byte. An adaptive map then corrects the sum according to its size.
@@ -17,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import offsets_of, portions, ranges, text_portions
-from stationlake.llm.documents import stored, with_fields
+from stationlake.llm.batches import list_array, offsets_of, portions, ranges, text_portions
+from stationlake.llm.documents import IDENTITY, identity, stored, with_results
 from stationlake.llm.expressions import text_or_empty
 
 # UTF-8 never holds this byte. It ends each text, and is the context of a text's first bytes.
@@ -31,60 +33,81 @@ PRIOR_COUNT = 0.4
 LOG_ODDS_UNIT = 1 / 12
 BYTES_PER_STEP = 64
 TEXTS_IN_STEP = 128
+CONTEXTS_IN_STEP = 1 << 13
 BYTES_PER_PORTION = 2 << 20
 MAP_CELLS = 16
 MIXER_RATE, MAP_RATE, DAMPING = 0.03, 0.05, 100.0
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The table of contexts: the ``owners`` of its slots, and the ``log_odds`` of the bits of each half byte."""
+    """All contexts of the training texts: some in the hash ``tables``, and the counts of any ``others`` in Spark."""
 
     orders: tuple[int, ...]
-    owners: np.ndarray
-    log_odds: np.ndarray
+    tables: tuple["_ContextTable", ...]
+    others: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), max_slots: int = 1 << 19) -> "ContextMixer":
         """Count every byte of every row. There is a predictor for each of ``orders``, a number of preceding bytes.
 
-        The table grows with the number of contexts up to ``max_slots``, at 72 bytes each, and every task gets it.
+        Every task gets up to ``max_slots`` of the most frequent contexts, at about 80 bytes each. The others stay a
+        table, however many they are, so ``max_slots`` changes no score.
         """
         orders = tuple(sorted(set(orders)))
         if not orders or orders[0] < 0 or orders[-1] > MAX_ORDER:
             raise ValueError(f"The orders must be from 0 to {MAX_ORDER}.")
         contexts = stored(_context_counts(docs, orders))
-        slots = _prime_up_to(min(max_slots, 4 * contexts.count()))
-        best = F.max(F.struct("n", "context", "counts")).alias("best")
-        holders = contexts.groupBy(F.col("context") % slots).agg(best)
-        owners, log_odds = np.zeros(slots, np.int64), np.zeros((slots, 16, 4), np.int8)
-        for batch in holders.select("best.context", "best.counts").toArrow().to_batches():
-            context = batch["context"].to_numpy()
-            owners[context % slots] = context
-            log_odds[context % slots] = _log_odds(batch["counts"].flatten().to_numpy().reshape(-1, 16))
-        return cls(orders, owners, log_odds)
+        is_shared = _among_most_frequent(contexts, max_slots)
+        shared, others = contexts.where(is_shared).drop("n"), contexts.where(~is_shared).drop("n")
+        return cls(orders, (_ContextTable(shared.toArrow()),), others)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
 
         The end counts as a byte, so a null or empty text has the score of an end that comes at once.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.orders, self.owners, self.log_odds))
+        added = ("score", "bits_per_byte")
+        return with_results(docs, self.score_table(docs), lambda found: {name: found[name] for name in added})
 
-        @F.arrow_udf("score double, bits_per_byte double")
-        def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = ContextMixer(*shared.value)
-            for batch in batches:
-                for step in text_portions(batch, 32 << 20):
-                    texts = batch[step].to_pylist()
-                    bits = model.total_bits(texts)
-                    per_byte = bits / [len(text) + 1 for text in texts]
-                    yield pa.StructArray.from_arrays([-bits * math.log10(2), per_byte], ["score", "bits_per_byte"])
+    def score_table(self, docs: DataFrame) -> DataFrame:
+        """The columns that :meth:`score` adds, with one row for each ``IDENTITY``.
+
+        The texts are stored in portions and shuffled once, to meet the contexts that the hash tables lack. A portion
+        asks for each of those once, so that none crowds a task of the join.
+        """
+        shared = docs.sparkSession.sparkContext.broadcast((self.orders, self.tables))
 
-        return with_fields(docs, scored(text_or_empty().cast("binary")))
+        def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = ContextMixer(*shared.value)
+            parts = (batch[step] for batch in batches for step in text_portions(batch["text"], BYTES_PER_PORTION, 1))
+            for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
+                missing = model._missing(rows["text"].to_pylist())
+                in_first_row = list_array(missing, np.minimum(np.arange(len(rows) + 1), 1) * len(missing))
+                rows = rows.append_column("portion", pa.array(np.full(len(rows), number)))
+                yield rows.append_column("missing", in_first_row)
+
+        def scored(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+            texts = rows["text"].to_pylist()
+            bits = ContextMixer(*shared.value)._completed(fetched).total_bits(texts)
+            scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / [len(text) + 1 for text in texts]}
+            return pa.table({name: rows[name] for name in IDENTITY} | scores)
+
+        texts = docs.select(*identity(), text_or_empty().cast("binary").alias("text"))
+        keys = texts.drop("text").schema.toDDL()
+        portioned = stored(texts.mapInArrow(in_portions, f"{keys}, text binary, portion bigint, missing array<bigint>"))
+        asked = portioned.select(F.col("portion").alias("asker"), F.explode("missing").alias("context"))
+        answers = asked.join(self.others.hint("shuffle_hash"), "context").groupBy("asker")
+        together = portioned.drop("missing").groupBy("portion").cogroup(answers)
+        results = together.applyInArrow(scored, f"{keys}, score double, bits_per_byte double")
+        return stored(results.dropDuplicates(list(IDENTITY)))
 
     def total_bits(self, texts: list[bytes]) -> np.ndarray:
         """The bits needed for each text. Texts of similar length advance in step, each with a mixer of its own."""
+        if self.others is not None and texts:
+            asked = self.others.sparkSession.createDataFrame(pa.table({"context": self._missing(texts)}))
+            return self._completed(self.others.join(asked, "context", "semi").toArrow()).total_bits(texts)
         lengths, bits = np.array([len(text) + 1 for text in texts]), np.zeros(len(texts))
         longest_first = np.argsort(-lengths)
         for portion in portions(lengths[longest_first], BYTES_PER_PORTION):
@@ -92,6 +115,21 @@ class ContextMixer:
             bits[rows] = self._coded(_grams([texts[row] for row in rows], self.orders[-1]), lengths[rows])
         return bits
 
+    def _missing(self, texts: list[bytes]) -> np.ndarray:
+        """The distinct contexts of ``texts`` that are in none of the hash tables."""
+        grams, missing = pc.unique(pa.array(_grams(texts, self.orders[-1]))).to_numpy(), []
+        for half, window in enumerate((grams >> 4, grams)):
+            for order in self.orders:
+                contexts = _contexts(window, order, half)
+                for table in self.tables:
+                    contexts = contexts[table.slots_of(contexts) < 0]
+                missing.append(np.unique(contexts))
+        return np.concatenate(missing)
+
+    def _completed(self, fetched: pa.Table) -> "ContextMixer":
+        """The model that needs no Spark for the texts whose missing contexts were ``fetched``."""
+        return ContextMixer(self.orders, (*self.tables, _ContextTable(fetched)))
+
     def _coded(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits of texts of falling ``lengths``. The predictors are asked once about each distinct gram."""
         encoded, starts, bits = pa.array(grams).dictionary_encode(), offsets_of(lengths), np.zeros(len(lengths))
@@ -117,15 +155,53 @@ class ContextMixer:
         longest = np.zeros((2, len(grams) + 1), np.int8)
         for half, window in enumerate((grams >> 4, grams)):
             for number, order in enumerate(self.orders):
-                marker = 1 << (8 * order + 4 * half)
-                context = ((window >> 4) & (marker - 1)) | marker
-                slot = context % len(self.owners)
-                known = np.flatnonzero(self.owners[slot] == context)
-                log_odds[known, number, :, half] = self.log_odds[slot[known], window[known] & 15]
-                longest[half, known] = number
+                contexts, unknown = _contexts(window, order, half), np.arange(len(grams))
+                for table in self.tables:
+                    slots = table.slots_of(contexts[unknown])
+                    found = slots >= 0
+                    known, unknown = unknown[found], unknown[~found]
+                    log_odds[known, number, :, half] = table.log_odds[slots[found], window[known] & 15]
+                    longest[half, known] = number
         return log_odds, longest
 
 
+class _ContextTable:
+    """A slot for each counted context: its ``owners`` entry, and the ``log_odds`` of the bits of each half byte.
+
+    The ``index`` finds a slot by multiplicative hashing and linear probing, so a collision loses nothing.
+    """
+
+    def __init__(self, counted: pa.Table) -> None:
+        # No context is 0. It owns the slot -1, to which the free places of the index point.
+        self.owners = np.append(counted["context"].to_numpy(), 0)
+        self.log_odds = np.zeros((len(counted), 16, 4), np.int8)
+        for first in range(0, len(counted), CONTEXTS_IN_STEP):
+            step = slice(first, first + CONTEXTS_IN_STEP)
+            self.log_odds[step] = _log_odds(pc.list_flatten(counted["counts"][step]).to_numpy().reshape(-1, 16))
+        self.hash_bits = len(counted).bit_length() + 1
+        self.index = np.full(1 << self.hash_bits, -1, np.int32)
+        slots, places = np.arange(len(counted)), self._hashed(self.owners[:-1])
+        while len(slots):
+            free = self.index[places] < 0
+            self.index[places[free]] = slots[free]
+            waiting = self.index[places] != slots
+            slots, places = slots[waiting], (places[waiting] + 1) % len(self.index)
+
+    def slots_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The slot of each of ``contexts``, or -1 if it has none."""
+        places = self._hashed(contexts)
+        slots = self.index.take(places)
+        waiting = np.flatnonzero((slots >= 0) & (self.owners.take(slots) != contexts))
+        while len(waiting):
+            places[waiting] += 1
+            slots[waiting] = met = self.index.take(places[waiting], mode="wrap")
+            waiting = waiting[(met >= 0) & (self.owners.take(met) != contexts[waiting])]
+        return slots
+
+    def _hashed(self, contexts: np.ndarray) -> np.ndarray:
+        return (contexts.view(np.uint64) * HASH_FACTOR >> (64 - self.hash_bits)).view(np.int64)
+
+
 class _Mixers:
     """The gated weights and the adaptive maps of several texts, learnt by AdaGrad (Duchi, Hazan and Singer, 2011).
 
@@ -172,6 +248,12 @@ def _grams(texts: list[bytes], order: int) -> np.ndarray:
     return found.astype(np.int64) & (256 ** (order + 1) - 1)
 
 
+def _contexts(windows: np.ndarray, order: int, half: int) -> np.ndarray:
+    """The context of the last half byte of each of ``windows``: its bits behind a leading 1."""
+    marker = 1 << (8 * order + 4 * half)
+    return ((windows >> 4) & (marker - 1)) | marker
+
+
 def _context_counts(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
     """Each ``context``, its bits behind a leading 1, with the 16 ``counts`` of what follows and their sum ``n``."""
 
@@ -207,5 +289,11 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.stack(by_bit, axis=2) / LOG_ODDS_UNIT), -127, 127)
 
 
-def _prime_up_to(limit: int) -> int:
-    return next(n for n in range(max(limit, 2), 1, -1) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+def _among_most_frequent(contexts: DataFrame, limit: int) -> Column:
+    """A condition that at most ``limit`` of ``contexts`` meet, from a histogram of eight levels for each doubling."""
+    level, taken = F.floor(8 * F.log2("n")), 0
+    for reached, count in sorted(contexts.groupBy(level).count().collect(), reverse=True):
+        taken += count
+        if taken > limit:
+            return level > reached
+    return F.lit(True)

@@ -13,6 +13,7 @@ from stationlake.llm.bpe import Vocabulary, encode_for_training
 from stationlake.llm.chat import ChatTemplate, prefix_examples
 from stationlake.llm.context_mixing import ContextMixer
 from stationlake.llm.decontamination import with_contamination
+from stationlake.llm.documents import IDENTITY, identity
 from stationlake.llm.expressions import text_or_empty
 from stationlake.llm.language_id import LanguageModel
 from stationlake.llm.license_templates import FAMILY_PHRASES
@@ -123,7 +124,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(1, of=5))
     training = docs.where("not held_out")
     unigrams = UnigramModel.fit(training)
-    scored = unigrams.score(ContextMixer.fit(training).score(docs))
+    # Chaining the two models would carry the texts through the joins of their results.
+    mixed = ContextMixer.fit(training).score_table(docs).withColumn("key", F.struct(*IDENTITY)).drop(*IDENTITY)
+    scored = unigrams.score(docs.withColumn("key", F.struct(*identity()))).join(mixed, "key", "left")
     train_tokens = F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"

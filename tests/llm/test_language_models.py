@@ -54,6 +54,36 @@ def test_unigram_scores_of_odd_rows_are_the_same_through_the_join(spark, no_broa
     assert_unigram_scores(model.score(corpus(spark, rows), max_shared_words=50), rows[:n_training], rows)
 
 
+@pytest.mark.parametrize("max_slots", [0, 50])
+def test_mixed_scores_are_the_same_through_the_join(spark, no_broadcasts, monkeypatch, max_slots):
+    chance = random.Random(9)
+    rows = [*ODD_ROWS, *((number, prose(chance, 60)) for number in range(60))]
+    training, docs = corpus(spark, rows[:40]), corpus(spark, rows)
+    texts = [(text or "").encode() for _, text in rows]
+    bits = ContextMixer.fit(training).total_bits(texts)
+    monkeypatch.setattr(context_mixing, "BYTES_PER_PORTION", 1000)
+    small = ContextMixer.fit(training, max_slots=max_slots)
+    found = small.score(docs).collect()
+    expected = dict(zip(rows, -bits * math.log10(2)))
+    assert in_any_order(row[:2] for row in found) == in_any_order(rows)
+    assert [row.score for row in found] == pytest.approx([expected[row[:2]] for row in found], rel=1e-6)
+    assert small.total_bits(texts) == pytest.approx(bits, rel=1e-6)
+    assert sum(len(table.log_odds) for table in small.tables) <= max_slots
+
+
+def test_no_context_of_a_training_text_is_lost(mixer, sample):
+    grams = np.unique(context_mixing._grams([row.text.encode() for row in sample[100:]], mixer.orders[-1]))
+    _, longest = mixer._predictions(grams)
+    assert (longest[:, :-1] == len(mixer.orders) - 1).all()
+
+
+def test_the_report_scores_each_odd_row_once(spark, tmp_path):
+    corpus(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert all(row.score < 0 and row.base_score < 0 for row in found)
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixer, sample):
     """Each of 256 mixers learns from the same first step, and then codes another byte."""
     step = context_mixing.BYTES_PER_STEP
