@@ -82,14 +82,15 @@ def remove_frequent_lines(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 5,
-    max_share: float = 0.01,
+    max_share: float | None = None,
     min_words_left: int = 20,
     min_share_left: float = 0.25,
 ) -> DataFrame:
     """Remove from ``text`` the boilerplate of its ``host``, and add ``n_removed_lines`` and ``depleted``.
 
     Lines are compared in lower case, with single spaces and with all numbers alike. A line is boilerplate if it is
-    above both limits: in more than ``max_documents`` documents of the host, and in more than ``max_share`` of them.
+    in more than ``max_documents`` documents of the host, however large the host is. If ``max_share`` is given, the
+    line must also be in more than that share of them.
     Copies of one text count once, since all of them would be emptied otherwise and deduplication could keep none.
     A document is ``depleted`` if it lost lines, and what is left is under ``min_words_left`` words or under
     ``min_share_left`` of its words.
@@ -137,10 +138,12 @@ def _hashed_lines(docs: DataFrame, host: str, content: tuple[str, ...]) -> DataF
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """The lines above both limits. A distinct count shuffles by document first, so no host or line is crowded."""
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float | None) -> DataFrame:
+    """The lines above the limits. A distinct count shuffles by document first, so no host or line is crowded."""
     texts = F.count_distinct("content_hash")
     repeated = lines.groupBy("host", "line_hash").agg(texts.alias("texts")).where(F.col("texts") > max_documents)
+    if max_share is None:
+        return repeated.select("host", "line_hash")
     hosts = stored(lines.groupBy("host").agg(texts.alias("host_texts")))
     judged = spread_join(repeated, hosts, ["host"])
     return judged.where(F.col("texts") > max_share * F.col("host_texts")).select("host", "line_hash")

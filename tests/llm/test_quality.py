@@ -67,3 +67,13 @@ def test_lines_are_counted_by_host_and_by_distinct_text(spark, no_broadcasts):
     )
     within_share = remove_frequent_lines(docs, max_documents=2, max_share=0.75).where("n_removed_lines > 0")
     assert {row.doc_id for row in within_share.collect()} == {8}
+
+
+def test_the_count_limit_holds_on_a_large_host(spark):
+    """Six of 1,000 texts are over the limit and five are not, though both are under one percent of the host."""
+    shared = [own_words("over", 20)] * 6 + [own_words("within", 20)] * 5 + [""] * 989
+    names = ["".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(1000)]
+    rows = [(number, f"{name}\n{line}", "big") for number, (name, line) in enumerate(zip(names, shared))]
+    found = remove_frequent_lines(corpus(spark, rows, ", source string")).where("n_removed_lines > 0")
+    expected = [(number, names[number], True) for number in range(6)]
+    assert in_any_order(found.select("doc_id", "text", "depleted").collect()) == in_any_order(expected)
