@@ -4,10 +4,13 @@ Real weather is shared with the neighbours; a jump against their median is not.
 moves the months before them to the station's latest level. That also improves the station as a yardstick, so
 it and the stations around it are examined again, until a pass finds nothing. A station's jumps stay three years
 apart, so a short stretch of bad values is not whittled at pass after pass, and the passes must end.
+
+Stations that lie together have most neighbours in common, so they are examined in tiles of bounded population, and a
+pass sends a series once to each tile that needs it.
 """
 
 import logging
-from collections.abc import Iterator
+import math
 from itertools import count
 
 import numpy as np
@@ -15,15 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.common import rounded
+from stationlake.functions.common import rounded, total
 from stationlake.functions.periods import month_of, year_of
 from stationlake.models.breakpoints import MIN_SEGMENT_MONTHS, binary_segmentation
-from stationlake.operators.merging import merge_readings
 from stationlake.operators.monthly import temperature_series
 from stationlake.operators.neighbours import station_neighbours
-from stationlake.operators.skew import spread_join
+from stationlake.operators.skew import maybe_among
 from stationlake.operators.stations import located_stations
-from stationlake.workspace import checkpoint, on_all_cores, scratch_table
+from stationlake.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,8 @@ MIN_STANDARD_ERRORS = 6
 SMOOTHING_MONTHS = 13
 LEVELLED_WITHIN = 0.01
 WILD_DEPARTURE = 3.0
+STATIONS_PER_TILE = 2048
+CURVE_BITS = 16
 
 # The standard deviation of normal noise over its median absolute value.
 SD_PER_MEDIAN_DEVIATION = 1.4826
@@ -46,22 +50,30 @@ def homogenize_temperatures(
     or more. One without a position or with fewer than three neighbours cannot be judged and stays as it is.
     """
     original = scratch_table(temperature_series(readings, "tavg", "anomaly"))
-    original = original.withColumn("adjustment", F.array_repeat(F.lit(0.0), F.size("number")))
     reporting = checkpoint(located_stations(catalog).join(original, "station_id", "semi"))
-    pairs = scratch_table(station_neighbours(reporting, k, within_km).select("station_id", "neighbour_id"))
-
-    series, adjusted, examined = original, original.limit(0), pairs
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(math.ceil(reporting.count() / STATIONS_PER_TILE), cores)
+    network = scratch_table(_network(reporting, k, within_km, n_tiles))
+    unadjusted = F.array_repeat(F.lit(0.0), F.size("number"))
+    initial = scratch_table(original.drop("tavg").join(network.select("station_id", "needed_in"), "station_id"))
+    initial = initial.withColumns({"adjustment": unadjusted, "version": F.lit(0)})
+
+    revisions, examined = initial.limit(0), network
     for pass_number in count(1):
-        revised = scratch_table(_revised_series(series, examined, min_shift))
+        needed = _series_for(examined, initial, revisions)
+        revised = scratch_table(_revised_series(examined, needed, n_tiles, min_shift))
         if revised.isEmpty():
             log.info("The network agrees after %d passes.", pass_number)
             break
-        adjusted = scratch_table(merge_readings(adjusted, revised, ["station_id"]))
-        series = merge_readings(original, adjusted, ["station_id"])
-        moved = revised.select("station_id")
-        affected = spread_join(pairs, moved.toDF("neighbour_id"), ["neighbour_id"], "semi").select("station_id")
-        examined = scratch_table(pairs.join(affected.union(moved), "station_id", "semi"))
-
+        revisions = revisions.unionByName(revised)
+        # A station that slips through the filters is only found once more to have no jump.
+        affected = maybe_among(_members(network), revised.select(F.col("station_id").alias("member")), ["member"])
+        examined = scratch_table(maybe_among(network, affected, ["station_id"]))
+
+    adjusted = revisions.groupBy("station_id").agg(F.max_by("adjustment", "version").alias("adjustment"))
+    # Adjustments compress so well that Spark would take them for small enough to broadcast.
+    series = original.join(adjusted.hint("merge"), "station_id", "left")
+    series = series.withColumn("adjustment", F.coalesce("adjustment", unadjusted))
     number = F.col("number")
     return series.select("station_id", F.inline(F.arrays_zip("number", "tavg", "adjustment"))).select(
         "station_id",
@@ -73,36 +85,68 @@ def homogenize_temperatures(
     )
 
 
-def _revised_series(series: DataFrame, pairs: DataFrame, min_shift: float) -> DataFrame:
-    """The new series of those stations in ``pairs`` that have a jump against their neighbours."""
-    columns = series.columns
-
-    def revise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            revised = []
-            for station in batch.itertuples(index=False):
-                if (step := _correction(station, min_shift)).any():
-                    anomaly = _centred_by_month(station.number, station.anomaly + step)
-                    revised.append(station._replace(anomaly=anomaly, adjustment=station.adjustment + step))
-            if revised:
-                yield pd.DataFrame(revised)[columns]
-
-    theirs = series.select(F.col("station_id").alias("neighbour_id"), F.struct("number", "anomaly").alias("theirs"))
-    around = (
-        on_all_cores(spread_join(pairs, theirs, ["neighbour_id"]), "station_id")
-        .groupBy("station_id")
-        .agg(F.collect_list("theirs").alias("around"))
+def _network(stations: DataFrame, k: int, within_km: float, n_tiles: int) -> DataFrame:
+    """Each station with its ``neighbours``, its own ``tile``, and the tiles that its series is ``needed_in``."""
+    neighbours = F.sort_array(F.collect_list("neighbour_id")).alias("neighbours")
+    around = station_neighbours(stations, k, within_km).groupBy("station_id").agg(neighbours)
+    network = scratch_table(around.join(_tiles(stations, n_tiles), "station_id"))
+    needs = _members(network).groupBy(F.col("member").alias("station_id")).agg(F.collect_set("tile").alias("needed_in"))
+    return network.join(needs, "station_id")
+
+
+def _tiles(stations: DataFrame, n_tiles: int) -> DataFrame:
+    """Each station's ``tile``: one of ``n_tiles`` equally populous stretches of a Z-order curve over the map."""
+    shares = (F.col("latitude") + 90) / 180, (F.col("longitude") + 180) / 360
+    steps = stations.select("station_id", *(F.floor(share * (2**CURVE_BITS - 1)) for share in shares))
+    along_curve = total(
+        F.shiftleft(F.col(axis).bitwiseAND(1 << bit), bit + offset)
+        for offset, axis in enumerate(("north", "east"))
+        for bit in range(CURVE_BITS)
     )
-    return around.join(series, "station_id").mapInPandas(revise, series.schema)
+    ranges = steps.toDF("station_id", "north", "east").repartitionByRange(n_tiles, along_curve, "station_id")
+    return scratch_table(ranges.select("station_id", F.spark_partition_id().alias("tile")))
+
+
+def _members(network: DataFrame) -> DataFrame:
+    """A row for each ``member`` of a station's comparison: the station itself and each of its neighbours."""
+    members = F.array_append("neighbours", F.col("station_id"))
+    return network.select("station_id", "tile", F.explode(members).alias("member"))
+
+
+def _series_for(examined: DataFrame, initial: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each ``tile``, the newest version of every series that its ``examined`` stations need, and a few others."""
+    newest = revisions.groupBy("station_id").agg(F.max("version").alias("version"))
+    members = _members(examined).select("tile", F.col("member").alias("station_id")).distinct()
+    wanted = members.join(newest, "station_id", "left").fillna(0, "version")
+    offered = initial.unionByName(revisions).withColumn("tile", F.explode("needed_in")).drop("needed_in")
+    return maybe_among(offered, wanted, ["tile", "station_id", "version"])
+
+
+def _revised_series(examined: DataFrame, series: DataFrame, n_tiles: int, min_shift: float) -> DataFrame:
+    """The next version of the series of those ``examined`` stations that have a jump against their neighbours."""
+
+    def revise(stations: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        newest = {one.station_id: one for one in offered.sort_values("version").itertuples(index=False)}
+        revised = []
+        for station in stations.itertuples(index=False):
+            own, around = newest[station.station_id], [newest[name] for name in station.neighbours]
+            if (step := _correction(own, around, min_shift)).any():
+                values = own.number, _centred_by_month(own.number, own.anomaly + step), own.adjustment + step
+                revised.append((own.station_id, own.version + 1, station.needed_in, *values))
+        return pd.DataFrame(revised)
+
+    arrays = "needed_in array<int>, number array<int>, anomaly array<double>, adjustment array<double>"
+    left, right = (side.repartition(n_tiles, "tile").groupBy("tile") for side in (examined, series))
+    return left.cogroup(right).applyInPandas(revise, f"station_id string, version int, {arrays}")
 
 
-def _correction(station: tuple, min_shift: float) -> np.ndarray:
+def _correction(station: tuple, around: list[tuple], min_shift: float) -> np.ndarray:
     """What to add to each month of a station's series to undo its jumps against the series ``around`` it."""
     number = station.number
-    theirs = np.full((len(station.around), len(number)), np.nan)
-    for row, neighbour in zip(theirs, station.around):
-        _, here, there = np.intersect1d(number, neighbour["number"], assume_unique=True, return_indices=True)
-        row[here] = neighbour["anomaly"][there]
+    theirs = np.full((len(around), len(number)), np.nan)
+    for row, neighbour in zip(theirs, around):
+        _, here, there = np.intersect1d(number, neighbour.number, assume_unique=True, return_indices=True)
+        row[here] = neighbour.anomaly[there]
     judged = np.flatnonzero(np.isfinite(theirs).sum(axis=0) >= MIN_NEIGHBOURS)
     correction = np.zeros(len(number))
     if len(judged) < 2 * MIN_SEGMENT_MONTHS:

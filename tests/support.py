@@ -125,7 +125,10 @@ def settings(spark: SparkSession, values: dict[str, object]):
 
 @contextmanager
 def measured(spark: SparkSession):
-    """Yield a counter that, after the ``with`` block, holds the records that its jobs ``read`` and ``shuffled``."""
+    """Yield a counter that, after the ``with`` block, holds the records that its jobs ``read`` and ``shuffled``.
+
+    It also holds their ``shuffled_bytes``.
+    """
     context, group, records = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -139,6 +142,7 @@ def measured(spark: SparkSession):
         with suppress(Py4JJavaError):
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
             records.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+            records.update(shuffled_bytes=figures.shuffleWriteBytes())
 
 
 @contextmanager

@@ -16,7 +16,18 @@ from stationlake.operators.stations import located_stations
 from stationlake.queries import modelling
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, catalog, frame, reading, record, rows_of, run_plain_sql, run_sql
+from tests.support import (
+    assert_same_rows,
+    catalog,
+    frame,
+    measured,
+    reading,
+    record,
+    rows_of,
+    run_plain_sql,
+    run_sql,
+    settings,
+)
 
 KEY = ["station_id", "year", "month"]
 
@@ -212,3 +223,21 @@ def test_maps_have_no_gaps_on_odd_rows(spark, odd_dir):
     assert {*zip(maps.cell_lat, maps.cell_lon)} == cells
     assert (maps.groupby(["year", "month"]).size() == len(cells)).all()
     assert np.isfinite(maps.to_numpy()).all() and (maps[["prcp", "tavg_sd", "prcp_sd"]] >= 0).all(axis=None)
+
+
+def dense_network(spark, n_stations: int, n_months: int):
+    """Random temperatures of stations that stand on a grid of one degree, twenty to a row, and their catalogue."""
+    readings = spark.range(n_stations * n_months).selectExpr(
+        f"string(id div {n_months}) as station_id",
+        f"int(1980 + id % {n_months} div 12) as year",
+        "int(id % 12 + 1) as month",
+        "cast(pmod(hash(id), 100000) / 1e5 as decimal(18,4)) as tavg",
+        "cast(null as decimal(18,4)) as prcp",
+    )
+    return readings, catalog(spark, [record(str(n), n // 20 + 0.3, n % 20 + 0.4) for n in range(n_stations)])
+
+
+def test_homogenizing_does_not_shuffle_a_series_for_each_of_its_neighbours(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as records:
+        assert homogenize_temperatures(*dense_network(spark, 800, 480)).where("adjustment = 0").count() == 800 * 480
+    assert records["shuffled_bytes"] < 16 * 8 * 800 * 480

@@ -77,3 +77,13 @@ def test_banded_percentiles_equal_the_builtin_ones(spark):
     builtin = (F.percentile("value", percent / 100).alias(f"p{percent}") for percent in percents)
     expected = rows.groupBy("key").agg(F.count("*").alias("n_values"), *builtin)
     assert_same_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
+
+
+@pytest.mark.parametrize(("n_words", "most"), [(skew.FILTER_WORDS, 110), (1, 10_000)])
+def test_a_key_filter_of_any_size_loses_no_match(spark, monkeypatch, n_words, most):
+    monkeypatch.setattr(skew, "FILTER_WORDS", n_words)
+    rows = spark.range(10_000).selectExpr("int(nullif(id, 0)) as key")
+    others = spark.range(0, 10_000, 100).selectExpr("nullif(id, 0) as key")
+    kept = [row.key for row in skew.maybe_among(rows, others.union(others), ["key"]).collect()]
+    assert {None, *range(100, 10_000, 100)} <= set(kept)
+    assert len(set(kept)) == len(kept) <= most
