@@ -170,3 +170,20 @@ def test_declaring_changes_rewrites_no_history(spark, tmp_path):
         assert rows_of(facts.read(), "year", "tavg") == expected
     assert facts.folder.current().parts[0] == history
     assert set(child_names(spark, history)) == {"_SUCCESS", "decade=-1", "decade=1990", "decade=2020"}
+
+
+def test_clean_folders_hold_what_spark_would_write_and_no_other_files(spark, tmp_path):
+    ids = ["plain", "", None, 'a"b,c', "a/b", "50%", " x ", "..", "é😀", "[*]{?}^#:='\\", "a\nb"]
+    values = (12.3, -0.0, float("nan"), float("inf"), 1e14, None, 5)
+    readings = frame(spark, CLEAN_READINGS, [(2020, month, *values, name) for name in ids for month in range(5)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        clean_zone.write_clean_readings(readings, f"{tmp_path}/ours", share=F.lit(0))
+    writer = readings.withColumn("station", F.col("station_id")).write.options(**clean_zone.READINGS_CSV)
+    writer.partitionBy("station").csv(f"{tmp_path}/sparks")
+
+    def lines_in(folder: str) -> list[tuple]:
+        files = [(file.parent.name, file.read_bytes().splitlines(True)) for file in tmp_path.glob(f"{folder}/*/*.csv")]
+        return sorted((name, lines[0], line) for name, lines in files for line in lines[1:])
+
+    assert lines_in("ours") == lines_in("sparks") != []
+    assert {file.suffix for file in tmp_path.glob("ours/*/*")} == {".csv"}
