@@ -187,3 +187,10 @@ def test_clean_folders_hold_what_spark_would_write_and_no_other_files(spark, tmp
 
     assert lines_in("ours") == lines_in("sparks") != []
     assert {file.suffix for file in tmp_path.glob("ours/*/*")} == {".csv"}
+
+
+def test_many_small_clean_files_share_a_task(spark, tmp_path):
+    write_files(tmp_path, {f"{number}/part.csv": b"header\n2020,1,,,,,,,,A\n" for number in range(2000)})
+    readings = clean_zone.scan_clean_readings(spark, str(tmp_path))
+    assert readings.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 2
+    assert readings.count() == 2000
