@@ -194,3 +194,15 @@ def test_many_small_clean_files_share_a_task(spark, tmp_path):
     readings = clean_zone.scan_clean_readings(spark, str(tmp_path))
     assert readings.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 2
     assert readings.count() == 2000
+
+
+def readings_of_stations(spark, n_stations: int):
+    numbers = (F.lit(1).alias(name) for name in READING_COLUMNS[:-1])
+    return spark.range(n_stations).select(*numbers, F.col("id").cast("string").alias("station_id"))
+
+
+def test_the_warehouse_is_loaded_from_one_file_per_small_station(spark, tmp_path):
+    clean_zone.write_clean_readings(readings_of_stations(spark, 100), f"{tmp_path}/clean")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.refresh_table(READINGS_TABLE, clean_zone.scan_clean_readings(spark, f"{tmp_path}/clean"))
+    assert len(list(tmp_path.glob("clean/*/*"))) == warehouse.table(READINGS_TABLE).read().count() == 100
