@@ -73,3 +73,11 @@ def test_the_number_of_cleaning_jobs_does_not_grow_with_the_files(spark, tmp_pat
         return len(context.statusTracker().getJobIdsForGroup(str(folder)))
 
     assert 0 < jobs_for(2) == jobs_for(80)
+
+
+def test_cleaning_a_raw_folder_creates_one_file_for_each_small_station(spark, tmp_path):
+    write_files(tmp_path, {f"raw/{number}.csv.gz": gzip.compress(b"2020,1,,,,,,,\n" * 3) for number in range(40)})
+    zone = CleanZone(spark, f"{tmp_path}/clean")
+    clean_delivery(list_folder(spark, f"{tmp_path}/raw"), zone)
+    assert len(list(tmp_path.glob("clean/**/station=*/*"))) == 40
+    assert zone.readings().count() == 120
