@@ -206,3 +206,14 @@ def test_the_warehouse_is_loaded_from_one_file_per_small_station(spark, tmp_path
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     warehouse.refresh_table(READINGS_TABLE, clean_zone.scan_clean_readings(spark, f"{tmp_path}/clean"))
     assert len(list(tmp_path.glob("clean/*/*"))) == warehouse.table(READINGS_TABLE).read().count() == 100
+
+
+def test_an_export_appears_whole_or_not_at_all_and_replaces_nothing(spark, tmp_path):
+    readings, folder = readings_of_stations(spark, 20), tmp_path / "export"
+    with pytest.raises(SPARK_FAILURES):
+        clean_zone.write_clean_readings(readings.withColumn("year", F.expr("1 div int(station_id)")), str(folder))
+    assert not folder.exists()
+    clean_zone.write_clean_readings(readings, str(folder))
+    with pytest.raises(SPARK_FAILURES, match="already exists"):
+        clean_zone.write_clean_readings(readings.limit(1), str(folder))
+    assert len(list(folder.glob("*/*"))) == 20 and (folder / "_SUCCESS").exists()
