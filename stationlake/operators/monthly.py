@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.common import every
 from stationlake.functions.periods import MONTHS, has_valid_key, month_number
+from stationlake.workspace import in_portions
 
 PLAUSIBLE_TEMPERATURE = (-90, 60)
 NORMAL_PERIOD = (1991, 2020)
@@ -75,7 +76,7 @@ def by_present_month(grid: DataFrame, *names: str) -> DataFrame:
 
 def station_series(readings: DataFrame, aggregate: str = "avg", **values: Column) -> DataFrame:
     """:func:`year_grid` by month, partitioned so that windows and groups within a station need no shuffle."""
-    return by_month(year_grid(readings, aggregate, **values).repartition("station_id"), *values)
+    return by_month(in_portions(year_grid(readings, aggregate, **values), "station_id"), *values)
 
 
 def complete_years(readings: DataFrame, temperature: Column) -> DataFrame:

@@ -81,3 +81,8 @@ def test_cleaning_a_raw_folder_creates_one_file_for_each_small_station(spark, tm
     clean_delivery(list_folder(spark, f"{tmp_path}/raw"), zone)
     assert len(list(tmp_path.glob("clean/**/station=*/*"))) == 40
     assert zone.readings().count() == 120
+
+
+def test_the_tasks_that_find_stuck_sensors_grow_with_the_readings(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("stationlake.workspace.STORED_BYTES_PER_PORTION", 10_000, raising=False)
+    assert quality.stuck_sensor_runs(spark, data_dir).rdd.getNumPartitions() > 30
