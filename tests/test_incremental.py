@@ -147,3 +147,14 @@ def test_a_stream_batch_does_not_read_the_other_months_again(spark, network, emp
             job._apply(one_month(spark, 2024), 1)
         assert 0 < records["read"] < 2 * N_ROWS / N_YEARS
         assert not job.result().where("year = 2024").isEmpty()
+
+
+def test_a_batch_of_all_years_scans_the_history_once_and_does_not_shuffle_it(spark, network, tmp_path):
+    history = ReadingHistory(spark, f"{tmp_path}/history", f"{tmp_path}/readings")
+    summary = CountrySummary(str(tmp_path), history, network[0])
+    summary.build()
+    batch = [update(N_ROWS + n, 1, 1, "0", 1981 + n, 3, tmax=9) for n in range(N_YEARS)]
+    with measured(spark) as records:
+        summary.apply(frame(spark, "reading_updates", batch))
+    assert records["read"] < 1.5 * N_ROWS and records["shuffled"] < N_ROWS / 2
+    assert rows_of(summary.read(), "n_readings", "max_tmax") == [(N_STATIONS * 12, 9)] * N_YEARS
