@@ -6,8 +6,10 @@
 4. Each month, a cell is estimated from those of its stations that reported, weighted by that law.
 
 A task holds one decade of one small tile of cells, so its size depends neither on the network nor on the grid.
+Both for learning and for estimating, a series is sent once to each tile that needs it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,18 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.common import rounded
-from stationlake.functions.geo import EARTH_RADIUS_KM, chord_km, earth_point, has_valid_position, map_cell
+from stationlake.functions.geo import EARTH_RADIUS_KM, earth_point, has_valid_position, map_cell
 from stationlake.functions.periods import month_number, month_of, year_of
 from stationlake.models.linear import moments, predict, solve
 from stationlake.models.place_climate import plausible_elevation, terrain_features
 from stationlake.operators.monthly import by_month, plausible_temperature, precipitation_amount, twelve, year_grid
 from stationlake.operators.nearest import nearest_join
+from stationlake.operators.skew import maybe_among
 from stationlake.operators.stations import located_stations
 from stationlake.workspace import checkpoint, on_all_cores, scratch_table
 
 MAPPED_MEASURES = ("tavg", "prcp")
 MONTHS_PER_PERIOD = 120
 TILE_CELLS = 12
+TILE_KEY = ("tile", "period")
 DISTANCE_CLASSES_PER_DOUBLING = 3
 CANDIDATE_RANGES_KM = np.geomspace(20, 20_000, 120)
 MIN_NOISE_SHARE = 1e-3
@@ -69,8 +73,10 @@ def interpolated_weather_maps(
 
     trends = {name: _fit_trend(months, name) for name in MAPPED_MEASURES}
     series = scratch_table(_residual_series(months, trends))
-    sources = scratch_table(_nearest_series(cells, series, k))
-    estimates = _estimates(sources, series, _fit_covariances(sources, series), calendar, degrees)
+    north, east = (F.floor(F.col(corner) / (TILE_CELLS * degrees)) for corner in ("cell_lat", "cell_lon"))
+    sources = scratch_table(_nearest_series(cells, series, k)).withColumn("tile", north * 1000 + east)
+    needed = _series_of_tiles(sources, series)
+    estimates = _estimates(sources, needed, _fit_covariances(sources, needed, series), calendar)
     maps = (
         estimates.withColumns({"year": year_of(F.col("number")), "month": month_of(F.col("number"))})
         .withColumn("latitude", F.col("cell_lat") + degrees / 2)
@@ -136,27 +142,54 @@ def _nearest_series(cells: DataFrame, series: DataFrame, k: int) -> DataFrame:
     return found.select("query_id.*", "rank", F.col("target_id").alias("id"), "distance")
 
 
-def _fit_covariances(sources: DataFrame, series: DataFrame) -> dict[str, Covariance]:
-    """Pair each cell's nearest series with its others, and fit the law to half their mean squared differences."""
+def _series_of_tiles(sources: DataFrame, series: DataFrame) -> DataFrame:
+    """Each series, as plain arrays, once for every tile that it serves. In a dense network most serve none."""
+    wanted = scratch_table(sources.select(*TILE_KEY, "id").distinct())
+    plain = series.select("id", "point", "months.slot", "months.residual")
+    return wanted.join(maybe_among(plain, wanted, ["id"]), "id")
+
+
+def _by_tile(rows: DataFrame, needed: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    left, right = (on_all_cores(side, *TILE_KEY).groupBy(*TILE_KEY) for side in (rows, needed))
+    return left.cogroup(right).applyInArrow(work, schema)
+
+
+def _residuals_and_points(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each series, with NaN in its absent months. The last row stands for a neighbour that a cell lacks."""
+    slots, values = (series[name].combine_chunks() for name in ("slot", "residual"))
+    residuals = np.full((len(series) + 1, MONTHS_PER_PERIOD), np.nan)
+    residuals[pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()] = values.flatten().to_numpy()
+    return residuals, np.vstack([*series["point"].to_numpy(), np.zeros(3)])
+
+
+def _compare_pairs(pairs: pa.Table, series: pa.Table) -> pa.Table:
+    """For each pair, its distance, its ``n`` common months, and the sum of half their squared differences."""
+    residuals, points = _residuals_and_points(series)
+    one, other = (pc.index_in(pairs[side], series["id"].combine_chunks()).to_numpy() for side in ("id", "other"))
+    half_squares = (residuals[one] - residuals[other]) ** 2 / 2
+    km, n = np.linalg.norm(points[one] - points[other], axis=1), np.isfinite(half_squares).sum(axis=1)
+    return pa.table({"measure": pairs["measure"], "km": km, "n": n, "half_squares": np.nansum(half_squares, axis=1)})
+
+
+def _fit_covariances(sources: DataFrame, needed: DataFrame, series: DataFrame) -> dict[str, Covariance]:
+    """Pair each cell's nearest series with its others, and fit the law to half their mean squared differences.
+
+    A pair counts once, in the first of the tiles that have it.
+    """
+    ids = F.least("nearest", "other").alias("id"), F.greatest("nearest", "other").alias("other")
     pairs = (
-        sources.groupBy("cell_lat", "cell_lon", "measure", "period")
+        sources.groupBy(*TILE_KEY, "cell_lat", "cell_lon", "measure")
         .agg(F.min_by("id", "rank").alias("nearest"), F.expr("collect_list(id) filter (where rank > 1) as ids"))
-        .select("nearest", F.explode("ids").alias("other"))
-        .select(F.least("nearest", "other").alias("id"), F.greatest("nearest", "other").alias("other"))
-        .distinct()
+        .withColumn("other", F.explode("ids"))
+        .groupBy("measure", "period", *ids)
+        .agg(F.min("tile").alias("tile"))
     )
-    others = series.select("id", "point", F.map_from_entries("months")).toDF("other", "their_point", "theirs")
-    km = chord_km(F.col("point"), F.col("their_point")).alias("km")
-    half_square = (F.col("residual") - F.col("theirs")[F.col("slot")]) ** 2 / 2
+    n = F.sum("n")
     classes = (
-        on_all_cores(pairs, "id")
-        .join(series, "id")
-        .join(others, "other")
-        .select("measure", km, "theirs", F.inline("months"))
-        .select("measure", "km", half_square.alias("half_square"))
-        .dropna()
+        _by_tile(pairs, needed, _compare_pairs, "measure string, km double, n bigint, half_squares double")
+        .where(F.col("n") > 0)
         .groupBy("measure", F.floor(DISTANCE_CLASSES_PER_DOUBLING * F.log2(F.col("km") + 1)))
-        .agg(F.array(F.avg("km"), F.count("*"), F.avg("half_square")).alias("figures"))
+        .agg(F.array(F.sum(F.col("km") * F.col("n")) / n, n, F.sum("half_squares") / n).alias("figures"))
         .collect()
     )
     variances = series.select("measure", F.inline("months")).groupBy("measure").agg(F.avg(F.col("residual") ** 2))
@@ -178,30 +211,20 @@ def _best_law(variance: float, classes: list[list[float]]) -> Covariance:
 
 
 def _estimates(
-    sources: DataFrame, series: DataFrame, covariances: dict[str, Covariance], calendar: np.ndarray, degrees: int
+    sources: DataFrame, needed: DataFrame, covariances: dict[str, Covariance], calendar: np.ndarray
 ) -> DataFrame:
-    """The kriged residuals of each cell and month ``number``. A series is sent once to each tile that needs it."""
-    tile = {f"tile_{axis}": F.floor(F.col(f"cell_{axis}") / (TILE_CELLS * degrees)) for axis in ("lat", "lon")}
-    group = (*tile, "period")
-    tiled = sources.withColumns(tile)
-    needed = checkpoint(tiled.select(*group, "id").distinct()).join(series.select("id", "point", "months"), "id")
+    """The kriged residuals of each cell and month ``number``."""
 
     def estimated(sources: pa.Table, series: pa.Table) -> pa.Table:
         return _krige_tile(sources, series, covariances, calendar)
 
     fields = ", ".join(f"{name} double, {name}_sd double" for name in MAPPED_MEASURES)
-    left, right = (on_all_cores(side, *group).groupBy(*group) for side in (tiled, needed))
     schema = f"cell_lat int, cell_lon int, elevation double, number bigint, n_stations bigint, {fields}"
-    return left.cogroup(right).applyInArrow(estimated, schema)
+    return _by_tile(sources, needed, estimated, schema)
 
 
 def _krige_tile(sources: pa.Table, series: pa.Table, laws: dict[str, Covariance], calendar: np.ndarray) -> pa.Table:
-    entries = series["months"].combine_chunks()
-    slot, residual = (field.to_numpy() for field in entries.flatten().flatten())
-    # The last row stands for a neighbour that a cell lacks.
-    residuals = np.full((len(series) + 1, MONTHS_PER_PERIOD), np.nan)
-    residuals[pc.list_parent_indices(entries).to_numpy(), slot] = residual
-    points = np.vstack([*series["point"].to_numpy(), np.zeros(3)])
+    residuals, points = _residuals_and_points(series)
     numbers = calendar[calendar // MONTHS_PER_PERIOD == sources["period"][0].as_py()].astype(np.int64)
 
     corners = sources["cell_lat"].to_numpy() * 1000 + sources["cell_lon"].to_numpy()

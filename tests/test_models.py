@@ -241,3 +241,9 @@ def test_homogenizing_does_not_shuffle_a_series_for_each_of_its_neighbours(spark
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as records:
         assert homogenize_temperatures(*dense_network(spark, 800, 480)).where("adjustment = 0").count() == 800 * 480
     assert records["shuffled_bytes"] < 16 * 8 * 800 * 480
+
+
+def test_maps_do_not_shuffle_a_series_for_each_pair_of_stations(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as records:
+        assert interpolated_weather_maps(*dense_network(spark, 400, 120), k=48).count() == 400 * 120
+    assert records["shuffled_bytes"] < 16 * 8 * 400 * 120
