@@ -17,12 +17,13 @@ from stationlake.operators.monthly import (
     year_grid,
 )
 from stationlake.operators.nearest import nearest_join
-from stationlake.operators.skew import spread_join
+from stationlake.operators.skew import maybe_among, spread_join
 from stationlake.operators.stations import located_stations
 from stationlake.schemas import READING_KEY
 from stationlake.workspace import checkpoint
 
 MIN_SPREAD = 1e-6
+SOURCES_PER_TASK = 2000
 
 
 def nearest_stations(places: DataFrame, stations: DataFrame, k: int = 3, within_km: float = math.inf) -> DataFrame:
@@ -44,10 +45,12 @@ def place_weather(
     weight = 1 / F.greatest("distance_km", F.lit(1.0)) ** 2
     sources = nearest_stations(places, located_stations(catalog), k, within_km)
     sources = checkpoint(sources.select("place_id", "station_id", weight.alias("weight")))
-    grid = year_grid(readings, tavg=as_double("tavg"), prcp=as_double("prcp"))
+    grid = year_grid(maybe_among(readings, sources, ["station_id"]), tavg=as_double("tavg"), prcp=as_double("prcp"))
+    # A task holds a group for every month of its places, which the compressed years that it reads do not show.
+    tasks = max(sources.count() // SOURCES_PER_TASK, readings.sparkSession.sparkContext.defaultParallelism)
     years = (
         spread_join(sources, grid, ["station_id"])
-        .repartition("place_id", "year")
+        .repartition(tasks, "place_id", "year")
         .withColumn("either", twelve("coalesce(tavg[{index}], prcp[{index}])"))
     )
     means = (rounded(weighted_mean(F.col(name), F.col("weight"))).alias(name) for name in ("tavg", "prcp"))

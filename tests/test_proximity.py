@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from stationlake.functions.common import rounded
-from stationlake.operators import nearest, sites
+from stationlake.operators import nearest, neighbours, sites
 from stationlake.operators.components import connected_components
 from stationlake.queries import proximity
-from tests.support import assert_same_rows, catalog, frame, record, rows_of, run_plain_sql
+from tests.support import assert_same_rows, catalog, frame, reading, record, rows_of, run_plain_sql
 
 
 def uneven_points(chance: np.random.Generator, count: int, dimensions: int) -> np.ndarray:
@@ -103,3 +103,12 @@ def test_crowds_that_only_just_touch_or_miss(spark, monkeypatch):
     expected = expected_sites(stations)
     assert 5 < len({site for _, site, _ in expected}) < 14
     assert rows_of(sites.station_sites(catalog(spark, [record(*station) for station in stations]))) == expected
+
+
+def test_the_tasks_that_estimate_places_grow_with_their_sources(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SOURCES_PER_TASK", 5, raising=False)
+    places = frame(spark, "places", [(number, "Somewhere", 0.0, 0.0, 0) for number in range(100)])
+    readings = frame(spark, "readings", [reading(name, 2020, 1, tavg) for name, tavg in (("A", 1), ("B", 3), ("C", 9))])
+    weather = neighbours.place_weather(places, catalog(spark, [record("A"), record("B"), record("C", 50.0)]), readings)
+    assert weather.rdd.getNumPartitions() >= 40
+    assert rows_of(weather) == [(number, 2020, 1, 2, 2.0, None) for number in range(100)]
