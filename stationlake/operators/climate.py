@@ -23,18 +23,29 @@ from stationlake.operators.monthly import (
     with_anomalies,
     year_grid,
 )
+from stationlake.operators.skew import slices_of_crowded_keys
 from stationlake.schemas import MEASURES, READING_KEY
+from stationlake.workspace import in_portions
 
 CLIP_DEVIATIONS = 3
 CLIP_MARGIN = 1e-6
 
 
 def station_year_summary(readings: DataFrame) -> DataFrame:
-    """One row per station and year: how complete it is, its day-weighted means, its totals and its extremes."""
+    """One row per station and year: how complete it is, its day-weighted means, its totals and its extremes.
+
+    Most months have one row, so grouping them while scanning would only hold a task's whole input in memory. The rows
+    are dealt into portions first, but for those of crowded station-years, which do shrink before their shuffle.
+    """
+    rows, key = readings.where(has_valid_key()), ("station_id", "year")
+    is_crowded = F.xxhash64(*key).isin(*slices_of_crowded_keys(rows, key))
+    return _summarise_years(in_portions(rows.where(~is_crowded), *key)).union(_summarise_years(rows.where(is_crowded)))
+
+
+def _summarise_years(rows: DataFrame) -> DataFrame:
     averaged, summed = ("tavg", "wspd", "pres"), ("prcp", "tsun")
     months = (
-        readings.where(has_valid_key())
-        .groupBy(*READING_KEY)
+        rows.groupBy(*READING_KEY)
         .agg(*_means(*averaged, *summed), F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"))
         .withColumn("days", days_in_month(F.col("year"), F.col("month")))
     )

@@ -86,3 +86,20 @@ def test_cleaning_a_raw_folder_creates_one_file_for_each_small_station(spark, tm
 def test_the_tasks_that_find_stuck_sensors_grow_with_the_readings(spark, data_dir, monkeypatch):
     monkeypatch.setattr("stationlake.workspace.STORED_BYTES_PER_PORTION", 10_000, raising=False)
     assert quality.stuck_sensor_runs(spark, data_dir).rdd.getNumPartitions() > 30
+
+
+def test_years_are_summarised_in_portions_after_one_shuffle(spark, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("stationlake.workspace.STORED_BYTES_PER_PORTION", 10_000, raising=False)
+    years = climate.station_year_summary(spark, data_dir)
+    assert plan_of(years).count("Exchange") == 1
+    assert years.rdd.getNumPartitions() > 30
+
+
+def test_a_crowded_station_year_is_reduced_before_its_shuffle(spark, tmp_path):
+    measures = (f"cast(2 as decimal(18,4)) as {name}" for name in ("tavg", "tmin", "tmax", "prcp", "wspd", "pres"))
+    key = "if(id < 12, 'calm', 'busy') as station_id", "2020 as year", "int(id % 12 + 1) as month"
+    spark.range(200_000).selectExpr(*key, *measures, "1 as tsun").write.parquet(f"{tmp_path}/readings.parquet")
+    with measured(spark) as records:
+        years = climate.station_year_summary(spark, str(tmp_path)).select("station_id", "total_prcp").collect()
+    assert sorted(years) == [("busy", 24), ("calm", 24)]
+    assert records["shuffled"] < 2000
