@@ -10,8 +10,9 @@ Sandes, Teodoro and Melo (2020). None of them can lose a match.
 4. Only the suspects' lines are fetched and compared. One earlier match is enough to remove a line, so each suspect
    first tries the earliest holder of each of its prefix words. That settles most of a large group of near copies
    without listing its pairs. Where a stranger came first, the holders are parted by ``LIKENESSES`` and try again.
-   Those still open try their most promising earlier partner, and only then all the others. These are inner joins,
-   whose crowded partitions adaptive execution splits on either side.
+5. Those still open meet all earlier holders in waves that grow ``WAVE_GROWTH``-fold, and leave after the first wave
+   with a match. So a set lists about as many partners as it takes to find one, however large its group; only a set
+   without a match meets them all. These are inner joins, whose crowded partitions adaptive execution splits.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from stationlake.operators.skew import slices_of_crowded_keys
 
 MAX_FILTER_WORDS = 1 << 18
 LARGE_GROUP = 500
+FIRST_WAVE = 32
+WAVE_GROWTH = 6
 LIKENESSES = (("position", "size"), *((bits,) for bits in BITMAPS))
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
@@ -216,7 +219,17 @@ def _matched_by_earlier(suspects: DataFrame, bounds: JaccardBounds) -> DataFrame
 
     # An early entry looks for early and late partners, a late one only for early ones.
     wanted = F.explode(F.when(bounds.is_early(), F.lit([True, False])).otherwise(F.lit([True])))
-    partners = entries_of(suspects).withColumn("early", bounds.is_early())
-    pairs = stored(candidates(open_entries(matched).withColumn("early", wanted), partners, "early").distinct())
-    by_closest = verified(closest(pairs))
-    return matched.union(by_closest).union(verified(pairs.join(by_closest, "set_id", "anti")))
+    partners = stored(_in_waves(entries_of(suspects))).withColumn("early", bounds.is_early())
+    for (wave,) in sorted(partners.select("wave").distinct().collect()):
+        probes = open_entries(matched).withColumn("early", wanted)
+        pairs = candidates(probes, partners.where(F.col("wave") == wave), "early").drop("apart")
+        matched = matched.union(verified(stored(pairs.distinct())))
+    return matched
+
+
+def _in_waves(entries: DataFrame) -> DataFrame:
+    """``entries``, each in one ``wave``. Of a word's holders, about ``FIRST_WAVE`` are in the first."""
+    common = stored(entries.groupBy("token").count().where(F.col("count") > FIRST_WAVE))
+    turn = F.pmod(F.xxhash64("set_id", "token"), F.col("count"))
+    wave = F.when(turn >= FIRST_WAVE, F.floor(F.log(float(WAVE_GROWTH), turn / FIRST_WAVE)) + 1).otherwise(0)
+    return entries.join(common, "token", "left").select(*entries.columns, wave.alias("wave"))

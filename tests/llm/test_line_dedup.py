@@ -102,3 +102,22 @@ def test_no_line_of_the_sample_is_left_twice(spark, data_dir, sample):
 def test_many_lines_of_one_template_that_are_not_similar_all_stay(spark):
     docs = spark.range(200_000).selectExpr("id as doc_id", "concat('posted on monday by user', id) as text")
     assert remove_similar_lines(docs).where("n_kept_lines = 1").count() == 200_000
+
+
+def test_a_line_that_resembles_only_later_members_of_a_group_does_not_meet_them_all(spark, monkeypatch):
+    def counted(rows, **options):
+        table = stored(rows, **options)
+        n_pairs.append(table.count() if "partner_id" in table.columns else 0)
+        return table
+
+    def changed(number, n_changes):
+        places = chance.sample(range(60), n_changes)
+        return " ".join(f"own{number}x{place}" if place in places else f"s{place}" for place in range(60))
+
+    # Lines with five changes are similar to those with one, but seldom to each other.
+    chance, n_pairs = random.Random(3), []
+    lines = [changed(number, n_changes) for number, n_changes in enumerate([5] + [1] * 1500 + [5] * 300)]
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    kept = remove_similar_lines(corpus(spark, list(enumerate(lines)))).where("n_kept_lines > 0")
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(n_pairs) < 300 * 1500 / 5
