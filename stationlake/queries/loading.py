@@ -28,7 +28,7 @@ def clean_folder_sizes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The files and rows in each station's folder, after the clean readings are exported to a new folder."""
     folder = output_dir or scratch_folder(spark, "export")
     write_clean_readings(cleaning.clean_readings(read_table(spark, data_dir, "reading_lines")), folder)
-    return _files_and_rows(scan_clean_readings(spark, folder), "station_id")
+    return _files_and_rows(scan_clean_readings(spark, folder, with_file=True), "station_id")
 
 
 def clean_zone_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def clean_station_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def clean_station_folder_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files and rows that cleaning writes to the folder of stations."""
-    return _files_and_rows(clean_station_rows(spark, data_dir, output_dir))
+    return _files_and_rows(clean_station_rows(spark, data_dir, output_dir).withColumn("file", F.input_file_name()))
 
 
 def publish_clean_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,8 +127,7 @@ def reading_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reading_change_log(readings, updates)
 
 
-def _files_and_rows(scan: DataFrame, *keys: str) -> DataFrame:
-    rows = scan.select(*keys, F.input_file_name().alias("file"))
+def _files_and_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count_distinct("file").alias("n_files"), F.count("*").alias("n_rows"))
 
 

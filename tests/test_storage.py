@@ -217,3 +217,32 @@ def test_an_export_appears_whole_or_not_at_all_and_replaces_nothing(spark, tmp_p
     with pytest.raises(SPARK_FAILURES, match="already exists"):
         clean_zone.write_clean_readings(readings.limit(1), str(folder))
     assert len(list(folder.glob("*/*"))) == 20 and (folder / "_SUCCESS").exists()
+
+
+def test_tasks_list_and_read_the_clean_files_and_find_what_spark_would(spark, tmp_path):
+    ids = ["plain", "", None, 'a"b,c', "a/b", "50%", " x ", "é😀", "[*]{?}^#:='\\", "NULL", "station_id"]
+    floats = [(12.3, -0.0, float("nan"), float("inf"), float("-inf"), None), (1e14, 1.4e-45, 3.4e38, 0.1, 1e-7, 1.0)]
+    rows = [(-(2**31), None, *values, 5, name) for name in ids for values in floats]
+    clean_zone.write_clean_readings(frame(spark, CLEAN_READINGS, rows), folder := f"{tmp_path}/50% clean")
+    others = {"deep/er/a.csv": b"\nheader\r\n1,,,,,,,,,A\r\n \n2,,,,,,,,,A", "empty.csv": b"", "bare.csv": b"header\n"}
+    write_files(tmp_path / "50% clean", others | {"_hidden/a.csv": b"header\nx\n", "deep/.a.csv": b"header\nx\n"})
+    readings = clean_zone.scan_clean_readings(spark, folder)
+    sparks = spark.read.options(**clean_zone.READINGS_CSV, recursiveFileLookup=True).csv(folder, CLEAN_READINGS)
+    assert repr(rows_of(readings)) == repr(rows_of(sparks.fillna("", "station_id")))
+    assert readings.count() == len(rows) + 2
+    assert readings.inputFiles() == []
+
+
+def test_long_clean_files_and_line_breaks_in_ids_are_read_back_whole(spark, tmp_path):
+    station = F.when(F.col("station_id") == "0", "a\n\nb").otherwise('c"\r\nd')
+    readings = readings_of_stations(spark, 25_000).withColumn("station_id", station)
+    clean_zone.write_clean_readings(readings, f"{tmp_path}/clean", share=F.lit(0))
+    found = clean_zone.scan_clean_readings(spark, f"{tmp_path}/clean", with_file=True).groupBy("station_id", "file")
+    assert rows_of(found.count(), "station_id", "count") == [("a\n\nb", 1), ('c"\r\nd', 24_999)]
+
+
+def test_a_clean_file_that_ends_within_a_quote_stops_the_scan(spark, tmp_path):
+    # This file is made up, and cut off on purpose.
+    write_files(tmp_path, {"A/part.csv": b'header\n2020,1,,,,,,,,"A\n2020,2,,,,,,,,A\n'})
+    with pytest.raises(SPARK_FAILURES, match="never closed"):
+        clean_zone.scan_clean_readings(spark, str(tmp_path)).collect()
