@@ -8,6 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.functions.filenames import percent_encoded, storable_name
 from stationlake.sources.paths import qualified_path
-from stationlake.sources.transfer import DownloadError, describe, download, is_stored, move, store
+from stationlake.sources.transfer import DownloadError, describe, download, draft_folder, is_stored, move, store
 from stationlake.workspace import checkpoint, on_all_cores
 
 log = logging.getLogger(__name__)
@@ -88,12 +89,13 @@ def _land(manifest: DataFrame, folder: str, action: Callable[[dict], dict]) -> D
     """What was there before is settled first, so that a retried task does not mistake its own work for it."""
     files = _with_target(manifest, folder)
     files = checkpoint(_for_each_file(files, lambda file: {"had_copy": is_stored(file["target"])}, "had_copy boolean"))
-    report = _for_each_file(files, action, "status string, n_bytes bigint, sha256 string, error string")
+    outcome = "status string, n_bytes bigint, sha256 string, error string"
+    report = _for_each_file(files, action, outcome, drafts_in=qualified_path(manifest.sparkSession, folder))
     return checkpoint(report.drop("url", "content", "target"))
 
 
 def _transfer(file: dict, status: str) -> dict:
-    write = partial(store, file["target"])
+    write = partial(store, file["target"], drafts=file["drafts"])
     try:
         return {"status": status, **(download(file["url"], write) if "url" in file else write([file["content"]]))}
     except DownloadError as error:
@@ -121,16 +123,23 @@ def _with_target(manifest: DataFrame, folder: str) -> DataFrame:
     return on_all_cores(manifest, "file_name").withColumn("target", target)
 
 
-def _for_each_file(files: DataFrame, action: Callable[[dict], dict], new_columns: str) -> DataFrame:
-    """``files`` with the values that ``action`` gives for each. A task handles a few at once, as they mostly wait."""
+def _for_each_file(
+    files: DataFrame, action: Callable[[dict], dict], new_columns: str, drafts_in: str | None = None
+) -> DataFrame:
+    """``files`` with the values that ``action`` gives for each. A task handles a few at once, as they mostly wait.
+
+    With ``drafts_in``, the action finds under ``drafts`` a subfolder of it that no other task writes to.
+    """
     schema = StructType([*files.schema, *StructType.fromDDL(new_columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(TRANSFERS_PER_TASK) as pool:
-            for batch in batches:
+        for batch in batches:
+            own_folder = draft_folder(drafts_in) if drafts_in else nullcontext()
+            with own_folder as drafts, ThreadPoolExecutor(TRANSFERS_PER_TASK) as pool:
                 for start in range(0, len(batch), FILES_PER_STEP):
-                    done = pool.map(lambda file: file | action(file), batch.slice(start, FILES_PER_STEP).to_pylist())
+                    step = batch.slice(start, FILES_PER_STEP).to_pylist()
+                    done = pool.map(lambda file, drafts=drafts: file | action(file | {"drafts": drafts}), step)
                     yield pa.RecordBatch.from_pylist(list(done), arrow_schema)
 
     return files.mapInArrow(in_steps, schema)

@@ -1,11 +1,12 @@
-"""Listing and reading very many small CSV files on a file system that every executor has mounted.
+"""Storing, listing and reading very many small CSV files on a file system that every executor has mounted.
 
 Spark's reader keeps the status of every file in the coordinating process, and sets up a parser for each. With a folder
 per station that costs more than the rows do. Here the paths are rows, and a task gives Arrow many files at once.
 """
 
+import errno
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain, islice, repeat
 
 import pyarrow as pa
@@ -28,6 +29,25 @@ def is_mounted_folder(spark: SparkSession, folder: str) -> bool:
     return path.startswith(MOUNTED) and os.path.isdir(location) and not os.path.exists(f"{location}/_spark_metadata")
 
 
+def store_with_folder(path: str, chunks: Iterable[bytes], drafts: str) -> None:
+    """Put ``chunks`` at ``path`` whole or not at all, when its folder is likely to be new.
+
+    Folders with one parent are made one at a time, however many tasks ask. So this one is made and filled in the
+    task's own ``drafts`` and only moved there. If another task was first, the file alone moves.
+    """
+    path, draft = path.removeprefix(MOUNTED), f"{drafts.removeprefix(MOUNTED)}/folder"
+    folder, name = os.path.split(path)
+    os.makedirs(draft, exist_ok=True)
+    with open(f"{draft}/{name}", "wb") as file:
+        file.writelines(chunks)
+    try:
+        os.rename(draft, folder)
+    except OSError as error:
+        if error.errno not in (errno.ENOTEMPTY, errno.EEXIST):
+            raise
+        os.replace(f"{draft}/{name}", path)
+
+
 def files_below(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``path`` of each file at any depth below the mounted ``folders``, spread over tasks that grow with them.
 

@@ -10,6 +10,7 @@ import time
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -83,18 +84,35 @@ def describe(path: str) -> dict:
     return _measure(stored_chunks(path)) if is_stored(path) else {"n_bytes": None, "sha256": None}
 
 
-def store(path: str, chunks: Iterable[bytes], unless_sha256: str | None = None) -> dict:
+@contextmanager
+def draft_folder(folder: str) -> Iterator[str]:
+    """A new hidden subfolder of ``folder`` for the drafts of one task. It is gone after the ``with`` block.
+
+    A file system lets one writer at a time change a folder, so tasks that draft in the same one wait for each other.
+    """
+    drafts = f"{folder}/.{uuid.uuid4().hex}.draft"
+    files, location = _locate(drafts)
+    files.create_dir(location)
+    try:
+        yield drafts
+    finally:
+        files.delete_dir(location)
+
+
+def store(path: str, chunks: Iterable[bytes], unless_sha256: str | None = None, drafts: str | None = None) -> dict:
     """Put ``chunks`` at ``path`` whole or not at all, and return their description.
 
     They go to a hidden draft first, so neither a stop nor a second attempt of the task leaves half a file.
-    The draft is dropped if its digest is ``unless_sha256``.
+    It lies beside ``path``, or in the :func:`draft_folder` ``drafts``, and is dropped if its digest is
+    ``unless_sha256``.
     """
     files, location = _locate(path)
     folder, name = posixpath.split(location)
     if not is_usable_name(name):
         raise DownloadError(UnusableName())
-    files.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    if files.get_file_info(folder).type != fs.FileType.Directory:
+        files.create_dir(folder)
+    draft = f"{_locate(drafts)[1] if drafts else folder}/.{uuid.uuid4().hex}.draft"
     try:
         with files.open_output_stream(draft, compression=None) as target:
             description = _measure(chunks, target.write)

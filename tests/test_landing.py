@@ -126,3 +126,20 @@ def test_a_refusal_stores_nothing_and_does_not_reveal_the_address(responses, tmp
     with pytest.raises(transfer.DownloadError, match="^HTTP 404$"):
         transfer.download("https://host.example/a.gz?token=made-up", partial(transfer.store, f"{tmp_path}/a.gz"))
     assert contents(tmp_path) == {}
+
+
+def test_tasks_draft_in_folders_of_their_own_and_leave_none_behind(spark, tmp_path, monkeypatch):
+    def report_draft(url, consume):
+        drafts = []
+
+        def chunks():
+            drafts.extend(tmp_path.glob("raw/.*.draft"))
+            yield b"1"
+
+        return consume(chunks()) | {"error": str(any(draft.is_file() for draft in drafts))}
+
+    monkeypatch.setattr("stationlake.sources.landing.download", report_draft)
+    ids = spark.range(50).selectExpr("string(id) as id")
+    report = fetch_files(build_manifest(ids, "https://host.example/{id}.gz"), f"{tmp_path}/raw")
+    assert set(rows_of(report, "status", "error")) == {("fetched", "False")}
+    assert {path.name for path in (tmp_path / "raw").iterdir()} == {f"{number}.gz" for number in range(50)}

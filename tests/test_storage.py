@@ -1,5 +1,6 @@
 """Versioned folders, stored tables, the clean zone and the warehouse."""
 
+import json
 import os
 from decimal import Decimal
 
@@ -246,3 +247,15 @@ def test_a_clean_file_that_ends_within_a_quote_stops_the_scan(spark, tmp_path):
     write_files(tmp_path, {"A/part.csv": b'header\n2020,1,,,,,,,,"A\n2020,2,,,,,,,,A\n'})
     with pytest.raises(SPARK_FAILURES, match="never closed"):
         clean_zone.scan_clean_readings(spark, str(tmp_path)).collect()
+
+
+def test_tasks_list_the_station_folders_for_the_manifest(spark, tmp_path, monkeypatch):
+    zone, readings = clean_zone.CleanZone(spark, str(tmp_path)), readings_of_stations(spark, 30)
+    zone.reading_parts.replace(lambda part: clean_zone.write_clean_readings(readings, f"{part}/by_station"))
+    zone.station_parts.replace(lambda part: clean_zone.write_clean_stations(frame(spark, CLEAN_STATIONS, [{}]), part))
+    walked, stored_names = [], clean_zone.stored_names
+    monkeypatch.setattr(clean_zone, "stored_names", lambda at, **how: walked.append(at) or stored_names(at, **how))
+    zone.publish_manifest()
+    paths = [json.loads(line)["path"] for line in (tmp_path / clean_zone.MANIFEST).read_text().splitlines()]
+    assert sorted(paths) == sorted(f"file:{file}" for file in tmp_path.rglob("*.csv") if file.is_file())
+    assert [os.path.basename(folder) for folder in walked] == [clean_zone.STATION_FOLDER]
