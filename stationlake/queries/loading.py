@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.operators import checks, cleaning, merging
 from stationlake.operators.audits import deduplicate_readings
 from stationlake.operators.inventory import RAW_READINGS_FOLDER, files_in
+from stationlake.operators.skew import slice_by_partition
 from stationlake.operators.star import derive_dimension
 from stationlake.operators.stations import covered_stations
 from stationlake.plans import full_refresh
@@ -25,9 +26,13 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_folder_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The files and rows in each station's folder, after the clean readings are exported to a new folder."""
-    folder = output_dir or scratch_folder(spark, "export")
-    write_clean_readings(cleaning.clean_readings(read_table(spark, data_dir, "reading_lines")), folder)
+    """The files and rows in each station's folder, after the clean readings are exported to a new folder.
+
+    Only a crowded station gets several files. Any other gets one, however its lines are scattered over the table.
+    """
+    folder, lines = output_dir or scratch_folder(spark, "export"), read_table(spark, data_dir, "reading_lines")
+    share = slice_by_partition(cleaning.tag_station_id(lines), ["station_id"])
+    write_clean_readings(cleaning.clean_readings(lines), folder, share=share)
     return _files_and_rows(scan_clean_readings(spark, folder, with_file=True), "station_id")
 
 

@@ -221,3 +221,12 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, data_dir, tm
     assert "weather_by_country_year" in capsys.readouterr().out
     assert cli.main(["query", "record_count", "--data", data_dir, "--output", f"{tmp_path}/out"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_plain_sql(data_dir, "record_count"))
+
+
+def test_an_export_of_scattered_lines_makes_several_files_only_for_a_crowded_station(spark, tmp_path):
+    name = "if(id % 200 = 0, string(id div 200 % 10), 'busy') || '.gz' as file_name"
+    lines = spark.range(0, 200_000, 1, 16).selectExpr(name, "id as line_no", "'2020,1,1.5,,,,,,' as line")
+    lines.write.parquet(f"{tmp_path}/reading_lines.parquet")
+    *small, (_, n_files, n_rows) = rows_of(loading.clean_folder_sizes(spark, str(tmp_path)))
+    assert small == [(str(number), 1, 100) for number in range(10)]
+    assert n_files in range(2, 17) and n_rows == 199_000
