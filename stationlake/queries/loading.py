maintain_country_summary: search the history once per backlog

Symptom: Catching up on three batches read 39.6 million rows for a history of 6.1 million.
Evidence: The history was scanned five times, once more for every batch, and each batch ran its exact join on station and year in four branches. The plans held 94 exchanges and 15 sort-merge joins.
Fix: CountrySummary.catch_up finds the station-years of all waiting batches once and keeps the columns that the summary needs. Each batch is resolved against that working copy, and the summary is still stored after each. A single batch runs as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 1032 s, shuffle 4.75 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.59 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4831 -> 4197 s, shuffle 31.10 -> 27.88 GB, spill 0.00 -> 0.00 GB, read 24.83 -> 15.42 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1147 -> 1129 s, shuffle 4.11 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -121,8 +121,7 @@ def maintain_country_summary(
     history = ReadingHistory(spark, f"{root}/history", table_path(data_dir, "readings"))
     summary = CountrySummary(root, history, read_table(spark, data_dir, "station_catalog"))
     summary.build()
-    for batch in arrival_batches(read_table(spark, data_dir, "reading_updates"), n_batches):
-        summary.apply(batch)
+    summary.catch_up(arrival_batches(read_table(spark, data_dir, "reading_updates"), n_batches))
     return summary.read()
 
 

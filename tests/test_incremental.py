@@ -5,9 +5,11 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.operators.star import weather_by_location
 from stationlake.plans import incremental
 from stationlake.plans.incremental import CountrySummary, ReadingHistory, StationRegister, arrival_batches
 from stationlake.plans.zones import Zones
+from stationlake.queries.loading import maintain_country_summary
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, stream_table, table_path
 from stationlake.sources.warehouse import READINGS_TABLE, Warehouse
@@ -62,6 +64,35 @@ def test_the_summary_catches_up_when_a_stopped_batch_is_applied_again(spark, odd
     assert_same_rows(summary.read(), run_plain_sql(odd_dir, "maintain_country_summary"))
 
 
+def test_the_summary_is_current_after_each_batch_of_a_backlog(spark, odd_dir, tmp_path, monkeypatch):
+    stations = read_table(spark, odd_dir, "station_catalog")
+    history = ReadingHistory(spark, f"{tmp_path}/history", table_path(odd_dir, "readings"))
+    summary = CountrySummary(str(tmp_path), history, stations)
+    summary.build()
+    first, second, third = arrival_batches(read_table(spark, odd_dir, "reading_updates"), 3)
+    with stop_after(monkeypatch, CountrySummary, "apply"), pytest.raises(Stop):
+        summary.catch_up([third, first, second])
+    assert_same_rows(summary.read(), weather_by_location(history.read(), stations, ["country", "year"]))
+
+    # An overfull filter lets every station-year pass.
+    monkeypatch.setattr(incremental, "maybe_among", lambda rows, others, key: rows)
+    summary.catch_up([second, first.limit(0), first, third])
+    summary.catch_up([])
+    assert_same_rows(summary.read(), run_plain_sql(odd_dir, "maintain_country_summary"))
+
+
+def test_a_backlog_replaces_null_keys_and_repeats_and_keeps_the_other_months(spark, tmp_path):
+    stored = [*[reading("A", None, None, 50, tmax=50), reading("A", None, 2, 1, tmax=1)] * 2, reading(None, 2000, 1, 9)]
+    frame(spark, "readings", stored).write.parquet(f"{tmp_path}/readings")
+    history = ReadingHistory(spark, f"{tmp_path}/history", f"{tmp_path}/readings")
+    summary = CountrySummary(str(tmp_path), history, catalog(spark, [record("A", country=None)]))
+    summary.build()
+    first = [*[update(1, 5, 1, "A", None, None, 4, tmax=4)] * 2, update(2, 1, 1, None, 2000, 1, 8)]
+    second = [update(3, 1, 2, "A", None, None, 70, tmax=70), update(4, 1, 2, "A", None, 3, 2)]
+    summary.catch_up([frame(spark, "reading_updates", batch) for batch in (first, second)])
+    assert rows_of(summary.read()) == [(None, None, 4, 1, 2.0, None, 4, None)]
+
+
 def test_supplements_may_arrive_late_and_twice(spark, odd_dir, tmp_path):
     register, documents = StationRegister(spark, str(tmp_path)), read_table(spark, odd_dir, "catalog_documents")
     register.load(read_table(spark, odd_dir, "station_catalog"))
@@ -158,3 +189,16 @@ def test_a_batch_of_all_years_scans_the_history_once_and_does_not_shuffle_it(spa
         summary.apply(frame(spark, "reading_updates", batch))
     assert records["read"] < 1.5 * N_ROWS and records["shuffled"] < N_ROWS / 2
     assert rows_of(summary.read(), "n_readings", "max_tmax") == [(N_STATIONS * 12, 9)] * N_YEARS
+
+
+def test_a_backlog_does_not_scan_the_history_for_each_batch(spark, network, tmp_path):
+    folder = str(tmp_path)
+    feed = [update(N_ROWS + n, 1, n % 3, str(n % 3), 1981 + n // 3, 3, tmax=9) for n in range(3 * N_YEARS)]
+    frame(spark, "reading_updates", feed).write.parquet(table_path(folder, "reading_updates"))
+    spark.read.parquet(f"{folder}/readings").write.parquet(table_path(folder, "readings"))
+    network[0].write.parquet(table_path(folder, "station_catalog"))
+    with measured(spark) as records:
+        summary = maintain_country_summary(spark, folder)
+    # One scan lays the history out, one summarises it, and one serves all three batches.
+    assert records["read"] < 4.5 * N_ROWS
+    assert rows_of(summary, "n_readings", "max_tmax") == [(N_STATIONS * 12, 9)] * N_YEARS
