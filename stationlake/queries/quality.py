@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.operators import audits, coverage, distributions
 from stationlake.sources.stored_table import StoredTable
 from stationlake.sources.tables import read_table, read_tables
-from stationlake.workspace import scratch_folder
+from stationlake.workspace import estimated_bytes, scratch_folder, session_in_portions
 
 
 def unmatched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,11 @@ def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station and month, showing where repeats disagreed."""
+    """One row per station and month, showing where repeats disagreed.
+
+    Few rows are repeats, so a task holds nearly all that it gets. The result belongs to a session with small tasks.
+    """
+    spark = session_in_portions(spark, estimated_bytes(read_table(spark, data_dir, "readings")))
     return audits.deduplicate_readings(read_table(spark, data_dir, "readings"))
 
 

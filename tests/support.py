@@ -127,7 +127,7 @@ def settings(spark: SparkSession, values: dict[str, object]):
 def measured(spark: SparkSession):
     """Yield a counter that, after the ``with`` block, holds the records that its jobs ``read`` and ``shuffled``.
 
-    It also holds their ``shuffled_bytes``.
+    It also holds their ``shuffled_bytes``, and the ``scan_tasks`` of the stages that read any.
     """
     context, group, records = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -143,6 +143,7 @@ def measured(spark: SparkSession):
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
             records.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
             records.update(shuffled_bytes=figures.shuffleWriteBytes())
+            records.update(scan_tasks=figures.numTasks() if figures.inputRecords() else 0)
 
 
 @contextmanager

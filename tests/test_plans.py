@@ -11,7 +11,7 @@ from stationlake.queries import climate, quality, raw_files, summaries
 from stationlake.sources.clean_zone import CleanZone
 from stationlake.sources.raw import list_folder
 from stationlake.sources.tables import read_table
-from tests.support import measured, settings, write_files
+from tests.support import frame, measured, reading, rows_of, settings, write_files
 
 
 @pytest.fixture
@@ -39,6 +39,28 @@ def test_deduplication_and_the_star_join_read_the_facts_once(spark, data_dir, pl
     assert plan_of(quality.deduplicate_readings(spark, data_dir)).count("FileScan") == 1
 
 
+def test_every_stage_of_deduplication_gets_more_tasks_for_more_readings(spark, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("stationlake.workspace.STORED_BYTES_PER_PORTION", 10_000)
+    callers_settings = spark.conf.getAll
+    rows = quality.deduplicate_readings(spark, data_dir)
+    first, second = map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(rows)))
+    with measured(spark) as records:
+        rows.write.format("noop").mode("append").save()
+    assert min(records["scan_tasks"], first, second) > 30
+    assert spark.conf.getAll == callers_settings
+
+
+def test_deduplication_counts_copies_before_its_shuffle_and_leaves_out_invalid_keys(spark, tmp_path):
+    invalid = [reading(None, 2000, 1, 1), reading("A", None, 1, 1), reading("A", 2000, None), reading("A", 2000, 13)]
+    crowded = [*[reading("A", 2000, 1, 1)] * 5000, reading("A", 2000, 1, tmin=1)]
+    stored = [*invalid, *crowded, *[reading("", 1, 1)] * 2]
+    frame(spark, "readings", stored).write.parquet(f"{tmp_path}/readings.parquet")
+    with measured(spark) as records:
+        rows = rows_of(quality.deduplicate_readings(spark, str(tmp_path)))
+    assert rows == [("", 1, 1, *[None] * 7, 2, 1), ("A", 2000, 1, 1, *[None] * 6, 5001, 2)]
+    assert 0 < records["shuffled"] < 500
+
+
 def test_cleaning_stays_in_the_jvm(spark, data_dir, plan_of):
     assert not re.search("Python|Pandas|Arrow", plan_of(clean_readings(read_table(spark, data_dir, "reading_lines"))))
 
