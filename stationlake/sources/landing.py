@@ -6,7 +6,7 @@ A manifest has one row per ``file_name``, with either the ``url`` to fetch or th
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from functools import partial
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationlake.functions.filenames import percent_encoded, storable_name
+from stationlake.sources.mounted import MOUNTED
 from stationlake.sources.paths import qualified_path
 from stationlake.sources.transfer import DownloadError, describe, download, draft_folder, is_stored, move, store
 from stationlake.workspace import checkpoint, on_all_cores
@@ -88,12 +89,16 @@ def accept_downloads(downloads: DataFrame, folder: str) -> None:
 def _land(manifest: DataFrame, folder: str, action: Callable[[dict], dict]) -> DataFrame:
     """What was there before is settled first, so that a retried task does not mistake its own work for it."""
     files = _with_target(manifest, folder)
-    files = checkpoint(_for_each_file(files, lambda file: {"had_copy": is_stored(file["target"])}, "had_copy boolean"))
+    files = checkpoint(_for_each_file(files, _look_for_copy, "had_copy boolean", opens=["target"]))
     outcome = "status string, n_bytes bigint, sha256 string, error string"
     report = _for_each_file(files, action, outcome, drafts_in=qualified_path(manifest.sparkSession, folder))
     return checkpoint(report.drop("url", "content", "target"))
 
 
+def _look_for_copy(file: dict) -> dict:
+    return {"had_copy": is_stored(file["target"])}
+
+
 def _transfer(file: dict, status: str) -> dict:
     write = partial(store, file["target"], drafts=file["drafts"])
     try:
@@ -124,9 +129,16 @@ def _with_target(manifest: DataFrame, folder: str) -> DataFrame:
 
 
 def _for_each_file(
-    files: DataFrame, action: Callable[[dict], dict], new_columns: str, drafts_in: str | None = None
+    files: DataFrame,
+    action: Callable[[dict], dict],
+    new_columns: str,
+    drafts_in: str | None = None,
+    opens: Sequence[str] = ("url", "target"),
 ) -> DataFrame:
-    """``files`` with the values that ``action`` gives for each. A task handles a few at once, as they mostly wait.
+    """``files`` with the values that ``action`` gives for each, going to the places in the columns that it ``opens``.
+
+    A task handles a few remote files at once, as they mostly wait. Mounted ones it takes in turn: their calls are so
+    short that threads would spend more on passing Python's lock around than on the files.
 
     With ``drafts_in``, the action finds under ``drafts`` a subfolder of it that no other task writes to.
     """
@@ -139,7 +151,12 @@ def _for_each_file(
             with own_folder as drafts, ThreadPoolExecutor(TRANSFERS_PER_TASK) as pool:
                 for start in range(0, len(batch), FILES_PER_STEP):
                     step = batch.slice(start, FILES_PER_STEP).to_pylist()
-                    done = pool.map(lambda file, drafts=drafts: file | action(file | {"drafts": drafts}), step)
+                    each = pool.map if any(_is_remote(file.get(name)) for file in step for name in opens) else map
+                    done = each(lambda file, drafts=drafts: file | action(file | {"drafts": drafts}), step)
                     yield pa.RecordBatch.from_pylist(list(done), arrow_schema)
 
     return files.mapInArrow(in_steps, schema)
+
+
+def _is_remote(place: str | None) -> bool:
+    return place is not None and not place.startswith((MOUNTED, "/"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import threading
 from functools import partial
 from urllib.error import HTTPError
 
@@ -10,7 +11,7 @@ import pytest
 from stationlake.plans.full_refresh import land_supplements
 from stationlake.plans.zones import Zones
 from stationlake.sources import transfer
-from stationlake.sources.landing import accept_downloads, build_manifest, download_changed, fetch_files
+from stationlake.sources.landing import accept_downloads, build_manifest, download_changed, fetch_files, fetch_missing
 from tests.support import SPARK_FAILURES, day, frame, rows_of, write_files
 
 
@@ -143,3 +144,28 @@ def test_tasks_draft_in_folders_of_their_own_and_leave_none_behind(spark, tmp_pa
     report = fetch_files(build_manifest(ids, "https://host.example/{id}.gz"), f"{tmp_path}/raw")
     assert set(rows_of(report, "status", "error")) == {("fetched", "False")}
     assert {path.name for path in (tmp_path / "raw").iterdir()} == {f"{number}.gz" for number in range(50)}
+
+
+@pytest.mark.parametrize(
+    "site, is_remote", [("file:/site", False), ("/site", False), ("https://provider.example", True), ("s3a://x", True)]
+)
+def test_only_remote_files_are_fetched_in_threads(spark, tmp_path, monkeypatch, site, is_remote):
+    def report_thread(url, write):
+        return {"error": threading.current_thread().name}
+
+    monkeypatch.setattr("stationlake.sources.landing.download", report_thread)
+    manifest = frame(spark, "file_name string, url string", [(f"{n}.gz", f"{site}/{n}.gz") for n in range(20)])
+    threads = rows_of(fetch_files(manifest, str(tmp_path)), "error")
+    assert [name.startswith("ThreadPoolExecutor") for (name,) in threads] == [is_remote] * 20
+
+
+def test_a_missing_address_an_empty_file_and_a_lost_one_stop_no_other(spark, tmp_path):
+    write_files(tmp_path, {"site/empty": b"", "site/new": b"new", "raw/kept": b"kept"})
+    offered = [("kept", None), *((name, f"{tmp_path}/site/{name}") for name in ("empty", "lost", "new", "new"))]
+    report = fetch_missing(frame(spark, "file_name string, url string", offered), f"{tmp_path}/raw")
+    assert rows_of(report, "file_name", "status", "n_bytes") == [
+        ("empty", "landed", 0),
+        ("kept", "skipped", 4),
+        ("lost", "failed", None),
+        *[("new", "landed", 3)] * 2,
+    ]
